@@ -1,0 +1,226 @@
+"""End-to-end checks of a stored mirror and gold layer. They write real probe changes to the source's outbox."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.frames import for_every, in_parallel, literal_rows, together, union_all
+from lakemirror.jobs.reconciliation.probes import CANCELLED_ORDER, probe_gold, probe_mirror
+from lakemirror.operators.compare import diff_rows, pair_by_key
+from lakemirror.operators.versions import VersionedTables, live
+from lakemirror.plans.recompute import comparable, recompute
+from lakemirror.plans.views import DAILY_REVENUE, HEADLINE_CENTS, SHOP_VIEWS, View
+from lakemirror.shop import SHOP
+from lakemirror.sources.source import Source
+from lakemirror.storage.files import materialize
+from lakemirror.storage.store import Edition, Store
+from lakemirror.warehouse import Warehouse
+
+PROBE_CATEGORY = "mirror-probe"
+POLL_SECONDS = 2
+DEADLINE_SECONDS = 90
+
+logger = logging.getLogger(__name__)
+
+
+class MirrorCheck(NamedTuple):
+    check_name: str
+    table_name: str
+    row_key: int | None
+    source_rows: int
+    mirror_rows: int
+    passed: bool
+
+
+class GoldCheck(NamedTuple):
+    phase: str
+    view_name: str
+    gold_rows: int
+    total_cents: int
+    changed_rows: int
+    matches: bool
+
+
+def check_mirror(warehouse: Warehouse, source: Source) -> list[MirrorCheck]:
+    """Compare every table's row count with the source and, if all agree, see an insert, update and delete arrive."""
+    counts = _count_rows(source, warehouse.mirror.read(), dict.fromkeys(SHOP.names, "false"))
+    checks = [
+        MirrorCheck("count", name, None, row.source_rows, row.mirror_rows, row.source_rows == row.mirror_rows)
+        for name, row in counts.items()
+    ]
+    if not all(check.passed for check in checks):
+        return checks
+
+    # Category names are unique, so a source that has been written to before may already have the plain one.
+    category = PROBE_CATEGORY if warehouse.outbox.is_empty() else f"{PROBE_CATEGORY}-{time.time_ns()}"
+    written = probe_mirror(source, category)
+    shows_probe = {
+        "categories": f"name = '{category}'",
+        "orders": f"order_id = {written.get('orders', 'NULL')} AND status = 'cancelled'",
+        "order_items": f"order_item_id = {written.get('order_items', 'NULL')} AND _is_deleted",
+    }
+    counts, keys = _count_rows(source, warehouse.sync(), shows_probe), written | {"orders": CANCELLED_ORDER}
+    return checks + [
+        MirrorCheck(probe, name, keys.get(name), counts[name].source_rows, counts[name].mirror_rows, counts[name].hits == 1)
+        for probe, name in zip(("insert", "update", "delete"), shows_probe, strict=True)
+    ]
+
+
+def _count_rows(source: Source, mirror: VersionedTables, conditions: Mapping[str, str]) -> dict[str, Row]:
+    """Per table, the live rows on each side, and as `hits` the mirror's latest versions that meet its condition."""
+    sides = []
+    for name, condition in conditions.items():
+        table = f"'{name}' AS table_name"
+        sides.append(source.live(name).selectExpr(table, "true AS in_source"))
+        sides.append(mirror.latest(name).selectExpr(table, "NOT _is_deleted AS in_mirror", f"{condition} AS hit"))
+    counts = union_all(sides).groupBy("table_name").agg(
+        F.expr("count_if(in_source) AS source_rows"),
+        F.expr("count_if(in_mirror) AS mirror_rows"),
+        F.expr("count_if(hit) AS hits"),
+    )
+    return {row.table_name: row for row in for_every("table_name", list(conditions), counts).collect()}
+
+
+def check_gold(warehouse: Warehouse, source: Source) -> list[GoldCheck]:
+    """Deploy gold and compare it with the source, then send four awkward changes through and compare again.
+
+    If a view differs, its differing rows are stored by side in `<work_dir>/mismatches/<view>`, under the phase's name.
+    """
+    warehouse.deploy_gold()
+    before = warehouse.gold.store.open()
+    # These plans are fixed to the source's present files, so they can run while the probes are on their way.
+    expected = in_parallel(warehouse.spark, lambda view: recompute(view.name, source), SHOP_VIEWS)
+
+    def compare(phase: str, gold: Edition, view: View, truth: DataFrame) -> GoldCheck:
+        stored = gold.read(view.name)
+        differing = diff_rows(truth, comparable(view.name, stored))
+        figures = [stored.selectExpr(f"{HEADLINE_CENTS[view.name]} AS cents", "false AS differs"), differing.select("side")]
+        if gold is not before:
+            figures.append(pair_by_key(view.key, stored.columns, old=before.read(view.name), new=stored).select("differs"))
+        totals = union_all(figures).selectExpr("count(cents)", "coalesce(sum(cents), 0)", "count_if(differs)", "count(side) = 0")
+        check = GoldCheck(phase, view.name, *totals.first())
+        if not check.matches:
+            Store(warehouse.home / "mismatches" / view.name).publish(phase, differing)
+            logger.warning("view %s differs from the source %s the probes", view.name, phase)
+        return check
+
+    def check_before() -> list[GoldCheck]:
+        return in_parallel(warehouse.spark, lambda pair: compare("before", before, *pair), zip(SHOP_VIEWS, expected, strict=True))
+
+    def check_after() -> list[GoldCheck]:
+        probe_gold(source)
+        warehouse.gold.refresh(warehouse.sync())
+        after = warehouse.gold.store.open()
+        return in_parallel(warehouse.spark, lambda view: compare("after", after, view, recompute(view.name, source)), SHOP_VIEWS)
+
+    return [check for checks in together(warehouse.spark, check_before, check_after) for check in checks]
+
+
+def verify_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Acceptance check of the mirror: row counts agree with the source, and an insert, update and delete arrive."""
+    warehouse, source = _synced(spark, data_dir, work_dir)
+    schema = "check_name string, table_name string, row_key bigint, source_rows bigint, mirror_rows bigint, passed boolean"
+    return literal_rows(spark, check_mirror(warehouse, source), schema)
+
+
+def verify_gold(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Acceptance check of gold: all views equal the source, row for row, before and after four awkward changes."""
+    warehouse, source = _synced(spark, data_dir, work_dir)
+    schema = "phase string, view_name string, gold_rows bigint, total_cents bigint, changed_rows bigint, matches boolean"
+    return literal_rows(spark, check_gold(warehouse, source), schema)
+
+
+def smoke_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run everything on one warehouse: mirror, deploy gold, verify the mirror, verify gold. Stops at a failed stage."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    decoded = []
+
+    def mirror() -> bool:
+        decoded.append(together(spark, warehouse.sync, warehouse.source.decoded)[1])
+        return True
+
+    def deploy() -> bool:
+        warehouse.deploy_gold()
+        return True
+
+    def mirror_size() -> tuple[int, None]:
+        return live(warehouse.mirror.read().key_versions(), "table_name", "row_key").count(), None
+
+    def gold_size() -> tuple[int, int]:
+        gold = warehouse.gold.store.open()
+        rows = union_all(gold.read(view.name).select(HEADLINE_CENTS[view.name]) for view in SHOP_VIEWS)
+        return tuple(rows.selectExpr("count(*)", f"coalesce(sum({HEADLINE_CENTS[DAILY_REVENUE.name]}), 0)").first())
+
+    stages: dict[str, tuple[Callable[[], bool], Callable[[], tuple]]] = {
+        "mirror_stream": (mirror, mirror_size),
+        "gold_redeploy": (deploy, gold_size),
+        "verify_mirror": (lambda: all(check.passed for check in check_mirror(warehouse, *decoded)), mirror_size),
+        "verify_gold": (lambda: all(check.matches for check in check_gold(warehouse, *decoded)), gold_size),
+    }
+    report = []
+    for stage_no, (stage, (run, measure)) in enumerate(stages.items(), start=1):
+        started = time.monotonic()
+        try:
+            passed, size = run(), measure()
+        except Exception:
+            logger.exception("stage %s did not finish", stage)
+            passed, size = False, (None, None)
+        report.append((stage_no, stage, passed, *size, _millis_since(started)))
+        if not passed:
+            break
+    schema = "stage_no int, stage string, passed boolean, row_count bigint, revenue_cents bigint, elapsed_ms bigint"
+    return literal_rows(spark, report, schema)
+
+
+def live_convergence_probe(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    interval_seconds: float = 1,
+    deadline_seconds: float = DEADLINE_SECONDS,
+) -> DataFrame:
+    """With mirror and gold running, write to the source and poll until each view matches it or the deadline passes.
+
+    `elapsed_ms` runs from the write to the first poll that found the view equal to the source, and is null if none did.
+    """
+    warehouse, source = _synced(spark, data_dir, work_dir)
+    warehouse.deploy_gold()
+    with warehouse.running(interval_seconds, interval_seconds) as streams:
+        probe_gold(source)
+        written = time.monotonic()
+
+        def await_match(view: View) -> tuple:
+            expected = materialize(recompute(view.name, source))
+            compared_commit, polls = None, 0
+            while True:
+                polled, elapsed_ms, gold, polls = time.monotonic(), _millis_since(written), warehouse.gold.store.open(), polls + 1
+                stored = gold.read(view.name)
+                if gold.number != compared_commit and diff_rows(expected, comparable(view.name, stored)).isEmpty():
+                    return view.name, stored.count(), True, elapsed_ms, elapsed_ms <= deadline_seconds * 1000, polls
+                if elapsed_ms >= deadline_seconds * 1000:
+                    return view.name, stored.count(), False, None, False, polls
+                for failure in filter(None, (stream.exception() for stream in streams)):
+                    raise failure
+                compared_commit = gold.number
+                time.sleep(max(0.0, polled + POLL_SECONDS - time.monotonic()))
+
+        report = in_parallel(spark, await_match, SHOP_VIEWS)
+    schema = "view_name string, gold_rows bigint, matches boolean, elapsed_ms bigint, within_deadline boolean, polls int"
+    return literal_rows(spark, report, schema)
+
+
+def _synced(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[Warehouse, Source]:
+    """A warehouse whose mirror has followed the whole feed, and its source, decoded without the mirror's help."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    _, source = together(spark, warehouse.sync, warehouse.source.decoded)
+    return warehouse, source
+
+
+def _millis_since(moment: float) -> int:
+    return round((time.monotonic() - moment) * 1000)
