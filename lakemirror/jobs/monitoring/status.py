@@ -1,4 +1,6 @@
-"""The present state of replication. None of these jobs changes any data."""
+"""The present state of replication. None of these jobs changes its input."""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +9,7 @@ from lakemirror.operators.progress import with_batch
 from lakemirror.plans.gold import REFRESH_SECONDS
 from lakemirror.shop import SNAPSHOT_LSN
 from lakemirror.sources.source import Source
+from lakemirror.warehouse import Warehouse
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +59,10 @@ def mirror_status(spark: SparkSession, data_dir: str) -> DataFrame:
     if source.location("view_refreshes").exists():
         sections["refresh"] = refresh_health(spark, data_dir)
     return status.status_report(**sections)
+
+
+def warehouse_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sync the mirror and refresh gold once, then report on both from the logs that they keep themselves."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    warehouse.gold.refresh(warehouse.sync())
+    return warehouse.status()

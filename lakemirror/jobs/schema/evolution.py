@@ -7,7 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import together
+from lakemirror.frames import union_all
+from lakemirror.model import Table
 from lakemirror.operators.evolution import schema_deltas
 from lakemirror.operators.joins import lookup
 from lakemirror.shop import PRODUCTS, SHOP
@@ -16,6 +17,7 @@ from lakemirror.storage.files import materialize, work_folder
 from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import drain
 from lakemirror.streaming.mirror import Mirror, MirrorPaused
+from lakemirror.warehouse import Warehouse
 
 OLD_NAME, NEW_NAME = "description", "product_description"
 
@@ -98,3 +100,29 @@ def schema_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "blanked_at",
         "under_new_name <=> lost_description AS same_under_new_name",
     )
+
+
+def mirror_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sync the mirror and list the columns it ends up with, and how many live rows leave each one null, blank or out.
+
+    A column that more and more rows leave out has been dropped or renamed at the source.
+    """
+    state = Warehouse(spark, data_dir, work_dir).sync()
+
+    def profile(table: Table) -> DataFrame:
+        optional = [field.name for field in table.fields if not field.required]
+        columns = (
+            f"""named_struct(
+                'position', {position}, 'column_name', '{name}', 'column_type', '{type_}',
+                'added_later', {name not in SHOP[table.name].columns},
+                'live_rows', count(*),
+                'null_rows', count(*) - count(`{name}`),
+                'blank_rows', {f"count_if(`{name}` = '')" if type_ == "string" else "0L"},
+                'left_out_rows', {f"count_if(NOT array_contains(_carried, '{name}'))" if name in optional else "0L"}
+            )"""
+            for position, (name, type_) in enumerate(table.types.items(), start=1)
+        )
+        counted = state.live(table.name).selectExpr(f"array({', '.join(columns)}) AS columns")
+        return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+
+    return union_all(map(profile, state.publication.tables))

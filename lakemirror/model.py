@@ -91,10 +91,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Publication:
-    """The tables to replicate. The snapshot holds every change up to and including `snapshot_lsn`."""
+    """The tables to replicate.
+
+    Their snapshot holds every change up to and including `snapshot_lsn`. Its files are named like the destination
+    tables, after `snapshot_prefix`.
+    """
 
     tables: tuple[Table, ...]
     snapshot_lsn: int
+    snapshot_prefix: str = ""
 
     def __post_init__(self) -> None:
         if len(set(self.names)) < len(self.tables):
@@ -127,4 +132,4 @@ class Publication:
             return Field(**spec | {"former_names": tuple(spec.get("former_names", ()))})
 
         tables = (Table(**spec | {"fields": tuple(map(field, spec["fields"]))}) for spec in settings["tables"])
-        return cls(tuple(tables), settings["snapshot_lsn"])
+        return cls(**settings | {"tables": tuple(tables)})

@@ -113,11 +113,14 @@ _SECTIONS = {
     "slot": ("slot_name", "slot_size", "updated_at", "wal_status"),
     "error": ("log_id", "NULL", "error_timestamp", "message"),
     "refresh": ("flow_name || '/' || view_name", "retry", "last_success_time", "exception"),
+    "backlog": ("flow_name", "changes", "oldest_commit_ts", "NULL"),
+    "quarantine": ("table_name || '/' || reason", "changes", "latest_commit_ts", "NULL"),
+    "schema": ("table_name || '/' || column_name", "NULL", "recorded_at", "delta || ': ' || detail"),
 }
 
 
 def status_report(**sections: DataFrame) -> DataFrame:
-    """The reports of this module as one table, each under the name of its section."""
+    """Several reports as one table, each passed under the name of its section."""
 
     def lines(section: str, subject: str, amount: str, seen_at: str, detail: str) -> DataFrame:
         return sections[section].selectExpr(

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemirror.frames import in_parallel
 from lakemirror.functions.times import now_micros
@@ -53,15 +52,15 @@ class GoldLayer:
             logger.warning("view %s keeps serving its last result, because its refresh failed: %s", name, failure)
         return failures
 
-    def refresh_log(self, flow_name: str = "") -> DataFrame:
+    def refresh_log(self) -> DataFrame:
         """One row per attempt, in the layout of `view_refreshes`, with the failures since the last success as `retry`."""
         entries = self.store.log(
             "refresh",
             "view_name string, started bigint, finished bigint, written_rows bigint, error_text string, retry bigint",
         )
-        return entries.withColumn("flow_name", F.lit(flow_name)).selectExpr(
+        return entries.selectExpr(
             "commit_no AS refresh_id",
-            "flow_name",
+            "'mirror' AS flow_name",
             "'gold' AS database_name",
             "view_name",
             "timestamp_micros(started) AS started_at",

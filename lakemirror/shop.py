@@ -81,7 +81,7 @@ PAYMENTS = Table(
     ),
 )
 
-SHOP = Publication((CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS), SNAPSHOT_LSN)
+SHOP = Publication((CATEGORIES, CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS), SNAPSHOT_LSN, "shop_")
 
 # Per table and column, the SQL comparison that every value must satisfy.
 VALUE_RULES = {

@@ -34,7 +34,6 @@ class Source(VersionedTables):
     data_dir: str
     publication: Publication = SHOP
     outbox: Outbox | None = None
-    snapshot_prefix: str = "shop_"
     _decoded: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def location(self, name: str) -> Location:
@@ -45,12 +44,12 @@ class Source(VersionedTables):
         return self.location(name).read_parquet(SCHEMAS[name])
 
     def snapshot(self, name: str) -> DataFrame:
-        return self.location(self.snapshot_prefix + name).read_parquet(self.publication[name].schema)
+        return self.location(self.publication.snapshot_prefix + name).read_parquet(self.publication[name].schema)
 
     def checked_snapshot(self, name: str) -> DataFrame:
         """`snapshot`, after making sure that the files have the declared columns."""
-        stored = self.spark.read.parquet(self.location(self.snapshot_prefix + name).path)
-        check_schema(self.snapshot_prefix + name, stored.schema, self.publication[name].types)
+        path = self.location(self.publication.snapshot_prefix + name).path
+        check_schema(path, self.spark.read.parquet(path).schema, self.publication[name].types)
         return self.snapshot(name)
 
     def feed(self) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from lakemirror.frames import no_rows
 from lakemirror.storage.files import Location, OwnFolder, materialize, read_folders, write_parts
 
 # How long replaced files are kept for queries that started before the commit that replaced them.
@@ -64,8 +65,10 @@ class Store:
 
     def log(self, kind: str, schema: str) -> DataFrame:
         """All committed log entries of one kind, with the `commit_no` that recorded each."""
+        if self._latest_number() == 0:
+            return no_rows(self.spark, f"commit_no bigint, {schema}")
         commits = self.spark.read.schema(f"number bigint, log struct<{kind}: array<struct<{schema}>>>")
-        return commits.json(self._commits.make_folder().path).selectExpr("number AS commit_no", f"inline(log.{kind})")
+        return commits.json(self._commits.path).selectExpr("number AS commit_no", f"inline(log.{kind})")
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest commit. A run only removes its own, so earlier runs may leave some."""

@@ -226,18 +226,19 @@ class Mirror:
         return state.commit()
 
     def batch_log(self) -> DataFrame:
-        """One row per committed batch and flow that it stored changes of, in the layout of `sync_batches`."""
+        """One row per committed batch, in the layout of `sync_batches`. A batch may hold changes of many flows."""
         times = self.store.log("batch", "start_micros bigint, end_micros bigint").selectExpr(
             "commit_no AS batch_id",
             "timestamp_micros(start_micros) AS start_time",
             "timestamp_micros(end_micros) AS end_time",
         )
-        sizes = self.read().change_counts().groupBy("batch_id", "flow_name").agg(
+        sizes = self.read().change_counts().groupBy("batch_id").agg(
+            F.expr("IF(min(flow_name) = max(flow_name), min(flow_name), NULL) AS flow_name"),
             F.expr("sum(inserts + updates + deletes) AS rows_in_batch"),
             F.expr("min(first_lsn) AS start_lsn"),
             F.expr("max(last_lsn) AS end_lsn"),
         )
-        return sizes.join(times, "batch_id")
+        return times.join(sizes, "batch_id", "left").withColumn("rows_in_batch", F.expr("coalesce(rows_in_batch, 0)"))
 
     def schema_log(self) -> DataFrame:
         """One row per column that the mirror added, renamed or had no room for."""

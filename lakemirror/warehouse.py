@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemirror.model import Publication
+from lakemirror.operators.status import health_per_view, latest_batches, status_report
 from lakemirror.plans.gold import REFRESH_SECONDS, GoldLayer
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.shop import SHOP
@@ -52,9 +54,35 @@ class Warehouse:
         """Bring the mirror up to date the quickest way: in bulk if there is none yet, else by `sync`."""
         return self.sync() if self.mirror.exists() else self.resync()
 
+    def compact(self) -> MirrorState:
+        """Drop superseded row versions from the mirror and merge its files."""
+        return self.mirror.compact()
+
     def deploy_gold(self) -> None:
+        """Create or replace the gold views over the mirror, and refresh them at once."""
         self.gold.deploy(self.mirror.read())
 
+    def status(self) -> DataFrame:
+        """Report backlog, recent batches, change counts, rejects, schema changes and gold health. Changes nothing."""
+        state, batches = self.mirror.read(), self.mirror.batch_log()
+        backlog = state.backlog(self.source.feed()).groupBy("flow_name").agg(
+            F.expr("count(*) AS changes"), F.expr("min(commit_ts) AS oldest_commit_ts")
+        )
+        tables = state.change_counts().join(batches, "batch_id").groupBy("table_name").agg(
+            F.expr("sum(inserts + updates + deletes) AS total_count"), F.expr("max(end_time) AS last_updated_at")
+        )
+        rejects = state.quarantine().groupBy("table_name", "reason").agg(
+            F.expr("count(*) AS changes"), F.expr("max(commit_ts) AS latest_commit_ts")
+        )
+        return status_report(
+            backlog=backlog,
+            batch=latest_batches(batches),
+            table=tables,
+            quarantine=rejects,
+            schema=self.mirror.schema_log(),
+            refresh=health_per_view(self.gold.refresh_log(), REFRESH_SECONDS),
+        )
+
     @contextmanager
     def running(
         self, sync_seconds: float = SYNC_SECONDS, refresh_seconds: float = REFRESH_SECONDS

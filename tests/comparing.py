@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from lakemirror.shop import SHOP
 from lakemirror.sources.schemas import SCHEMAS
@@ -24,6 +25,13 @@ def run_sql(data_dir: str | Path, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a frame, or of some SQL expressions over it, sorted with nulls first."""
+    table = (frame.selectExpr(*columns) if columns else frame).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _family(type_: pa.DataType) -> str:
     if pa.types.is_timestamp(type_):
         return "instant" if type_.tz else "local time"
