@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+ONE_TASK_BYTES = 16 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,9 +65,14 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """Stored size of everything that a frame reads. Inputs of unknown size count as huge."""
+    """Stored size of what a frame reads, with repeated scans counted once. Inputs of unknown size count as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum({int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())})
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether a frame reads so little that it does not matter how unevenly its rows are spread."""
+    return input_bytes(frame) <= ONE_TASK_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

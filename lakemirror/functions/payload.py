@@ -7,6 +7,7 @@ takes a time without an offset to be local. A mirror must not store guesses, so
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakemirror.functions.scalars import names_where
 from lakemirror.model import Field, Table
 
 # How timestamps are written to JSON. Spark's default would drop microseconds and use the session's zone.
@@ -32,6 +33,11 @@ _FITTING_JSON = {
 _STRICT_IN_READER = ("bigint", "int", "boolean")
 
 
+def _let(name: str, value: str, result: str) -> str:
+    """SQL that evaluates `value` once, however often `result` uses it under `name`."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def _from_object(schema: str, result: str) -> str:
     """SQL that parses the payload once and evaluates `result`, in which `parsed[0]` is the object.
 
@@ -39,7 +45,7 @@ def _from_object(schema: str, result: str) -> str:
     array elements: text that is cut off or runs on past the object breaks the array or changes its length.
     """
     parsed = f"from_json('[' || payload || ',null]', 'array<{schema}>', {_STANDARD_JSON})"
-    return f"transform(array({parsed}), parsed -> IF(size(parsed) = 2 AND parsed[0] IS NOT NULL, {result}, NULL))[0]"
+    return _let("parsed", parsed, f"IF(size(parsed) = 2 AND parsed[0] IS NOT NULL, {result}, NULL)")
 
 
 def _parsed_type(field: Field) -> str:
@@ -76,16 +82,18 @@ def _value(field: Field) -> str:
 
 
 def decode_sql(table: Table) -> str:
-    """SQL for the payload as a struct of the table's fields, or null if it is not one JSON object.
+    """SQL for the payload as a struct of `row` and `unfit`, or null if it is not one JSON object.
 
-    A field is null unless its member holds a value of its type. The extra field `_carried` lists the optional
-    columns that the payload mentions, even as null, which is how a dropped column differs from an emptied one.
+    A field of the row is null unless its member holds a value of its type; `unfit` names the first required one that is.
+    `row._carried` lists the optional columns that the payload mentions, even as null, which is how a dropped column
+    differs from an emptied one.
     """
-    members = ", ".join(f"`{name}`: {_parsed_type(field)}" for field in table.fields for name in field.member_names)
-    values = "".join(f"'{field.name}', {_value(field)}, " for field in table.fields)
-    mentions = [f"IF({_member(field)} IS NULL, NULL, '{field.name}')" for field in table.fields if not field.required]
-    carried = f"CAST(array_compact(array({', '.join(mentions)})) AS array<string>)"
-    return _from_object(f"struct<{members}>", f"named_struct({values}'_carried', {carried})")
+    schema = ", ".join(f"`{name}`: {_parsed_type(field)}" for field in table.fields for name in field.member_names)
+    carried = names_where({field.name: f"{_member(field)} IS NOT NULL" for field in table.fields if not field.required})
+    values = "".join(f"{_value(field)} AS `{field.name}`, " for field in table.fields)
+    row = _from_object(f"struct<{schema}>", f"struct({values}{carried} AS _carried)")
+    unfit = "".join(f"IF(row.`{field.name}` IS NULL, '{field.name}', NULL), " for field in table.fields if field.required)
+    return _let("row", row, f"IF(row IS NULL, NULL, struct(row AS row, coalesce({unfit}string(NULL)) AS unfit))")
 
 
 def members() -> Column:

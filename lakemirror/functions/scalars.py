@@ -1,4 +1,6 @@
-"""Money arithmetic in whole cents, and text for tab-separated exports."""
+"""Money arithmetic in whole cents, lists of names, and text for tab-separated exports."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,12 @@ def int_div_or_zero(dividend: str, divisor: str) -> Column:
     return F.expr(f"coalesce(({dividend}) div nullif({divisor}, 0), 0)")
 
 
+def names_where(conditions: Mapping[str, str]) -> str:
+    """SQL for the list of those names whose SQL condition holds, in the order given."""
+    lists = "".join(f", IF({condition}, array('{name}'), array())" for name, condition in conditions.items())
+    return f"concat(CAST(array() AS array<string>){lists})"
+
+
 def tsv_field(text: Column) -> Column:
     for character, escape in TSV_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))

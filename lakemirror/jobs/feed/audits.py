@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
+from lakemirror.functions.scalars import names_where
 from lakemirror.functions.times import utc_day
 from lakemirror.model import Table
 from lakemirror.operators.ordered import previous, running
@@ -18,11 +19,12 @@ SKETCH_BITS = 14
 
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost changes: inserts of rows that exist, and updates or deletes of rows that do not."""
-    versions = Source(spark, data_dir).key_versions().select("table_name", "row_key", "_version", "_is_deleted", "_op")
+    source = Source(spark, data_dir)
     chained = running(
-        versions,
+        source.key_versions(),
         by=["table_name", "row_key"],
         order=["_version"],
+        outline=source.outline(),
         previous_version=previous("_version"),
         existed=previous("NOT _is_deleted"),
     )
@@ -40,8 +42,7 @@ def torn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = Source(spark, data_dir).validated().selectExpr("txn_id", "lsn", "commit_ts", "table_name", "reason IS NULL AS sound")
 
     def tables_with(condition: str) -> str:
-        seen = (f"IF(bool_or({condition} AND table_name = '{name}'), '{name}', NULL)" for name in sorted(SHOP.names))
-        return f"array_compact(array({', '.join(seen)}))"
+        return names_where({name: f"bool_or({condition} AND table_name = '{name}')" for name in sorted(SHOP.names)})
 
     transactions = changes.distinct().groupBy("txn_id").agg(
         F.expr("min(lsn) AS first_lsn"),
@@ -56,7 +57,7 @@ def torn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often updates really alter each column, found by comparing every update with the version before it."""
-    source = Source(spark, data_dir).decoded()
+    source = Source(spark, data_dir)
 
     def as_text(table: Table) -> DataFrame:
         """With every row as a list of texts, all tables can share one pass."""
@@ -69,8 +70,8 @@ def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             f"IF(_is_deleted, array(), array({', '.join(texts)})) AS row",
         )
 
-    deliveries = union_all(map(as_text, SHOP.tables))
-    chained = running(deliveries.distinct(), ["table_name", "row_key"], ["_version"], deliveries, before=previous("row"))
+    versions = union_all(map(as_text, SHOP.tables)).distinct()
+    chained = running(versions, ["table_name", "row_key"], ["_version"], source.outline(), before=previous("row"))
     names = ", ".join(f"'{table.name}', array{tuple(table.field_names)}" for table in SHOP.tables)
     altered = chained.where("_op = 'U' AND size(before) > 0").selectExpr(
         "table_name",

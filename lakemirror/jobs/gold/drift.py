@@ -15,20 +15,18 @@ _BEFORE_ANY_TIME = -(2**63)
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the error of summing every order version as it arrives instead of only the latest."""
     versions = Source(spark, data_dir).versions("orders", "customer_id", "status", "order_total_cents")
-    entries = versions.selectExpr(
-        "order_id", "_version", f"IF({COUNTS_AS_SALE}, customer_id, NULL) AS customer_id", "order_total_cents AS cents"
-    )
+    entries = versions.selectExpr("*", f"IF({COUNTS_AS_SALE}, order_total_cents, NULL) AS cents")
     last = entries.groupBy("order_id").agg(
         F.expr("max_by(customer_id, _version) AS customer_id"), F.expr("max_by(cents, _version) AS true_cents")
     )
     both = entries.select("customer_id", "cents").unionByName(last.drop("order_id"), allowMissingColumns=True)
-    customers = both.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+    customers = both.groupBy("customer_id").agg(
         F.expr("count(cents) AS naive_orders"),
         F.expr("sum(cents) AS naive_cents"),
         F.expr("count(true_cents) AS true_orders"),
         F.expr("coalesce(sum(true_cents), 0) AS true_cents"),
     )
-    return customers.selectExpr("*", "naive_cents - true_cents AS drift_cents")
+    return customers.where("naive_orders > 0").selectExpr("*", "naive_cents - true_cents AS drift_cents")
 
 
 def stale_join_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def stale_join_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the category that a product was in when sold and the one it is in now, which is what gold uses."""
-    source = Source(spark, data_dir).decoded("products", "orders", "order_items")
+    source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").select(
         "product_id", F.expr("unix_micros(created_at) AS at"), F.expr("order_item_id AS tie"), line_total().alias("cents")

@@ -42,7 +42,7 @@ def daily_revenue_by_category(spark: SparkSession, data_dir: str, work_dir: str
 
 def _publish(spark: SparkSession, data_dir: str, work_dir: str | None, view: View) -> DataFrame:
     gold = GoldLayer(work_folder(spark, work_dir) / "gold", [view])
-    gold.deploy(Source(spark, data_dir).decoded(*view.inputs))
+    gold.deploy(Source(spark, data_dir))
     return gold.read(view.name)
 
 
@@ -78,14 +78,10 @@ def gold_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None
     If nothing is published yet, the figures restated are those of the snapshot.
     """
     gold, source = GoldLayer(work_folder(spark, work_dir) / "gold", [CUSTOMER_LTV]), Source(spark, data_dir)
-
-    def published() -> DataFrame:
-        if CUSTOMER_LTV.name not in gold.store.open():
-            gold.deploy(source.snapshot_only())
-        return gold.read(CUSTOMER_LTV.name)
-
-    old, current = together(spark, published, lambda: source.decoded(*CUSTOMER_LTV.inputs))
-    gold.deploy(current)
+    if CUSTOMER_LTV.name not in gold.store.open():
+        gold.deploy(source.snapshot_only())
+    old = gold.read(CUSTOMER_LTV.name)
+    gold.deploy(source)
     paired = pair_by_key(CUSTOMER_LTV.key, ["orders", "lifetime_value_cents"], old=old, new=gold.read(CUSTOMER_LTV.name))
     return paired.where("differs").selectExpr(
         "customer_id",
@@ -150,7 +146,7 @@ def gold_tsv_export(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     An earlier export is never overwritten, so the folder must be new.
     """
-    export, source = work_folder(spark, work_dir) / "export", Source(spark, data_dir).decoded()
+    export, source = work_folder(spark, work_dir) / "export", Source(spark, data_dir)
 
     def written(view: View) -> DataFrame:
         write_tsv(comparable(view.name, view.over(source)), export / view.name)

@@ -13,7 +13,7 @@ from lakemirror.functions.times import utc_day
 from lakemirror.operators.joins import lookup
 from lakemirror.operators.ordered import position, previous, running, total
 from lakemirror.operators.versions import live_at
-from lakemirror.plans.views import COUNTS_AS_SALE, CUSTOMER_LTV, DAILY_REVENUE, categorize, with_order_totals
+from lakemirror.plans.views import COUNTS_AS_SALE, CUSTOMER_LTV, categorize, with_order_totals
 from lakemirror.sources.source import Source
 
 OPEN_STATUSES = ("pending", "paid", "shipped")
@@ -34,7 +34,7 @@ def customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Each category's best-selling products by revenue."""
-    source = Source(spark, data_dir).decoded(*DAILY_REVENUE.inputs)
+    source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     sold = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").groupBy("product_id").agg(
         F.expr("count(DISTINCT order_id) AS orders"),
@@ -73,8 +73,8 @@ def open_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total, items and payments disagree, which explains gaps between lifetime value, revenue and cash."""
-    names = ("orders", "order_items", "payments")
-    orders = with_order_totals(*map(Source(spark, data_dir).decoded(*names).live, names))
+    source = Source(spark, data_dir)
+    orders = with_order_totals(source.live("orders"), source.live("order_items"), source.live("payments"))
     balances = orders.selectExpr(
         "order_id",
         "status",
@@ -108,8 +108,14 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A null status stands for an order that does not exist: not yet, or no longer.
     """
-    versions = Source(spark, data_dir).versions("orders", "status", "order_total_cents", "_committed_at")
-    steps = running(versions, ["order_id"], ["_version"], before=previous("struct(status, order_total_cents)"))
+    source = Source(spark, data_dir)
+    steps = running(
+        source.versions("orders", "status", "order_total_cents", "_committed_at"),
+        by=["order_id"],
+        order=["_version"],
+        outline=source.outline("orders"),
+        before=previous("struct(status, order_total_cents)"),
+    )
     moves = steps.where("_committed_at IS NOT NULL AND before.status IS DISTINCT FROM status")
     return moves.groupBy(
         utc_day("_committed_at").alias("day"), F.expr("before.status AS from_status"), F.expr("status AS to_status")

@@ -48,8 +48,15 @@ def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product, with its price, its category and the period in which it held."""
-    versions = Source(spark, data_dir).versions("products", "category_id", "price_cents", "_committed_at")
-    periods = running(versions, ["product_id"], ["_version"], version_no=position(), valid_to=following("_committed_at"))
+    source = Source(spark, data_dir)
+    periods = running(
+        source.versions("products", "category_id", "price_cents", "_committed_at"),
+        by=["product_id"],
+        order=["_version"],
+        outline=source.outline("products"),
+        version_no=position(),
+        valid_to=following("_committed_at"),
+    )
     return periods.selectExpr(
         "product_id",
         "_version AS version",

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import for_every, in_parallel, together, union_all
+from lakemirror.frames import for_every, in_parallel, union_all
 from lakemirror.model import Table
 from lakemirror.operators.changes import accept, to_versions
 from lakemirror.operators.compare import pair_by_key
@@ -126,10 +126,8 @@ def resync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
         return to_versions(accept(leftovers, _FROM_THE_START.only(name)), SHOP[name]).distinct()
 
     mirror = warehouse.mirror
-    old, fresh = together(
-        spark, lambda: mirror.read() if mirror.exists() else mirror.load(leftover_versions), warehouse.source.decoded
-    )
-    new = mirror.load(fresh.versions)
+    old = mirror.read() if mirror.exists() else mirror.load(leftover_versions)
+    new = warehouse.resync()
 
     def paired(table: Table) -> DataFrame:
         rows = pair_by_key([table.key], table.field_names, old=old.live(table.name), new=new.live(table.name))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import for_every, in_parallel, union_all
 from lakemirror.model import Table
-from lakemirror.operators.compare import diff_rows, mismatching_ranges, pair_by_key
+from lakemirror.operators.compare import mismatching_ranges, pair_by_key, surplus_copies
 from lakemirror.operators.progress import confirmed_positions, mark_applied
 from lakemirror.plans.gold import GoldLayer
 from lakemirror.plans.recompute import comparable, recompute
 from lakemirror.plans.views import SHOP_VIEWS, View
-from lakemirror.shop import ORDERS, SHOP
+from lakemirror.shop import ORDER_ITEMS, ORDERS, SHOP
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
 from lakemirror.storage.store import Store
@@ -38,31 +40,24 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items, compared by content rather than key, that one side holds more often than the other."""
-    source = Source(spark, data_dir).decoded("order_items")
-    content = ("order_id", "product_id", "bigint(quantity) AS quantity", "bigint(unit_price_cents) AS unit_price_cents")
-    return diff_rows(*(side.live("order_items").selectExpr(*content) for side in (source, _mirror_of(source))))
+    content = ("order_id", "product_id", "quantity", "unit_price_cents")
+    paired = _paired(Source(spark, data_dir), ORDER_ITEMS, content)
+    sides = paired.selectExpr("stack(2, source, true, mirror, false) AS (row, in_source)").where("row IS NOT NULL")
+    return surplus_copies(sides.selectExpr(*(f"bigint(row.{name}) AS {name}" for name in content), "in_source"), "in_source")
 
 
 def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the orders differ, from wide key ranges down to single rows, so that a repair can copy only those."""
-    source = Source(spark, data_dir).decoded("orders")
-    paired = pair_by_key(
-        [ORDERS.key], ORDERS.field_names, source=source.live("orders"), mirror=_mirror_of(source).live("orders")
-    )
-    return mismatching_ranges(paired, ORDERS.key, RANGE_BITS)
+    return mismatching_ranges(_paired(Source(spark, data_dir), ORDERS, ORDERS.field_names), ORDERS.key, RANGE_BITS)
 
 
 def verify_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every changed key, whether the mirror shows its last change, an older row, or nothing at all."""
-    source = Source(spark, data_dir).decoded()
+    source = Source(spark, data_dir)
 
     def outcomes(table: Table) -> DataFrame:
-        row = f"struct(_is_deleted, {', '.join(table.field_names)})"
-        keys = mark_applied(source.deliveries(table.name), table.key, _confirmed(source)).groupBy(table.key).agg(
-            F.expr("max_by(_op, _version) AS op"),
-            F.expr(f"max_by({row}, _version) = max_by({row}, _version) FILTER (WHERE applied) AS agrees"),
-        )
-        return keys.where("op IS NOT NULL").selectExpr(f"'{table.name}' AS table_name", "op", "agrees")
+        changed = _paired(source, table, table.field_names).where("op IS NOT NULL")
+        return changed.selectExpr(f"'{table.name}' AS table_name", "op", "IF(mirror_knows_key, NOT differs, NULL) AS agrees")
 
     counts = union_all(in_parallel(spark, outcomes, SHOP.tables)).groupBy("table_name", "op").agg(
         F.expr("count(*) AS keys_checked"),
@@ -105,6 +100,25 @@ def _confirmed(source: Source) -> DataFrame:
     return confirmed_positions(source.read("sync_batches"))
 
 
+def _paired(source: Source, table: Table, columns: Sequence[str]) -> DataFrame:
+    """What `pair_by_key` would give for the live rows of both sides, plus each key's last `op` and `mirror_knows_key`.
+
+    The mirror's versions are a subset of the source's, so one pass collapses both and no join is needed.
+    """
+
+    def live_row(counted: str) -> str:
+        values = ", ".join(f"max_by({name}, _version) FILTER (WHERE {counted}) AS {name}" for name in columns)
+        return f"IF(NOT max_by(_is_deleted, _version) FILTER (WHERE {counted}), struct({values}), NULL)"
+
+    keys = mark_applied(source.deliveries(table.name), table.key, _confirmed(source)).groupBy(table.key).agg(
+        F.expr(f"{live_row('true')} AS source"),
+        F.expr(f"{live_row('applied')} AS mirror"),
+        F.expr("max_by(_op, _version) AS op"),
+        F.expr("bool_or(applied) AS mirror_knows_key"),
+    )
+    return keys.selectExpr("*", "NOT (source <=> mirror) AS differs")
+
+
 def _mirror_of(source: Source) -> Source:
     confirmed = _confirmed(source)
     return source.keeping(lambda changes: mark_applied(changes, "_txn_id", confirmed).where("applied").drop("applied"))

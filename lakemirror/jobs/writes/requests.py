@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import together, union_all
-from lakemirror.functions.scalars import line_total
+from lakemirror.functions.scalars import line_total, names_where
 from lakemirror.model import Table
 from lakemirror.operators.changes import accept, row_column, to_feed
 from lakemirror.operators.dml import Stamp, insert
@@ -56,8 +56,7 @@ def with_faults(requests: DataFrame, customers: DataFrame, products: DataFrame)
     unknown = lookup(asked, products.select("product_id"), "product_id", "request_id", "left_anti")
     checked = requests.join(unknown.selectExpr("request_id", "true AS unknown_product").distinct(), "request_id", "left")
     checked = lookup(checked, customers.selectExpr("customer_id", "true AS known_customer"), "customer_id", "request_id")
-    found = ", ".join(f"IF({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items())
-    return checked.selectExpr(*requests.columns, f"array_compact(array({found})) AS faults")
+    return checked.selectExpr(*requests.columns, f"{names_where(_FAULTS)} AS faults")
 
 
 def order_changes(numbered: DataFrame, last_keys: dict[str, int], last_lsn: int, last_txn: int) -> DataFrame:

@@ -104,7 +104,7 @@ def _execute(
         source.spark,
         lambda: materialize(targets),
         source.log_end,
-        lambda: state.lsns().selectExpr("coalesce(max(lsn), 0)").first()[0],
+        lambda: state.key_versions().selectExpr("coalesce(max(_version), 0)").first()[0],
     )
     numbered = running(targets, [], [table.key], outline=targets, number=position())
     stamp = Stamp(f"{max(last_lsn, last_stored)} + number", last_txn + 1, instant(clock))

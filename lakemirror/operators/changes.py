@@ -7,9 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions import payload
+from lakemirror.functions import payload, plain_payload
+from lakemirror.functions.scalars import names_where
 from lakemirror.model import Publication, Table
 
+# The columns that a version has after those of its table. `_version` is the change's lsn, or 0 for a snapshot row, which
+# has no operation, transaction, flow or commit time. `_carried` lists the optional columns that the source sent.
+VERSION_SCHEMA = """
+    _version bigint, _is_deleted boolean,
+    _op string, _txn_id bigint, _flow string, _committed_at timestamp, _carried array<string>"""
+
 
 def destination(publication: Publication) -> Column:
     """The mirror table of a feed row, or null if its source table is not published. Names must match exactly."""
@@ -36,29 +43,39 @@ def validate(routed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     the first of `unknown_op`, `missing_key`, `bad_payload` and `bad_column` that applies. For the last,
     `column_name` is the first required column without a value of its type.
     """
-    rows = ", ".join(
-        f"'{row_column(table)}', IF(table_name = '{table.name}' AND op IN ('I', 'U'), {payload.decode_sql(table)}, NULL)"
-        for table in tables
-    )
-    undecoded = " AND ".join(f"{row_column(table)} IS NULL" for table in tables)
-    unfilled = " ".join(
-        f"WHEN {row_column(table)} IS NOT NULL AND {row_column(table)}.`{field.name}` IS NULL THEN '{field.name}'"
-        for table in tables
-        for field in table.fields
-        if field.required
+    patterns = " ".join(f"WHEN '{table.name}' THEN {plain_payload.is_plain_sql(table)}" for table in tables)
+    screened = routed.selectExpr("*", f"(op IN ('I', 'U') AND CASE table_name {patterns} END) IS TRUE AS _plain")
+    parses = ", ".join(
+        f"IF(table_name = '{table.name}', {payload.decode_sql(table)}, NULL) AS {_parsed(table)}" for table in tables
     )
     # Filters are not pushed through a generator. Through a projection they would be, and each would parse again.
-    decoded = routed.selectExpr("*", f"inline(array(named_struct({rows})))")
-    return decoded.selectExpr(
-        "*",
-        f"CASE WHEN row_key IS NULL THEN string(NULL) {unfilled} END AS column_name",
+    parsed = screened.selectExpr("*", f"inline_outer(IF(NOT _plain AND op IN ('I', 'U'), array(struct({parses})), NULL))")
+    unreadable = " AND ".join(f"{_parsed(table)} IS NULL" for table in tables)
+    unfit = f"coalesce({', '.join(f'{_parsed(table)}.unfit' for table in tables)})"
+    return parsed.selectExpr(
+        *routed.columns,
+        *(f"{_row(table, alone=len(tables) == 1)} AS {row_column(table)}" for table in tables),
+        f"IF(row_key IS NULL, NULL, {unfit}) AS column_name",
         f"""CASE WHEN op NOT IN ('I', 'U', 'D') THEN 'unknown_op'
                  WHEN row_key IS NULL THEN 'missing_key'
-                 WHEN op <> 'D' AND {undecoded} THEN 'bad_payload'
-                 WHEN column_name IS NOT NULL THEN 'bad_column' END AS reason""",
+                 WHEN _plain OR op = 'D' THEN NULL
+                 WHEN {unreadable} THEN 'bad_payload'
+                 WHEN {unfit} IS NOT NULL THEN 'bad_column' END AS reason""",
     )
 
 
+def _parsed(table: Table) -> str:
+    return f"_parsed_{table.name}"
+
+
+def _row(table: Table, alone: bool) -> str:
+    """SQL for a decoded row. Without a condition around it, Spark drops the fields that a query does not use."""
+    carried = {field.name: plain_payload.carries_sql(field) for field in table.fields if not field.required}
+    plain = {field.name: plain_payload.value_sql(field) for field in table.fields} | {"_carried": names_where(carried)}
+    fields = ", ".join(f"IF(_plain, {value}, {_parsed(table)}.row.`{name}`) AS `{name}`" for name, value in plain.items())
+    return f"struct({fields})" if alone else f"IF(table_name = '{table.name}', struct({fields}), NULL)"
+
+
 def accept(feed: DataFrame, publication: Publication) -> DataFrame:
     """The decoded feed rows that a mirror stores. A change that was delivered twice is still there twice."""
     return validate(route(feed, publication), publication.tables).where("reason IS NULL")
@@ -94,8 +111,7 @@ def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
 
 def all_carried(table: Table) -> str:
     """SQL for the `_carried` list of a row that has every optional column."""
-    optional = ", ".join(f"'{field.name}'" for field in table.fields if not field.required)
-    return f"CAST(array({optional}) AS array<string>)"
+    return names_where({field.name: "true" for field in table.fields if not field.required})
 
 
 def snapshot_versions(snapshot: DataFrame, table: Table) -> DataFrame:

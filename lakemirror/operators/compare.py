@@ -14,8 +14,13 @@ def diff_rows(source: DataFrame, mirror: DataFrame) -> DataFrame:
     Each comes with `source_copies` and `mirror_copies`, the `side` that has more, and its `surplus`.
     """
     sides = source.selectExpr("*", "true AS _in_source").unionByName(mirror.selectExpr("*", "false AS _in_source"))
-    copies = sides.groupBy(*source.columns).agg(
-        F.expr("count_if(_in_source) AS source_copies"), F.expr("count_if(NOT _in_source) AS mirror_copies")
+    return surplus_copies(sides, "_in_source")
+
+
+def surplus_copies(sides: DataFrame, in_source: str) -> DataFrame:
+    """`diff_rows` for the rows of both sides in one frame, told apart by the boolean column `in_source`."""
+    copies = sides.groupBy(*sides.drop(in_source).columns).agg(
+        F.expr(f"count_if({in_source}) AS source_copies"), F.expr(f"count_if(NOT {in_source}) AS mirror_copies")
     )
     return copies.where("source_copies <> mirror_copies").selectExpr(
         "*",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import literal_rows, union_all
 from lakemirror.functions import payload
-from lakemirror.model import PLAIN_NAME, Publication
+from lakemirror.model import PLAIN_NAME, Publication, Table
 from lakemirror.operators.ordered import as_of_join, following
 from lakemirror.storage.files import materialize
 
@@ -17,14 +17,17 @@ def unknown_members(publication: Publication) -> Column:
 
     That excludes names that are not plain, and those that differ from a column only by case.
     """
-    known = " ".join(
-        f"WHEN '{table.name}' THEN lower(name) IN ('{table.key.lower()}'"
-        + "".join(f", '{name.lower()}'" for field in table.fields for name in field.member_names)
-        + ")"
-        for table in publication.tables
-    )
-    usable = f"NOT (CASE table_name {known} END) AND name RLIKE r'^{PLAIN_NAME.pattern}\\z'"
-    return F.expr(f"IF(reason IS NULL AND op <> 'D', filter(json_object_keys(payload), name -> {usable}), array())")
+
+    def unknown(table: Table) -> str:
+        known = "|".join([table.key, *(name for field in table.fields for name in field.member_names)])
+        usable = rf"(?!(?i:{known})\b){PLAIN_NAME.pattern}"
+        # Parsing is only worth it with enough commas for an extra member, and such a name in sight or maybe escaped.
+        has_room = f"substring_index(payload, ',', {sum(field.required for field in table.fields)}) <> payload"
+        suspect = rf"""{has_room} AND (contains(payload, '\\u') OR payload RLIKE r'"(?=\w++"\s*+:){usable}')"""
+        return rf"IF({suspect}, filter(json_object_keys(payload), name -> name RLIKE r'^{usable}\z'), array())"
+
+    per_table = " ".join(f"WHEN '{table.name}' THEN {unknown(table)}" for table in publication.tables)
+    return F.expr(f"IF(reason IS NULL AND op <> 'D', CASE table_name {per_table} END, array())")
 
 
 def new_columns(changes: DataFrame, names: str) -> DataFrame:

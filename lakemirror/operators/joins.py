@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import input_bytes, literal_rows, shuffle_partitions
-
-# Inputs up to this stored size are a single task's work, so no key in them can be too hot.
-ONE_TASK_BYTES = 16 * 2**20
+from lakemirror.frames import fits_one_task, literal_rows, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -30,13 +27,13 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: st
     Rows with a hot key are spread over several tasks by the column or columns `row_id`, and only the dimension
     rows of those keys are repeated. `how` is any join type that keeps no unmatched dimension rows.
     """
-    salts = [] if input_bytes(rows) <= ONE_TASK_BYTES else _salts_per_hot_key(rows, key, row_id)
+    salts = [] if fits_one_task(rows) else _salts_per_hot_key(rows, key, row_id)
     if not salts:
         return rows.join(dimension, key, how)
-    hot = F.broadcast(literal_rows(rows.sparkSession, salts, f"_hot {dict(rows.dtypes)[key]}, _salts bigint"))
+    hot = F.broadcast(literal_rows(rows.sparkSession, salts, "_hot bigint, _salts bigint"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{key} <=> _hot"), "left")
+        marked = side.join(hot, F.expr(f"xxhash64({key}) = _hot"), "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_salts")
 
     spread = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_salts, 1))")
@@ -46,15 +43,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: st
 
 def lookup_small(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """`lookup` for a narrow dimension that is usually tiny: broadcast it if a count confirms that, else salt."""
-    if input_bytes(rows) > ONE_TASK_BYTES and dimension.count() <= MAX_BROADCAST_ROWS:
+    if not fits_one_task(rows) and dimension.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(dimension), key, how)
     return lookup(rows, dimension, key, row_id, how)
 
 
-def _salts_per_hot_key(rows: DataFrame, key: str, row_id: str) -> list[tuple]:
+def _salts_per_hot_key(rows: DataFrame, key: str, row_id: str) -> list[tuple[int, int]]:
+    """The hash of each hot key, which may be null or of any type, and the number of pieces to split it into."""
     # Unlike `sample`, a condition on the row's own key is pushed below decoding and version collapsing.
     sampled = rows.where(f"xxhash64({row_id}) < {-(2**63) + 2**64 // SAMPLE_ONE_IN - 1}")
     most = 4 * shuffle_partitions(rows.sparkSession)
-    counted = sampled.groupBy(key).agg(F.expr(f"count(*) * {SAMPLE_ONE_IN} div {ROWS_PER_SALT} AS salts"))
+    counted = sampled.groupBy(F.xxhash64(key)).agg(F.expr(f"count(*) * {SAMPLE_ONE_IN} div {ROWS_PER_SALT} AS salts"))
     hottest = counted.where("salts > 1").orderBy(F.desc("salts")).limit(MAX_SALTED_KEYS)
     return [(value, min(salts, most)) for value, salts in hottest.collect()]

@@ -20,7 +20,7 @@ from lakemirror.frames import literal_structs, shuffle_partitions, union_all
 from lakemirror.storage.files import materialize
 
 # Sampled slices vary in size, so each task gets several and the differences even out.
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 32
 MAX_SLICES = 50_000
 
 
@@ -104,14 +104,17 @@ class Cuts:
 
     def slice_number(self) -> Column:
         """How many points lie at or below a row, found by binary search."""
-        points, place = self.array(), F.struct(*self.schema.names)
-        steps = ", ".join(str(2**power) for power in range(len(self.points).bit_length(), -1, -1))
+        points = self.array()
+        steps = F.expr(f"array({', '.join(str(2**power) for power in range(len(self.points).bit_length(), -1, -1))})")
 
-        def advance(below: Column, step: Column) -> Column:
-            further = below + step
-            return F.when(F.try_element_at(points, further) <= place, further).otherwise(below)
+        def search(place: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                further = below + step
+                return F.when(F.try_element_at(points, further) <= place, further).otherwise(below)
 
-        return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return F.transform(F.array(F.struct(*self.schema.names)), search)[0]
 
 
 def running(
@@ -139,7 +142,8 @@ def running(
 
     values = (f"{spec.value} AS _value_{name}" for name, spec in wanted.items())
     placed = rows.selectExpr("*", *place, *values)
-    sliced = placed.withColumns({"_group": F.struct(*group), "_slice": cuts.slice_number()})
+    is_cut = F.expr(f"_hash IN ({', '.join(sorted({f'{point[0]}L' for point in cuts.points})) or 'NULL'})")
+    sliced = placed.withColumns({"_group": F.struct(*group), "_slice": F.when(is_cut, cuts.slice_number()).otherwise(0)})
     inside = sliced.selectExpr(
         "*",
         *(
@@ -147,7 +151,7 @@ def running(
             for name, spec in wanted.items()
         ),
     )
-    outside = _other_slices(sliced, cuts, group, rank, wanted)
+    outside = _other_slices(sliced.where(is_cut), cuts, group, rank, wanted)
     results = (f"{spec.combined(f'_inside_{name}', f'_outside_{name}')} AS {name}" for name, spec in wanted.items())
     return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*(f"`{name}`" for name in types), *results)
 
@@ -156,9 +160,7 @@ def _other_slices(
     sliced: DataFrame, cuts: Cuts, group: list[str], rank: list[str], wanted: dict[str, Running]
 ) -> DataFrame:
     """For each slice of a group that has a cut, what its other slices contribute: two rows per cut at most."""
-    cut_groups = ", ".join({f"{point[0]}L" for point in cuts.points}) or "NULL"
-    has_value = " OR ".join(f"_value_{name} IS NOT NULL" for name in wanted)
-    contributing = sliced.where(f"_hash IN ({cut_groups}) AND ({has_value})")
+    contributing = sliced.where(" OR ".join(f"_value_{name} IS NOT NULL" for name in wanted))
     # A slice in which every value is null still has to receive those of its neighbours.
     beside_cuts = (
         sliced.sparkSession.range(1, numPartitions=1)

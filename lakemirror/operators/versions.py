@@ -40,9 +40,13 @@ def live_at(versions: DataFrame, key: str, cutoffs: Sequence[datetime]) -> DataF
     return live(versions.selectExpr("*", f"explode({later}) AS cutoff"), "cutoff", key)
 
 
-def with_keys(versions: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """All versions of the keys in `wanted`, so that only those need collapsing."""
-    return versions.join(wanted.select(key), key, "left_semi")
+def with_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in `wanted`.
+
+    Apply this after `latest` or `live`, where no key is hot any more. If `wanted` is a stored table small enough to
+    broadcast, Spark moves it below the collapse by itself, and the other keys are never shuffled.
+    """
+    return rows.join(wanted.select(key), key, "left_semi")
 
 
 class VersionedTables(ABC):

@@ -8,18 +8,19 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import input_bytes, union_all
+from lakemirror.frames import in_parallel, input_bytes, union_all
 from lakemirror.model import Publication
-from lakemirror.operators.changes import accept, row_column, route, snapshot_versions, to_versions, validate
+from lakemirror.operators.changes import accept, route, snapshot_versions, to_versions, validate
 from lakemirror.operators.versions import VersionedTables, keys_only, latest
 from lakemirror.shop import SHOP
 from lakemirror.sources.feed import replay_feed, stream_feed
 from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.schemas import SCHEMAS, check_schema
-from lakemirror.storage.files import Location, scratch, write_parts
+from lakemirror.storage.files import Location, materialize
 
-# Below this size per core, a feed has too few row groups to keep the cores busy with decoding.
-_FEED_BYTES_PER_CORE = 4 * 2**20
+# This much stored feed is worth a task of its own, but a scan cannot split a row group, which holds several times more.
+_FEED_BYTES_PER_TASK = 512 * 2**10
+_TASKS_PER_ROW_GROUP = 6
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class Source(VersionedTables):
 
     def validated(self) -> DataFrame:
         """Published feed rows after the snapshot, each with the `reason` why it is unsound, if it is."""
-        return self._validated(self.feed(), self.publication)
+        return validate(for_all_cores(route(self.feed(), self.publication)), self.publication.tables)
 
     def changes(self, *columns: str) -> DataFrame:
         """One row per accepted change, with its `lsn` and the given SQL expressions."""
@@ -83,12 +84,7 @@ class Source(VersionedTables):
 
     def change_versions(self, name: str) -> DataFrame:
         """The versions that accepted changes give a table, as often as each was delivered."""
-        table, only = self.publication[name], self.publication.only(name)
-        if name in self._decoded:
-            from_feed = self._decoded[name]
-        else:
-            from_feed = to_versions(self._validated(self.read("change_feed"), only).where("reason IS NULL"), table)
-        return union_all([from_feed, *(to_versions(accept(rows, only), table) for rows in self._written())])
+        return union_all([self._feed_versions(name), *(self._decode(rows, name) for rows in self._written())])
 
     def versions(self, name: str, *columns: str) -> DataFrame:
         """Every version once. Naming the wanted `columns` keeps the others out of the shuffle that drops repeats."""
@@ -110,29 +106,28 @@ class Source(VersionedTables):
         """`key_versions` with repeats."""
         return union_all([*self._snapshot_keys(), self._change_keys()])
 
+    def outline(self, name: str | None = None) -> DataFrame:
+        """How the versions of one table, or of all, are spread over keys; read without touching any payload.
+
+        The snapshot is left out, as it cannot make a key hot.
+        """
+        routed = route(self.feed(), self.publication.only(name) if name else self.publication)
+        return routed.selectExpr("table_name", f"row_key AS {self.publication[name].key if name else 'row_key'}", "lsn AS _version")
+
     def highest_keys(self, *names: str) -> dict[str, int]:
         """The highest key that each of these tables has ever had. A table without any version is left out."""
         keys = replace(self, publication=self.publication.only(*names)).key_deliveries()
         return dict(keys.groupBy("table_name").agg(F.max("row_key")).collect())
 
     def decoded(self, *names: str) -> Source:
-        """This source with the feed decoded once, into scratch, for the named tables or else for all.
+        """This source with the changes of the named tables, or else of all, decoded once into scratch.
 
-        Otherwise every use of every table scans the feed again. Files that reach the feed later are not seen, but
-        later writes to the outbox are.
+        That pays off when a table is used more than twice. Files that reach the feed later are not seen, but later
+        writes to the outbox are.
         """
         publication = self.publication.only(*names) if names else self.publication
-        accepted = self._validated(self.read("change_feed"), publication).where("reason IS NULL")
-        envelope = ["lsn", "txn_id", "flow_name", "commit_ts", "op", "row_key"]
-        rows = accepted.select("table_name", *envelope, *map(row_column, publication.tables))
-        parts = write_parts(rows, F.col("table_name"), scratch(self.spark))
-        stored = {
-            table.name: to_versions(
-                parts[table.name].read_parquet(rows.schema) if table.name in parts else rows.limit(0), table
-            )
-            for table in publication.tables
-        }
-        return replace(self, publication=publication, _decoded=stored)
+        stored = in_parallel(self.spark, lambda name: materialize(self._feed_versions(name)), publication.names)
+        return replace(self, publication=publication, _decoded=dict(zip(publication.names, stored, strict=True)))
 
     def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> Source:
         """The tables as they would be had only some changes happened; `choose` filters each `change_versions`."""
@@ -163,11 +158,14 @@ class Source(VersionedTables):
     def _written(self) -> list[DataFrame]:
         return [] if self.outbox is None or self.outbox.is_empty() else [self.outbox.read()]
 
-    def _validated(self, feed: DataFrame, publication: Publication) -> DataFrame:
-        return validate(for_all_cores(route(feed, publication)), publication.tables)
+    def _feed_versions(self, name: str) -> DataFrame:
+        return self._decoded[name] if self._decoded else self._decode(self.read("change_feed"), name)
+
+    def _decode(self, feed: DataFrame, name: str) -> DataFrame:
+        return to_versions(accept(feed, self.publication.only(name)), self.publication[name])
 
 
 def for_all_cores(feed: DataFrame) -> DataFrame:
     """Spread a small feed over the cores before its payloads are parsed. A large one is left as it is."""
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(cores, "lsn") if input_bytes(feed) < cores * _FEED_BYTES_PER_CORE else feed
+    cores, tasks = feed.sparkSession.sparkContext.defaultParallelism, input_bytes(feed) // _FEED_BYTES_PER_TASK
+    return feed.repartition(min(tasks, cores), "lsn") if 1 < tasks < cores * _TASKS_PER_ROW_GROUP else feed

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lakemirror.frames import no_rows
+from lakemirror.frames import fits_one_task, no_rows
 
 _PART_COLUMN = "table_part"
 
@@ -157,7 +157,10 @@ def write_parts(rows: DataFrame, part: Column, folder: Location, order: Sequence
     """
     rows = rows.withColumn(_PART_COLUMN, part)
     if order:
-        rows = rows.hint("rebalance", _PART_COLUMN).sortWithinPartitions(_PART_COLUMN, *order)
+        # Rebalancing would leave a small input to one task, which then creates all the files one after another.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        gathered = rows.repartition(cores, _PART_COLUMN) if fits_one_task(rows) else rows.hint("rebalance", _PART_COLUMN)
+        rows = gathered.sortWithinPartitions(_PART_COLUMN, *order)
     _writer(rows).partitionBy(_PART_COLUMN).parquet(folder.path)
     prefix = f"{_PART_COLUMN}="
     return {name.removeprefix(prefix): folder / name for name in folder.names() if name.startswith(prefix)}

@@ -21,7 +21,11 @@ from lakemirror.storage.files import Location, OwnFolder, materialize, read_fold
 # How long replaced files are kept for queries that started before the commit that replaced them.
 READER_GRACE_SECONDS = 3600
 
-_WHOLE = ""
+# Every append adds a folder, often a tiny one. At this many they are merged into one.
+MAX_APPENDS = 64
+
+_WHOLE = "whole"
+_RECENT = "recent"
 
 
 class MissingTable(LookupError):
@@ -152,22 +156,22 @@ class Edition:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def declare(self, table: str, schema: StructType) -> None:
+    def declare(self, table: str, schema: StructType | str) -> None:
         """Set a table's columns, creating it empty if it is new."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.tables.setdefault(table, {"parts": {}})["schema"] = schema.toNullable().jsonValue()
 
-    def append(self, table: str, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, which may bring new columns, and return them as stored."""
-        folder = self.store._new_folder(table)
-        stored = materialize(rows, folder)
-        self.declare(table, rows.schema)
-        self.parts(table).setdefault(part, []).append(self.store._relative(folder))
-        return stored
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored. If the write fails, the table stays as it was."""
-        stored = self.append(table, rows)
-        self.tables[table]["parts"] = {_WHOLE: self.parts(table)[_WHOLE][-1:]}
+        if table in self and len(self.paths(table, [_RECENT])) >= MAX_APPENDS:
+            self._write(table, self.read(table, [_RECENT]).hint("rebalance"), _WHOLE)
+            del self.parts(table)[_RECENT]
+        return self._write(table, rows, _RECENT)
+
+    def replace(self, table: str, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
+        """Make `rows` the table's only part and return them as stored. If the write fails, the table stays as it was."""
+        stored = self._write(table, rows, part)
+        self.tables[table]["parts"] = {part: self.parts(table)[part][-1:]}
         return stored
 
     def replace_parts(
@@ -190,3 +194,10 @@ class Edition:
         self.number += 1
         self._log = {}
         self.store._remove_replaced(self.folders())
+
+    def _write(self, table: str, rows: DataFrame, part: str) -> DataFrame:
+        folder = self.store._new_folder(table)
+        stored = materialize(rows, folder)
+        self.declare(table, rows.schema)
+        self.parts(table).setdefault(part, []).append(self.store._relative(folder))
+        return stored

@@ -10,18 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lakemirror.frames import union_all
+from lakemirror.frames import in_parallel, union_all
 from lakemirror.model import Publication
 from lakemirror.operators.joins import lookup
-from lakemirror.operators.versions import live, with_keys
-from lakemirror.plans.views import ORDERS_ENRICHED, enrich_orders
+from lakemirror.operators.versions import with_keys
+from lakemirror.plans.views import ORDERS_ENRICHED
 from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.streaming.batches import Batch, drain
 from lakemirror.streaming.mirror import Mirror, MirrorState
 from lakemirror.streaming.upserts import UpsertTable
 
-_CHILDREN = ("order_items", "payments")
-
 
 class EnrichedOrders:
     """The view `orders_enriched` and a mirror of its four inputs, in the folder `root`."""
@@ -47,10 +45,8 @@ class EnrichedOrders:
             return
         if state.arrived:
             with temporary_folder(self.mirror.spark) as folder:
-                # Once stored, the keys have a known size, and Spark filters the large tables without shuffling them
-                # whenever that is small enough.
-                affected = materialize(_affected_orders(state), folder)
-                rows = affected.join(_enrich(state, affected), "order_id", "left")
+                affected = materialize(_affected_orders(state), folder / "orders")
+                rows = affected.join(_enrich(state, affected, folder), "order_id", "left")
                 _result(state).upsert(rows, delete_if="status IS NULL")
         state.commit()
 
@@ -76,13 +72,15 @@ def _affected_orders(state: MirrorState) -> DataFrame:
     return union_all(rows.select("order_id") for rows in found).where("order_id IS NOT NULL").distinct()
 
 
-def _enrich(state: MirrorState, affected: DataFrame) -> DataFrame:
-    def children(name: str) -> DataFrame:
-        """Rows that have ever belonged to an affected order. Any that have since moved away match none."""
-        versions, key = state.versions(name), state.publication[name].key
-        candidates = with_keys(versions, "order_id", affected).select(key).distinct()
-        return live(with_keys(versions, key, candidates), key)
+def _enrich(state: MirrorState, affected: DataFrame, folder: Location) -> DataFrame:
+    """The affected orders that are live, enriched from only those rows that were ever linked to one of them."""
+
+    def linked(name: str) -> DataFrame:
+        if name == "orders":
+            return with_keys(state.live(name), "order_id", affected)
+        key = state.publication[name].key
+        links = state.versions("orders" if name == "customers" else name)
+        keys = materialize(with_keys(links, "order_id", affected).select(key).distinct(), folder / name)
+        return with_keys(state.live(name), key, keys)
 
-    orders = with_keys(state.versions("orders"), "order_id", affected)
-    customers = with_keys(state.versions("customers"), "customer_id", orders.select("customer_id").distinct())
-    return enrich_orders(live(orders, "order_id"), live(customers, "customer_id"), *map(children, _CHILDREN))
+    return ORDERS_ENRICHED.build(*in_parallel(folder.spark, linked, ORDERS_ENRICHED.inputs))

@@ -13,12 +13,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lakemirror.frames import in_parallel, no_rows, together
+from lakemirror.frames import in_parallel, together
 from lakemirror.functions.times import now_micros
-from lakemirror.model import Publication
-from lakemirror.operators.changes import accept, once_each, route, snapshot_versions, validate, within_lsn_range
+from lakemirror.model import Publication, Table
+from lakemirror.operators.changes import (
+    VERSION_SCHEMA,
+    accept,
+    once_each,
+    route,
+    snapshot_versions,
+    validate,
+    within_lsn_range,
+)
 from lakemirror.operators.versions import VersionedTables
 from lakemirror.sources.schemas import FEED_SCHEMA
 from lakemirror.storage.files import Location, read_folders, temporary_folder
@@ -32,13 +39,18 @@ MAX_COLUMNS = 1000
 # The mirror's own tables. The hyphen keeps them apart from any destination name.
 _QUARANTINE = "log-quarantine"
 _COUNTS = "log-counts"
+_COMPACTED = "log-compacted"
 _OWN_SCHEMAS = {
     _QUARANTINE: f"{FEED_SCHEMA}, table_name string, reason string, column_name string, deliveries bigint",
     _COUNTS: """
         batch_id bigint, flow_name string, table_name string,
         inserts bigint, updates bigint, deletes bigint, first_lsn bigint, last_lsn bigint""",
+    _COMPACTED: "_version bigint",
 }
 
+# The bulk of a table, which the search for repeats skips: a snapshot, or versions that are also listed in _COMPACTED.
+_BASE = "base"
+
 
 class MirrorPaused(RuntimeError):
     """The mirror stopped at a change that needs a migration first. Everything before that change is stored."""
@@ -62,15 +74,18 @@ class MirrorState(VersionedTables):
     def versions(self, name: str) -> DataFrame:
         return self.edition.read(name)
 
-    def lsns(self) -> DataFrame:
-        """The version number of every stored row of every table, as `lsn`."""
-        paths = [path for name in self.publication.names if self.has(name) for path in self.edition.paths(name)]
-        return read_folders(self.edition.store.spark, paths, "_version bigint").toDF("lsn")
+    def lsns(self) -> DataFrame | None:
+        """The `lsn` of every change that was ever stored, in files that each cover a narrow range; None if none was."""
+        names = filter(self.has, [*self.publication.names, _COMPACTED])
+        paths = [path for name in names for path in self.edition.paths(name, self.edition.parts(name).keys() - {_BASE})]
+        return read_folders(self.edition.store.spark, paths, "_version bigint").toDF("lsn") if paths else None
 
     def unseen(self, feed: DataFrame) -> DataFrame:
-        """The published changes among these feed rows that are not stored, once each."""
-        routed = route(feed, self.publication)
-        return once_each(routed).join(within_lsn_range(self.lsns(), routed), "lsn", "left_anti")
+        """The published changes among these feed rows that have not been stored, once each."""
+        routed, stored = route(feed, self.publication), self.lsns()
+        if stored is None:
+            return once_each(routed)
+        return once_each(routed).join(within_lsn_range(stored, routed), "lsn", "left_anti")
 
     def backlog(self, feed: DataFrame) -> DataFrame:
         """The changes that syncing these feed rows would store."""
@@ -89,9 +104,9 @@ class MirrorState(VersionedTables):
         ordered = _stamped(versions).sortWithinPartitions(self.publication[name].key, "_version")
         self.arrived[name] = self.edition.append(name, ordered)
 
-    def replace(self, name: str, versions: DataFrame) -> None:
+    def replace(self, name: str, versions: DataFrame, part: str = "rebuilt") -> None:
         """Make these versions the whole table, in key order so that a lookup reads only one file."""
-        self.edition.replace(name, _stamped(versions).orderBy(self.publication[name].key, "_version"))
+        self.edition.replace(name, _stamped(versions).orderBy(self.publication[name].key, "_version"), part)
 
     def commit(self) -> MirrorState:
         self.edition.settings["publication"] = asdict(self.publication)
@@ -132,31 +147,33 @@ class Mirror:
         """Where the stream keeps its place. Loading the mirror anew starts a new stream from the feed's beginning."""
         return self.store.root / "checkpoints" / str(self.store.open().settings["generation"])
 
-    def load(self, versions: Callable[[str], DataFrame] | None = None) -> MirrorState:
-        """Build all tables anew, from `versions(name)` or empty, beside the old ones, and switch over in one step."""
-        number = self.store.open().number
-        state = MirrorState(Edition(self.store, number, settings={"generation": number + 1}), self._publication)
-        for name, schema in _OWN_SCHEMAS.items():
-            state.edition.declare(name, StructType.fromDDL(schema))
-        if versions:
-            in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
-        else:
-            for table in state.publication.tables:
-                empty = snapshot_versions(no_rows(self.spark, table.schema), table)
-                state.edition.declare(table.name, _stamped(empty).schema)
+    def load(self, versions: Callable[[str], DataFrame]) -> MirrorState:
+        """Build all tables anew from `versions(name)`, beside the old ones, and switch readers over in one step."""
+        state = self._blank()
+        in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
         return state.commit()
 
     def load_snapshot(self, snapshot: Callable[[str], DataFrame]) -> MirrorState:
-        """`load` the rows that `snapshot(name)` gives as version 0."""
-        return self.load(lambda name: snapshot_versions(snapshot(name), self._publication[name]))
+        """Like `load`, with the rows that `snapshot(name)` gives as version 0."""
+        state = self._blank()
+
+        def copy(table: Table) -> None:
+            state.replace(table.name, snapshot_versions(snapshot(table.name), table), _BASE)
+
+        in_parallel(self.spark, copy, state.publication.tables)
+        return state.commit()
 
     def create(self, snapshot: Callable[[str], DataFrame] | None = None) -> Mirror:
         """Set the mirror up, with an initial copy or without, unless it exists already."""
-        if not self.exists():
-            if snapshot:
-                self.load_snapshot(snapshot)
-            else:
-                self.load()
+        if self.exists():
+            return self
+        if snapshot:
+            self.load_snapshot(snapshot)
+            return self
+        state = self._blank()
+        for table in state.publication.tables:
+            state.edition.declare(table.name, f"{table.schema}, {VERSION_SCHEMA}, _synced_at timestamp")
+        state.commit()
         return self
 
     def follow(self, feed: DataFrame, interval_seconds: float | None = None) -> MirrorState:
@@ -196,13 +213,11 @@ class Mirror:
     def compact(self) -> MirrorState:
         """Drop superseded versions. Tombstones stay, or an older change that arrives late would revive its row."""
         state = self.read()
-        rewrites = [partial(state.replace, name, state.latest(name)) for name in state.publication.names]
-        merges = [
-            partial(state.edition.replace, name, state.edition.read(name).hint("rebalance"))
-            for name in _OWN_SCHEMAS
-            if len(state.edition.paths(name)) > 1
-        ]
-        together(self.spark, *rewrites, *merges)
+        steps = [partial(state.replace, name, state.latest(name), _BASE) for name in state.publication.names]
+        if (lsns := state.lsns()) is not None:
+            # Only with their numbers kept can a dropped version be recognized when it is delivered again.
+            steps.append(partial(state.edition.replace, _COMPACTED, lsns.where("lsn <> 0").orderBy("lsn").toDF("_version")))
+        together(self.spark, *steps)
         return state.commit()
 
     def rename_column(self, name: str, old: str, new: str) -> MirrorState:
@@ -245,6 +260,14 @@ class Mirror:
         entries = self.store.log("delta", "table_name string, column_name string, delta string, detail string, at bigint")
         return entries.withColumn("at", F.timestamp_micros("at")).withColumnRenamed("at", "recorded_at")
 
+    def _blank(self) -> MirrorState:
+        """A state without any table, whose commit replaces everything that the mirror holds."""
+        number = self.store.open().number
+        state = MirrorState(Edition(self.store, number, settings={"generation": number + 1}), self._publication)
+        for name, schema in _OWN_SCHEMAS.items():
+            state.edition.declare(name, schema)
+        return state
+
     def _add_new_columns(self, state: MirrorState, staged: StagedBatch) -> None:
         found = staged.new_columns()
         if found is None:
@@ -262,8 +285,9 @@ class Mirror:
             _record_delta(state, table.name, column.column_name, "added" if has_room else "ignored", detail)
 
     def _load(self, state: MirrorState, staged: StagedBatch) -> None:
-        def load_table(name: str) -> None:
-            state.append(name, staged.versions(state.publication[name]))
+        def load_table(table: Table) -> None:
+            if (versions := staged.versions(table)) is not None:
+                state.append(table.name, versions)
 
         def set_aside() -> None:
             if (rejected := staged.rejected()) is not None:
@@ -273,7 +297,7 @@ class Mirror:
             if (accepted := staged.accepted()) is not None:
                 state.edition.append(_COUNTS, _count_changes(accepted, batch_id=state.edition.number + 1))
 
-        together(self.spark, count, set_aside, *(partial(load_table, name) for name in staged.table_names))
+        together(self.spark, count, set_aside, *(partial(load_table, table) for table in state.publication.tables))
 
 
 def _count_changes(changes: DataFrame, batch_id: int) -> DataFrame:

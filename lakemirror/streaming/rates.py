@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakemirror.functions.times import tick_at_or_before
 from lakemirror.model import Publication
@@ -12,7 +11,6 @@ from lakemirror.operators.changes import route, validate, within_lsn_range
 from lakemirror.storage.files import Location
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
-from lakemirror.streaming.upserts import MAX_APPENDS
 
 _COUNTS = ("inserts", "updates", "deletes", "rejected", "redeliveries")
 _RATES_SCHEMA = "table_name string, hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -37,9 +35,6 @@ class ChangeRates:
         edition = self._open()
         if not batch.claim(edition):
             return
-        if len(edition.paths("rates")) >= MAX_APPENDS:
-            edition.replace("rates", _summed(edition.read("rates")))
-            edition.replace("seen", edition.read("seen").where("is_new").orderBy("lsn"))
         routed = route(batch.rows, self._publication)
         delivered = validate(routed, self._publication.tables).groupBy(
             "lsn",
@@ -65,8 +60,8 @@ class ChangeRates:
     def _open(self) -> Edition:
         edition = self.store.open()
         if edition.number == 0:
-            edition.declare("seen", StructType.fromDDL("lsn bigint, is_new boolean"))
-            edition.declare("rates", StructType.fromDDL(_RATES_SCHEMA))
+            edition.declare("seen", "lsn bigint, is_new boolean")
+            edition.declare("rates", _RATES_SCHEMA)
         return edition
 
 

@@ -1,14 +1,13 @@
-"""Staging: one pass turns a batch of feed rows into decoded files, so that each table is then loaded in one write."""
+"""Staging: one pass sorts a batch of changes into files by table, so that each table is then loaded in one write."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemirror.frames import union_all
 from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import to_versions, validate
 from lakemirror.operators.evolution import new_columns, unknown_members
@@ -20,25 +19,22 @@ _WIDER = "-wider"
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """Changes in one folder per table. Unsound ones, and those with unknown columns, have folders of their own."""
+    """Changes in one folder per table. Unsound ones, and those with unknown columns, have folders of their own.
 
-    publication: Publication
-    root: Location
+    Methods give None where there is nothing to read, which spares the caller a Spark job.
+    """
+
+    spark: SparkSession
     folders: dict[str, Location]
     schema: StructType
 
     @classmethod
-    def write(cls, changes: DataFrame, publication: Publication, root: Location) -> StagedBatch:
-        """Validate routed changes and stage them. The raw payload is kept only where it will be needed again."""
-        checked = validate(changes, publication.tables).withColumn("new_columns", unknown_members(publication))
-        rows = checked.withColumn("payload", F.expr("IF(reason IS NULL AND size(new_columns) = 0, NULL, payload)"))
+    def write(cls, routed: DataFrame, publication: Publication, root: Location) -> StagedBatch:
+        rows = validate(routed, publication.tables).select(
+            *routed.columns, "reason", "column_name", unknown_members(publication).alias("new_columns")
+        )
         part = f"IF(reason IS NULL, table_name || IF(size(new_columns) = 0, '', '{_WIDER}'), '{_REJECTED}')"
-        return cls(publication, root, write_parts(rows, F.expr(part), root), rows.schema)
-
-    @property
-    def table_names(self) -> list[str]:
-        """The tables that have accepted changes."""
-        return [name for name in self.publication.names if {name, name + _WIDER} & self.folders.keys()]
+        return cls(root.spark, write_parts(rows, F.expr(part), root), rows.schema)
 
     def rejected(self) -> DataFrame | None:
         return self._read(_REJECTED)
@@ -47,20 +43,14 @@ class StagedBatch:
         return self._read(*(self.folders.keys() - {_REJECTED}))
 
     def new_columns(self) -> DataFrame | None:
-        wider = self._read(*(name + _WIDER for name in self.publication.names))
+        wider = self._read(*(part for part in self.folders if part.endswith(_WIDER)))
         return None if wider is None else new_columns(wider, "new_columns")
 
-    def versions(self, table: Table) -> DataFrame:
+    def versions(self, table: Table) -> DataFrame | None:
         """The accepted changes of a table, which may have gained columns since they were staged."""
-        plain, wider = self._read(table.name), self._read(table.name + _WIDER)
-        frames = []
-        if wider is not None:
-            envelope = wider.select("lsn", "txn_id", "flow_name", "commit_ts", "table_name", "op", "row_key", "payload")
-            frames.append(to_versions(validate(envelope, [table]), table))
-        if plain is not None:
-            frames.append(to_versions(plain, self.publication[table.name]))
-        return union_all(frames)
+        changes = self._read(table.name, table.name + _WIDER)
+        return None if changes is None else to_versions(validate(changes.drop("reason", "column_name"), [table]), table)
 
     def _read(self, *parts: str) -> DataFrame | None:
         paths = [self.folders[part].path for part in parts if part in self.folders]
-        return read_folders(self.root.spark, paths, self.schema) if paths else None
+        return read_folders(self.spark, paths, self.schema) if paths else None

@@ -6,12 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakemirror.operators.versions import latest, live, with_keys
+from lakemirror.operators.versions import latest, live
 from lakemirror.storage.store import Edition
 
-# Every append adds a folder that readers have to merge. At this many, they are merged once and for all.
-MAX_APPENDS = 64
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -21,13 +18,11 @@ class UpsertTable:
     name: str
     key: str
 
-    def versions(self, keys: DataFrame | None = None) -> DataFrame:
-        """The stored versions, optionally only those of some keys."""
-        stored = self.edition.read(self.name)
-        return stored if keys is None else with_keys(stored, self.key, keys)
+    def versions(self) -> DataFrame:
+        return self.edition.read(self.name)
 
-    def rows(self, keys: DataFrame | None = None) -> DataFrame:
-        return live(self.versions(keys), self.key).drop("_version", "_is_deleted")
+    def rows(self) -> DataFrame:
+        return live(self.versions(), self.key).drop("_version", "_is_deleted")
 
     def upsert(self, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Replace or add the rows of these keys, and remove those for which the SQL condition holds."""
@@ -35,6 +30,8 @@ class UpsertTable:
 
     def add(self, versions: DataFrame) -> DataFrame:
         """Append rows that bring their own `_version` and `_is_deleted`, and return them as stored."""
-        if self.name in self.edition and len(self.edition.paths(self.name)) >= MAX_APPENDS:
-            self.edition.replace(self.name, latest(self.versions(), self.key).orderBy(self.key))
         return self.edition.append(self.name, versions)
+
+    def compact(self) -> None:
+        """Drop superseded versions, which readers otherwise have to skip."""
+        self.edition.replace(self.name, latest(self.versions(), self.key).orderBy(self.key))

@@ -48,7 +48,7 @@ class Warehouse:
 
     def resync(self) -> MirrorState:
         """Rebuild the mirror in bulk from the snapshot and the whole feed. Gold stays as it is."""
-        return self.mirror.load(self.source.decoded().versions)
+        return self.mirror.load(self.source.versions)
 
     def catch_up(self) -> MirrorState:
         """Bring the mirror up to date the quickest way: in bulk if there is none yet, else by `sync`."""

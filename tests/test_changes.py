@@ -1,10 +1,13 @@
 """Decoding and judging feed rows. The broken payloads are made up for these tests."""
 
+import random
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
-from lakemirror.model import Field, Publication, Table
+from lakemirror.functions import plain_payload
+from lakemirror.model import FIELD_TYPES, Field, Publication, Table
 from lakemirror.operators.changes import accept, once_each, route, to_feed, to_versions, validate
 from lakemirror.shop import PAYMENTS, PRODUCTS, SHOP, SNAPSHOT_LSN
 from tests.comparing import rows_of
@@ -54,6 +57,29 @@ def test_times_are_the_instants_that_their_offsets_denote(frame):
     assert rows_of(decoded, "things_row.at") == [(datetime(2026, 3, 8, 1, 30, tzinfo=UTC),)] * len(spellings)
 
 
+def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(frame, monkeypatch):
+    optional = [Field(type_, type_, required=False) for type_ in FIELD_TYPES]
+    table = replace(THINGS, fields=(*THINGS.fields[:2], Field("note", "string", False, True, ("memo",)), THINGS.fields[2], *optional))
+    values = ["null", "true", "0", "-0", "-0.0", "007", "12", "1.25", "1e3", "2147483647", "2147483648", "9" * 18, "9" * 19]
+    values += ['""', '" a, b}"', '"null"', r'"\"n\":5"', '"折\u2028"', '"2026-01-31T23:59:59.5-08:00"', '"2026-04-31T00:00:00Z"']
+    values += ['"2024-02-29T00:00:00Z"', '"2026-02-29T00:00:00Z"', '"2026-03-01T00:00:00+05"', '"2026-03-01T24:00:00Z"']
+    names, chance, payloads = [*FIELD_TYPES, "note", "memo", "other", "n"], random.Random(2), []
+    for _ in range(4000):
+        members = [("n", "7"), ("label", '"a"'), ("at", '"2026-03-01T00:00:00Z"')]
+        members = [(name, chance.choice(values) if chance.random() < 0.2 else value) for name, value in members]
+        for _ in range(chance.randrange(4)):
+            members.insert(chance.choice([0, 2, 2, 9, 9]), (chance.choice(names), chance.choice(values)))
+        colon, comma = chance.choice([":", ": ", ": ", " :"]), chance.choice([",", ", "])
+        payloads.append("{" + comma.join(f'"{name}"{colon}{value}' for name, value in members) + "}")
+    feed = frame([change(number, "orders", "U", 1) | {"payload": text} for number, text in enumerate(payloads, start=1)])
+    routed = route(feed, Publication((table,), SNAPSHOT_LSN))
+    assert routed.where(plain_payload.is_plain_sql(table)).count() > 500
+    with_shortcut = validate(routed, [table])
+    monkeypatch.setattr(plain_payload, "is_plain_sql", lambda table: "false")
+    columns = ("lsn", "payload", "reason", "column_name", "things_row.*")
+    assert rows_of(with_shortcut, *columns) == rows_of(validate(routed, [table]), *columns)
+
+
 def test_reasons_apply_in_order_and_a_delete_needs_only_its_key(frame):
     feed = [
         change(1, "orders", "u", None) | {"payload": "{"},

@@ -6,6 +6,7 @@ from lakemirror.operators.changes import accept, snapshot_versions, to_versions
 from lakemirror.plans.views import ORDERS_ENRICHED
 from lakemirror.shop import CUSTOMERS, ORDERS, SHOP
 from lakemirror.sources.outbox import Outbox
+from lakemirror.storage import store
 from lakemirror.storage.store import Store
 from lakemirror.streaming import rates, upserts
 from lakemirror.streaming.batches import Batch
@@ -77,7 +78,7 @@ def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(home, frame, a
 
 
 def test_a_repeat_after_a_restart_and_a_merge_still_counts_as_a_redelivery(home, arrive, monkeypatch):
-    monkeypatch.setattr(rates, "MAX_APPENDS", 2)
+    monkeypatch.setattr(store, "MAX_APPENDS", 2)
     good, broken = change(1, "orders", "I", 1), change(2, "orders", "U", None)
     for feed in ([good, good, broken], [broken, change(3, "orders", "D", 1)], [good]):
         counts = rates.ChangeRates(home / "rates", SHOP).follow(arrive(*feed))
@@ -102,7 +103,7 @@ def test_a_merge_remembers_deletes_and_leaves_other_buckets_alone(home, frame):
 
 
 def test_an_upsert_table_merges_its_appends_and_keeps_its_rows(spark, home, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_APPENDS", 2)
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
     edition = Store(home).open()
     table = upserts.UpsertTable(edition, "numbers", "id")
     for step in range(4):
@@ -110,3 +111,5 @@ def test_an_upsert_table_merges_its_appends_and_keeps_its_rows(spark, home, monk
         edition.commit()
     assert rows_of(table.rows()) == [(0, 0), (2, 2), (3, 3), (4, 3)]
     assert len(edition.paths("numbers")) == 2
+    table.compact()
+    assert rows_of(table.versions(), "id", "_is_deleted") == [(key, key == 1) for key in range(5)]

@@ -74,7 +74,9 @@ def test_compaction_keeps_the_tombstone_that_stops_a_late_change(mirror, frame):
     after = mirror.compact()
     assert numbers(after, "orders") == [5, 7]
     assert rows_of(after.live("orders")) == rows_of(before.live("orders"))
-    assert rows_of(mirror.sync(Batch(frame([change(3, "orders", "U", 1)]))).live("orders"), "order_id") == [(2,)]
+    later = mirror.sync(Batch(frame([*feed, change(3, "orders", "U", 1)])))
+    assert numbers(later, "orders") == [3, 5, 7]
+    assert rows_of(later.live("orders"), "order_id") == [(2,)]
 
 
 def test_new_columns_are_added_typed_and_logged(mirror, frame):
