@@ -84,15 +84,17 @@ def _value(field: Field) -> str:
 def decode_sql(table: Table) -> str:
     """SQL for the payload as a struct of `row` and `unfit`, or null if it is not one JSON object.
 
-    A field of the row is null unless its member holds a value of its type; `unfit` names the first required one that is.
-    `row._carried` lists the optional columns that the payload mentions, even as null, which is how a dropped column
-    differs from an emptied one.
+    A field of the row is null unless its member holds a value of its type, and `unfit` names the first required field
+    that is null. `row._carried` lists the optional columns that the payload mentions, even as null, which is how a
+    dropped column differs from an emptied one.
     """
     schema = ", ".join(f"`{name}`: {_parsed_type(field)}" for field in table.fields for name in field.member_names)
     carried = names_where({field.name: f"{_member(field)} IS NOT NULL" for field in table.fields if not field.required})
     values = "".join(f"{_value(field)} AS `{field.name}`, " for field in table.fields)
     row = _from_object(f"struct<{schema}>", f"struct({values}{carried} AS _carried)")
-    unfit = "".join(f"IF(row.`{field.name}` IS NULL, '{field.name}', NULL), " for field in table.fields if field.required)
+    unfit = "".join(
+        f"IF(row.`{field.name}` IS NULL, '{field.name}', NULL), " for field in table.fields if field.required
+    )
     return _let("row", row, f"IF(row IS NULL, NULL, struct(row AS row, coalesce({unfit}string(NULL)) AS unfit))")
 
 

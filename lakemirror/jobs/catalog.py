@@ -14,7 +14,9 @@ from lakemirror import jobs
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in this package whose parameters begin with `spark, data_dir`."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."))
+    modules = (
+        importlib.import_module(found.name) for found in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}.")
+    )
     return {
         name: function
         for module in modules

@@ -32,14 +32,16 @@ def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
         "_version AS lsn",
         "table_name",
         "row_key",
-        "CASE _op WHEN 'I' THEN 'insert_on_live' WHEN 'U' THEN 'update_on_missing' ELSE 'delete_on_missing' END AS fault",
+        "decode(_op, 'I', 'insert_on_live', 'U', 'update_on_missing', 'D', 'delete_on_missing') AS fault",
         "previous_version",
     )
 
 
 def torn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions of which some changes were accepted and others rejected, so that the mirror holds only a part."""
-    changes = Source(spark, data_dir).validated().selectExpr("txn_id", "lsn", "commit_ts", "table_name", "reason IS NULL AS sound")
+    changes = Source(spark, data_dir).validated().selectExpr(
+        "txn_id", "lsn", "commit_ts", "table_name", "reason IS NULL AS sound"
+    )
 
     def tables_with(condition: str) -> str:
         return names_where({name: f"bool_or({condition} AND table_name = '{name}')" for name in sorted(SHOP.names)})
@@ -61,7 +63,9 @@ def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def as_text(table: Table) -> DataFrame:
         """With every row as a list of texts, all tables can share one pass."""
-        texts = (f"string(unix_micros({f.name}))" if f.type == "timestamp" else f"string({f.name})" for f in table.fields)
+        texts = (
+            f"string(unix_micros({f.name}))" if f.type == "timestamp" else f"string({f.name})" for f in table.fields
+        )
         return source.deliveries(table.name).selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.key} AS row_key",
@@ -80,7 +84,9 @@ def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         f"explode(filter(map({names})[table_name], (name, n) -> NOT (row[n] <=> before[n]))) AS column_name",
     )
     return altered.groupBy("table_name", "column_name").agg(
-        F.expr("count(*) AS updates"), F.expr("count(DISTINCT row_key) AS rows_touched"), F.expr("max(_version) AS last_lsn")
+        F.expr("count(*) AS updates"),
+        F.expr("count(DISTINCT row_key) AS rows_touched"),
+        F.expr("max(_version) AS last_lsn"),
     )
 
 

@@ -14,7 +14,6 @@ from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.mirror import Mirror
-from lakemirror.warehouse import Warehouse
 
 _LOAD_LOG = "batch string, loaded_rows bigint, tombstones bigint, stored_versions bigint, live_rows bigint"
 
@@ -64,14 +63,17 @@ def _effects(stored: DataFrame, changes: DataFrame) -> dict[str | None, Row]:
     This reads the table once, where counting after every load would read it once per batch.
     """
     staged = changes.selectExpr("row_key", "lsn AS _version", "op = 'D' AS _is_deleted", "batch_date")
-    per_batch = union_all([stored.select("row_key", "_version", "_is_deleted"), staged]).groupBy("row_key", "batch_date").agg(
+    versions = union_all([stored.select("row_key", "_version", "_is_deleted"), staged])
+    per_batch = versions.groupBy("row_key", "batch_date").agg(
         F.expr("max(_version) AS version"),
         F.expr("max_by(int(NOT _is_deleted), _version) AS is_live"),
         F.expr("count(*) AS versions"),
         F.expr("count_if(_is_deleted) AS tombstones"),
     )
-    live_until = "max_by(is_live, version) OVER (PARTITION BY row_key ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    gained = f"{live_until.format('CURRENT ROW')} - coalesce({live_until.format('1 PRECEDING')}, 0) AS gained"
+    # A key has one row per batch here, however hot it is.
+    live_until = "max_by(is_live, version) OVER (PARTITION BY row_key ORDER BY batch_date ROWS BETWEEN {} AND {})"
+    after, before = (live_until.format("UNBOUNDED PRECEDING", end) for end in ("CURRENT ROW", "1 PRECEDING"))
+    gained = f"{after} - coalesce({before}, 0) AS gained"
     effects = per_batch.selectExpr("*", gained).groupBy(F.expr("string(batch_date) AS batch_date")).agg(
         F.expr("sum(versions) AS versions"), F.expr("sum(tombstones) AS tombstones"), F.expr("sum(gained) AS live_rows")
     )
@@ -82,7 +84,8 @@ def stage_batches(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Stage each UTC day's accepted changes as files per table, and return the manifest of what was written."""
     store = Store(work_folder(spark, work_dir) / "staged-daily")
     staged = stage(Source(spark, data_dir).feed(), SHOP, utc_day("commit_ts"), store)
-    files = staged.read("changes").withColumn("file", F.input_file_name()).groupBy("batch_date", "table_name", "file").agg(
+    written = staged.read("changes").withColumn("file", F.input_file_name())
+    files = written.groupBy("batch_date", "table_name", "file").agg(
         F.expr("count(*) AS changes"),
         F.expr("min(lsn) AS first_lsn"),
         F.expr("max(lsn) AS last_lsn"),
@@ -102,18 +105,16 @@ def stage_batches(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def load_staged(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the changes of order items by week, load each week exactly once, and return the load log."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP.only("order_items"))
-    source, store = warehouse.source, Store(warehouse.home / "staged-weekly")
+    home, source = work_folder(spark, work_dir), Source(spark, data_dir, SHOP.only("order_items"))
     staged, mirror = together(
         spark,
-        lambda: stage(source.feed(), source.publication, utc_week("commit_ts"), store),
-        lambda: warehouse.mirror.create(source.checked_snapshot),
+        lambda: stage(source.feed(), source.publication, utc_week("commit_ts"), Store(home / "staged-weekly")),
+        lambda: Mirror(home / "backfilled-items", source.publication).create(source.checked_snapshot),
     )
     staged.commit()
     batches = sorted(staged.parts("changes"))
     load(mirror, "order_items", staged, batches)
     # A retry offers a batch again, and the load log turns it away.
     load(mirror, "order_items", staged, batches[:1])
-    return mirror.store.log("load", _LOAD_LOG).selectExpr(
-        "date(substring_index(batch, '.', 1)) AS batch_week", "loaded_rows", "tombstones", "stored_versions", "live_rows"
-    )
+    loads = mirror.store.log("load", _LOAD_LOG)
+    return loads.selectExpr("date(substring_index(batch, '.', 1)) AS batch_week", "* EXCEPT (commit_no, batch)")

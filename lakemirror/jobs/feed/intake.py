@@ -13,7 +13,7 @@ from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
 from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import Batch
-from lakemirror.warehouse import Warehouse
+from lakemirror.streaming.mirror import Mirror
 
 # The hyphen keeps this table apart from any destination name.
 _SET_ASIDE = "set-aside"
@@ -21,8 +21,9 @@ _SET_ASIDE = "set-aside"
 
 def change_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the feed from JSON-lines files, and give every accepted change of payments as a typed row."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP.only("payments"))
-    state = warehouse.mirror.create().follow(warehouse.source.replay(warehouse.home, batches=1, file_format="json"))
+    home = work_folder(spark, work_dir)
+    feed = Source(spark, data_dir).replay(home, batches=1, file_format="json")
+    state = Mirror(home / "payment-changes", SHOP.only("payments")).create().follow(feed)
     return state.versions("payments").selectExpr(
         "_version AS lsn",
         "_txn_id AS txn_id",
@@ -39,8 +40,8 @@ def change_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def changes_to_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each accepted change of order items to a mirror table, as a whole row or a tombstone, and list them."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP.only("order_items"))
-    state = warehouse.mirror.create().sync(Batch(warehouse.source.feed()))
+    mirror = Mirror(work_folder(spark, work_dir) / "item-changes", SHOP.only("order_items")).create()
+    state = mirror.sync(Batch(Source(spark, data_dir).feed()))
     return state.versions("order_items").selectExpr(
         "_version AS version",
         "order_item_id",
@@ -57,14 +58,12 @@ def changes_to_versions(spark: SparkSession, data_dir: str, work_dir: str | None
 def publication_routing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, publication: Publication = SHOP
 ) -> DataFrame:
-    """Write each published table's sound changes to its destination, and say what became of every change in the feed."""
-    feed = Source(spark, data_dir).feed()
+    """Write each published table's sound changes to its destination, and account for every change in the feed."""
+    feed, outputs = Source(spark, data_dir).feed(), [*publication.names, _SET_ASIDE]
     routed = Store(work_folder(spark, work_dir) / "routed").publish_split(
-        [*publication.names, _SET_ASIDE],
-        _judged(feed, publication),
-        F.expr(f"IF(reason IS NULL, table_name, '{_SET_ASIDE}')"),
+        outputs, _judged(feed, publication), F.expr(f"IF(reason IS NULL, table_name, '{_SET_ASIDE}')")
     )
-    written = union_all(routed.read(name).selectExpr("source_table", "reason IS NULL AS sound") for name in [*publication.names, _SET_ASIDE])
+    written = union_all(map(routed.read, outputs)).selectExpr("source_table", "reason IS NULL AS sound")
     delivered = feed.groupBy("source_table", "lsn").count()
     counts = union_all([delivered, written]).groupBy("source_table").agg(
         F.expr("sum(count) AS delivered_rows"),

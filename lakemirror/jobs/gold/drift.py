@@ -62,7 +62,10 @@ def category_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").select(
-        "product_id", F.expr("unix_micros(created_at) AS at"), F.expr("order_item_id AS tie"), line_total().alias("cents")
+        "product_id",
+        F.expr("unix_micros(created_at) AS at"),
+        F.expr("order_item_id AS tie"),
+        line_total().alias("cents"),
     )
     placements = source.versions("products", "category_id", "_committed_at").where("NOT _is_deleted").selectExpr(
         "product_id",

@@ -20,6 +20,7 @@ from lakemirror.sources.source import Source
 from lakemirror.sources.tsv import read_lines, write_tsv
 from lakemirror.storage.files import work_folder
 from lakemirror.streaming.batches import Batch
+from lakemirror.streaming.mirror import MirrorState
 from lakemirror.warehouse import Warehouse
 
 LAST_FULL_REFRESH = datetime(2026, 4, 11, tzinfo=UTC)
@@ -48,8 +49,7 @@ def _publish(spark: SparkSession, data_dir: str, work_dir: str | None, view: Vie
 
 def gold_redeploy(spark: SparkSession, data_dir: str, work_dir: str | None = None, deployments: int = 2) -> DataFrame:
     """Deploy all gold views over the mirror, and again over themselves, and report each view's refresh state."""
-    warehouse = Warehouse(spark, data_dir, work_dir)
-    warehouse.catch_up()
+    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
     for _ in range(deployments):
         warehouse.deploy_gold()
     stored = union_all(
@@ -82,7 +82,9 @@ def gold_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None
         gold.deploy(source.snapshot_only())
     old = gold.read(CUSTOMER_LTV.name)
     gold.deploy(source)
-    paired = pair_by_key(CUSTOMER_LTV.key, ["orders", "lifetime_value_cents"], old=old, new=gold.read(CUSTOMER_LTV.name))
+    paired = pair_by_key(
+        CUSTOMER_LTV.key, ["orders", "lifetime_value_cents"], old=old, new=gold.read(CUSTOMER_LTV.name)
+    )
     return paired.where("differs").selectExpr(
         "customer_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
@@ -101,7 +103,7 @@ def gold_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir, None, SHOP.only(*DAILY_REVENUE.inputs), [DAILY_REVENUE])
     mirror, gold = warehouse.mirror, warehouse.gold
 
-    def attempt(state) -> DataFrame:
+    def attempt(state: MirrorState) -> DataFrame:
         gold.refresh(state)
         served = gold.store.open()
         return served.read(DAILY_REVENUE.name).selectExpr(
@@ -153,4 +155,5 @@ def gold_tsv_export(spark: SparkSession, data_dir: str, work_dir: str | None = N
         return read_lines(export / view.name).selectExpr(f"'{view.name}' AS view_name", "line")
 
     lines = union_all(in_parallel(spark, written, SHOP_VIEWS))
-    return running(lines, ["view_name"], ["line"], outline=lines, line_no=position()).select("view_name", "line_no", "line")
+    numbered = running(lines, ["view_name"], ["line"], outline=lines, line_no=position())
+    return numbered.select("view_name", "line_no", "line")

@@ -27,7 +27,11 @@ def customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "email", "lifetime_value_cents", "-lifetime_value_cents AS highest_first"
     )
     ranked = running(
-        customers, [], ["highest_first", "customer_id"], value_rank=position(), running_cents=total("lifetime_value_cents")
+        customers,
+        [],
+        ["highest_first", "customer_id"],
+        value_rank=position(),
+        running_cents=total("lifetime_value_cents"),
     )
     return ranked.drop("highest_first")
 
@@ -36,7 +40,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5)
     """Each category's best-selling products by revenue."""
     source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
-    sold = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").groupBy("product_id").agg(
+    items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi")
+    sold = items.groupBy("product_id").agg(
         F.expr("count(DISTINCT order_id) AS orders"),
         F.expr("sum(quantity) AS units"),
         F.sum(line_total()).alias("revenue_cents"),
@@ -91,7 +96,8 @@ def customer_ltv_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[dat
     """Lifetime value as it stood at earlier moments, knowing only the changes committed before each."""
     source = Source(spark, data_dir)
     customers = live_at(source.deliveries("customers"), "customer_id", cutoffs)
-    bought = live_at(source.deliveries("orders"), "order_id", cutoffs).where(COUNTS_AS_SALE).groupBy("cutoff", "customer_id").agg(
+    orders = live_at(source.deliveries("orders"), "order_id", cutoffs)
+    bought = orders.where(COUNTS_AS_SALE).groupBy("cutoff", "customer_id").agg(
         F.expr("count(*) AS orders"), F.expr("sum(order_total_cents) AS cents")
     )
     return customers.join(bought, ["cutoff", "customer_id"], "left").select(

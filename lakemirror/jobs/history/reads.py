@@ -38,7 +38,7 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of all tables that are now deleted, so that copies further downstream can drop them too."""
-    keys = Source(spark, data_dir).key_deliveries().groupBy("table_name", "row_key").agg(
+    keys = Source(spark, data_dir).key_versions(repeats=True).groupBy("table_name", "row_key").agg(
         F.expr("max(_version) AS deleted_version"),
         F.expr("max_by(_committed_at, _version) AS deleted_at"),
         F.expr("max(_version) FILTER (WHERE NOT _is_deleted) AS last_live_version"),

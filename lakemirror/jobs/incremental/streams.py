@@ -32,7 +32,9 @@ def stream_gold_refresh(
     """Keep all three gold tables following the mirror as batches land, and return the last published daily revenue."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     source = warehouse.source
-    mirror, feed = together(spark, lambda: warehouse.mirror.create(source.checked_snapshot), lambda: source.replay(warehouse.home))
+    mirror, feed = together(
+        spark, lambda: warehouse.mirror.create(source.checked_snapshot), lambda: source.replay(warehouse.home)
+    )
     refresher = GoldRefresher(mirror, warehouse.gold, refresh_seconds)
 
     def sync_and_refresh(batch: Batch) -> None:
@@ -93,7 +95,9 @@ def merge_current_customers(
     """
     source = Source(spark, data_dir)
     table = CurrentTable(work_folder(spark, work_dir) / "current-customers", CUSTOMERS)
-    _, decoded = together(spark, lambda: table.create(source.snapshot_versions("customers")), lambda: source.decoded("customers"))
+    _, decoded = together(
+        spark, lambda: table.create(source.snapshot_versions("customers")), lambda: source.decoded("customers")
+    )
     batch_no = " + ".join(["0", *(f"int(_committed_at >= {instant(boundary)})" for boundary in boundaries)])
     for number in [*range(len(boundaries) + 1), 0]:
         table.merge(decoded.change_versions("customers").where(f"{batch_no} = {number}"))

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import in_parallel, union_all
-from lakemirror.operators.changes import route
 from lakemirror.operators.constraints import assert_unique, broken_rules, missing_values, orphans, shared_values
 from lakemirror.shop import FOREIGN_KEYS, SHOP, UNIQUE_COLUMNS, VALUE_RULES
-from lakemirror.sources.source import Source, for_all_cores
+from lakemirror.sources.source import Source
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required column that an incoming insert or update leaves without a value."""
-    return missing_values(for_all_cores(route(Source(spark, data_dir).feed(), SHOP)), SHOP)
+    return missing_values(Source(spark, data_dir).routed(), SHOP)
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:

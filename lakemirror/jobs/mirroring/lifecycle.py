@@ -14,6 +14,8 @@ from lakemirror.operators.compare import pair_by_key
 from lakemirror.operators.key_ranges import balanced_ranges
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
+from lakemirror.storage.files import work_folder
+from lakemirror.streaming.mirror import Mirror
 from lakemirror.warehouse import Warehouse
 
 # A publication with this snapshot position accepts changes however old they are.
@@ -68,9 +70,9 @@ def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("bool_or(_op IS NULL) AS in_snapshot"),
         F.expr(f"count(_op) - count_if({streamed}) AS skipped"),
         F.expr(f"count_if({streamed}) AS streamed"),
-        F.expr(f"coalesce(NOT max_by(_is_deleted, _version) FILTER (WHERE {streamed}), bool_or(_op IS NULL)) AS is_live"),
+        F.expr(f"max_by(_is_deleted, _version) FILTER (WHERE {streamed}) AS ends_deleted"),
     )
-    tables = keys.groupBy("table_name").agg(
+    tables = keys.selectExpr("*", "coalesce(NOT ends_deleted, in_snapshot) AS is_live").groupBy("table_name").agg(
         F.expr("count_if(in_snapshot) AS snapshot_rows"),
         F.expr("sum(skipped) AS skipped_changes"),
         F.expr("sum(streamed) AS streamed_changes"),
@@ -86,8 +88,9 @@ def micro_batch_sync(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval_seconds: float = 0.1
 ) -> DataFrame:
     """Sync the feed in one batch per interval, and sum up the mirror's own log of what each batch stored."""
-    warehouse = Warehouse(spark, data_dir, work_dir)
-    state = warehouse.mirror.create().follow(warehouse.source.replay(warehouse.home), interval_seconds)
+    home = work_folder(spark, work_dir)
+    mirror = Mirror(home / "changes-only", SHOP).create()
+    state = mirror.follow(Source(spark, data_dir).replay(home), interval_seconds)
     return state.change_counts().groupBy("flow_name", "table_name").agg(
         F.expr("sum(inserts) AS inserts"),
         F.expr("sum(updates) AS updates"),
@@ -99,10 +102,10 @@ def micro_batch_sync(
 
 def compact_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the mirror with only each key's highest version, tombstones included, and report what that saved."""
-    warehouse = Warehouse(spark, data_dir, work_dir)
-    before = warehouse.catch_up()
-    after = warehouse.mirror.compact()
-    histories = before.key_versions().groupBy("table_name", "row_key").count().groupBy("table_name").agg(
+    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
+    keys = warehouse.mirror.read().key_versions().groupBy("table_name", "row_key").count()
+    after = warehouse.compact()
+    histories = keys.groupBy("table_name").agg(
         F.expr("sum(count) AS versions_before"), F.expr("max(count) AS longest_history")
     )
     kept = after.key_versions().groupBy("table_name").agg(
@@ -131,7 +134,9 @@ def resync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
 
     def paired(table: Table) -> DataFrame:
         rows = pair_by_key([table.key], table.field_names, old=old.live(table.name), new=new.live(table.name))
-        return rows.selectExpr(f"'{table.name}' AS table_name", "old IS NOT NULL AS was", "new IS NOT NULL AS now", "differs")
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name", "old IS NOT NULL AS was", "new IS NOT NULL AS now", "differs"
+        )
 
     counts = union_all(map(paired, SHOP.tables)).groupBy("table_name").agg(
         F.expr("count_if(was) AS old_rows"),

@@ -38,7 +38,9 @@ def slot_growth_alerts(spark: SparkSession, data_dir: str, alert_bytes: int = AL
     clearing = f"IF(slot_size > {alert_bytes}, NULL, struct(sample_id, updated_at))"
     ahead = running(samples, ["slot_name"], ["updated_at", "sample_id"], outline=samples, cleared=following(clearing))
     episodes = ahead.where(f"slot_size > {alert_bytes}").groupBy("slot_name", "cleared").agg(
-        F.expr("min(struct(updated_at, sample_id)) AS first"), F.expr("count(*) AS samples"), F.expr("max(slot_size) AS peak_bytes")
+        F.expr("min(struct(updated_at, sample_id)) AS first"),
+        F.expr("count(*) AS samples"),
+        F.expr("max(slot_size) AS peak_bytes"),
     )
     return episodes.selectExpr(
         "slot_name",
@@ -58,9 +60,11 @@ def slot_growth_forecast(spark: SparkSession, data_dir: str, budget_bytes: int =
         .agg(F.expr("max_by(slot_size, sample_id) AS slot_size"))
     )
     steps = running(samples, ["slot_name"], ["updated_at"], outline=samples, before=previous("slot_size"))
-    starts = steps.where("before IS NULL OR slot_size < before").groupBy("slot_name").agg(F.expr("max(updated_at) AS since"))
+    drops = steps.where("before IS NULL OR slot_size < before")
+    starts = drops.groupBy("slot_name").agg(F.expr("max(updated_at) AS since"))
     current = lookup_small(samples, starts, "slot_name", "updated_at", "inner").where("updated_at >= since")
-    lines = current.withColumn("hours", micros_between("since", "updated_at") / _MICROS_PER_HOUR).groupBy("slot_name").agg(
+    timed = current.withColumn("hours", micros_between("since", "updated_at") / _MICROS_PER_HOUR)
+    lines = timed.groupBy("slot_name").agg(
         *fit_line("slot_size", "hours"), F.expr("max_by(slot_size, updated_at) AS latest_bytes")
     )
     return lines.selectExpr(
@@ -73,11 +77,13 @@ def slot_growth_forecast(spark: SparkSession, data_dir: str, budget_bytes: int =
 
 
 def _readings(source: Source) -> DataFrame:
-    return source.read("slot_samples").where("slot_size IS NOT NULL").select("slot_name", "updated_at", "sample_id", "slot_size")
+    return source.read("slot_samples").where("slot_size IS NOT NULL").select(
+        "slot_name", "updated_at", "sample_id", "slot_size"
+    )
 
 
 def backlog_drain_rounds(spark: SparkSession, data_dir: str, batch_changes: int = 25) -> DataFrame:
-    """Plan the batches in which each flow drains its backlog: up to `batch_changes` each, never splitting a transaction."""
+    """Plan how each flow drains its backlog in batches of up to `batch_changes` that never split a transaction."""
     source = Source(spark, data_dir)
     backlog = waiting(source.feed(), confirmed_positions(source.read("sync_batches")), SHOP.snapshot_lsn)
     changes = accept(backlog, SHOP).select("flow_name", "txn_id", "lsn").distinct()
@@ -87,7 +93,12 @@ def backlog_drain_rounds(spark: SparkSession, data_dir: str, batch_changes: int
         .drop("txn_id")
     )
     queue = running(
-        transactions, ["flow_name"], ["first_lsn"], outline=transactions, number=position(), remaining=total_after("changes")
+        transactions,
+        ["flow_name"],
+        ["first_lsn"],
+        outline=transactions,
+        number=position(),
+        remaining=total_after("changes"),
     )
     packed = pack(queue, ["flow_name"], "number", "changes", batch_changes, most_items=transactions.count())
     return packed.groupBy("flow_name", F.expr("bin_no AS round_no")).agg(
@@ -118,7 +129,8 @@ def predict_durations(training: DataFrame, batches: DataFrame) -> DataFrame:
         "slope",
         "intercept",
         "greatest(variation - slope * covariation, 0) AS own_error",
-        f"1 - {MIN_F_STATISTIC} * try_divide(own_error / (points - 2), greatest(base_error - own_error, 0) / 2) AS weight",
+        "greatest(base_error - own_error, 0) AS gain",
+        f"1 - {MIN_F_STATISTIC} * try_divide(own_error / (points - 2), gain / 2) AS weight",
     )
     corrected = lookup_small(batches, corrections.where("weight > 0"), "flow_name", "batch_id")
     # Rounding hides the last bits, which depend on the order in which partial sums were merged.
@@ -129,7 +141,11 @@ def predict_durations(training: DataFrame, batches: DataFrame) -> DataFrame:
 def batch_duration_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Learn how long a sync batch takes from earlier batches, and show prediction and outcome for the later ones."""
     batches = finished(Source(spark, data_dir).read("sync_batches")).select(
-        "batch_id", "flow_name", "rows_in_batch", millis_between("start_time", "end_time").alias("actual_ms"), "start_time"
+        "batch_id",
+        "flow_name",
+        "rows_in_batch",
+        millis_between("start_time", "end_time").alias("actual_ms"),
+        "start_time",
     )
     earlier = F.expr(f"start_time < {instant(train_before)}")
     return predict_durations(batches.where(earlier), batches.where(~earlier).drop("start_time"))
@@ -137,7 +153,9 @@ def batch_duration_model(spark: SparkSession, data_dir: str, train_before: datet
 
 def refresh_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each view's refresh time to its size, and estimate the size at which a refresh takes its whole interval."""
-    refreshes = Source(spark, data_dir).read("view_refreshes").where(f"{GOLD_REFRESH} AND {SUCCEEDED} AND written_rows IS NOT NULL")
+    refreshes = Source(spark, data_dir).read("view_refreshes").where(
+        f"{GOLD_REFRESH} AND {SUCCEEDED} AND written_rows IS NOT NULL"
+    )
     timed = refreshes.withColumn("ms", micros_between("started_at", "finished_at") / 1000)
     return timed.groupBy("view_name").agg(*fit_line("ms", "written_rows")).selectExpr(
         "view_name",

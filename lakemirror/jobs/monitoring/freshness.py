@@ -21,7 +21,9 @@ PERCENTILE_ACCURACY = 2000
 def row_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted change's delay from its commit to the end of the batch that stored it; null while it waits."""
     lags = _lags(Source(spark, data_dir), "table_name", "row_key")
-    return lags.selectExpr("lsn", "flow_name", "table_name", "row_key", "batch.batch_id", "batch.end_time AS synced_at", "lag_ms")
+    return lags.selectExpr(
+        "lsn", "flow_name", "table_name", "row_key", "batch.batch_id", "batch.end_time AS synced_at", "lag_ms"
+    )
 
 
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,9 @@ def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"percentile_approx(lag_ms, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY}) AS p"),
         F.expr("max(lag_ms) AS max_ms"),
     )
-    return days.selectExpr("table_name", "day", "changes", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms", "max_ms")
+    return days.selectExpr(
+        "table_name", "day", "changes", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms", "max_ms"
+    )
 
 
 def _lags(source: Source, *columns: str) -> DataFrame:
@@ -46,7 +50,9 @@ def convergence_report(spark: SparkSession, data_dir: str, deadline_ms: int = 90
     A change reaches a view with the first successful refresh that starts once its batch has ended.
     """
     source, views = Source(spark, data_dir), [view.name for view in SHOP_VIEWS]
-    batches = finished(source.read("sync_batches")).selectExpr("flow_name", "batch_id", "end_lsn", "end_time", "batch_id AS id")
+    batches = finished(source.read("sync_batches")).selectExpr(
+        "flow_name", "batch_id", "end_lsn", "end_time", "batch_id AS id"
+    )
     refreshes = source.read("view_refreshes").where(f"{GOLD_REFRESH} AND {SUCCEEDED}").selectExpr(
         "flow_name", "started_at AS end_time", "refresh_id AS id", "view_name", "finished_at"
     )
@@ -64,7 +70,8 @@ def convergence_report(spark: SparkSession, data_dir: str, deadline_ms: int = 90
     changes = with_batch(source.changes("flow_name", "commit_ts"), materialize(reached), source.feed(), details=views)
     per_view = ", ".join(f"'{name}', batch.{name}" for name in views)
     delays = changes.selectExpr("flow_name", "commit_ts", f"stack({len(views)}, {per_view}) AS (view_name, reached_at)")
-    return delays.withColumn("delay_ms", millis_between("commit_ts", "reached_at")).groupBy("flow_name", "view_name").agg(
+    delays = delays.withColumn("delay_ms", millis_between("commit_ts", "reached_at"))
+    return delays.groupBy("flow_name", "view_name").agg(
         F.expr("count(*) AS changes"),
         F.expr(f"count_if(delay_ms <= {deadline_ms}) AS on_time"),
         F.expr(f"count_if(delay_ms > {deadline_ms}) AS late"),
@@ -79,13 +86,17 @@ def silent_outages(spark: SparkSession, data_dir: str, stall_seconds: int = 60)
     changes = with_batch(source.changes("flow_name", "commit_ts"), source.read("sync_batches"), source.feed())
     feed_end = source.feed().agg(F.max("commit_ts")).scalar()
     waits = changes.groupBy("flow_name", "batch.batch_id").agg(
-        F.expr("min(commit_ts) AS waiting_since"), F.expr("max(batch.end_time) AS waited_until"), F.expr("count(*) AS changes")
+        F.expr("min(commit_ts) AS waiting_since"),
+        F.expr("max(batch.end_time) AS waited_until"),
+        F.expr("count(*) AS changes"),
     ).withColumn("waited_until", F.coalesce("waited_until", feed_end))
     stalls = waits.where(micros_between("waiting_since", "waited_until") > stall_seconds * 1_000_000)
 
     # Stalls may overlap, so errors are not joined to them. A running count of errors is read off at both ends.
     ends = stalls.selectExpr("*", "batch_id AS id", "stack(2, waiting_since, -1, waited_until, 1) AS (at, sign)")
-    errors = source.read("flow_log").where(REAL_ERROR).selectExpr("flow_name", "error_timestamp AS at", "0 AS sign", "log_id AS id")
+    errors = source.read("flow_log").where(REAL_ERROR).selectExpr(
+        "flow_name", "error_timestamp AS at", "0 AS sign", "log_id AS id"
+    )
     counted = running(union_all([ends, errors]), ["flow_name"], ["at", "sign", "id"], errors=total("int(sign = 0)"))
     logged = counted.where("sign <> 0").groupBy(*stalls.columns).agg(F.expr("sum(sign * errors) AS errors_logged"))
     return logged.selectExpr("*", "errors_logged = 0 AS silent")
@@ -94,7 +105,9 @@ def silent_outages(spark: SparkSession, data_dir: str, stall_seconds: int = 60)
 def gold_stale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a gold view served stale data because its refreshes kept failing."""
     attempts = Source(spark, data_dir).read("view_refreshes").where(f"{GOLD_REFRESH} AND finished_at IS NOT NULL")
-    attempts = attempts.selectExpr("flow_name", "view_name", "started_at", "refresh_id", "finished_at", "error_text = '' AS ok")
+    attempts = attempts.selectExpr(
+        "flow_name", "view_name", "started_at", "refresh_id", "finished_at", "error_text = '' AS ok"
+    )
     success = "IF(ok, struct(refresh_id, finished_at), NULL)"
     between = running(
         attempts,

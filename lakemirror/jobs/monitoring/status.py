@@ -33,7 +33,9 @@ def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retained_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flow, the unconsumed log that the source must keep. It fills the source's disk, so alert on this."""
     source = Source(spark, data_dir)
-    return status.backlog_per_flow(source.feed(), source.read("sync_batches"), source.read("slot_samples"), SNAPSHOT_LSN)
+    return status.backlog_per_flow(
+        source.feed(), source.read("sync_batches"), source.read("slot_samples"), SNAPSHOT_LSN
+    )
 
 
 def recent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def refresh_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag, recent batches, change counts, slot size, errors and, if there is a gold layer, its health, in one report."""
+    """One report of lag, recent batches, change counts, slot size, errors and, if gold exists, its health."""
     source = Source(spark, data_dir)
     sections = {
         "lag": replication_lag(spark, data_dir),

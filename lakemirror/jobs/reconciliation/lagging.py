@@ -15,6 +15,7 @@ from lakemirror.plans.gold import GoldLayer
 from lakemirror.plans.recompute import comparable, recompute
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.shop import ORDER_ITEMS, ORDERS, SHOP
+from lakemirror.sources.history import ChangeHistory
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
 from lakemirror.storage.store import Store
@@ -26,7 +27,8 @@ RANGE_BITS = (32, 24, 16, 8, 0)
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's number of live rows at the source and in the mirror. Equal counts say nothing about values."""
     source = Source(spark, data_dir)
-    keys = mark_applied(source.key_deliveries(), "row_key", _confirmed(source)).groupBy("table_name", "row_key").agg(
+    versions = mark_applied(source.key_versions(repeats=True), "row_key", _confirmed(source))
+    keys = versions.groupBy("table_name", "row_key").agg(
         F.expr("NOT max_by(_is_deleted, _version) AS in_source"),
         F.expr("NOT max_by(_is_deleted, _version) FILTER (WHERE applied) AS in_mirror"),
     )
@@ -43,7 +45,9 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     content = ("order_id", "product_id", "quantity", "unit_price_cents")
     paired = _paired(Source(spark, data_dir), ORDER_ITEMS, content)
     sides = paired.selectExpr("stack(2, source, true, mirror, false) AS (row, in_source)").where("row IS NOT NULL")
-    return surplus_copies(sides.selectExpr(*(f"bigint(row.{name}) AS {name}" for name in content), "in_source"), "in_source")
+    return surplus_copies(
+        sides.selectExpr(*(f"bigint(row.{name}) AS {name}" for name in content), "in_source"), "in_source"
+    )
 
 
 def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,9 @@ def verify_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcomes(table: Table) -> DataFrame:
         changed = _paired(source, table, table.field_names).where("op IS NOT NULL")
-        return changed.selectExpr(f"'{table.name}' AS table_name", "op", "IF(mirror_knows_key, NOT differs, NULL) AS agrees")
+        return changed.selectExpr(
+            f"'{table.name}' AS table_name", "op", "IF(mirror_knows_key, NOT differs, NULL) AS agrees"
+        )
 
     counts = union_all(in_parallel(spark, outcomes, SHOP.tables)).groupBy("table_name", "op").agg(
         F.expr("count(*) AS keys_checked"),
@@ -84,11 +90,13 @@ def reconcile_gold(spark: SparkSession, data_dir: str, work_dir: str | None = No
         differing = findings.replace(view.name, paired.where("differs").drop("differs"))
         gold_rows, differing_rows = stored.count(), differing.count()
         verdict = "MISMATCH" if differing_rows else "OK"
-        findings.record("verdict", view_name=view.name, verdict=verdict, gold_rows=gold_rows, differing_rows=differing_rows)
+        findings.record(
+            "verdict", view_name=view.name, verdict=verdict, gold_rows=gold_rows, differing_rows=differing_rows
+        )
         return differing.selectExpr(
             f"'{view.name}' AS view_name",
             f"concat_ws('|', {', '.join(f'string({name})' for name in view.key)}) AS view_key",
-            "CASE WHEN gold IS NULL THEN 'source_only' WHEN source IS NULL THEN 'gold_only' ELSE 'different' END AS difference",
+            "IF(gold IS NULL, 'source_only', IF(source IS NULL, 'gold_only', 'different')) AS difference",
         )
 
     report = union_all(in_parallel(spark, differences, SHOP_VIEWS))
@@ -119,6 +127,6 @@ def _paired(source: Source, table: Table, columns: Sequence[str]) -> DataFrame:
     return keys.selectExpr("*", "NOT (source <=> mirror) AS differs")
 
 
-def _mirror_of(source: Source) -> Source:
+def _mirror_of(source: Source) -> ChangeHistory:
     confirmed = _confirmed(source)
     return source.keeping(lambda changes: mark_applied(changes, "_txn_id", confirmed).where("applied").drop("applied"))

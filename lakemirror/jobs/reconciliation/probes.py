@@ -1,7 +1,8 @@
-"""Real writes to the source with which the acceptance checks prove that changes get through."""
+"""Real writes to the source, with which the acceptance checks prove that changes get through."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from lakemirror.operators.dml import Stamp, delete, insert, update
 from lakemirror.plans.views import COUNTS_AS_SALE
 from lakemirror.shop import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from lakemirror.sources.source import Source
+from lakemirror.warehouse import Warehouse
 
 # The rows that the probes touch, and the one-item order that they place.
 PROBE_TIME = datetime(2026, 4, 13, tzinfo=UTC)
@@ -27,21 +29,44 @@ PRICE_CENTS = 4499
 _NOW = instant(PROBE_TIME)
 
 
+def sync_and_decode(warehouse: Warehouse) -> Source:
+    """Let the mirror follow the whole feed, and meanwhile decode the source for comparison, without the mirror."""
+    _, source = together(warehouse.spark, warehouse.sync, warehouse.source.decoded)
+    return source
+
+
+class _Script:
+    """Statements of at most one row each, numbered after the end of the source's log and delivered together."""
+
+    def __init__(self, source: Source) -> None:
+        self._source = source
+        self._lsn, self._txn_id = source.log_end()
+        self._changes: list[DataFrame] = []
+
+    def add(
+        self, statement: Callable, table: Table, rows: DataFrame, same_transaction: bool = False, **values: str | int
+    ) -> None:
+        self._lsn += 1
+        self._txn_id += not same_transaction
+        self._changes.append(to_feed(statement(rows, table, Stamp(self._lsn, self._txn_id, _NOW), **values), table))
+
+    def deliver(self) -> DataFrame:
+        return self._source.outbox.deliver(union_all(self._changes))
+
+
 def probe_mirror(source: Source, category_name: str) -> dict[str, int]:
     """Insert a category, cancel an order and delete the newest item. Returns the key written to each table.
 
     An update or delete whose target does not exist writes nothing.
     """
-    lsn, txn = source.log_end()
-    unused = source.deliveries("categories").selectExpr("coalesce(max(category_id), 0) + 1 AS category_id")
-    category = unused.withColumn("name", F.lit(category_name))
+    unused_key = source.deliveries("categories").selectExpr("coalesce(max(category_id), 0) + 1 AS category_id")
     order = source.live("orders").where(f"order_id = {CANCELLED_ORDER}")
-    return _write(
-        source,
-        (CATEGORIES, insert(category, CATEGORIES, Stamp(lsn + 1, txn + 1, _NOW), created_at=_NOW)),
-        (ORDERS, _cancel(order, Stamp(lsn + 2, txn + 2, _NOW))),
-        (ORDER_ITEMS, delete(_newest(source.live("order_items"), ORDER_ITEMS), ORDER_ITEMS, Stamp(lsn + 3, txn + 3, _NOW))),
-    )
+    script = _Script(source)
+    script.add(insert, CATEGORIES, unused_key.withColumn("name", F.lit(category_name)), created_at=_NOW)
+    script.add(update, ORDERS, order, status="'cancelled'", updated_at=_NOW)
+    script.add(delete, ORDER_ITEMS, _newest(source.live("order_items"), ORDER_ITEMS))
+    keys = dict(script.deliver().select("source_table", "row_key").collect())
+    return {table.name: keys[table.source] for table in source.publication.tables if table.source in keys}
 
 
 def probe_gold(source: Source) -> None:
@@ -50,31 +75,25 @@ def probe_gold(source: Source) -> None:
     They cancel an order that has revenue, move a customer under their existing orders, delete one of an order's several
     items, and place a new order whose item and payment share its transaction.
     """
-    (lsn, txn), new_id = together(source.spark, source.log_end, lambda: _unused_id(source))
     baskets = source.live("order_items").groupBy("order_id").agg(
         F.expr("count(*) AS items"), F.expr("max(order_item_id) AS order_item_id")
     )
-    order = _newest(source.live("orders").where(COUNTS_AS_SALE).join(baskets, "order_id", "left_semi"), ORDERS)
+    sales = source.live("orders").where(COUNTS_AS_SALE).join(baskets, "order_id", "left_semi")
     customer = source.live("customers").where(f"customer_id = {MOVED_CUSTOMER}")
-    elsewhere = "IF(country = 'XA', 'XB', 'XA')"
-    purchase = source.spark.range(1, numPartitions=1).selectExpr(
-        *(f"{new_id} AS {table.key}" for table in (ORDERS, ORDER_ITEMS, PAYMENTS)),
+    purchase = source.spark.range(1, numPartitions=1).withColumn("id", F.lit(_unused_id(source)))
+    purchase = purchase.selectExpr(
+        *(f"id AS {table.key}" for table in (ORDERS, ORDER_ITEMS, PAYMENTS)),
         *(f"{PRICE_CENTS} AS {name}" for name in ("order_total_cents", "unit_price_cents", "amount_cents")),
         *(f"{_NOW} AS {name}" for name in ("created_at", "updated_at", "processed_at")),
     )
-    _write(
-        source,
-        (ORDERS, _cancel(order, Stamp(lsn + 1, txn + 1, _NOW))),
-        (CUSTOMERS, update(customer, CUSTOMERS, Stamp(lsn + 2, txn + 2, _NOW), country=elsewhere, updated_at=_NOW)),
-        (ORDER_ITEMS, delete(_newest(baskets.where("items > 1"), ORDER_ITEMS), ORDER_ITEMS, Stamp(lsn + 3, txn + 3, _NOW))),
-        (ORDERS, insert(purchase, ORDERS, Stamp(lsn + 4, txn + 4, _NOW), customer_id=BUYING_CUSTOMER, status="'paid'")),
-        (ORDER_ITEMS, insert(purchase, ORDER_ITEMS, Stamp(lsn + 5, txn + 4, _NOW), product_id=BOUGHT_PRODUCT, quantity=1)),
-        (PAYMENTS, insert(purchase, PAYMENTS, Stamp(lsn + 6, txn + 4, _NOW), method="'card'", status="'succeeded'")),
-    )
-
-
-def _cancel(orders: DataFrame, stamp: Stamp) -> DataFrame:
-    return update(orders, ORDERS, stamp, status="'cancelled'", updated_at=_NOW)
+    script = _Script(source)
+    script.add(update, ORDERS, _newest(sales, ORDERS), status="'cancelled'", updated_at=_NOW)
+    script.add(update, CUSTOMERS, customer, country="IF(country = 'XA', 'XB', 'XA')", updated_at=_NOW)
+    script.add(delete, ORDER_ITEMS, _newest(baskets.where("items > 1"), ORDER_ITEMS))
+    script.add(insert, ORDERS, purchase, customer_id=BUYING_CUSTOMER, status="'paid'")
+    script.add(insert, ORDER_ITEMS, purchase, same_transaction=True, product_id=BOUGHT_PRODUCT, quantity=1)
+    script.add(insert, PAYMENTS, purchase, same_transaction=True, method="'card'", status="'succeeded'")
+    script.deliver()
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
@@ -83,14 +102,7 @@ def _newest(rows: DataFrame, table: Table) -> DataFrame:
 
 def _unused_id(source: Source) -> int:
     """An id above every order, item and payment, and above every order that an orphan is waiting for."""
-    used = [
-        source.deliveries(table.name).selectExpr(f"greatest({table.key}, order_id) AS id")
-        for table in (ORDERS, ORDER_ITEMS, PAYMENTS)
-    ]
-    return union_all([*used, source.feed().selectExpr("row_key AS id")]).selectExpr("coalesce(max(id), 0) + 1").first()[0]
-
-
-def _write(source: Source, *writes: tuple[Table, DataFrame]) -> dict[str, int]:
-    delivered = source.outbox.deliver(union_all(to_feed(versions, table) for table, versions in writes))
-    names = {table.source: table.name for table, _ in writes}
-    return {names[row.source_table]: row.row_key for row in delivered.select("source_table", "row_key").collect()}
+    used = [source.feed().selectExpr("row_key AS id")]
+    for table in (ORDERS, ORDER_ITEMS, PAYMENTS):
+        used.append(source.deliveries(table.name).selectExpr(f"greatest({table.key}, order_id) AS id"))
+    return union_all(used).selectExpr("coalesce(max(id), 0) + 1").first()[0]

@@ -25,7 +25,8 @@ OLD_NAME, NEW_NAME = "description", "product_description"
 def schema_add_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Let the mirror of products gain `weight_grams` from the feed, and show which live rows carry it."""
     source = Source(spark, data_dir, SHOP.only("products"))
-    mirror = Mirror(work_folder(spark, work_dir) / "mirror", source.publication, {"products": {"weight_grams": "bigint"}})
+    column_types = {"products": {"weight_grams": "bigint"}}
+    mirror = Mirror(work_folder(spark, work_dir) / "widened-products", source.publication, column_types)
     products = mirror.create(source.checked_snapshot).follow(source.stream()).live("products")
     return products.selectExpr(
         "product_id",
@@ -40,15 +41,18 @@ def schema_add_column(spark: SparkSession, data_dir: str, work_dir: str | None =
 def schema_missing_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products after `description` vanished unannounced: untouched rows keep their text, rewritten ones are blank."""
     return Source(spark, data_dir).live("products").selectExpr(
-        "product_id", "sku", OLD_NAME, f"NOT array_contains(_carried, '{OLD_NAME}') AS column_missing", "_version AS version"
+        "product_id",
+        "sku",
+        OLD_NAME,
+        f"NOT array_contains(_carried, '{OLD_NAME}') AS column_missing",
+        "_version AS version",
     )
 
 
 def column_rename_migration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry the rename of `description` through the mirror without losing a value: pause, migrate, resume."""
-    source = Source(spark, data_dir, SHOP.only("products"))
-    mirror = Mirror(work_folder(spark, work_dir) / "mirror", source.publication).create(source.checked_snapshot)
-    feed = source.stream()
+    warehouse = Warehouse(spark, data_dir, work_dir, SHOP if work_dir else SHOP.only("products"))
+    mirror, feed = warehouse.mirror.create(warehouse.source.checked_snapshot), warehouse.source.stream()
     if OLD_NAME in mirror.read().publication["products"].columns:
         uses_new_name = f"op <> 'D' AND array_contains(json_object_keys(payload), '{NEW_NAME}')"
         with suppress(MirrorPaused):
@@ -60,8 +64,12 @@ def column_rename_migration(spark: SparkSession, data_dir: str, work_dir: str |
 def schema_delta_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write an audit log of the columns that appeared in or vanished from each table's changes, and where."""
     written = Source(spark, data_dir).validated().where("reason IS NULL AND op <> 'D'")
-    carried = written.selectExpr("table_name", "lsn", "commit_ts", "array_distinct(json_object_keys(payload)) AS carried")
-    return Store(work_folder(spark, work_dir) / "audit").publish("schema_deltas", schema_deltas(carried.distinct(), SHOP))
+    carried = written.selectExpr(
+        "table_name", "lsn", "commit_ts", "array_distinct(json_object_keys(payload)) AS carried"
+    )
+    return Store(work_folder(spark, work_dir) / "audit").publish(
+        "schema_deltas", schema_deltas(carried.distinct(), SHOP)
+    )
 
 
 def schema_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,12 @@ def with_faults(requests: DataFrame, customers: DataFrame, products: DataFrame)
     requests = requests.dropDuplicates(["request_id"])
     asked = requests.selectExpr("request_id", "explode(array_distinct(order_lines.product_id)) AS product_id")
     unknown = lookup(asked, products.select("product_id"), "product_id", "request_id", "left_anti")
-    checked = requests.join(unknown.selectExpr("request_id", "true AS unknown_product").distinct(), "request_id", "left")
-    checked = lookup(checked, customers.selectExpr("customer_id", "true AS known_customer"), "customer_id", "request_id")
+    checked = requests.join(
+        unknown.selectExpr("request_id", "true AS unknown_product").distinct(), "request_id", "left"
+    )
+    checked = lookup(
+        checked, customers.selectExpr("customer_id", "true AS known_customer"), "customer_id", "request_id"
+    )
     return checked.selectExpr(*requests.columns, f"{names_where(_FAULTS)} AS faults")
 
 
@@ -137,7 +141,9 @@ def place_requests(warehouse: Warehouse, with_children: bool) -> None:
 def validate_order_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Check incoming orders, store the valid ones apart from the rest, and list each request's faults."""
     stored = Store(work_folder(spark, work_dir) / "requests").publish_split(
-        ["valid", "quarantine"], _checked(Source(spark, data_dir)), F.expr("IF(size(faults) = 0, 'valid', 'quarantine')")
+        ["valid", "quarantine"],
+        _checked(Source(spark, data_dir)),
+        F.expr("IF(size(faults) = 0, 'valid', 'quarantine')"),
     )
     requests = stored.read("valid").unionByName(stored.read("quarantine"))
     return requests.selectExpr("request_id", "size(faults) = 0 AS valid", "faults")
@@ -176,4 +182,6 @@ def _checked(source: Source) -> DataFrame:
 def _inserted(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that requests have added to a table, decoded from the written changes as a mirror would."""
     written = warehouse.outbox.read(_OUTBOX_SCHEMA).where("request_id IS NOT NULL")
-    return accept(written, SHOP.only(table.name)).select("table_name", "row_key", "request_id", f"{row_column(table)}.*")
+    return accept(written, SHOP.only(table.name)).select(
+        "table_name", "row_key", "request_id", f"{row_column(table)}.*"
+    )

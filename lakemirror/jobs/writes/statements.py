@@ -14,7 +14,7 @@ from lakemirror.functions.times import instant
 from lakemirror.model import Table
 from lakemirror.operators.dml import Stamp, delete, update
 from lakemirror.operators.ordered import position, running
-from lakemirror.shop import ORDER_ITEMS, ORDERS, PAYMENT_METHODS, SHOP, VALUE_RULES
+from lakemirror.shop import ORDER_ITEMS, ORDERS, PAYMENT_METHODS, VALUE_RULES
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import materialize, work_folder
 from lakemirror.storage.store import Store
@@ -55,8 +55,8 @@ def cancel_stale_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
     """Cancel, in the mirror, every order with items that has been pending for over 14 days, and list the new rows."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP.only("orders", "order_items"))
-    state = warehouse.catch_up()
+    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "orders", "order_items")
+    state = warehouse.mirror.read()
     pending = state.live("orders").where(f"status = 'pending' AND created_at < {instant(clock - STALE_AFTER)}")
     stale = pending.join(state.live("order_items").select("order_id").distinct(), "order_id", "left_semi")
 
@@ -79,8 +79,8 @@ def delete_last_items(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
     """Delete, in the mirror, the highest-keyed item of every order that has several, and list what was removed."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP.only("order_items"))
-    state = warehouse.catch_up()
+    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "order_items")
+    state = warehouse.mirror.read()
     orders = state.live("order_items").groupBy("order_id").agg(
         F.expr("max(order_item_id) AS order_item_id"),
         F.max_by(line_total(), "order_item_id").alias("removed_cents"),

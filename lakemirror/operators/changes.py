@@ -11,8 +11,8 @@ from lakemirror.functions import payload, plain_payload
 from lakemirror.functions.scalars import names_where
 from lakemirror.model import Publication, Table
 
-# The columns that a version has after those of its table. `_version` is the change's lsn, or 0 for a snapshot row, which
-# has no operation, transaction, flow or commit time. `_carried` lists the optional columns that the source sent.
+# The columns that a version has after those of its table. `_version` is the change's lsn, or 0 for a snapshot row,
+# which has no operation, transaction, flow or commit time. `_carried` lists the optional columns that the source sent.
 VERSION_SCHEMA = """
     _version bigint, _is_deleted boolean,
     _op string, _txn_id bigint, _flow string, _committed_at timestamp, _carried array<string>"""
@@ -49,7 +49,9 @@ def validate(routed: DataFrame, tables: Sequence[Table]) -> DataFrame:
         f"IF(table_name = '{table.name}', {payload.decode_sql(table)}, NULL) AS {_parsed(table)}" for table in tables
     )
     # Filters are not pushed through a generator. Through a projection they would be, and each would parse again.
-    parsed = screened.selectExpr("*", f"inline_outer(IF(NOT _plain AND op IN ('I', 'U'), array(struct({parses})), NULL))")
+    parsed = screened.selectExpr(
+        "*", f"inline_outer(IF(NOT _plain AND op IN ('I', 'U'), array(struct({parses})), NULL))"
+    )
     unreadable = " AND ".join(f"{_parsed(table)} IS NULL" for table in tables)
     unfit = f"coalesce({', '.join(f'{_parsed(table)}.unfit' for table in tables)})"
     return parsed.selectExpr(
@@ -72,7 +74,9 @@ def _row(table: Table, alone: bool) -> str:
     """SQL for a decoded row. Without a condition around it, Spark drops the fields that a query does not use."""
     carried = {field.name: plain_payload.carries_sql(field) for field in table.fields if not field.required}
     plain = {field.name: plain_payload.value_sql(field) for field in table.fields} | {"_carried": names_where(carried)}
-    fields = ", ".join(f"IF(_plain, {value}, {_parsed(table)}.row.`{name}`) AS `{name}`" for name, value in plain.items())
+    fields = ", ".join(
+        f"IF(_plain, {value}, {_parsed(table)}.row.`{name}`) AS `{name}`" for name, value in plain.items()
+    )
     return f"struct({fields})" if alone else f"IF(table_name = '{table.name}', struct({fields}), NULL)"
 
 

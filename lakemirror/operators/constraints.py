@@ -16,7 +16,8 @@ def missing_values(routed: DataFrame, publication: Publication) -> DataFrame:
     """Each required column that a readable insert or update leaves `absent` or `null`, once per change."""
 
     def problem(name: str) -> str:
-        return f"CASE WHEN members['{name}'] IS NULL THEN 'absent' WHEN is_variant_null(members['{name}']) THEN 'null' END"
+        member = f"members['{name}']"
+        return f"CASE WHEN {member} IS NULL THEN 'absent' WHEN is_variant_null({member}) THEN 'null' END"
 
     checks = " ".join(
         f"WHEN '{table.name}' THEN map('{table.key}', IF(row_key IS NULL, 'null', NULL)"
@@ -34,7 +35,9 @@ def missing_values(routed: DataFrame, publication: Publication) -> DataFrame:
 
 def broken_rules(rows: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
     """One row per row and broken rule. `rules` maps a column to a SQL comparison, such as `>= 0`."""
-    checks = ", ".join(f"'{column}', IF(NOT (`{column}` {test}), string(`{column}`), NULL)" for column, test in rules.items())
+    checks = ", ".join(
+        f"'{column}', IF(NOT (`{column}` {test}), string(`{column}`), NULL)" for column, test in rules.items()
+    )
     values = rows.selectExpr(f"`{key}` AS row_key", f"stack({len(rules)}, {checks}) AS (column_name, bad_value)")
     return values.where("bad_value IS NOT NULL")
 
@@ -56,7 +59,9 @@ def assert_unique(rows: DataFrame, key: str) -> DataFrame:
 
 def orphans(children: DataFrame, key: str, latest_parents: DataFrame, parent_key: str) -> DataFrame:
     """Children whose parent is `deleted` or `unknown`. The parents are latest versions, tombstones included."""
-    checked = lookup(children.select(key, parent_key), latest_parents.select(parent_key, "_is_deleted"), parent_key, key)
+    checked = lookup(
+        children.select(key, parent_key), latest_parents.select(parent_key, "_is_deleted"), parent_key, key
+    )
     return checked.where("_is_deleted IS NOT FALSE").selectExpr(
         f"`{key}` AS row_key",
         f"'{parent_key}' AS column_name",

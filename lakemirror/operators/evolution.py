@@ -39,7 +39,9 @@ def new_columns(changes: DataFrame, names: str) -> DataFrame:
     typed = values.select("*", F.explode(names).alias("column_name")).withColumn(
         "type", payload.fitting_type("members[column_name]")
     )
-    counted = typed.groupBy("table_name", "column_name", "type").agg(F.expr("count(type) AS n"), F.expr("min(lsn) AS lsn"))
+    counted = typed.groupBy("table_name", "column_name", "type").agg(
+        F.expr("count(type) AS n"), F.expr("min(lsn) AS lsn")
+    )
     commonest = "max_by(type, struct(n, type))"
     return counted.groupBy("table_name", "column_name").agg(
         F.expr("min(lsn) AS first_lsn"),
@@ -80,10 +82,17 @@ def schema_deltas(rows_written: DataFrame, publication: Publication) -> DataFram
         .where("is_key IS NOT TRUE")
     )
     added = columns.where("is_key IS NULL").selectExpr(
-        "table_name", "column_name", "'added' AS delta", "first_lsn AS lsn", "first_commit_ts AS commit_ts", "carried_by"
+        "table_name",
+        "column_name",
+        "'added' AS delta",
+        "first_lsn AS lsn",
+        "first_commit_ts AS commit_ts",
+        "carried_by",
     )
     marks = changes.selectExpr("table_name", "lsn", "struct(lsn, commit_ts) AS change")
-    after_last = as_of_join(columns, marks, ["table_name"], "lsn", "column_name", outline=columns, next=following("change"))
+    after_last = as_of_join(
+        columns, marks, ["table_name"], "lsn", "column_name", outline=columns, next=following("change")
+    )
     dropped = after_last.where("next IS NOT NULL").selectExpr(
         "table_name", "column_name", "'dropped' AS delta", "next.lsn", "next.commit_ts", "carried_by"
     )

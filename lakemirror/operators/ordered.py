@@ -143,7 +143,9 @@ def running(
     values = (f"{spec.value} AS _value_{name}" for name, spec in wanted.items())
     placed = rows.selectExpr("*", *place, *values)
     is_cut = F.expr(f"_hash IN ({', '.join(sorted({f'{point[0]}L' for point in cuts.points})) or 'NULL'})")
-    sliced = placed.withColumns({"_group": F.struct(*group), "_slice": F.when(is_cut, cuts.slice_number()).otherwise(0)})
+    sliced = placed.withColumns(
+        {"_group": F.struct(*group), "_slice": F.when(is_cut, cuts.slice_number()).otherwise(0)}
+    )
     inside = sliced.selectExpr(
         "*",
         *(
@@ -165,7 +167,9 @@ def _other_slices(
     beside_cuts = (
         sliced.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(cuts.array()))
-        .selectExpr(f"struct({', '.join(f'col.{name}' for name in group)}) AS _group", "explode(array(pos, pos + 1)) AS _slice")
+        .selectExpr(
+            f"struct({', '.join(f'col.{name}' for name in group)}) AS _group", "explode(array(pos, pos + 1)) AS _slice"
+        )
     )
     summaries = (
         union_all([contributing, beside_cuts])

@@ -23,10 +23,13 @@ def pack(items: DataFrame, by: Sequence[str], number: str, size: str, capacity:
     `most_items` is any upper bound on the number of items in a group.
     """
     fitted = f"least({size}, {capacity})"
-    moves = f"transform(sequence(0, {capacity - 1}), fill -> {fitted} + IF(fill + {fitted} > {capacity}, {capacity} - fill, 0))"
+    wasted = f"IF(fill + {fitted} > {capacity}, {capacity} - fill, 0)"
+    moves = f"transform(sequence(0, {capacity - 1}), fill -> {wasted} + {fitted})"
     nodes = items.selectExpr(*by, f"{number} - 1 AS node", f"{moves} AS moves", "struct(*) AS item")
     placed = _with_starts(nodes, list(by), capacity, most_items)
-    return placed.selectExpr("item.*", f"(start + moves[int(start % {capacity})] + {capacity - 1}) div {capacity} AS bin_no")
+    return placed.selectExpr(
+        "item.*", f"(start + moves[int(start % {capacity})] + {capacity - 1}) div {capacity} AS bin_no"
+    )
 
 
 def _with_starts(nodes: DataFrame, by: list[str], capacity: int, most_nodes: int) -> DataFrame:

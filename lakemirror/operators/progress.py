@@ -40,7 +40,9 @@ def with_batch(
 
     `feed` is what the changes came from, and only serves to show how they are spread.
     """
-    marks = finished(batches).selectExpr("flow_name", "end_lsn AS lsn", "batch_id", f"struct({', '.join(details)}) AS details")
+    marks = finished(batches).selectExpr(
+        "flow_name", "end_lsn AS lsn", "batch_id", f"struct({', '.join(details)}) AS details"
+    )
     return as_of_join(
         changes,
         marks,

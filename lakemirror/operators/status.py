@@ -95,7 +95,7 @@ def health_per_view(view_refreshes: DataFrame, interval_seconds: int) -> DataFra
     retries = failures.where("success IS NULL OR attempt > success").groupBy("view").agg(F.expr("count(*) AS retry"))
     return newest.join(retries, "view", "left").select(
         "view.*",
-        F.expr("CASE WHEN newest.finished_at IS NULL THEN 'running' WHEN newest.exception = '' THEN 'ok' ELSE 'failed' END AS status"),
+        F.expr("IF(newest.finished_at IS NULL, 'running', IF(newest.exception = '', 'ok', 'failed')) AS status"),
         F.expr("success.finished_at AS last_success_time"),
         millis_between("success.started_at", "success.finished_at").alias("last_ms"),
         "success.written_rows",

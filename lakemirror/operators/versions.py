@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
 from lakemirror.functions.times import instant
-from lakemirror.model import Publication
+from lakemirror.model import Publication, Table
 
 
 def latest(versions: DataFrame, *key: str) -> DataFrame:
@@ -69,10 +69,9 @@ class VersionedTables(ABC):
 
     def key_versions(self) -> DataFrame:
         """The versions of all tables without their values, under `table_name` and `row_key`."""
-        return union_all(keys_only(self.versions(table.name), table.name, table.key) for table in self.publication.tables)
+        return union_all(keys_only(self.versions(table.name), table) for table in self.publication.tables)
 
 
-def keys_only(versions: DataFrame, name: str, key: str) -> DataFrame:
-    return versions.selectExpr(
-        f"'{name}' AS table_name", f"`{key}` AS row_key", "_version", "_is_deleted", "_op", "_flow", "_committed_at"
-    )
+def keys_only(versions: DataFrame, table: Table) -> DataFrame:
+    identity = (f"'{table.name}' AS table_name", f"`{table.key}` AS row_key")
+    return versions.selectExpr(*identity, "_version", "_is_deleted", "_op", "_flow", "_committed_at")

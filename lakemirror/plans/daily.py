@@ -41,7 +41,9 @@ class DailyRevenueByDay:
         if days:
             listed = ", ".join(f"DATE '{day}'" for day in days)
             orders = after.live("orders").withColumn("day", utc_day("created_at")).where(f"day IN ({listed})")
-            items = lookup(after.live("order_items"), orders.select("order_id"), "order_id", "order_item_id", "left_semi")
+            items = lookup(
+                after.live("order_items"), orders.select("order_id"), "order_id", "order_item_id", "left_semi"
+            )
             self._replace(daily_revenue(items, orders, after.live("products"), after.live("categories")), days)
         return days
 

@@ -53,7 +53,7 @@ class GoldLayer:
         return failures
 
     def refresh_log(self) -> DataFrame:
-        """One row per attempt, in the layout of `view_refreshes`, with the failures since the last success as `retry`."""
+        """One row per attempt, in the layout of `view_refreshes`; `retry` counts failures since a success."""
         entries = self.store.log(
             "refresh",
             "view_name string, started bigint, finished bigint, written_rows bigint, error_text string, retry bigint",

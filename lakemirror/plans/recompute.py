@@ -46,7 +46,9 @@ def _customer_ltv(source: VersionedTables) -> DataFrame:
     facts = union_all(
         [
             source.live("customers").select("customer_id", "email", "country"),
-            source.live("orders").selectExpr("customer_id", "IF(status = 'cancelled', NULL, order_total_cents) AS cents"),
+            source.live("orders").selectExpr(
+                "customer_id", "IF(status = 'cancelled', NULL, order_total_cents) AS cents"
+            ),
         ]
     )
     per_customer = facts.groupBy("customer_id").agg(
@@ -77,7 +79,11 @@ def _daily_revenue(source: VersionedTables) -> DataFrame:
     )
 
 
-_RECOMPUTE = {ORDERS_ENRICHED.name: _orders_enriched, CUSTOMER_LTV.name: _customer_ltv, DAILY_REVENUE.name: _daily_revenue}
+_RECOMPUTE = {
+    ORDERS_ENRICHED.name: _orders_enriched,
+    CUSTOMER_LTV.name: _customer_ltv,
+    DAILY_REVENUE.name: _daily_revenue,
+}
 
 
 def recompute(name: str, source: VersionedTables) -> DataFrame:

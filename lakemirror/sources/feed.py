@@ -12,6 +12,12 @@ from lakemirror.storage.files import Location
 
 REPLAY_BATCHES = 3
 
+# A long backlog is drained in steps of this size, so that a failure costs only one of them.
+MAX_BATCH_BYTES = 256 * 2**30
+
+# By default Spark ignores a file that is a week older than the newest one, but no change is too late.
+_MAX_FILE_AGE = "36500d"
+
 # A batch of one small file would be read by a single task.
 _MIN_FILES_PER_BATCH = 4
 
@@ -20,11 +26,10 @@ _FORMAT_OPTIONS = {"parquet": {}, "json": {**JSON_TIME_OPTIONS, "mode": "FAILFAS
 
 
 def stream_feed(files: Location, file_format: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of feed files, or a single file. By default a batch takes all the files that are waiting."""
-    reader = files.spark.readStream.format(file_format).schema(FEED_SCHEMA).options(**_FORMAT_OPTIONS[file_format])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(files.glob)
+    """Follow a folder of feed files, or a single file."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = files.spark.readStream.format(file_format).schema(FEED_SCHEMA)
+    return reader.options(maxFileAge=_MAX_FILE_AGE, **limit, **_FORMAT_OPTIONS[file_format]).load(files.glob)
 
 
 def replay_feed(

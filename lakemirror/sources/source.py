@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from lakemirror.frames import in_parallel, input_bytes, union_all
 from lakemirror.model import Publication
 from lakemirror.operators.changes import accept, route, snapshot_versions, to_versions, validate
-from lakemirror.operators.versions import VersionedTables, keys_only, latest
+from lakemirror.operators.versions import keys_only
 from lakemirror.shop import SHOP
-from lakemirror.sources.feed import replay_feed, stream_feed
+from lakemirror.sources.feed import REPLAY_BATCHES, replay_feed, stream_feed
+from lakemirror.sources.history import ChangeHistory
 from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.schemas import SCHEMAS, check_schema
 from lakemirror.storage.files import Location, materialize
@@ -24,7 +25,7 @@ _TASKS_PER_ROW_GROUP = 6
 
 
 @dataclass(frozen=True)
-class Source(VersionedTables):
+class Source(ChangeHistory):
     """The tables in `data_dir`, each a Parquet file or folder named `<table>.parquet`.
 
     Everything is derived lazily from these inputs, without any mirror, which also makes this the truth that a mirror
@@ -57,23 +58,24 @@ class Source(VersionedTables):
         """Every delivered row: repeated, unpublished and unsound ones too."""
         return union_all([self.read("change_feed"), *self._written()])
 
-    def log_end(self) -> tuple[int, int]:
-        """The highest lsn and transaction id so far. New writes are numbered above them."""
-        highest_lsn = f"greatest(max(lsn), {self.publication.snapshot_lsn})"
-        return tuple(self.feed().selectExpr(highest_lsn, "coalesce(max(txn_id), 0)").first())
-
     def stream(self) -> DataFrame:
         """`feed` as a stream."""
         feed = stream_feed(self.location("change_feed"))
         return feed.unionByName(self.outbox.stream()) if self.outbox else feed
 
-    def replay(self, home: Location, **options) -> DataFrame:
-        """The stored feed as a stream of several batches; see `replay_feed`."""
-        return replay_feed(self.location("change_feed"), home / "feed", **options)
+    def replay(self, home: Location, batches: int = REPLAY_BATCHES, file_format: str = "parquet") -> DataFrame:
+        """The stored feed as a stream of several batches, split into files under `home` if need be."""
+        return replay_feed(self.location("change_feed"), home / f"feed-{file_format}", batches, file_format)
+
+    def routed(self) -> DataFrame:
+        """Published feed rows after the snapshot. A small feed is spread out so that all cores share the decoding."""
+        routed = route(self.feed(), self.publication)
+        cores, tasks = self.spark.sparkContext.defaultParallelism, input_bytes(routed) // _FEED_BYTES_PER_TASK
+        return routed.repartition(min(tasks, cores), "lsn") if 1 < tasks < cores * _TASKS_PER_ROW_GROUP else routed
 
     def validated(self) -> DataFrame:
-        """Published feed rows after the snapshot, each with the `reason` why it is unsound, if it is."""
-        return validate(for_all_cores(route(self.feed(), self.publication)), self.publication.tables)
+        """`routed`, decoded and with the `reason` why a row is unsound, if it is."""
+        return validate(self.routed(), self.publication.tables)
 
     def changes(self, *columns: str) -> DataFrame:
         """One row per accepted change, with its `lsn` and the given SQL expressions."""
@@ -83,69 +85,24 @@ class Source(VersionedTables):
         return snapshot_versions(self.snapshot(name), self.publication[name])
 
     def change_versions(self, name: str) -> DataFrame:
-        """The versions that accepted changes give a table, as often as each was delivered."""
-        return union_all([self._feed_versions(name), *(self._decode(rows, name) for rows in self._written())])
-
-    def versions(self, name: str, *columns: str) -> DataFrame:
-        """Every version once. Naming the wanted `columns` keeps the others out of the shuffle that drops repeats."""
-        snapshot, changes = self.snapshot_versions(name), self.change_versions(name)
-        kept = [self.publication[name].key, "_version", "_is_deleted", *columns] if columns else snapshot.columns
-        return snapshot.select(*kept).unionByName(changes.select(*kept).distinct())
-
-    def deliveries(self, name: str) -> DataFrame:
-        """Every version at least once, which saves a shuffle wherever repeats do no harm."""
-        return self.snapshot_versions(name).unionByName(self.change_versions(name))
-
-    def latest(self, name: str) -> DataFrame:
-        return latest(self.deliveries(name), self.publication[name].key)
-
-    def key_versions(self) -> DataFrame:
-        return union_all([*self._snapshot_keys(), self._change_keys().distinct()])
-
-    def key_deliveries(self) -> DataFrame:
-        """`key_versions` with repeats."""
-        return union_all([*self._snapshot_keys(), self._change_keys()])
-
-    def outline(self, name: str | None = None) -> DataFrame:
-        """How the versions of one table, or of all, are spread over keys; read without touching any payload.
-
-        The snapshot is left out, as it cannot make a key hot.
-        """
-        routed = route(self.feed(), self.publication.only(name) if name else self.publication)
-        return routed.selectExpr("table_name", f"row_key AS {self.publication[name].key if name else 'row_key'}", "lsn AS _version")
-
-    def highest_keys(self, *names: str) -> dict[str, int]:
-        """The highest key that each of these tables has ever had. A table without any version is left out."""
-        keys = replace(self, publication=self.publication.only(*names)).key_deliveries()
-        return dict(keys.groupBy("table_name").agg(F.max("row_key")).collect())
+        from_feed = self._decoded[name] if name in self._decoded else self._decode(self.read("change_feed"), name)
+        return union_all([from_feed, *(self._decode(rows, name) for rows in self._written())])
 
     def decoded(self, *names: str) -> Source:
         """This source with the changes of the named tables, or else of all, decoded once into scratch.
 
-        That pays off when a table is used more than twice. Files that reach the feed later are not seen, but later
-        writes to the outbox are.
+        That pays off when a table is used more than twice. Files that reach the feed later are not seen in those
+        tables, but later writes to the outbox are.
         """
-        publication = self.publication.only(*names) if names else self.publication
-        stored = in_parallel(self.spark, lambda name: materialize(self._feed_versions(name)), publication.names)
-        return replace(self, publication=publication, _decoded=dict(zip(publication.names, stored, strict=True)))
-
-    def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> Source:
-        """The tables as they would be had only some changes happened; `choose` filters each `change_versions`."""
-        chosen = {name: choose(self.change_versions(name)) for name in self.publication.names}
-        return replace(self, outbox=None, _decoded=chosen)
-
-    def snapshot_only(self) -> Source:
-        """The tables before any change."""
-        unchanged = {name: self.snapshot_versions(name).limit(0) for name in self.publication.names}
-        return replace(self, outbox=None, _decoded=unchanged)
-
-    def _snapshot_keys(self) -> list[DataFrame]:
-        return [keys_only(self.snapshot_versions(table.name), table.name, table.key) for table in self.publication.tables]
-
-    def _change_keys(self) -> DataFrame:
-        if self._decoded:
-            return union_all(keys_only(self.change_versions(t.name), t.name, t.key) for t in self.publication.tables)
-        return self.validated().where("reason IS NULL").selectExpr(
+        feed, names = self.read("change_feed"), names or self.publication.names
+        stored = in_parallel(self.spark, lambda name: materialize(self._decode(feed, name)), names)
+        return replace(self, _decoded=dict(zip(names, stored, strict=True)))
+
+    def key_versions(self, repeats: bool = False) -> DataFrame:
+        """The versions of all tables without their values, from a single pass over the feed."""
+        snapshots = [keys_only(self.snapshot_versions(table.name), table) for table in self.publication.tables]
+        accepted = self.validated().where("reason IS NULL")
+        changes = accepted.selectExpr(
             "table_name",
             "row_key",
             "lsn AS _version",
@@ -154,18 +111,26 @@ class Source(VersionedTables):
             "flow_name AS _flow",
             "commit_ts AS _committed_at",
         )
+        return union_all([*snapshots, changes if repeats else changes.distinct()])
+
+    def outline(self, name: str | None = None) -> DataFrame:
+        """How the changes of one table, or of all, are spread over keys. No payload is read for this."""
+        publication = self.publication.only(name) if name else self.publication
+        key = publication[name].key if name else "row_key"
+        return route(self.feed(), publication).selectExpr("table_name", f"row_key AS `{key}`", "lsn AS _version")
+
+    def highest_keys(self, *names: str) -> dict[str, int]:
+        """The highest key that each of these tables has ever had. A table without any version is left out."""
+        keys = replace(self, publication=self.publication.only(*names)).key_versions(repeats=True)
+        return dict(keys.groupBy("table_name").agg(F.max("row_key")).collect())
+
+    def log_end(self) -> tuple[int, int]:
+        """The highest lsn and transaction id so far. New writes are numbered above them."""
+        highest_lsn = f"greatest(max(lsn), {self.publication.snapshot_lsn})"
+        return tuple(self.feed().selectExpr(highest_lsn, "coalesce(max(txn_id), 0)").first())
 
     def _written(self) -> list[DataFrame]:
         return [] if self.outbox is None or self.outbox.is_empty() else [self.outbox.read()]
 
-    def _feed_versions(self, name: str) -> DataFrame:
-        return self._decoded[name] if self._decoded else self._decode(self.read("change_feed"), name)
-
     def _decode(self, feed: DataFrame, name: str) -> DataFrame:
         return to_versions(accept(feed, self.publication.only(name)), self.publication[name])
-
-
-def for_all_cores(feed: DataFrame) -> DataFrame:
-    """Spread a small feed over the cores before its payloads are parsed. A large one is left as it is."""
-    cores, tasks = feed.sparkSession.sparkContext.defaultParallelism, input_bytes(feed) // _FEED_BYTES_PER_TASK
-    return feed.repartition(min(tasks, cores), "lsn") if 1 < tasks < cores * _TASKS_PER_ROW_GROUP else feed

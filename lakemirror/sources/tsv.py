@@ -10,7 +10,7 @@ NULL_FIELD = "\\N"
 
 
 def write_tsv(rows: DataFrame, folder: Location) -> None:
-    """Write one line per row, without a header, to a new folder. Its files in name order give the lines in byte order."""
+    """Write one line per row to a new folder, whose files in name order give the lines in byte order."""
     fields = (
         F.coalesce(tsv_field(F.col(name)) if type_ == "string" else F.col(name).cast("string"), F.lit(NULL_FIELD))
         for name, type_ in rows.dtypes

@@ -157,10 +157,14 @@ def write_parts(rows: DataFrame, part: Column, folder: Location, order: Sequence
     """
     rows = rows.withColumn(_PART_COLUMN, part)
     if order:
-        # Rebalancing would leave a small input to one task, which then creates all the files one after another.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        gathered = rows.repartition(cores, _PART_COLUMN) if fits_one_task(rows) else rows.hint("rebalance", _PART_COLUMN)
-        rows = gathered.sortWithinPartitions(_PART_COLUMN, *order)
+        rows = _gather_parts(rows).sortWithinPartitions(_PART_COLUMN, *order)
     _writer(rows).partitionBy(_PART_COLUMN).parquet(folder.path)
     prefix = f"{_PART_COLUMN}="
     return {name.removeprefix(prefix): folder / name for name in folder.names() if name.startswith(prefix)}
+
+
+def _gather_parts(rows: DataFrame) -> DataFrame:
+    if fits_one_task(rows):
+        # Rebalancing would leave all of it to one task, which then creates the files one after another.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PART_COLUMN)
+    return rows.hint("rebalance", _PART_COLUMN)

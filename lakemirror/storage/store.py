@@ -169,7 +169,7 @@ class Edition:
         return self._write(table, rows, _RECENT)
 
     def replace(self, table: str, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
-        """Make `rows` the table's only part and return them as stored. If the write fails, the table stays as it was."""
+        """Make `rows` the table's only part and return them as stored. A failed write changes nothing."""
         stored = self._write(table, rows, part)
         self.tables[table]["parts"] = {part: self.parts(table)[part][-1:]}
         return stored

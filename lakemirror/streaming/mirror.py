@@ -153,14 +153,16 @@ class Mirror:
         in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
         return state.commit()
 
-    def load_snapshot(self, snapshot: Callable[[str], DataFrame]) -> MirrorState:
-        """Like `load`, with the rows that `snapshot(name)` gives as version 0."""
+    def load_snapshot(self, snapshot: Callable[[str], DataFrame], feed: DataFrame | None = None) -> MirrorState:
+        """Like `load`, with the rows of `snapshot(name)` as version 0 and, if given, a feed's changes on top."""
         state = self._blank()
 
         def copy(table: Table) -> None:
             state.replace(table.name, snapshot_versions(snapshot(table.name), table), _BASE)
 
         in_parallel(self.spark, copy, state.publication.tables)
+        if feed is not None:
+            self._stage_and_load(state, feed)
         return state.commit()
 
     def create(self, snapshot: Callable[[str], DataFrame] | None = None) -> Mirror:
@@ -199,15 +201,10 @@ class Mirror:
 
     def prepare(self, batch: Batch) -> MirrorState | None:
         """Stage and load a batch, leaving it to the caller to `commit`. None if it is a replay of a committed one."""
-        started = now_micros()
         state = self.read()
         if not batch.claim(state.edition):
             return None
-        with temporary_folder(self.spark) as folder:
-            staged = StagedBatch.write(state.unseen(batch.rows), state.publication, folder)
-            self._add_new_columns(state, staged)
-            self._load(state, staged)
-        state.edition.record("batch", start_micros=started, end_micros=now_micros())
+        self._stage_and_load(state, batch.rows)
         return state
 
     def compact(self) -> MirrorState:
@@ -216,7 +213,9 @@ class Mirror:
         steps = [partial(state.replace, name, state.latest(name), _BASE) for name in state.publication.names]
         if (lsns := state.lsns()) is not None:
             # Only with their numbers kept can a dropped version be recognized when it is delivered again.
-            steps.append(partial(state.edition.replace, _COMPACTED, lsns.where("lsn <> 0").orderBy("lsn").toDF("_version")))
+            steps.append(
+                partial(state.edition.replace, _COMPACTED, lsns.where("lsn <> 0").orderBy("lsn").toDF("_version"))
+            )
         together(self.spark, *steps)
         return state.commit()
 
@@ -257,7 +256,9 @@ class Mirror:
 
     def schema_log(self) -> DataFrame:
         """One row per column that the mirror added, renamed or had no room for."""
-        entries = self.store.log("delta", "table_name string, column_name string, delta string, detail string, at bigint")
+        entries = self.store.log(
+            "delta", "table_name string, column_name string, delta string, detail string, at bigint"
+        )
         return entries.withColumn("at", F.timestamp_micros("at")).withColumnRenamed("at", "recorded_at")
 
     def _blank(self) -> MirrorState:
@@ -268,6 +269,14 @@ class Mirror:
             state.edition.declare(name, schema)
         return state
 
+    def _stage_and_load(self, state: MirrorState, feed: DataFrame) -> None:
+        started = now_micros()
+        with temporary_folder(self.spark) as folder:
+            staged = StagedBatch.write(state.unseen(feed), state.publication, folder)
+            self._add_new_columns(state, staged)
+            self._load(state, staged)
+        state.edition.record("batch", start_micros=started, end_micros=now_micros())
+
     def _add_new_columns(self, state: MirrorState, staged: StagedBatch) -> None:
         found = staged.new_columns()
         if found is None:

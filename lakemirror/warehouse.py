@@ -42,17 +42,27 @@ class Warehouse:
         self.mirror = Mirror(self.home / "mirror", publication)
         self.gold = GoldLayer(self.home / "gold", views)
 
+    @classmethod
+    def up_to_date(cls, spark: SparkSession, data_dir: str, work_dir: str | None, *needed: str) -> Warehouse:
+        """The shop's warehouse in `work_dir`, synced.
+
+        Without a `work_dir` nothing outlives the job, so just the `needed` tables, by default all, are loaded in bulk.
+        """
+        if work_dir:
+            warehouse = cls(spark, data_dir, work_dir)
+            warehouse.sync()
+        else:
+            warehouse = cls(spark, data_dir, publication=SHOP.only(*(needed or SHOP.names)))
+            warehouse.mirror.load(warehouse.source.versions)
+        return warehouse
+
     def sync(self) -> MirrorState:
         """Copy the snapshot if there is no mirror yet, then follow the feed until nothing is waiting."""
         return self.mirror.create(self.source.checked_snapshot).follow(self.source.stream())
 
     def resync(self) -> MirrorState:
-        """Rebuild the mirror in bulk from the snapshot and the whole feed. Gold stays as it is."""
-        return self.mirror.load(self.source.versions)
-
-    def catch_up(self) -> MirrorState:
-        """Bring the mirror up to date the quickest way: in bulk if there is none yet, else by `sync`."""
-        return self.sync() if self.mirror.exists() else self.resync()
+        """Rebuild the mirror from the snapshot and the whole feed, and switch over in one step. Gold stays as it is."""
+        return self.mirror.load_snapshot(self.source.checked_snapshot, self.source.feed())
 
     def compact(self) -> MirrorState:
         """Drop superseded row versions from the mirror and merge its files."""

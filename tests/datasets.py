@@ -238,7 +238,9 @@ class AwkwardShop:
                 self._pick("orders_enriched", "customer_ltv", "daily_revenue_by_category"), f"draft {refresh_id % 20}"
             ),
             "started_at": started,
-            "finished_at": self._mostly(started + timedelta(microseconds=self.random.randrange(-2000, 9_000_000)), None),
+            "finished_at": self._mostly(
+                started + timedelta(microseconds=self.random.randrange(-2000, 9_000_000)), None
+            ),
             "written_rows": self._mostly(self.random.randrange(1000), None),
             "error_text": self._pick("", "", "", " ", "🌿 failed\n" * 20),
         }

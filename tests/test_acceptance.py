@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakemirror.jobs.expected import over_live_rows
-from lakemirror.jobs.reconciliation.acceptance import live_convergence_probe, smoke_end_to_end, verify_gold, verify_mirror
+from lakemirror.jobs.reconciliation.end_to_end import smoke_end_to_end
+from lakemirror.jobs.reconciliation.gold_check import live_convergence_probe, verify_gold
+from lakemirror.jobs.reconciliation.mirror_check import verify_mirror
 from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import Batch
 from lakemirror.warehouse import Warehouse
@@ -49,13 +51,13 @@ def test_gold_check_reports_the_figures_before_and_after_its_changes(spark, shop
         changed = sum(rows.get(key) != before[view].get(key) for key in rows.keys() | before[view].keys())
         return phase, view, len(rows), sum(cents for cents, _ in rows.values()), changed, True
 
-    assert report == sorted(figures(phase, *view) for phase, gold in (("before", before), ("after", after)) for view in gold.items())
-    [(cancelled, deleted)] = ask(
-        shop_dir,
-        """SELECT
-            (SELECT max(order_id) FROM live_orders WHERE status <> 'cancelled' AND order_id IN (SELECT order_id FROM live_items)) AS a,
-            (SELECT max(a.row_key) FROM live_items a JOIN live_items b ON a.order_id = b.order_id AND a.row_key <> b.row_key) AS b""",
+    assert report == sorted(
+        figures(phase, *view) for phase, gold in (("before", before), ("after", after)) for view in gold.items()
     )
+    sales = "live_orders SEMI JOIN live_items USING (order_id) WHERE status <> 'cancelled'"
+    [(cancelled,)] = ask(shop_dir, f"SELECT max(order_id) FROM {sales}")
+    siblings = "live_items a JOIN live_items b ON a.order_id = b.order_id AND a.row_key <> b.row_key"
+    [(deleted,)] = ask(shop_dir, f"SELECT max(a.row_key) FROM {siblings}")
     written = rows_of(warehouse.outbox.read(), "op", "source_table", "row_key", "txn_id")
     assert [write[:3] for write in written if write[0] != "I"] == [
         ("D", "public.order_items", deleted),
@@ -86,7 +88,8 @@ def test_a_wrong_count_stops_the_checks_before_any_probe(spark, shop_dir, wareho
     warehouse.mirror.sync(Batch(frame([change(1, "payments", "I", -1)])))
     checks = rows_of(verify_mirror(spark, shop_dir, warehouse.home.path), "passed", "check_name", "table_name")
     assert len(checks) == 6 and [check for check in checks if not check[0]] == [(False, "count", "payments")]
-    assert rows_of(smoke_end_to_end(spark, shop_dir, warehouse.home.path), "stage_no", "passed") == [(1, True), (2, True), (3, False)]
+    stages = smoke_end_to_end(spark, shop_dir, warehouse.home.path)
+    assert rows_of(stages, "stage_no", "passed") == [(1, True), (2, True), (3, False)]
     assert warehouse.outbox.is_empty()
 
 

@@ -26,7 +26,9 @@ def payload(n="1", label='"a"', at='"2026-03-01T00:00:00Z"'):
 
 
 def judged(frame, payloads):
-    feed = frame([change(number, "orders", "U", 1) | {"payload": text} for number, text in enumerate(payloads, start=1)])
+    feed = frame(
+        [change(number, "orders", "U", 1) | {"payload": text} for number, text in enumerate(payloads, start=1)]
+    )
     return validate(route(feed, Publication((THINGS,), SNAPSHOT_LSN)), [THINGS])
 
 
@@ -59,10 +61,14 @@ def test_times_are_the_instants_that_their_offsets_denote(frame):
 
 def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(frame, monkeypatch):
     optional = [Field(type_, type_, required=False) for type_ in FIELD_TYPES]
-    table = replace(THINGS, fields=(*THINGS.fields[:2], Field("note", "string", False, True, ("memo",)), THINGS.fields[2], *optional))
-    values = ["null", "true", "0", "-0", "-0.0", "007", "12", "1.25", "1e3", "2147483647", "2147483648", "9" * 18, "9" * 19]
-    values += ['""', '" a, b}"', '"null"', r'"\"n\":5"', '"折\u2028"', '"2026-01-31T23:59:59.5-08:00"', '"2026-04-31T00:00:00Z"']
-    values += ['"2024-02-29T00:00:00Z"', '"2026-02-29T00:00:00Z"', '"2026-03-01T00:00:00+05"', '"2026-03-01T24:00:00Z"']
+    table = replace(
+        THINGS,
+        fields=(*THINGS.fields[:2], Field("note", "string", False, True, ("memo",)), THINGS.fields[2], *optional),
+    )
+    values = ["null", "true", "0", "-0", "-0.0", "007", "12", "1.25", "1e3", "2147483647", "2147483648"]
+    values += ["9" * 18, "9" * 19, '""', '" a, b}"', '"null"', r'"\"n\":5"', '"折\u2028"']
+    values += ['"2026-01-31T23:59:59.5-08:00"', '"2026-04-31T00:00:00Z"', '"2024-02-29T00:00:00Z"']
+    values += ['"2026-02-29T00:00:00Z"', '"2026-03-01T00:00:00+05"', '"2026-03-01T24:00:00Z"']
     names, chance, payloads = [*FIELD_TYPES, "note", "memo", "other", "n"], random.Random(2), []
     for _ in range(4000):
         members = [("n", "7"), ("label", '"a"'), ("at", '"2026-03-01T00:00:00Z"')]
@@ -71,7 +77,9 @@ def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(frame, monkeypat
             members.insert(chance.choice([0, 2, 2, 9, 9]), (chance.choice(names), chance.choice(values)))
         colon, comma = chance.choice([":", ": ", ": ", " :"]), chance.choice([",", ", "])
         payloads.append("{" + comma.join(f'"{name}"{colon}{value}' for name, value in members) + "}")
-    feed = frame([change(number, "orders", "U", 1) | {"payload": text} for number, text in enumerate(payloads, start=1)])
+    feed = frame(
+        [change(number, "orders", "U", 1) | {"payload": text} for number, text in enumerate(payloads, start=1)]
+    )
     routed = route(feed, Publication((table,), SNAPSHOT_LSN))
     assert routed.where(plain_payload.is_plain_sql(table)).count() > 500
     with_shortcut = validate(routed, [table])
@@ -94,12 +102,13 @@ def test_reasons_apply_in_order_and_a_delete_needs_only_its_key(frame):
 def test_only_listed_tables_after_the_snapshot_are_routed(frame):
     strangers = ["archive.orders", "public.Orders", "public.orders ", "orders"]
     feed = [change(number, "orders", "I", 1) for number in (-1, 0, 1)]
-    feed += [change(number, "orders", "I", 1) | {"source_table": name} for number, name in enumerate(strangers, start=2)]
+    feed += [change(number, "orders", "I", 1) | {"source_table": name} for number, name in enumerate(strangers, 2)]
     assert rows_of(route(frame(feed), SHOP), "lsn", "table_name") == [(SNAPSHOT_LSN + 1, "orders")]
 
 
 def test_an_absent_description_is_blank_but_a_null_or_mistyped_one_is_null(frame):
-    feed = [change(key, "products", "U", key, description=value) for key, value in enumerate(["text", ..., None, 7], start=1)]
+    descriptions = {1: "text", 2: ..., 3: None, 4: 7}
+    feed = [change(key, "products", "U", key, description=value) for key, value in descriptions.items()]
     assert rows_of(to_versions(accept(frame(feed), SHOP), PRODUCTS), "product_id", "description", "_carried") == [
         (1, "text", ["description"]),
         (2, "", []),

@@ -13,7 +13,7 @@ CONFIG = {
         "snapshot_lsn": 0,
         "snapshot_prefix": "copy_of_",
         "tables": [
-            {"name": "meters", "source": "grid.meter", "key": "meter_id", "fields": [{"name": "order", "type": "double"}]}
+            {"name": "meters", "source": "grid.meter", "key": "id", "fields": [{"name": "order", "type": "double"}]}
         ],
     },
     "views": [{"name": "load", "key": ["kw"], "inputs": ["meters"], "sql": "SELECT sum(`order`) AS kw FROM {meters}"}],
@@ -26,7 +26,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_own_tables_are_mirrored_viewed_and_queried(tmp_path, capsys):
-    write_table(tmp_path / "copy_of_meters.parquet", [(1, 1.5), (2, 7.0)], "meter_id bigint, `order` double")
+    write_table(tmp_path / "copy_of_meters.parquet", [(1, 1.5), (2, 7.0)], "id bigint, `order` double")
     update = change(1, "orders", "U", 2) | {"source_table": "grid.meter", "payload": '{"order": 2}'}
     write_table(tmp_path / "change_feed.parquet", [update])
     (tmp_path / "config.json").write_text(json.dumps(CONFIG))

@@ -26,21 +26,44 @@ def shop(spark, tmp_path_factory):
     """Order 1 is paid, shipped and cancelled; 2 is deleted; 3 is deleted and comes back; 5 loses its customer."""
 
     def order(number, op, key, customer_id, status, total):
-        return change(number, "orders", op, key, customer_id=customer_id, status=status, order_total_cents=total, created_at=ONE_AM)
+        return change(
+            number,
+            "orders",
+            op,
+            key,
+            customer_id=customer_id,
+            status=status,
+            order_total_cents=total,
+            created_at=ONE_AM,
+        )
 
     def item(key, order_id, product_id, quantity, price):
-        return row("order_items", key, order_id=order_id, product_id=product_id, quantity=quantity, unit_price_cents=price)
+        return row(
+            "order_items", key, order_id=order_id, product_id=product_id, quantity=quantity, unit_price_cents=price
+        )
 
     def payment(key, order_id, amount, status):
         return row("payments", key, order_id=order_id, amount_cents=amount, status=status)
 
+    category_names = {1: "Tea", 2: "Maps", 3: "Tea", 4: "Old"}
     data_dir = write_dataset(
         tmp_path_factory.mktemp("shop"),
-        shop_categories=[row("categories", key, name=name) for key, name in enumerate(["Tea", "Maps", "Tea", "Old"], start=1)],
+        shop_categories=[row("categories", key, name=name) for key, name in category_names.items()],
         shop_products=[row("products", key, category_id=key) for key in (1, 2, 3, 4)],
         shop_customers=[row("customers", key, country="DE") for key in (1, 2, 3, 4)],
-        shop_order_items=[item(1, 1, 1, 1, 1000), item(2, 3, 1, 70_000, 70_000), item(3, 3, 3, 1, 5), item(4, 3, 4, 2, 10), item(5, 3, 2, 1, 9)],
-        shop_payments=[payment(1, 1, 1000, "succeeded"), payment(2, 3, 700, "succeeded"), payment(3, 3, 1, "succeeded"), payment(4, 3, 701, "failed")],
+        shop_order_items=[
+            item(1, 1, 1, 1, 1000),
+            item(2, 3, 1, 70_000, 70_000),
+            item(3, 3, 3, 1, 5),
+            item(4, 3, 4, 2, 10),
+            item(5, 3, 2, 1, 9),
+        ],
+        shop_payments=[
+            payment(1, 1, 1000, "succeeded"),
+            payment(2, 3, 700, "succeeded"),
+            payment(3, 3, 1, "succeeded"),
+            payment(4, 3, 701, "failed"),
+        ],
         change_feed=[
             order(1, "I", 1, 1, "paid", 1000),
             order(2, "U", 1, 1, "shipped", 1000),
@@ -64,7 +87,11 @@ def shop(spark, tmp_path_factory):
 
 def test_lifetime_value_forgets_cancelled_and_deleted_orders(shop):
     columns = ("customer_id", "orders", "lifetime_value_cents", "avg_order_value_cents", "first_order_at")
-    assert rows_of(CUSTOMER_LTV.over(shop), *columns) == [(1, 0, 0, 0, None), (2, 2, 1001, 500, ONE_AM), (3, 0, 0, 0, None)]
+    assert rows_of(CUSTOMER_LTV.over(shop), *columns) == [
+        (1, 0, 0, 0, None),
+        (2, 2, 1001, 500, ONE_AM),
+        (3, 0, 0, 0, None),
+    ]
 
 
 def test_enriched_orders_follow_the_customer_and_do_not_multiply_children(shop):
@@ -98,7 +125,12 @@ def test_an_invalid_view_fails_the_deployment_before_anything_is_written(shop, h
 
 
 def test_a_failing_view_serves_its_last_result_and_holds_up_no_other(home, frame):
-    fussy = View("fussy", ("order_id",), ("orders",), lambda orders: orders.selectExpr("order_id", "IF(order_id = 13, raise_error('unlucky'), 1) AS one"))
+    fussy = View(
+        "fussy",
+        ("order_id",),
+        ("orders",),
+        lambda orders: orders.selectExpr("order_id", "IF(order_id = 13, raise_error('unlucky'), 1) AS one"),
+    )
     mirror, gold = Mirror(home / "mirror", SHOP.only("orders")).create(), GoldLayer(home / "gold", [fussy, ORDER_IDS])
     refresher = GoldRefresher(mirror, gold)
 
@@ -113,7 +145,9 @@ def test_a_failing_view_serves_its_last_result_and_holds_up_no_other(home, frame
     assert served_after() == (1, 3)
     assert served_after(change(4, "orders", "D", 13)) == (2, 2)
     assert served_after() == (2, 2)
-    log = rows_of(gold.refresh_log().where("view_name = 'fussy'"), "refresh_id", "retry", "contains(error_text, 'unlucky')")
+    log = rows_of(
+        gold.refresh_log().where("view_name = 'fussy'"), "refresh_id", "retry", "contains(error_text, 'unlucky')"
+    )
     assert log == [(1, 0, False), (2, 1, True), (3, 2, True), (4, 0, False)]
 
 

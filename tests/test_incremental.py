@@ -31,7 +31,9 @@ def arrive(home, frame):
 
 
 def test_state_survives_a_restart_and_only_touched_keys_are_emitted(home, arrive):
-    follow_latest_state(arrive(change(5, "payments", "D", 1), change(6, "payments", "I", 2)), SHOP, "payments", home / "state")
+    follow_latest_state(
+        arrive(change(5, "payments", "D", 1), change(6, "payments", "I", 2)), SHOP, "payments", home / "state"
+    )
     state = follow_latest_state(arrive(change(2, "payments", "I", 1)), SHOP, "payments", home / "state")
     assert rows_of(state, "payment_id", "_is_deleted") == [(1, True), (2, False)]
     emitted = Store(home / "state").open().read("payments")
@@ -47,7 +49,9 @@ def test_corrections_take_back_what_an_order_gave_before(home, frame, arrive):
 
     reassigned = change(5, "orders", "U", 1, customer_id=2, order_total_cents=101)
     follow(reassigned)
-    totals = follow(reassigned, change(4, "orders", "D", 1), change(6, "orders", "U", 2, customer_id=2, status="cancelled"))
+    totals = follow(
+        reassigned, change(4, "orders", "D", 1), change(6, "orders", "U", 2, customer_id=2, status="cancelled")
+    )
     assert rows_of(totals.totals()) == [(2, 1, 101, 101), (3, 1, 300, 300)]
     assert rows_of(totals.corrections()) == [(2, 1, -1, -100), (2, 2, 1, 101), (3, 2, -1, -200)]
     assert totals.store.open().read("totals").where("customer_id = 3").count() == 1
@@ -66,7 +70,9 @@ def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(home, frame, a
         return orders.follow(arrive(*feed))
 
     follow(change(1, "customers", "U", 1, country="XA"), change(2, "payments", "I", 1, order_id=9, status="succeeded"))
-    orders = follow(change(3, "order_items", "U", 1, order_id=3), change(4, "orders", "I", 9), change(5, "orders", "D", 4))
+    orders = follow(
+        change(3, "order_items", "U", 1, order_id=3), change(4, "orders", "I", 9), change(5, "orders", "D", 4)
+    )
     assert rows_of(orders.rows(), "order_id", "customer_country", "item_count", "paid_cents") == [
         (1, "XA", 0, 0),
         (2, "DE", 0, 0),

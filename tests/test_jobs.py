@@ -53,7 +53,7 @@ def data_dirs(spark, shop_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dirs):
-    """Each job that a selected test needs, run once. On such small tables a job mostly waits, so several run at once."""
+    """Each job that a selected test needs, run once. Such small jobs mostly wait, so several run at once."""
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     wanted = dict.fromkeys((params["job"], params["dataset"]) for params in selected)
     pool = ThreadPoolExecutor(4)
@@ -134,7 +134,9 @@ def test_key_estimates_are_close(result, ask):
 
 @for_jobs("sync_lag_percentiles")
 def test_percentiles_are_lags_of_nearly_the_right_rank(result, ask):
-    groups = ask("SELECT table_name, commit_ts::DATE AS day, list(lag_ms ORDER BY lag_ms) FROM synced WHERE applied GROUP BY ALL")
+    groups = ask(
+        "SELECT table_name, commit_ts::DATE AS day, list(lag_ms ORDER BY lag_ms) FROM synced WHERE applied GROUP BY ALL"
+    )
     lags_by_group = {(table, day): lags for table, day, lags in groups}
     for row in result.to_pylist():
         lags = lags_by_group[row["table_name"], row["day"]]
@@ -175,7 +177,8 @@ def test_key_ranges_cover_each_table_evenly(result, ask):
 @for_jobs("mirror_schema")
 def test_mirror_schema_profiles_declared_and_added_columns(result, ask):
     columns = {(row["table_name"], row["column_name"]): row for row in result.to_pylist()}
-    declared = {(table, name): position + 1 for table, name, position in ask("SELECT table_name, column_name, position FROM source_columns")}
+    positions = ask("SELECT table_name, column_name, position FROM source_columns")
+    declared = {(table, name): position + 1 for table, name, position in positions}
     assert {name: row["position"] for name, row in columns.items() if not row["added_later"]} == declared
     [(*description, has_weights)] = ask(
         """SELECT count(*), count(*) - count(description) AS nulls, count(*) FILTER (description = '') AS blanks,
@@ -192,7 +195,8 @@ def test_warehouse_status_accounts_for_the_whole_feed(result, ask):
     def section(name):
         return {row["subject"]: row["amount"] for row in result.to_pylist() if row["section"] == name}
 
-    rejected = "SELECT table_name || '/' || reason, count(*) FROM judged WHERE lsn > 1e14 AND reason IS NOT NULL GROUP BY 1"
+    rejected = """SELECT table_name || '/' || reason, count(*) FROM judged
+        WHERE lsn > 1e14 AND reason IS NOT NULL GROUP BY 1"""
     assert section("backlog") == {}
     assert section("table") == dict(ask("SELECT table_name, count(*) FROM accepted GROUP BY 1"))
     assert sum(section("batch").values()) == sum(section("table").values())

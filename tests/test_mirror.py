@@ -60,7 +60,8 @@ def test_a_batch_replayed_after_its_commit_is_neither_stored_nor_counted_again(m
 
 
 def test_late_changes_are_stored_and_repeats_are_not(mirror, frame):
-    early, late, broken = change(9, "orders", "U", 1, status="new"), change(3, "orders", "U", 1), change(5, "orders", "U", None)
+    early, late = change(9, "orders", "U", 1, status="new"), change(3, "orders", "U", 1)
+    broken = change(5, "orders", "U", None)
     mirror.sync(Batch(frame([early, early, broken])))
     state = mirror.sync(Batch(frame([late, early, broken])))
     assert numbers(state, "orders") == [3, 9]
@@ -69,7 +70,8 @@ def test_late_changes_are_stored_and_repeats_are_not(mirror, frame):
 
 
 def test_compaction_keeps_the_tombstone_that_stops_a_late_change(mirror, frame):
-    feed = [change(1, "orders", "I", 1), change(5, "orders", "D", 1), change(6, "orders", "I", 2), change(7, "orders", "U", 2)]
+    feed = [change(1, "orders", "I", 1), change(5, "orders", "D", 1)]
+    feed += [change(6, "orders", "I", 2), change(7, "orders", "U", 2)]
     before = mirror.sync(Batch(frame(feed)))
     after = mirror.compact()
     assert numbers(after, "orders") == [5, 7]
@@ -100,7 +102,11 @@ def test_new_columns_are_added_typed_and_logged(mirror, frame):
         (5, None, 0.5, None),
         (6, None, None, None),
     ]
-    assert rows_of(mirror.schema_log(), "column_name", "delta") == [("member", "added"), ("score", "added"), ("tier", "added")]
+    assert rows_of(mirror.schema_log(), "column_name", "delta") == [
+        ("member", "added"),
+        ("score", "added"),
+        ("tier", "added"),
+    ]
 
 
 def test_a_rename_pauses_migrates_and_resumes_without_losing_values(mirror, inbox, frame):
@@ -108,7 +114,7 @@ def test_a_rename_pauses_migrates_and_resumes_without_losing_values(mirror, inbo
         change(1, "products", "I", 1, description="kept"),
         change(2, "products", "I", 2, description=...),
         change(3, "products", "I", 3, description=..., summary="renamed"),
-        change(4, "products", "I", 4, description="from a straggler"),
+        change(4, "products", "I", 4, description="straggler"),
     ]
     inbox.deliver(frame(feed))
     with pytest.raises(MirrorPaused):
@@ -118,12 +124,14 @@ def test_a_rename_pauses_migrates_and_resumes_without_losing_values(mirror, inbo
     assert mirror.rename_column("products", "description", "summary").edition.number == migrated
     products = mirror.follow(inbox.stream()).versions("products")
     assert "description" not in products.columns
-    assert rows_of(products, "product_id", "summary") == [(1, "kept"), (2, None), (3, "renamed"), (4, "from a straggler")]
+    assert rows_of(products, "product_id", "summary") == [(1, "kept"), (2, None), (3, "renamed"), (4, "straggler")]
     assert rows_of(mirror.schema_log(), "column_name", "delta") == [("summary", "renamed")]
 
 
 def test_starting_again_changes_nothing_and_a_resync_leaves_gold_readable(spark, frame, tmp_path):
-    data_dir = write_dataset(tmp_path / "data", shop_customers=[row("customers", 1)], change_feed=[change(1, "orders", "I", 7)])
+    data_dir = write_dataset(
+        tmp_path / "data", shop_customers=[row("customers", 1)], change_feed=[change(1, "orders", "I", 7)]
+    )
     warehouse = Warehouse(spark, data_dir, tmp_path / "work")
     first = warehouse.sync()
     assert Warehouse(spark, data_dir, tmp_path / "work").sync().edition.number == first.edition.number

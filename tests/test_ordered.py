@@ -29,7 +29,12 @@ def skewed_rows(count):
     """Rows of group, time, id and value. Times tie, and values are null for long stretches."""
     chance = random.Random(count)
     return [
-        (chance.choice(GROUPS), chance.choice([0, 0, 0, -5, 2**62, number]), number, chance.randint(-9, 9) if chance.random() < 0.1 else None)
+        (
+            chance.choice(GROUPS),
+            chance.choice([0, 0, 0, -5, 2**62, number]),
+            number,
+            chance.randint(-9, 9) if chance.random() < 0.1 else None,
+        )
         for number in range(count)
     ]
 

@@ -10,7 +10,9 @@ from tests.datasets import START
 SCHEMA = "id bigint, label string, amount int, _version bigint, _is_deleted boolean"
 
 writes = st.lists(
-    st.tuples(st.integers(-2, 2), st.none() | st.sampled_from(["", "a", "b"]), st.none() | st.integers(0, 3), st.booleans()),
+    st.tuples(
+        st.integers(-2, 2), st.none() | st.sampled_from(["", "a", "b"]), st.none() | st.integers(0, 3), st.booleans()
+    ),
     max_size=25,
 )
 
@@ -33,7 +35,10 @@ def test_a_null_replaces_an_earlier_value(frame):
 
 
 def test_a_condition_on_values_never_revives_a_superseded_version(frame):
-    versions = frame([(1, "paid", 5, 1, False), (1, "cancelled", 5, 2, False), (2, "paid", 5, 3, False), (2, None, None, 4, True)], SCHEMA)
+    versions = frame(
+        [(1, "paid", 5, 1, False), (1, "cancelled", 5, 2, False), (2, "paid", 5, 3, False), (2, None, None, 4, True)],
+        SCHEMA,
+    )
     assert live(versions, "id").where("label = 'paid'").isEmpty()
     assert rows_of(latest(versions, "id").where("_is_deleted"), "id") == [(2,)]
 

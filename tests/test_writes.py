@@ -23,7 +23,8 @@ def test_requests_are_inserted_once_each_as_a_transaction_with_the_order_first(s
     for _, txn_id, request_id, table in changes:
         first_table.setdefault((txn_id, request_id), table)
     assert set(first_table.values()) == {"public.orders"}
-    assert len(first_table) == len({txn_id for txn_id, _ in first_table}) == len({request for _, request in first_table})
+    transactions, requests = map(set, zip(*first_table, strict=True))
+    assert len(first_table) == len(transactions) == len(requests)
 
 
 def test_stale_orders_are_cancelled_only_once(spark, shop_dir, tmp_path):
