@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from lakemirror.jobs.catalog import all_jobs
 from lakemirror.model import Publication
+from lakemirror.operators.evolution import blanks_column
 from lakemirror.plans.gold import REFRESH_SECONDS
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.session import build_session
@@ -46,10 +47,16 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         if on_warehouse:
             options.add_argument("--config", type=Path, help="JSON file with your own `publication` and SQL `views`")
+            options.add_argument(
+                "--pause-on-missing-column", action="store_true", help="stop at a change that would blank a column"
+            )
         return options
 
     for name, method in _WAREHOUSE_COMMANDS.items():
         command(name, _summary(method))
+    rename = command("rename-column", _summary(Warehouse.rename_column))
+    for name in ("table", "old", "new"):
+        rename.add_argument(name)
     follow = command("follow", "Keep the mirror and gold up to date until interrupted.")
     follow.add_argument("--sync-seconds", type=float, default=SYNC_SECONDS)
     follow.add_argument("--refresh-seconds", type=float, default=REFRESH_SECONDS)
@@ -78,7 +85,10 @@ def _run(arguments: argparse.Namespace) -> object:
         job = all_jobs()[arguments.name]
         keeps_tables = "work_dir" in inspect.signature(job).parameters
         return job(spark, arguments.data, **({"work_dir": arguments.work} if keeps_tables else {}))
-    warehouse = Warehouse(spark, arguments.data, arguments.work, *read_config(arguments.config))
+    pause_when = blanks_column if arguments.pause_on_missing_column else None
+    warehouse = Warehouse(spark, arguments.data, arguments.work, *read_config(arguments.config), pause_when=pause_when)
+    if arguments.command == "rename-column":
+        return warehouse.rename_column(arguments.table, arguments.old, arguments.new)
     if arguments.command == "follow":
         with warehouse.running(arguments.sync_seconds, arguments.refresh_seconds):
             return spark.streams.awaitAnyTermination()

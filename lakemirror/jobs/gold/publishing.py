@@ -20,7 +20,7 @@ from lakemirror.sources.source import Source
 from lakemirror.sources.tsv import read_lines, write_tsv
 from lakemirror.storage.files import work_folder
 from lakemirror.streaming.batches import Batch
-from lakemirror.streaming.mirror import MirrorState
+from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.warehouse import Warehouse
 
 LAST_FULL_REFRESH = datetime(2026, 4, 11, tzinfo=UTC)

@@ -41,7 +41,7 @@ def stream_gold_refresh(
         mirror.sync(batch)
         refresher.catch_up_if_due()
 
-    drain(feed, mirror.checkpoint, sync_and_refresh)
+    drain(feed, mirror.checkpoint("replay"), sync_and_refresh)
     refresher.catch_up()
     return warehouse.gold.read(DAILY_REVENUE.name)
 
@@ -74,7 +74,7 @@ def stream_orders_enriched(spark: SparkSession, data_dir: str, work_dir: str | N
     """Maintain enriched orders by rewriting only those that a change to an order, customer, item or payment affects."""
     home, source = work_folder(spark, work_dir), Source(spark, data_dir)
     orders = EnrichedOrders(home / "enriched-orders", SHOP)
-    _, feed = together(spark, lambda: orders.create(source.checked_snapshot), lambda: source.replay(home))
+    _, feed = together(spark, lambda: orders.create(source.snapshot_only()), lambda: source.replay(home))
     return orders.follow(feed).rows().select(
         "order_id", "customer_id", "customer_country", "status", "item_count", "items_total_cents", "paid_cents"
     )

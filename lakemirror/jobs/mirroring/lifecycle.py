@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import for_every, in_parallel, union_all
 from lakemirror.model import Table
-from lakemirror.operators.changes import accept, to_versions
+from lakemirror.operators.changes import versions_in
 from lakemirror.operators.compare import pair_by_key
 from lakemirror.operators.key_ranges import balanced_ranges
 from lakemirror.shop import SHOP
@@ -126,7 +126,7 @@ def resync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
     leftovers = warehouse.source.feed().where(f"lsn <= {SHOP.snapshot_lsn}")
 
     def leftover_versions(name: str) -> DataFrame:
-        return to_versions(accept(leftovers, _FROM_THE_START.only(name)), SHOP[name]).distinct()
+        return versions_in(leftovers, _FROM_THE_START, name).distinct()
 
     mirror = warehouse.mirror
     old = mirror.read() if mirror.exists() else mirror.load(leftover_versions)

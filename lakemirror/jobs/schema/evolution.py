@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
-from lakemirror.model import Table
+from lakemirror.model import Publication, Table
 from lakemirror.operators.evolution import schema_deltas
 from lakemirror.operators.joins import lookup
 from lakemirror.shop import PRODUCTS, SHOP
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import materialize, work_folder
 from lakemirror.storage.store import Store
-from lakemirror.streaming.batches import drain
 from lakemirror.streaming.mirror import Mirror, MirrorPaused
 from lakemirror.warehouse import Warehouse
 
@@ -51,14 +50,18 @@ def schema_missing_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_rename_migration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry the rename of `description` through the mirror without losing a value: pause, migrate, resume."""
-    warehouse = Warehouse(spark, data_dir, work_dir, SHOP if work_dir else SHOP.only("products"))
-    mirror, feed = warehouse.mirror.create(warehouse.source.checked_snapshot), warehouse.source.stream()
-    if OLD_NAME in mirror.read().publication["products"].columns:
-        uses_new_name = f"op <> 'D' AND array_contains(json_object_keys(payload), '{NEW_NAME}')"
-        with suppress(MirrorPaused):
-            drain(feed, mirror.checkpoint, lambda batch: mirror.sync_until(batch, uses_new_name))
-    mirror.rename_column("products", OLD_NAME, NEW_NAME)
-    return mirror.follow(feed).live("products").selectExpr("product_id", "sku", NEW_NAME, "_version AS version")
+    publication = SHOP if work_dir else SHOP.only("products")
+    warehouse = Warehouse(spark, data_dir, work_dir, publication, pause_when=_uses_new_name_too_early)
+    with suppress(MirrorPaused):
+        warehouse.sync()
+    warehouse.rename_column("products", OLD_NAME, NEW_NAME)
+    return warehouse.sync().live("products").selectExpr("product_id", "sku", NEW_NAME, "_version AS version")
+
+
+def _uses_new_name_too_early(mirrored: Publication) -> str | None:
+    if OLD_NAME not in mirrored["products"].columns:
+        return None
+    return f"table_name = 'products' AND op <> 'D' AND array_contains(json_object_keys(payload), '{NEW_NAME}')"
 
 
 def schema_delta_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from lakemirror.shop import ORDER_ITEMS, ORDERS, PAYMENT_METHODS, VALUE_RULES
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import materialize, work_folder
 from lakemirror.storage.store import Store
-from lakemirror.streaming.mirror import MirrorState
+from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.warehouse import Warehouse
 
 CLOCK = datetime(2026, 4, 13, tzinfo=UTC)
@@ -108,6 +108,6 @@ def _execute(
     )
     numbered = running(targets, [], [table.key], outline=targets, number=position())
     stamp = Stamp(f"{max(last_lsn, last_stored)} + number", last_txn + 1, instant(clock))
-    state.append(name, statement(numbered, table, stamp))
+    written = state.append(name, statement(numbered, table, stamp))
     state.commit()
-    return targets.alias("old").join(state.arrived[name].alias("new"), table.key)
+    return targets.alias("old").join(written.alias("new"), table.key)

@@ -77,7 +77,7 @@ class Table:
         return replace(self, fields=(*self.fields, *added))
 
     def renamed(self, old: str, new: str) -> Table:
-        """The table with one column renamed. Changes that still use the old name keep filling it."""
+        """The table with one column renamed, absorbing any that has the new name. Changes may still use the old."""
         if old not in self.field_names:
             raise ValueError(f"table {self.name} has no column {old!r} to rename")
         fields = (
@@ -85,6 +85,7 @@ class Table:
             if field.name == old
             else field
             for field in self.fields
+            if field.name != new or field.required
         )
         return replace(self, fields=tuple(fields))
 

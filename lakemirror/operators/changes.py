@@ -113,6 +113,11 @@ def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def versions_in(feed: DataFrame, publication: Publication, name: str) -> DataFrame:
+    """The versions that some feed rows give one table, repeats included."""
+    return to_versions(accept(feed, publication.only(name)), publication[name])
+
+
 def all_carried(table: Table) -> str:
     """SQL for the `_carried` list of a row that has every optional column."""
     return names_where({field.name: "true" for field in table.fields if not field.required})

@@ -50,6 +50,13 @@ def shared_values(rows: DataFrame, key: str, column: str) -> DataFrame:
     return holders.where("row_count > 1 AND shared_value IS NOT NULL")
 
 
+def assert_filled(rows: DataFrame, table: Table) -> DataFrame:
+    """The same rows, except that reading them fails if the key or a required column is null."""
+    required = [table.key, *(field.name for field in table.fields if field.required)]
+    filled = " AND ".join(f"`{name}` IS NOT NULL" for name in required)
+    return rows.where(f"assert_true({filled}, 'a required column of {table.name} is null') IS NULL")
+
+
 def assert_unique(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, except that reading them fails if a key occurs twice. Adds no shuffle to rows grouped by key."""
     others = (F.expr(f"any_value(`{name}`) AS `{name}`") for name in rows.columns if name != key)

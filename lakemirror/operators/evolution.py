@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import literal_rows, union_all
 from lakemirror.functions import payload
 from lakemirror.model import PLAIN_NAME, Publication, Table
+from lakemirror.operators.changes import row_column
 from lakemirror.operators.ordered import as_of_join, following
 from lakemirror.storage.files import materialize
 
@@ -30,25 +31,48 @@ def unknown_members(publication: Publication) -> Column:
     return F.expr(f"IF(reason IS NULL AND op <> 'D', CASE table_name {per_table} END, array())")
 
 
+def blanks_column(publication: Publication) -> str | None:
+    """SQL for whether a validated change leaves out a column and so blanks it; None if there is no such column."""
+    lacks = (
+        f"table_name = '{table.name}' AND NOT array_contains({row_column(table)}._carried, '{field.name}')"
+        for table in publication.tables
+        for field in table.fields
+        if field.blank_if_absent
+    )
+    return " OR ".join(lacks) or None
+
+
 def new_columns(changes: DataFrame, names: str) -> DataFrame:
-    """Per `table_name` and `column_name` listed in the array `names`: the `first_lsn` that carries it and a `type`.
+    """Per `column_name` listed in the array `names`: the `first_lsn` that carries it and a `type`.
 
     The type is the one that most values have, where fractions widen whole numbers. It is null if all are null.
     """
-    values = changes.select("table_name", "lsn", payload.members().alias("members"), names)
+    values = changes.select("lsn", payload.members().alias("members"), names)
     typed = values.select("*", F.explode(names).alias("column_name")).withColumn(
         "type", payload.fitting_type("members[column_name]")
     )
-    counted = typed.groupBy("table_name", "column_name", "type").agg(
-        F.expr("count(type) AS n"), F.expr("min(lsn) AS lsn")
-    )
+    counted = typed.groupBy("column_name", "type").agg(F.expr("count(type) AS n"), F.expr("min(lsn) AS lsn"))
     commonest = "max_by(type, struct(n, type))"
-    return counted.groupBy("table_name", "column_name").agg(
+    return counted.groupBy("column_name").agg(
         F.expr("min(lsn) AS first_lsn"),
         F.expr(f"IF({commonest} = 'bigint' AND bool_or(type = 'double'), 'double', {commonest}) AS type"),
     )
 
 
+def with_column_renamed(versions: DataFrame, table: Table, old: str, new: str) -> DataFrame:
+    """Versions with one column under a new name. Those that never carried it get null in place of their filler.
+
+    If the new name was taken for an added column meanwhile, its value counts wherever a version carries it.
+    """
+    is_optional = any(field.name == old and not field.required for field in table.fields)
+    value = f"IF(array_contains(_carried, '{old}'), `{old}`, NULL)" if is_optional else f"`{old}`"
+    if new in table.columns:
+        value = f"IF(array_contains(_carried, '{new}'), CAST(`{new}` AS {table.types[old]}), {value})"
+    renamed = f"array_distinct(transform(_carried, carried -> IF(carried = '{old}', '{new}', carried)))"
+    carried = renamed if is_optional else f"array_remove(_carried, '{new}')"
+    return versions.withColumns({old: F.expr(value), "_carried": F.expr(carried)}).drop(new).withColumnRenamed(old, new)
+
+
 def schema_deltas(rows_written: DataFrame, publication: Publication) -> DataFrame:
     """Columns that appeared or vanished, given one row per insert or update with the names it `carried`.
 

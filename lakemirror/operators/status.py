@@ -114,6 +114,7 @@ _SECTIONS = {
     "error": ("log_id", "NULL", "error_timestamp", "message"),
     "refresh": ("flow_name || '/' || view_name", "retry", "last_success_time", "exception"),
     "backlog": ("flow_name", "changes", "oldest_commit_ts", "NULL"),
+    "blanked": ("table_name", "blanked", "last_updated_at", "'changes left out a column'"),
     "quarantine": ("table_name || '/' || reason", "changes", "latest_commit_ts", "NULL"),
     "schema": ("table_name || '/' || column_name", "NULL", "recorded_at", "delta || ': ' || detail"),
 }

@@ -34,20 +34,21 @@ class ChangeHistory(VersionedTables):
 
     def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> ChangeHistory:
         """The tables as they would be had only some changes happened; `choose` filters each `change_versions`."""
-        return _PartialHistory(self, choose)
+        return _PartialHistory(self, lambda name: choose(self.change_versions(name)))
 
     def snapshot_only(self) -> ChangeHistory:
-        return self.keeping(lambda changes: changes.limit(0))
+        """The tables before any change."""
+        return _PartialHistory(self, lambda name: self.snapshot_versions(name).limit(0))
 
 
 class _PartialHistory(ChangeHistory):
-    def __init__(self, whole: ChangeHistory, choose: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(self, whole: ChangeHistory, changes: Callable[[str], DataFrame]) -> None:
         self.publication = whole.publication
         self._whole = whole
-        self._choose = choose
+        self._changes = changes
 
     def snapshot_versions(self, name: str) -> DataFrame:
         return self._whole.snapshot_versions(name)
 
     def change_versions(self, name: str) -> DataFrame:
-        return self._choose(self._whole.change_versions(name))
+        return self._changes(name)

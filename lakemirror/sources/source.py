@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import in_parallel, input_bytes, union_all
 from lakemirror.model import Publication
-from lakemirror.operators.changes import accept, route, snapshot_versions, to_versions, validate
+from lakemirror.operators.changes import route, snapshot_versions, validate, versions_in
+from lakemirror.operators.constraints import assert_filled
 from lakemirror.operators.versions import keys_only
 from lakemirror.shop import SHOP
 from lakemirror.sources.feed import REPLAY_BATCHES, replay_feed, stream_feed
@@ -49,10 +50,10 @@ class Source(ChangeHistory):
         return self.location(self.publication.snapshot_prefix + name).read_parquet(self.publication[name].schema)
 
     def checked_snapshot(self, name: str) -> DataFrame:
-        """`snapshot`, after making sure that the files have the declared columns."""
-        path = self.location(self.publication.snapshot_prefix + name).path
-        check_schema(path, self.spark.read.parquet(path).schema, self.publication[name].types)
-        return self.snapshot(name)
+        """`snapshot`, after checking that the files have the declared columns. Reading a forbidden null fails."""
+        table, path = self.publication[name], self.location(self.publication.snapshot_prefix + name).path
+        check_schema(path, self.spark.read.parquet(path).schema, table.types)
+        return assert_filled(self.snapshot(name), table)
 
     def feed(self) -> DataFrame:
         """Every delivered row: repeated, unpublished and unsound ones too."""
@@ -85,8 +86,10 @@ class Source(ChangeHistory):
         return snapshot_versions(self.snapshot(name), self.publication[name])
 
     def change_versions(self, name: str) -> DataFrame:
-        from_feed = self._decoded[name] if name in self._decoded else self._decode(self.read("change_feed"), name)
-        return union_all([from_feed, *(self._decode(rows, name) for rows in self._written())])
+        if name not in self._decoded:
+            return versions_in(self.feed(), self.publication, name)
+        written = (versions_in(rows, self.publication, name) for rows in self._written())
+        return union_all([self._decoded[name], *written])
 
     def decoded(self, *names: str) -> Source:
         """This source with the changes of the named tables, or else of all, decoded once into scratch.
@@ -95,7 +98,7 @@ class Source(ChangeHistory):
         tables, but later writes to the outbox are.
         """
         feed, names = self.read("change_feed"), names or self.publication.names
-        stored = in_parallel(self.spark, lambda name: materialize(self._decode(feed, name)), names)
+        stored = in_parallel(self.spark, lambda name: materialize(versions_in(feed, self.publication, name)), names)
         return replace(self, _decoded=dict(zip(names, stored, strict=True)))
 
     def key_versions(self, repeats: bool = False) -> DataFrame:
@@ -131,6 +134,3 @@ class Source(ChangeHistory):
 
     def _written(self) -> list[DataFrame]:
         return [] if self.outbox is None or self.outbox.is_empty() else [self.outbox.read()]
-
-    def _decode(self, feed: DataFrame, name: str) -> DataFrame:
-        return to_versions(accept(feed, self.publication.only(name)), self.publication[name])

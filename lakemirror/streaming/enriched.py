@@ -1,86 +1,106 @@
 """Enriched orders maintained batch by batch.
 
-A change on any side of the join can alter an order's row. So each batch is mirrored, traced to the orders that it can
-affect, and only those are enriched again. Mirror tables and result share one commit and never disagree.
+A change on any side of the join can alter an order's row. So each batch is traced to the orders that it can affect,
+and only those are enriched again. The result shares its commits with the inputs it is derived from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakemirror.frames import in_parallel, union_all
+from lakemirror.frames import in_parallel, together, union_all
 from lakemirror.model import Publication
-from lakemirror.operators.joins import lookup
-from lakemirror.operators.versions import with_keys
+from lakemirror.operators.changes import versions_in
+from lakemirror.operators.joins import lookup_small
+from lakemirror.operators.versions import VersionedTables, latest, with_keys
 from lakemirror.plans.views import ORDERS_ENRICHED
 from lakemirror.storage.files import Location, materialize, temporary_folder
+from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
-from lakemirror.streaming.mirror import Mirror, MirrorState
 from lakemirror.streaming.upserts import UpsertTable
 
+# What the view needs of each input, starting with its key.
+_INPUTS = {
+    "orders": ("order_id", "customer_id", "status", "order_total_cents", "created_at", "updated_at"),
+    "customers": ("customer_id", "email", "country"),
+    "order_items": ("order_item_id", "order_id", "quantity", "unit_price_cents"),
+    "payments": ("payment_id", "order_id", "amount_cents", "status"),
+}
+
 
 class EnrichedOrders:
-    """The view `orders_enriched` and a mirror of its four inputs, in the folder `root`."""
+    """The view `orders_enriched` in the folder `root`, with the row versions needed to keep it up to date."""
 
     def __init__(self, root: Location, publication: Publication) -> None:
-        self.mirror = Mirror(root, publication.only(*ORDERS_ENRICHED.inputs))
-
-    def create(self, snapshot: Callable[[str], DataFrame]) -> EnrichedOrders:
-        """Copy the snapshot and enrich all of its orders, unless that has been done."""
-        state = self.mirror.create(snapshot).read()
-        if ORDERS_ENRICHED.name not in state.edition:
-            _result(state).upsert(ORDERS_ENRICHED.over(state))
-            state.commit()
+        self.spark = root.spark
+        self.store = Store(root)
+        self._publication = publication
+
+    def create(self, tables: VersionedTables) -> EnrichedOrders:
+        """Start from these tables, such as a snapshot, unless the view exists already."""
+        edition = self.store.open()
+        if edition.number == 0:
+            copies = (partial(_keep, edition, name, tables.versions(name)) for name in _INPUTS)
+            together(self.spark, lambda: _result(edition).upsert(ORDERS_ENRICHED.over(tables)), *copies)
+            edition.commit()
         return self
 
     def follow(self, feed: DataFrame) -> EnrichedOrders:
-        drain(feed, self.mirror.checkpoint, self.apply)
+        drain(feed, self.store.root / "checkpoint", self.apply)
         return self
 
     def apply(self, batch: Batch) -> None:
-        state = self.mirror.prepare(batch)
-        if state is None:
+        """Upsert or delete the orders that a batch of feed rows affects, all at once."""
+        edition = self.store.open()
+        if not batch.claim(edition):
             return
-        if state.arrived:
-            with temporary_folder(self.mirror.spark) as folder:
-                affected = materialize(_affected_orders(state), folder / "orders")
-                rows = affected.join(_enrich(state, affected, folder), "order_id", "left")
-                _result(state).upsert(rows, delete_if="status IS NULL")
-        state.commit()
+
+        def take_in(name: str) -> DataFrame:
+            arrived = _keep(edition, name, latest(versions_in(batch.rows, self._publication, name), _key(name)))
+            return _affected_orders(edition, name, arrived)
+
+        touched = union_all(in_parallel(self.spark, take_in, _INPUTS)).where("order_id IS NOT NULL")
+        with temporary_folder(self.spark) as folder:
+            affected = materialize(touched.distinct(), folder / "affected")
+            inputs = in_parallel(self.spark, partial(_linked_rows, edition, affected, folder), ORDERS_ENRICHED.inputs)
+            rows = affected.join(ORDERS_ENRICHED.build(*inputs), "order_id", "left")
+            _result(edition).upsert(rows, delete_if="status IS NULL")
+        edition.commit()
 
     def rows(self) -> DataFrame:
-        return _result(self.mirror.read()).rows()
+        return _result(self.store.open()).rows()
+
+
+def _key(name: str) -> str:
+    return _INPUTS[name][0]
+
+
+def _result(edition: Edition) -> UpsertTable:
+    return UpsertTable(edition, ORDERS_ENRICHED.name, "order_id")
 
 
-def _result(state: MirrorState) -> UpsertTable:
-    return UpsertTable(state.edition, ORDERS_ENRICHED.name, "order_id")
+def _keep(edition: Edition, name: str, versions: DataFrame) -> DataFrame:
+    return edition.append(name, versions.select(*_INPUTS[name], "_version", "_is_deleted"))
 
 
-def _affected_orders(state: MirrorState) -> DataFrame:
-    """Changed orders, those of changed customers, and every order that a changed item or payment has belonged to."""
-    found = []
-    for name, arrived in state.arrived.items():
-        if name == "orders":
-            found.append(arrived)
-        elif name == "customers":
-            changed = arrived.select("customer_id").distinct()
-            found.append(lookup(state.versions("orders"), changed, "customer_id", "order_id, _version", "left_semi"))
-        else:
-            found.append(with_keys(state.versions(name), state.publication[name].key, arrived))
-    return union_all(rows.select("order_id") for rows in found).where("order_id IS NOT NULL").distinct()
+def _versions_with(edition: Edition, name: str, column: str, wanted: DataFrame) -> DataFrame:
+    """The versions of an input, superseded ones too, whose `column` has one of the wanted values."""
+    return lookup_small(edition.read(name), wanted.select(column), column, f"{_key(name)}, _version", "left_semi")
 
 
-def _enrich(state: MirrorState, affected: DataFrame, folder: Location) -> DataFrame:
-    """The affected orders that are live, enriched from only those rows that were ever linked to one of them."""
+def _affected_orders(edition: Edition, name: str, arrived: DataFrame) -> DataFrame:
+    """Changed orders, those of changed customers, or every order that a changed item or payment has belonged to."""
+    if name != "orders":
+        arrived = _versions_with(edition, "orders" if name == "customers" else name, _key(name), arrived)
+    return arrived.select("order_id")
 
-    def linked(name: str) -> DataFrame:
-        if name == "orders":
-            return with_keys(state.live(name), "order_id", affected)
-        key = state.publication[name].key
-        links = state.versions("orders" if name == "customers" else name)
-        keys = materialize(with_keys(links, "order_id", affected).select(key).distinct(), folder / name)
-        return with_keys(state.live(name), key, keys)
 
-    return ORDERS_ENRICHED.build(*in_parallel(folder.spark, linked, ORDERS_ENRICHED.inputs))
+def _linked_rows(edition: Edition, affected: DataFrame, folder: Location, name: str) -> DataFrame:
+    """The live rows of an input that were ever linked to an affected order. Any that have moved on match none."""
+    keys = affected
+    if name != "orders":
+        links = _versions_with(edition, "orders" if name == "customers" else name, "order_id", affected)
+        keys = materialize(links.select(_key(name)).distinct(), folder / name)
+    return with_keys(UpsertTable(edition, name, _key(name)).rows(), _key(name), keys)

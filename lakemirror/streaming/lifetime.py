@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import together
 from lakemirror.functions.scalars import int_div_or_zero
 from lakemirror.model import Publication
-from lakemirror.operators.changes import accept, to_versions
+from lakemirror.operators.changes import versions_in
 from lakemirror.operators.versions import latest, with_keys
 from lakemirror.plans.views import COUNTS_AS_SALE
 from lakemirror.storage.files import Location
@@ -26,7 +26,7 @@ class LifetimeTotals:
 
     def __init__(self, root: Location, publication: Publication) -> None:
         self.store = Store(root)
-        self._publication = publication.only("orders")
+        self._publication = publication
 
     def create(self, order_versions: DataFrame) -> LifetimeTotals:
         """Start from one version per order, such as a snapshot, unless the totals exist already."""
@@ -52,7 +52,7 @@ class LifetimeTotals:
             return
         orders, totals = _orders(edition), _totals(edition)
         known = orders.versions()
-        changes = to_versions(accept(batch.rows, self._publication), self._publication["orders"])
+        changes = versions_in(batch.rows, self._publication, "orders")
         arrived = orders.add(latest(_contributions(changes), "order_id"))
         corrections = edition.append(
             "corrections", _corrections(known, arrived).selectExpr(f"{edition.number + 1}L AS batch_id", "*")

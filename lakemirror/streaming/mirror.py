@@ -8,7 +8,7 @@ quarantined changes, the counts, any new columns, and the stream's position.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import asdict
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,124 +17,42 @@ from pyspark.sql import functions as F
 from lakemirror.frames import in_parallel, together
 from lakemirror.functions.times import now_micros
 from lakemirror.model import Publication, Table
-from lakemirror.operators.changes import (
-    VERSION_SCHEMA,
-    accept,
-    once_each,
-    route,
-    snapshot_versions,
-    validate,
-    within_lsn_range,
-)
-from lakemirror.operators.versions import VersionedTables
-from lakemirror.sources.schemas import FEED_SCHEMA
-from lakemirror.storage.files import Location, read_folders, temporary_folder
-from lakemirror.storage.store import Edition, Store
+from lakemirror.operators.changes import accept
+from lakemirror.operators.evolution import with_column_renamed
+from lakemirror.storage.files import Location, temporary_folder
+from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import Batch, drain
+from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.streaming.staging import StagedBatch
 
 # A table gains no columns beyond this many, so a feed that puts data into member names cannot bloat it.
 MAX_COLUMNS = 1000
 
-# The mirror's own tables. The hyphen keeps them apart from any destination name.
-_QUARANTINE = "log-quarantine"
-_COUNTS = "log-counts"
-_COMPACTED = "log-compacted"
-_OWN_SCHEMAS = {
-    _QUARANTINE: f"{FEED_SCHEMA}, table_name string, reason string, column_name string, deliveries bigint",
-    _COUNTS: """
-        batch_id bigint, flow_name string, table_name string,
-        inserts bigint, updates bigint, deletes bigint, first_lsn bigint, last_lsn bigint""",
-    _COMPACTED: "_version bigint",
-}
-
-# The bulk of a table, which the search for repeats skips: a snapshot, or versions that are also listed in _COMPACTED.
-_BASE = "base"
-
 
 class MirrorPaused(RuntimeError):
     """The mirror stopped at a change that needs a migration first. Everything before that change is stored."""
 
 
-class MirrorState(VersionedTables):
-    """All mirror tables as of one commit, so that a query never sees an order without the items that came with it.
-
-    `arrived` holds, per table, the versions that were appended through this object.
-    """
-
-    def __init__(self, edition: Edition, configured: Publication) -> None:
-        self.edition = edition
-        stored = edition.settings.get("publication")
-        self.publication = Publication.from_dict(stored) if stored else configured
-        self.arrived: dict[str, DataFrame] = {}
-
-    def has(self, name: str) -> bool:
-        return name in self.edition
-
-    def versions(self, name: str) -> DataFrame:
-        return self.edition.read(name)
-
-    def lsns(self) -> DataFrame | None:
-        """The `lsn` of every change that was ever stored, in files that each cover a narrow range; None if none was."""
-        names = filter(self.has, [*self.publication.names, _COMPACTED])
-        paths = [path for name in names for path in self.edition.paths(name, self.edition.parts(name).keys() - {_BASE})]
-        return read_folders(self.edition.store.spark, paths, "_version bigint").toDF("lsn") if paths else None
-
-    def unseen(self, feed: DataFrame) -> DataFrame:
-        """The published changes among these feed rows that have not been stored, once each."""
-        routed, stored = route(feed, self.publication), self.lsns()
-        if stored is None:
-            return once_each(routed)
-        return once_each(routed).join(within_lsn_range(stored, routed), "lsn", "left_anti")
-
-    def backlog(self, feed: DataFrame) -> DataFrame:
-        """The changes that syncing these feed rows would store."""
-        return validate(self.unseen(feed), self.publication.tables).where("reason IS NULL")
-
-    def quarantine(self) -> DataFrame:
-        """Every unsound change as it was delivered, with its `reason` and its `deliveries` over all batches."""
-        rows = self.edition.read(_QUARANTINE)
-        return rows.groupBy(*rows.drop("deliveries").columns).agg(F.expr("sum(deliveries) AS deliveries"))
-
-    def change_counts(self) -> DataFrame:
-        """What each batch stored, per flow and table."""
-        return self.edition.read(_COUNTS)
-
-    def append(self, name: str, versions: DataFrame) -> None:
-        ordered = _stamped(versions).sortWithinPartitions(self.publication[name].key, "_version")
-        self.arrived[name] = self.edition.append(name, ordered)
-
-    def replace(self, name: str, versions: DataFrame, part: str = "rebuilt") -> None:
-        """Make these versions the whole table, in key order so that a lookup reads only one file."""
-        self.edition.replace(name, _stamped(versions).orderBy(self.publication[name].key, "_version"), part)
-
-    def commit(self) -> MirrorState:
-        self.edition.settings["publication"] = asdict(self.publication)
-        self.edition.commit()
-        return self
-
-
-def _stamped(versions: DataFrame) -> DataFrame:
-    """Versions with the time at which they were first stored."""
-    if "_synced_at" in versions.columns:
-        return versions
-    return versions.selectExpr("*", f"timestamp_micros({now_micros()}) AS _synced_at")
-
-
 class Mirror:
     """A mirror in the folder `root`.
 
     `publication` describes a new mirror; an existing one remembers its own tables, including the columns they gained.
     A column that turns up in the feed is added by itself, typed by `column_types[table][column]` or else by its values.
+    `pause_when` gives, for the mirror's present tables, a SQL condition on changes that must wait for a migration.
     """
 
     def __init__(
-        self, root: Location, publication: Publication, column_types: Mapping[str, Mapping[str, str]] | None = None
+        self,
+        root: Location,
+        publication: Publication,
+        column_types: Mapping[str, Mapping[str, str]] | None = None,
+        pause_when: Callable[[Publication], str | None] | None = None,
     ) -> None:
         self.spark = root.spark
         self.store = Store(root)
         self._publication = publication
         self._column_types = column_types or {}
+        self._pause_when = pause_when
 
     def read(self) -> MirrorState:
         return MirrorState(self.store.open(), self._publication)
@@ -142,63 +60,44 @@ class Mirror:
     def exists(self) -> bool:
         return self.store.open().number > 0
 
-    @property
-    def checkpoint(self) -> Location:
-        """Where the stream keeps its place. Loading the mirror anew starts a new stream from the feed's beginning."""
-        return self.store.root / "checkpoints" / str(self.store.open().settings["generation"])
+    def checkpoint(self, stream_name: str = "feed") -> Location:
+        """Where a stream keeps its place. Once the mirror is loaded anew, it starts from the feed's beginning."""
+        return self.store.root / "checkpoints" / f"{stream_name}-{self.store.open().settings['generation']}"
+
+    def create(self, snapshot: Callable[[str], DataFrame] | None = None) -> Mirror:
+        """Set the mirror up, with an initial copy or without, unless it exists already."""
+        if not self.exists():
+            if snapshot:
+                self.load_snapshot(snapshot)
+            else:
+                MirrorState.empty(self.store, self._publication).commit()
+        return self
 
     def load(self, versions: Callable[[str], DataFrame]) -> MirrorState:
         """Build all tables anew from `versions(name)`, beside the old ones, and switch readers over in one step."""
-        state = self._blank()
+        state = MirrorState.empty(self.store, self._publication)
         in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
         return state.commit()
 
     def load_snapshot(self, snapshot: Callable[[str], DataFrame], feed: DataFrame | None = None) -> MirrorState:
         """Like `load`, with the rows of `snapshot(name)` as version 0 and, if given, a feed's changes on top."""
-        state = self._blank()
-
-        def copy(table: Table) -> None:
-            state.replace(table.name, snapshot_versions(snapshot(table.name), table), _BASE)
-
-        in_parallel(self.spark, copy, state.publication.tables)
+        state = MirrorState.empty(self.store, self._publication)
+        in_parallel(self.spark, lambda name: state.replace_with_snapshot(name, snapshot(name)), state.publication.names)
         if feed is not None:
             self._stage_and_load(state, feed)
         return state.commit()
 
-    def create(self, snapshot: Callable[[str], DataFrame] | None = None) -> Mirror:
-        """Set the mirror up, with an initial copy or without, unless it exists already."""
-        if self.exists():
-            return self
-        if snapshot:
-            self.load_snapshot(snapshot)
-            return self
-        state = self._blank()
-        for table in state.publication.tables:
-            state.edition.declare(table.name, f"{table.schema}, {VERSION_SCHEMA}, _synced_at timestamp")
-        state.commit()
-        return self
-
     def follow(self, feed: DataFrame, interval_seconds: float | None = None) -> MirrorState:
         """Sync a streaming feed from the recorded position until nothing is waiting."""
-        drain(feed, self.checkpoint, self.sync, interval_seconds)
+        drain(feed, self.checkpoint(), self.sync, interval_seconds)
         return self.read()
 
     def sync(self, batch: Batch) -> MirrorState:
         """Store a batch of feed rows, all or nothing. Changes that are already stored are not stored again."""
+        self._pause_if_needed(batch)
         pending = self.prepare(batch)
         return pending.commit() if pending else self.read()
 
-    def sync_until(self, batch: Batch, needs_migration: str) -> MirrorState:
-        """`sync`, but raise `MirrorPaused` at the first accepted change for which the SQL condition holds.
-
-        The changes below it are stored and the batch's position is not, so following the feed again resumes there.
-        """
-        first = accept(batch.rows, self.read().publication).where(needs_migration).agg(F.min("lsn")).first()[0]
-        if first is None:
-            return self.sync(batch)
-        self.sync(Batch(batch.rows.where(f"lsn < {first}")))
-        raise MirrorPaused(f"the change at lsn {first} needs a migration: {needs_migration}")
-
     def prepare(self, batch: Batch) -> MirrorState | None:
         """Stage and load a batch, leaving it to the caller to `commit`. None if it is a replay of a committed one."""
         state = self.read()
@@ -210,13 +109,7 @@ class Mirror:
     def compact(self) -> MirrorState:
         """Drop superseded versions. Tombstones stay, or an older change that arrives late would revive its row."""
         state = self.read()
-        steps = [partial(state.replace, name, state.latest(name), _BASE) for name in state.publication.names]
-        if (lsns := state.lsns()) is not None:
-            # Only with their numbers kept can a dropped version be recognized when it is delivered again.
-            steps.append(
-                partial(state.edition.replace, _COMPACTED, lsns.where("lsn <> 0").orderBy("lsn").toDF("_version"))
-            )
-        together(self.spark, *steps)
+        state.drop_superseded()
         return state.commit()
 
     def rename_column(self, name: str, old: str, new: str) -> MirrorState:
@@ -226,21 +119,12 @@ class Mirror:
         if any(field.name == new and old in field.former_names for field in table.fields):
             return state
         state.publication = state.publication.with_table(table.renamed(old, new))
-        versions = state.versions(name)
-        if any(field.name == old and not field.required for field in table.fields):
-            # A version that never carried the column holds a filler, not a value.
-            versions = versions.withColumns(
-                {
-                    old: F.expr(f"IF(array_contains(_carried, '{old}'), `{old}`, NULL)"),
-                    "_carried": F.expr(f"transform(_carried, carried -> IF(carried = '{old}', '{new}', carried))"),
-                }
-            )
-        state.replace(name, versions.withColumnRenamed(old, new))
+        state.replace(name, with_column_renamed(state.versions(name), table, old, new))
         _record_delta(state, name, new, "renamed", f"was {old}")
         return state.commit()
 
     def batch_log(self) -> DataFrame:
-        """One row per committed batch, in the layout of `sync_batches`. A batch may hold changes of many flows."""
+        """One row per committed batch, in the layout of `sync_batches`. `flow_name` is null if it mixes flows."""
         times = self.store.log("batch", "start_micros bigint, end_micros bigint").selectExpr(
             "commit_no AS batch_id",
             "timestamp_micros(start_micros) AS start_time",
@@ -252,72 +136,57 @@ class Mirror:
             F.expr("min(first_lsn) AS start_lsn"),
             F.expr("max(last_lsn) AS end_lsn"),
         )
-        return times.join(sizes, "batch_id", "left").withColumn("rows_in_batch", F.expr("coalesce(rows_in_batch, 0)"))
+        this_generation = times.where(f"batch_id >= {self.store.open().settings['generation']}")
+        return this_generation.join(sizes, "batch_id", "left").fillna(0, "rows_in_batch")
 
     def schema_log(self) -> DataFrame:
         """One row per column that the mirror added, renamed or had no room for."""
-        entries = self.store.log(
-            "delta", "table_name string, column_name string, delta string, detail string, at bigint"
-        )
-        return entries.withColumn("at", F.timestamp_micros("at")).withColumnRenamed("at", "recorded_at")
-
-    def _blank(self) -> MirrorState:
-        """A state without any table, whose commit replaces everything that the mirror holds."""
-        number = self.store.open().number
-        state = MirrorState(Edition(self.store, number, settings={"generation": number + 1}), self._publication)
-        for name, schema in _OWN_SCHEMAS.items():
-            state.edition.declare(name, schema)
-        return state
+        columns = "table_name string, column_name string, delta string, detail string, recorded_at bigint"
+        return self.store.log("delta", columns).withColumn("recorded_at", F.timestamp_micros("recorded_at"))
+
+    def _pause_if_needed(self, batch: Batch) -> None:
+        """Store what precedes the first change that must wait, but not the position, so that the batch comes again."""
+        publication = self.read().publication
+        condition = self._pause_when and self._pause_when(publication)
+        if not condition:
+            return
+        first = accept(batch.rows, publication).where(condition).agg(F.min("lsn")).first()[0]
+        if first is not None:
+            self.prepare(Batch(batch.rows.where(f"lsn < {first}"))).commit()
+            raise MirrorPaused(f"the change at lsn {first} needs a migration: {condition}")
 
     def _stage_and_load(self, state: MirrorState, feed: DataFrame) -> None:
         started = now_micros()
         with temporary_folder(self.spark) as folder:
             staged = StagedBatch.write(state.unseen(feed), state.publication, folder)
-            self._add_new_columns(state, staged)
-            self._load(state, staged)
+            loads = [partial(self._load_table, state, staged, table) for table in state.publication.tables]
+            logs = ((state.count_batch, staged.accepted()), (state.set_aside, staged.rejected()))
+            results = together(self.spark, *loads, *(partial(log, rows) for log, rows in logs if rows is not None))
+        state.publication = replace(state.publication, tables=tuple(results[: len(loads)]))
         state.edition.record("batch", start_micros=started, end_micros=now_micros())
 
-    def _add_new_columns(self, state: MirrorState, staged: StagedBatch) -> None:
-        found = staged.new_columns()
-        if found is None:
-            return
+    def _load_table(self, state: MirrorState, staged: StagedBatch, table: Table) -> Table:
+        """Append a table's staged changes, and return its definition with any columns that they added."""
+        if (found := staged.new_columns(table)) is not None:
+            table = self._widened(state, table, found)
+        if (versions := staged.versions(table)) is not None:
+            state.append(table.name, versions)
+        return table
+
+    def _widened(self, state: MirrorState, table: Table, found: DataFrame) -> Table:
         for column in found.orderBy("first_lsn", "column_name").limit(MAX_COLUMNS).collect():
-            table = state.publication[column.table_name]
             type_ = self._column_types.get(table.name, {}).get(column.column_name, column.type)
             # A column of nothing but nulls has no type yet, and nothing is lost by waiting for its first value.
             if type_ is None or column.column_name.lower() in map(str.lower, table.columns):
                 continue
             has_room = len(table.columns) < MAX_COLUMNS
             if has_room:
-                state.publication = state.publication.with_table(table.widened({column.column_name: type_}))
+                table = table.widened({column.column_name: type_})
             detail = f"{type_} since lsn {column.first_lsn}"
             _record_delta(state, table.name, column.column_name, "added" if has_room else "ignored", detail)
-
-    def _load(self, state: MirrorState, staged: StagedBatch) -> None:
-        def load_table(table: Table) -> None:
-            if (versions := staged.versions(table)) is not None:
-                state.append(table.name, versions)
-
-        def set_aside() -> None:
-            if (rejected := staged.rejected()) is not None:
-                state.edition.append(_QUARANTINE, rejected.select(*state.edition.schema(_QUARANTINE).names))
-
-        def count() -> None:
-            if (accepted := staged.accepted()) is not None:
-                state.edition.append(_COUNTS, _count_changes(accepted, batch_id=state.edition.number + 1))
-
-        together(self.spark, count, set_aside, *(partial(load_table, table) for table in state.publication.tables))
-
-
-def _count_changes(changes: DataFrame, batch_id: int) -> DataFrame:
-    return changes.groupBy(F.lit(batch_id).cast("bigint").alias("batch_id"), "flow_name", "table_name").agg(
-        F.expr("count_if(op = 'I') AS inserts"),
-        F.expr("count_if(op = 'U') AS updates"),
-        F.expr("count_if(op = 'D') AS deletes"),
-        F.expr("min(lsn) AS first_lsn"),
-        F.expr("max(lsn) AS last_lsn"),
-    )
+        return table
 
 
 def _record_delta(state: MirrorState, name: str, column: str, delta: str, detail: str) -> None:
-    state.edition.record("delta", table_name=name, column_name=column, delta=delta, detail=detail, at=now_micros())
+    entry = {"table_name": name, "column_name": column, "delta": delta, "detail": detail}
+    state.edition.record("delta", **entry, recorded_at=now_micros())

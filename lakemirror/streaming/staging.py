@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import to_versions, validate
-from lakemirror.operators.evolution import new_columns, unknown_members
+from lakemirror.operators.evolution import blanks_column, new_columns, unknown_members
 from lakemirror.storage.files import Location, read_folders, write_parts
 
 _REJECTED = "-rejected"
@@ -31,7 +31,11 @@ class StagedBatch:
     @classmethod
     def write(cls, routed: DataFrame, publication: Publication, root: Location) -> StagedBatch:
         rows = validate(routed, publication.tables).select(
-            *routed.columns, "reason", "column_name", unknown_members(publication).alias("new_columns")
+            *routed.columns,
+            "reason",
+            "column_name",
+            unknown_members(publication).alias("new_columns"),
+            F.expr(blanks_column(publication) or "false").alias("blanks_column"),
         )
         part = f"IF(reason IS NULL, table_name || IF(size(new_columns) = 0, '', '{_WIDER}'), '{_REJECTED}')"
         return cls(root.spark, write_parts(rows, F.expr(part), root), rows.schema)
@@ -42,8 +46,8 @@ class StagedBatch:
     def accepted(self) -> DataFrame | None:
         return self._read(*(self.folders.keys() - {_REJECTED}))
 
-    def new_columns(self) -> DataFrame | None:
-        wider = self._read(*(part for part in self.folders if part.endswith(_WIDER)))
+    def new_columns(self, table: Table) -> DataFrame | None:
+        wider = self._read(table.name + _WIDER)
         return None if wider is None else new_columns(wider, "new_columns")
 
     def versions(self, table: Table) -> DataFrame | None:

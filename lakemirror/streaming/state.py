@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lakemirror.model import Publication
-from lakemirror.operators.changes import accept, to_versions
+from lakemirror.operators.changes import versions_in
 from lakemirror.operators.versions import latest
 from lakemirror.storage.files import Location
 from lakemirror.storage.store import Store
@@ -21,7 +21,7 @@ def follow_latest_state(feed: DataFrame, publication: Publication, name: str, ro
     it has to be weighed against its key's version, and a forgotten tombstone would let it revive a row.
     """
     table, store = publication[name], Store(root)
-    versions = to_versions(accept(feed, publication.only(name)), table)
+    versions = versions_in(feed, publication, name)
     state = latest(versions.select(*table.columns, "_version", "_is_deleted"), table.key)
 
     def emit(batch: Batch) -> None:

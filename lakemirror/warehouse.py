@@ -19,13 +19,17 @@ from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
 from lakemirror.streaming.batches import start
 from lakemirror.streaming.gold import GoldRefresher
-from lakemirror.streaming.mirror import Mirror, MirrorState
+from lakemirror.streaming.mirror import Mirror
+from lakemirror.streaming.mirror_state import MirrorState
 
 SYNC_SECONDS = 10
 
 
 class Warehouse:
-    """Reads the tables in `data_dir` and keeps everything it makes in `work_dir`, by default a scratch folder."""
+    """Reads the tables in `data_dir` and keeps everything it makes in `work_dir`, by default a scratch folder.
+
+    `mirror_options` are passed on to `Mirror`.
+    """
 
     def __init__(
         self,
@@ -34,12 +38,13 @@ class Warehouse:
         work_dir: str | None = None,
         publication: Publication = SHOP,
         views: Sequence[View] = SHOP_VIEWS,
+        **mirror_options: object,
     ) -> None:
         self.spark = spark
         self.home = work_folder(spark, work_dir)
         self.outbox = Outbox(self.home / "outbox")
         self.source = Source(spark, data_dir, publication, self.outbox)
-        self.mirror = Mirror(self.home / "mirror", publication)
+        self.mirror = Mirror(self.home / "mirror", publication, **mirror_options)
         self.gold = GoldLayer(self.home / "gold", views)
 
     @classmethod
@@ -68,6 +73,10 @@ class Warehouse:
         """Drop superseded row versions from the mirror and merge its files."""
         return self.mirror.compact()
 
+    def rename_column(self, table: str, old: str, new: str) -> MirrorState:
+        """Rename a column of the mirror as the source has, keeping all its values."""
+        return self.mirror.rename_column(table, old, new)
+
     def deploy_gold(self) -> None:
         """Create or replace the gold views over the mirror, and refresh them at once."""
         self.gold.deploy(self.mirror.read())
@@ -79,7 +88,9 @@ class Warehouse:
             F.expr("count(*) AS changes"), F.expr("min(commit_ts) AS oldest_commit_ts")
         )
         tables = state.change_counts().join(batches, "batch_id").groupBy("table_name").agg(
-            F.expr("sum(inserts + updates + deletes) AS total_count"), F.expr("max(end_time) AS last_updated_at")
+            F.expr("sum(inserts + updates + deletes) AS total_count"),
+            F.expr("sum(blanked) AS blanked"),
+            F.expr("max(end_time) AS last_updated_at"),
         )
         rejects = state.quarantine().groupBy("table_name", "reason").agg(
             F.expr("count(*) AS changes"), F.expr("max(commit_ts) AS latest_commit_ts")
@@ -88,6 +99,7 @@ class Warehouse:
             backlog=backlog,
             batch=latest_batches(batches),
             table=tables,
+            blanked=tables.where("blanked > 0"),
             quarantine=rejects,
             schema=self.mirror.schema_log(),
             refresh=health_per_view(self.gold.refresh_log(), REFRESH_SECONDS),
@@ -100,7 +112,7 @@ class Warehouse:
         """Keep the mirror following the feed, and gold following the mirror, until the block is left."""
         self.mirror.create(self.source.checked_snapshot)
         with ExitStack() as stack:
-            syncing = start(self.source.stream(), self.mirror.checkpoint, self.mirror.sync, sync_seconds)
+            syncing = start(self.source.stream(), self.mirror.checkpoint(), self.mirror.sync, sync_seconds)
             stack.callback(syncing.stop)
             refreshing = GoldRefresher(self.mirror, self.gold, refresh_seconds).start()
             stack.callback(refreshing.stop)

@@ -6,6 +6,7 @@ from lakemirror.operators.changes import accept, snapshot_versions, to_versions
 from lakemirror.plans.views import ORDERS_ENRICHED
 from lakemirror.shop import CUSTOMERS, ORDERS, SHOP
 from lakemirror.sources.outbox import Outbox
+from lakemirror.sources.source import Source
 from lakemirror.storage import store
 from lakemirror.storage.store import Store
 from lakemirror.streaming import rates, upserts
@@ -15,7 +16,7 @@ from lakemirror.streaming.enriched import EnrichedOrders
 from lakemirror.streaming.lifetime import LifetimeTotals
 from lakemirror.streaming.state import follow_latest_state
 from tests.comparing import rows_of
-from tests.datasets import change, row
+from tests.datasets import change, row, write_dataset
 
 
 @pytest.fixture
@@ -57,16 +58,16 @@ def test_corrections_take_back_what_an_order_gave_before(home, frame, arrive):
     assert totals.store.open().read("totals").where("customer_id = 3").count() == 1
 
 
-def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(home, frame, arrive):
-    snapshot = {
-        "customers": [row("customers", key, country="DE") for key in (1, 2)],
-        "orders": [row("orders", 1, customer_id=1), *(row("orders", key, customer_id=2) for key in (2, 3, 4, 5))],
-        "order_items": [row("order_items", 1, order_id=2)],
-        "payments": [],
-    }
+def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(spark, tmp_path, home, arrive):
+    data_dir = write_dataset(
+        tmp_path / "data",
+        shop_customers=[row("customers", key, country="DE") for key in (1, 2)],
+        shop_orders=[row("orders", 1, customer_id=1), *(row("orders", key, customer_id=2) for key in (2, 3, 4, 5))],
+        shop_order_items=[row("order_items", 1, order_id=2)],
+    )
 
     def follow(*feed):
-        orders = EnrichedOrders(home / "orders", SHOP).create(lambda name: frame(snapshot[name], SHOP[name].schema))
+        orders = EnrichedOrders(home / "orders", SHOP).create(Source(spark, data_dir).snapshot_only())
         return orders.follow(arrive(*feed))
 
     follow(change(1, "customers", "U", 1, country="XA"), change(2, "payments", "I", 1, order_id=9, status="succeeded"))
@@ -80,7 +81,7 @@ def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(home, frame, a
         (5, "DE", 0, 0),
         (9, "XA", 0, 1),
     ]
-    assert orders.mirror.read().edition.read(ORDERS_ENRICHED.name).where("order_id = 5").count() == 1
+    assert orders.store.open().read(ORDERS_ENRICHED.name).where("order_id = 5").count() == 1
 
 
 def test_a_repeat_after_a_restart_and_a_merge_still_counts_as_a_redelivery(home, arrive, monkeypatch):

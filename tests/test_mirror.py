@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from lakemirror.operators.evolution import blanks_column
 from lakemirror.shop import SHOP, SNAPSHOT_LSN
-from lakemirror.sources.feed import stream_feed
+from lakemirror.sources.feed import replay_feed
 from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.schemas import SchemaMismatch
 from lakemirror.streaming.batches import Batch, drain
@@ -37,7 +39,7 @@ def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(mirror, inbo
         raise ConnectionError("lost")
 
     with pytest.raises(ConnectionError):
-        drain(inbox.stream(), mirror.checkpoint, crash)
+        drain(inbox.stream(), mirror.checkpoint(), crash)
     assert numbers(mirror.read(), "orders") == list(range(1, 1001))
     assert numbers(mirror.follow(inbox.stream()), "orders") == list(range(1, 2001))
     assert rows_of(mirror.batch_log(), "rows_in_batch") == [(1000,), (1000,)]
@@ -51,7 +53,7 @@ def test_a_batch_replayed_after_its_commit_is_neither_stored_nor_counted_again(m
         raise ConnectionError("lost")
 
     with pytest.raises(ConnectionError):
-        drain(inbox.stream(), mirror.checkpoint, crash)
+        drain(inbox.stream(), mirror.checkpoint(), crash)
     committed = mirror.read().edition.number
     state = mirror.follow(inbox.stream())
     assert state.edition.number == committed
@@ -109,16 +111,17 @@ def test_new_columns_are_added_typed_and_logged(mirror, frame):
     ]
 
 
-def test_a_rename_pauses_migrates_and_resumes_without_losing_values(mirror, inbox, frame):
+def test_a_rename_pauses_migrates_and_resumes_without_losing_values(home, inbox, frame):
+    mirror = Mirror(home / "mirror", SHOP, pause_when=blanks_column).create()
     feed = [
         change(1, "products", "I", 1, description="kept"),
-        change(2, "products", "I", 2, description=...),
+        change(2, "products", "I", 2, description=None),
         change(3, "products", "I", 3, description=..., summary="renamed"),
         change(4, "products", "I", 4, description="straggler"),
     ]
     inbox.deliver(frame(feed))
     with pytest.raises(MirrorPaused):
-        drain(inbox.stream(), mirror.checkpoint, lambda batch: mirror.sync_until(batch, "contains(payload, 'summary')"))
+        mirror.follow(inbox.stream())
     assert numbers(mirror.read(), "products") == [1, 2]
     migrated = mirror.rename_column("products", "description", "summary").edition.number
     assert mirror.rename_column("products", "description", "summary").edition.number == migrated
@@ -128,6 +131,26 @@ def test_a_rename_pauses_migrates_and_resumes_without_losing_values(mirror, inbo
     assert rows_of(mirror.schema_log(), "column_name", "delta") == [("summary", "renamed")]
 
 
+def test_blanked_values_are_counted_and_a_rename_does_not_take_them_for_text(mirror, frame):
+    feed = [change(1, "products", "I", 1, description=""), change(2, "products", "I", 2, description=...)]
+    state = mirror.sync(Batch(frame([*feed, change(3, "products", "D", 3)])))
+    assert rows_of(state.change_counts(), "inserts", "deletes", "blanked") == [(2, 1, 1)]
+    renamed = mirror.rename_column("products", "description", "summary").live("products")
+    assert rows_of(renamed, "product_id", "summary") == [(1, ""), (2, None)]
+
+
+def test_a_late_rename_merges_the_column_that_the_mirror_added_meanwhile(mirror, frame):
+    feed = [
+        change(1, "products", "I", 1, description="old"),
+        change(2, "products", "I", 2, description=..., summary="new"),
+        change(3, "products", "I", 3, description="overruled", summary=None),
+    ]
+    mirror.sync(Batch(frame(feed)))
+    renamed = mirror.rename_column("products", "description", "summary").live("products")
+    assert "description" not in renamed.columns
+    assert rows_of(renamed, "summary", "_carried") == [(None, ["summary"]), ("new", ["summary"]), ("old", ["summary"])]
+
+
 def test_starting_again_changes_nothing_and_a_resync_leaves_gold_readable(spark, frame, tmp_path):
     data_dir = write_dataset(
         tmp_path / "data", shop_customers=[row("customers", 1)], change_feed=[change(1, "orders", "I", 7)]
@@ -152,8 +175,16 @@ def test_a_snapshot_with_the_wrong_columns_is_not_loaded_at_all(spark, tmp_path)
     assert not warehouse.mirror.exists()
 
 
-def test_a_folder_is_followed_a_few_files_at_a_time(mirror, home):
+def test_a_snapshot_with_a_forbidden_null_is_not_loaded_at_all(spark, tmp_path):
+    warehouse = Warehouse(spark, write_dataset(tmp_path, shop_orders=[row("orders", 1, status=None)]))
+    with pytest.raises(PySparkException, match="a required column of orders is null"):
+        warehouse.sync()
+    assert not warehouse.mirror.exists()
+
+
+def test_a_folder_of_files_is_replayed_in_batches_where_it_lies(mirror, home):
     for number in range(1, 5):
         write_table(Path(home.path) / "feed" / f"{number}.parquet", [change(number, "orders", "I", number)])
-    mirror.follow(stream_feed(home / "feed", files_per_batch=2))
+    mirror.follow(replay_feed(home / "feed", home / "copy", batches=2))
+    assert not (home / "copy").exists()
     assert rows_of(mirror.batch_log(), "rows_in_batch") == [(2,), (2,)]
