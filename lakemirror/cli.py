@@ -5,7 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
+import time
 from collections.abc import Sequence
+from contextlib import suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -13,10 +16,13 @@ from pyspark.sql import DataFrame
 from lakemirror.jobs.catalog import all_jobs
 from lakemirror.model import Publication
 from lakemirror.operators.evolution import blanks_column
-from lakemirror.plans.gold import REFRESH_SECONDS
+from lakemirror.plans.gold import REFRESH_SECONDS, InvalidView
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.session import build_session
 from lakemirror.shop import SHOP
+from lakemirror.sources.schemas import SchemaMismatch
+from lakemirror.storage.store import MissingTable
+from lakemirror.streaming.mirror import MirrorPaused
 from lakemirror.warehouse import SYNC_SECONDS, Warehouse
 
 # A report fails, and with it the command, if one of these columns holds anything but true.
@@ -79,6 +85,14 @@ def read_config(path: Path | None) -> tuple[Publication, tuple[View, ...]]:
     return SHOP, SHOP_VIEWS + views
 
 
+def _follow(warehouse: Warehouse, sync_seconds: float, refresh_seconds: float) -> None:
+    # Waiting in Python, not in the JVM, lets an interrupt stop the streams cleanly.
+    with suppress(KeyboardInterrupt), warehouse.running(sync_seconds, refresh_seconds) as streams:
+        while all(stream.isActive for stream in streams):
+            time.sleep(1)
+        warehouse.spark.streams.awaitAnyTermination()
+
+
 def _run(arguments: argparse.Namespace) -> object:
     spark = build_session(arguments.master)
     if arguments.command == "job":
@@ -90,8 +104,7 @@ def _run(arguments: argparse.Namespace) -> object:
     if arguments.command == "rename-column":
         return warehouse.rename_column(arguments.table, arguments.old, arguments.new)
     if arguments.command == "follow":
-        with warehouse.running(arguments.sync_seconds, arguments.refresh_seconds):
-            return spark.streams.awaitAnyTermination()
+        return _follow(warehouse, arguments.sync_seconds, arguments.refresh_seconds)
     if arguments.command == "sql":
         warehouse.register_views()
         return spark.sql(arguments.query)
@@ -104,7 +117,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in sorted(all_jobs().items()):
             print(f"{name:28}{_summary(job)}")
         return 0
-    result = _run(arguments)
+    try:
+        result = _run(arguments)
+    except (InvalidView, MirrorPaused, MissingTable, SchemaMismatch) as problem:
+        print(f"lakemirror: {problem}", file=sys.stderr)
+        return 1
     if not isinstance(result, DataFrame):
         return 0
     if arguments.output:

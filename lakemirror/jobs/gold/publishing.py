@@ -11,7 +11,7 @@ from lakemirror.frames import in_parallel, together, union_all
 from lakemirror.functions.times import instant, tick_after
 from lakemirror.operators.compare import pair_by_key
 from lakemirror.operators.ordered import position, running
-from lakemirror.plans.daily import DailyRevenueByDay
+from lakemirror.plans.daily import DailyRevenueByDay, affected_days
 from lakemirror.plans.gold import REFRESH_SECONDS, GoldLayer
 from lakemirror.plans.recompute import comparable
 from lakemirror.plans.views import CUSTOMER_LTV, DAILY_REVENUE, HEADLINE_CENTS, ORDERS_ENRICHED, SHOP_VIEWS, View
@@ -137,9 +137,11 @@ def gold_refresh_changed_days(
     now = Source(spark, data_dir).decoded(*DAILY_REVENUE.inputs)
     known = f"_committed_at < {instant(since)}"
     then = now.keeping(lambda changes: changes.where(known))
-    table = DailyRevenueByDay(work_folder(spark, work_dir) / "revenue-by-day").create(then)
-    earlier = table.read().selectExpr("day", "category", "revenue_cents AS previous_revenue_cents")
-    table.update(then, now, {name: now.change_versions(name).where(f"NOT ({known})") for name in DAILY_REVENUE.inputs})
+    arrived = {name: now.change_versions(name).where(f"NOT ({known})") for name in DAILY_REVENUE.inputs}
+    table = DailyRevenueByDay(work_folder(spark, work_dir) / "revenue-by-day")
+    stored, days = together(spark, lambda: table.create(then).read(), lambda: affected_days(then, now, arrived))
+    table.restate(now, days)
+    earlier = stored.selectExpr("day", "category", "revenue_cents AS previous_revenue_cents")
     return table.read().join(earlier, ["day", "category"], "left")
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import for_every, in_parallel, union_all
+from lakemirror.frames import for_every, union_all
 from lakemirror.model import Table
 from lakemirror.operators.changes import versions_in
 from lakemirror.operators.compare import pair_by_key
@@ -55,11 +55,7 @@ def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def snapshot_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
     """Plan a parallel copy: split each snapshot table into key ranges that hold nearly the same number of rows."""
     source = Source(spark, data_dir)
-
-    def split(table: Table) -> DataFrame:
-        return balanced_ranges(source.snapshot(table.name), table.name, table.key, ranges)
-
-    return union_all(in_parallel(spark, split, SHOP.tables))
+    return balanced_ranges({table.name: source.snapshot(table.name).select(table.key) for table in SHOP.tables}, ranges)
 
 
 def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:

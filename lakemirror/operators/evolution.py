@@ -79,47 +79,47 @@ def schema_deltas(rows_written: DataFrame, publication: Publication) -> DataFram
     A column is `added` at the first change that carries it, unless the table is declared with it. It is `dropped` at
     the change that follows the last one carrying it, if there is such a change.
     """
-    spark = rows_written.sparkSession
     changes = materialize(rows_written.select("table_name", "lsn", "commit_ts", "carried"))
+    columns = materialize(_column_spans(changes, publication))
+    added = columns.where("NOT declared").selectExpr("*", "'added' AS delta", "first_change AS change")
+    dropped = _with_next_change(columns.where("NOT is_key AND lsn < table_lsn"), changes)
+    deltas = union_all([added, dropped.selectExpr("*", "'dropped' AS delta")]).select(
+        "table_name", "column_name", "delta", "change.lsn", "change.commit_ts", "carried_by"
+    )
+    return deltas.withColumn("delta_info", F.to_json(F.struct("table_name", "column_name", "delta", "lsn")))
+
+
+def _column_spans(changes: DataFrame, publication: Publication) -> DataFrame:
+    """Per declared or carried column: its `first_change`, the `lsn` of its last or else 0, and its table's last."""
     # Changes share a handful of layouts, so grouping first leaves almost nothing to explode.
     layouts = changes.groupBy("table_name", "carried").agg(
-        F.expr("min(lsn) AS first_lsn"),
-        F.expr("min_by(commit_ts, lsn) AS first_commit_ts"),
+        F.expr("struct(min(lsn) AS lsn, min_by(commit_ts, lsn) AS commit_ts) AS first_change"),
         F.expr("max(lsn) AS lsn"),
         F.expr("count(*) AS carried_by"),
     )
     declared = literal_rows(
-        spark,
+        changes.sparkSession,
         [(table.name, name, name == table.key) for table in publication.tables for name in table.columns],
         "table_name string, column_name string, is_key boolean",
     )
     mentions = union_all([layouts.withColumn("column_name", F.explode("carried")), declared])
-    columns = materialize(
-        mentions.groupBy("table_name", "column_name")
-        .agg(
-            F.expr("min(first_lsn) AS first_lsn"),
-            F.expr("min_by(first_commit_ts, first_lsn) AS first_commit_ts"),
-            F.expr("max(lsn) AS lsn"),
-            F.expr("coalesce(sum(carried_by), 0) AS carried_by"),
-            F.expr("max(is_key) AS is_key"),
-        )
-        .where("is_key IS NOT TRUE")
-    )
-    added = columns.where("is_key IS NULL").selectExpr(
-        "table_name",
-        "column_name",
-        "'added' AS delta",
-        "first_lsn AS lsn",
-        "first_commit_ts AS commit_ts",
-        "carried_by",
-    )
-    marks = changes.selectExpr("table_name", "lsn", "struct(lsn, commit_ts) AS change")
-    after_last = as_of_join(
-        columns, marks, ["table_name"], "lsn", "column_name", outline=columns, next=following("change")
-    )
-    dropped = after_last.where("next IS NOT NULL").selectExpr(
-        "table_name", "column_name", "'dropped' AS delta", "next.lsn", "next.commit_ts", "carried_by"
-    )
-    return added.unionByName(dropped).withColumn(
-        "delta_info", F.to_json(F.struct("table_name", "column_name", "delta", "lsn"))
+    columns = mentions.groupBy("table_name", "column_name").agg(
+        F.expr("min(first_change) AS first_change"),
+        F.expr("coalesce(max(lsn), 0) AS lsn"),
+        F.expr("coalesce(sum(carried_by), 0) AS carried_by"),
+        F.expr("count(is_key) > 0 AS declared"),
+        F.expr("count_if(is_key) > 0 AS is_key"),
     )
+    return columns.join(_per_table(changes, "max(lsn) AS table_lsn"), "table_name")
+
+
+def _with_next_change(columns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add `change`, the first of each column's table above its `lsn`."""
+    candidates = changes.join(_per_table(columns, "min(lsn) AS earliest"), "table_name").where("lsn > earliest")
+    marks = candidates.selectExpr("table_name", "lsn", "struct(lsn, commit_ts) AS mark")
+    return as_of_join(columns, marks, ["table_name"], "lsn", "column_name", outline=columns, change=following("mark"))
+
+
+def _per_table(rows: DataFrame, figure: str) -> DataFrame:
+    """One row per published table, which is always few enough to broadcast."""
+    return F.broadcast(rows.groupBy("table_name").agg(F.expr(figure)))

@@ -1,28 +1,33 @@
-"""Splitting a table into key ranges of nearly equal size, however unevenly its keys are spread."""
+"""Splitting tables into key ranges of nearly equal size, however unevenly their keys are spread."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import in_parallel, union_all
 from lakemirror.operators.ordered import Cuts
 
 # Ranges are joined up from this many sampled slices each, which keeps their sizes within a fraction of a percent.
 SLICES_PER_RANGE = 256
 
 
-def balanced_ranges(rows: DataFrame, name: str, key: str, ranges: int) -> DataFrame:
-    """Up to `ranges` non-empty ranges of a unique key, with exact bounds and counts, under the `table_name` `name`.
+def balanced_ranges(keys: Mapping[str, DataFrame], ranges: int) -> DataFrame:
+    """Up to `ranges` non-empty ranges per table, with exact bounds and counts, given each table's unique key column.
 
-    Keys are compared as they are, because percentile sketches would round those that need more than 53 bits.
+    Keys are compared as they are, because percentile sketches would round those that need more than 53 bits. Only
+    the slices' bounds and counts are shuffled.
     """
-    keys = rows.select(key)
-    cuts = Cuts.sample(keys, ranges * SLICES_PER_RANGE)
-    slices = keys.groupBy(cuts.slice_number().alias("slice")).agg(
-        F.expr(f"min('{name}') AS table_name"),
-        F.expr(f"min(`{key}`) AS low_key"),
-        F.expr(f"max(`{key}`) AS high_key"),
-        F.expr("count(*) AS row_count"),
-    )
-    placed = slices.selectExpr(
+
+    def slices(name: str) -> DataFrame:
+        rows = keys[name].toDF("key")
+        counted = rows.groupBy(Cuts.sample(rows, ranges * SLICES_PER_RANGE).slice_number().alias("slice")).agg(
+            F.expr("min(key) AS low_key"), F.expr("max(key) AS high_key"), F.expr("count(*) AS row_count")
+        )
+        return counted.withColumn("table_name", F.lit(name))
+
+    spark = next(iter(keys.values())).sparkSession
+    placed = union_all(in_parallel(spark, slices, keys)).selectExpr(
         "*",
         "sum(row_count) OVER (PARTITION BY table_name ORDER BY slice) - row_count AS rows_before",
         "sum(row_count) OVER (PARTITION BY table_name) AS table_rows",

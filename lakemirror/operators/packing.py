@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.storage.files import materialize
+
 FAN_OUT = 128
 
 
@@ -45,6 +47,7 @@ def _with_starts(nodes: DataFrame, by: list[str], capacity: int, most_nodes: int
     if most_nodes <= FAN_OUT:
         blocks = blocks.selectExpr("*", "0 AS start")
     else:
+        blocks = materialize(blocks)
         moves = f"transform(sequence(0, {capacity - 1}), fill -> {end_of('children', 'fill')} - fill)"
         parents = blocks.selectExpr(*by, "block AS node", f"{moves} AS moves")
         starts = _with_starts(parents, by, capacity, -(-most_nodes // FAN_OUT))

@@ -6,12 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
 from lakemirror.functions.times import instant
 from lakemirror.model import Publication, Table
+from lakemirror.operators.joins import lookup_small
 
 
 def latest(versions: DataFrame, *key: str) -> DataFrame:
@@ -40,18 +41,20 @@ def live_at(versions: DataFrame, key: str, cutoffs: Sequence[datetime]) -> DataF
     return live(versions.selectExpr("*", f"explode({later}) AS cutoff"), "cutoff", key)
 
 
-def with_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is in `wanted`.
+def versions_with(versions: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The versions, superseded ones too, that hold one of the distinct values in `wanted`, a frame of one column.
 
-    Apply this after `latest` or `live`, where no key is hot any more. If `wanted` is a stored table small enough to
-    broadcast, Spark moves it below the collapse by itself, and the other keys are never shuffled.
+    With few values this is a filter on the scan, so that only the rows involved are shuffled and collapsed. Collapse
+    the result only if the column is the key; otherwise it lacks the versions in which a row moved on.
     """
-    return rows.join(wanted.select(key), key, "left_semi")
+    (column,) = wanted.columns
+    return lookup_small(versions, wanted, column, f"{key}, _version", "left_semi")
 
 
 class VersionedTables(ABC):
     """Published tables with their history: a source, or a mirror at one moment."""
 
+    spark: SparkSession
     publication: Publication
 
     @abstractmethod

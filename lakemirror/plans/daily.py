@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import union_all
+from lakemirror.frames import together
 from lakemirror.functions.times import utc_day
 from lakemirror.operators.compare import diff_rows
-from lakemirror.operators.joins import lookup
-from lakemirror.operators.versions import VersionedTables, with_keys
+from lakemirror.operators.versions import live, versions_with
 from lakemirror.plans.views import DAILY_REVENUE, categorize, daily_revenue, sale_days
-from lakemirror.storage.files import Location
+from lakemirror.sources.history import ChangeHistory
+from lakemirror.storage.files import Location, materialize
 from lakemirror.storage.store import Store
 
+# Picking out the rows of the affected days first pays off only while they are at most this share of all days.
+FEW_DAYS = 0.25
+
+_ITEM_COLUMNS = ("order_id", "product_id", "quantity", "unit_price_cents")
+
 
 class DailyRevenueByDay:
     """The view `daily_revenue_by_category` in the folder `root`, with one part per day."""
@@ -26,26 +31,25 @@ class DailyRevenueByDay:
     def read(self) -> DataFrame:
         return self.store.open().read(DAILY_REVENUE.name)
 
-    def create(self, tables: VersionedTables) -> DailyRevenueByDay:
+    def create(self, tables: ChangeHistory) -> DailyRevenueByDay:
         """Store all days, unless that has been done."""
         if self.store.open().number == 0:
             self._replace(DAILY_REVENUE.over(tables), [])
         return self
 
-    def update(self, before: VersionedTables, after: VersionedTables, arrived: Mapping[str, DataFrame]) -> list[str]:
-        """Move the table from the state `before` to `after`, which differ by the `arrived` versions of each input.
-
-        Returns the days that were replaced, all in one step. Each is recomputed whole, so repeating does no harm.
-        """
-        days = sorted(row[0] for row in affected_days(before, after, arrived).selectExpr("string(day)").collect())
-        if days:
-            listed = ", ".join(f"DATE '{day}'" for day in days)
-            orders = after.live("orders").withColumn("day", utc_day("created_at")).where(f"day IN ({listed})")
-            items = lookup(
-                after.live("order_items"), orders.select("order_id"), "order_id", "order_item_id", "left_semi"
-            )
-            self._replace(daily_revenue(items, orders, after.live("products"), after.live("categories")), days)
-        return days
+    def restate(self, tables: ChangeHistory, days: list[str]) -> None:
+        """Recompute these days whole and replace them in one step, so that repeating it does no harm."""
+        if not days:
+            return
+        on_those_days = utc_day("created_at").cast("string").isin(days)
+        orders, items = tables.deliveries("orders"), tables.deliveries("order_items")
+        if len(days) <= FEW_DAYS * len(self.store.open().parts(DAILY_REVENUE.name)):
+            order_ids = _stored_keys(orders.where(on_those_days), "order_id")
+            item_ids = _stored_keys(versions_with(items, "order_item_id", order_ids), "order_item_id")
+            orders = versions_with(orders, "order_id", order_ids)
+            items = versions_with(items, "order_item_id", item_ids)
+        sales = live(items, "order_item_id"), live(orders, "order_id").where(on_those_days)
+        self._replace(daily_revenue(*sales, tables.live("products"), tables.live("categories")), days)
 
     def _replace(self, rows: DataFrame, days: list[str]) -> None:
         edition = self.store.open()
@@ -53,20 +57,37 @@ class DailyRevenueByDay:
         edition.commit()
 
 
-def affected_days(before: VersionedTables, after: VersionedTables, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """Each `day` whose revenue may differ. A change that revenue does not see, such as a new price, affects none."""
+def affected_days(before: ChangeHistory, after: ChangeHistory, arrived: Mapping[str, DataFrame]) -> list[str]:
+    """The days whose revenue may differ between two states, given the versions that `arrived` in between.
+
+    A change that revenue does not see, such as a new list price, affects none. Only the orders and items involved are
+    collapsed, and the answer is bounded by the calendar.
+    """
+
+    def live_rows(tables: ChangeHistory, name: str, wanted: DataFrame) -> DataFrame:
+        key = tables.publication[name].key
+        return live(versions_with(tables.deliveries(name), key, wanted.select(key).distinct()), key)
 
-    def altered(name: str, shape) -> DataFrame:
-        key = after.publication[name].key
-        return diff_rows(*(shape(with_keys(tables.live(name), key, arrived[name])) for tables in (before, after)))
+    def altered(name: str, as_seen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return diff_rows(*(as_seen(live_rows(tables, name, arrived[name])) for tables in (before, after)))
 
-    def product_categories(tables: VersionedTables) -> DataFrame:
+    def placements(tables: ChangeHistory) -> DataFrame:
         return categorize(tables.live("products"), tables.live("categories")).select("product_id", "category")
 
-    orders = altered("orders", sale_days)
-    items = altered("order_items", lambda rows: rows.select("order_id", "product_id", "quantity", "unit_price_cents"))
-    moved = diff_rows(product_categories(before), product_categories(after)).select("product_id").distinct()
-    of_moved = lookup(after.live("order_items"), moved, "product_id", "order_item_id", "left_semi")
-    restated = union_all(rows.select("order_id") for rows in (items, of_moved)).distinct()
-    their_days = sale_days(with_keys(after.live("orders"), "order_id", restated))
-    return orders.select("day").union(their_days.select("day")).distinct()
+    def items_of_moved_products() -> DataFrame:
+        moved = _stored_keys(diff_rows(placements(before), placements(after)), "product_id")
+        return versions_with(after.deliveries("order_items"), "order_item_id", moved)
+
+    orders, items, moved_items = together(
+        after.spark,
+        lambda: altered("orders", sale_days),
+        lambda: altered("order_items", lambda rows: rows.select(*_ITEM_COLUMNS)),
+        items_of_moved_products,
+    )
+    their_orders = _stored_keys(items.select("order_id").union(moved_items.select("order_id")), "order_id")
+    days = orders.select("day").union(sale_days(live_rows(after, "orders", their_orders)).select("day"))
+    return sorted(day for (day,) in days.distinct().selectExpr("string(day)").collect())
+
+
+def _stored_keys(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.select(key).distinct())

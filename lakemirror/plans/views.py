@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import in_parallel
 from lakemirror.functions.scalars import int_div_or_zero, line_total
 from lakemirror.functions.times import utc_day
 from lakemirror.operators.joins import lookup, lookup_small
@@ -27,7 +28,7 @@ class View:
     build: Callable[..., DataFrame]
 
     def over(self, tables: VersionedTables) -> DataFrame:
-        return self.build(*map(tables.live, self.inputs))
+        return self.build(*in_parallel(tables.spark, tables.live, self.inputs))
 
     @classmethod
     def from_sql(cls, name: str, key: tuple[str, ...], inputs: tuple[str, ...], query: str) -> View:

@@ -43,6 +43,7 @@ class ChangeHistory(VersionedTables):
 
 class _PartialHistory(ChangeHistory):
     def __init__(self, whole: ChangeHistory, changes: Callable[[str], DataFrame]) -> None:
+        self.spark = whole.spark
         self.publication = whole.publication
         self._whole = whole
         self._changes = changes

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from lakemirror.frames import in_parallel, together, union_all
 from lakemirror.model import Publication
 from lakemirror.operators.changes import versions_in
-from lakemirror.operators.joins import lookup_small
-from lakemirror.operators.versions import VersionedTables, latest, with_keys
+from lakemirror.operators.versions import VersionedTables, latest, versions_with
 from lakemirror.plans.views import ORDERS_ENRICHED
 from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Edition, Store
@@ -85,22 +84,20 @@ def _keep(edition: Edition, name: str, versions: DataFrame) -> DataFrame:
     return edition.append(name, versions.select(*_INPUTS[name], "_version", "_is_deleted"))
 
 
-def _versions_with(edition: Edition, name: str, column: str, wanted: DataFrame) -> DataFrame:
-    """The versions of an input, superseded ones too, whose `column` has one of the wanted values."""
-    return lookup_small(edition.read(name), wanted.select(column), column, f"{_key(name)}, _version", "left_semi")
+def _links(edition: Edition, name: str, wanted: DataFrame) -> DataFrame:
+    """Every pairing there has been of an order with a key of the input `name`, for the wanted orders or keys."""
+    holder = "orders" if name == "customers" else name
+    return versions_with(edition.read(holder), _key(holder), wanted)
 
 
 def _affected_orders(edition: Edition, name: str, arrived: DataFrame) -> DataFrame:
     """Changed orders, those of changed customers, or every order that a changed item or payment has belonged to."""
-    if name != "orders":
-        arrived = _versions_with(edition, "orders" if name == "customers" else name, _key(name), arrived)
-    return arrived.select("order_id")
+    return (arrived if name == "orders" else _links(edition, name, arrived.select(_key(name)))).select("order_id")
 
 
 def _linked_rows(edition: Edition, affected: DataFrame, folder: Location, name: str) -> DataFrame:
     """The live rows of an input that were ever linked to an affected order. Any that have moved on match none."""
     keys = affected
     if name != "orders":
-        links = _versions_with(edition, "orders" if name == "customers" else name, "order_id", affected)
-        keys = materialize(links.select(_key(name)).distinct(), folder / name)
-    return with_keys(UpsertTable(edition, name, _key(name)).rows(), _key(name), keys)
+        keys = materialize(_links(edition, name, affected).select(_key(name)).distinct(), folder / name)
+    return UpsertTable(edition, name, _key(name)).rows(keys)

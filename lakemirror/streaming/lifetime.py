@@ -13,7 +13,7 @@ from lakemirror.frames import together
 from lakemirror.functions.scalars import int_div_or_zero
 from lakemirror.model import Publication
 from lakemirror.operators.changes import versions_in
-from lakemirror.operators.versions import latest, with_keys
+from lakemirror.operators.versions import latest, versions_with
 from lakemirror.plans.views import COUNTS_AS_SALE
 from lakemirror.storage.files import Location
 from lakemirror.storage.store import Edition, Store
@@ -57,8 +57,7 @@ class LifetimeTotals:
         corrections = edition.append(
             "corrections", _corrections(known, arrived).selectExpr(f"{edition.number + 1}L AS batch_id", "*")
         ).drop("batch_id")
-        affected = with_keys(totals.rows(), "customer_id", corrections)
-        totals.upsert(_per_customer(affected.unionByName(corrections)), delete_if="orders = 0")
+        totals.upsert(_per_customer(totals.rows(corrections).unionByName(corrections)), delete_if="orders = 0")
         edition.commit()
 
     def totals(self) -> DataFrame:
@@ -92,7 +91,7 @@ def _contributions(order_versions: DataFrame) -> DataFrame:
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """A repeated or outdated change leaves an order's highest version as it was, so its two entries cancel out."""
-    earlier = with_keys(known, "order_id", arrived).selectExpr("*", "true AS known")
+    earlier = versions_with(known, "order_id", arrived.select("order_id")).selectExpr("*", "true AS known")
     contribution = "IF(_is_deleted, NULL, struct(customer_id, bigint(cents) AS cents))"
     steps = earlier.unionByName(arrived.selectExpr("*", "false AS known")).groupBy("order_id").agg(
         F.expr(f"max_by({contribution}, _version) FILTER (WHERE known) AS old"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakemirror.operators.versions import latest, live
+from lakemirror.operators.versions import latest, live, versions_with
 from lakemirror.storage.store import Edition
 
 
@@ -21,8 +21,10 @@ class UpsertTable:
     def versions(self) -> DataFrame:
         return self.edition.read(self.name)
 
-    def rows(self) -> DataFrame:
-        return live(self.versions(), self.key).drop("_version", "_is_deleted")
+    def rows(self, keys: DataFrame | None = None) -> DataFrame:
+        """The present rows, or only those of some distinct keys."""
+        versions = self.versions() if keys is None else versions_with(self.versions(), self.key, keys.select(self.key))
+        return live(versions, self.key).drop("_version", "_is_deleted")
 
     def upsert(self, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Replace or add the rows of these keys, and remove those for which the SQL condition holds."""

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from lakemirror.functions.times import instant
-from lakemirror.plans.daily import DailyRevenueByDay
+from lakemirror.plans import daily
 from lakemirror.plans.gold import GoldLayer, InvalidView
 from lakemirror.plans.views import CUSTOMER_LTV, DAILY_REVENUE, ORDERS_ENRICHED, View
 from lakemirror.shop import SHOP
@@ -151,7 +151,7 @@ def test_a_failing_view_serves_its_last_result_and_holds_up_no_other(home, frame
     assert log == [(1, 0, False), (2, 1, True), (3, 2, True), (4, 0, False)]
 
 
-def test_only_affected_days_are_replaced(spark, tmp_path, home):
+def test_only_affected_days_are_replaced(spark, tmp_path, home, monkeypatch):
     days = [datetime(2026, 1, day, tzinfo=UTC) for day in range(1, 7)]
     data_dir = write_dataset(
         tmp_path / "data",
@@ -169,11 +169,13 @@ def test_only_affected_days_are_replaced(spark, tmp_path, home):
     )
     now = Source(spark, data_dir).decoded()
     then = now.keeping(lambda changes: changes.where(f"_committed_at < {instant(START - timedelta(1))}"))
-    table = DailyRevenueByDay(home).create(then)
+    table = daily.DailyRevenueByDay(home).create(then)
     untouched = table.store.open().paths(DAILY_REVENUE.name, ["2026-01-01", "2026-01-05"])
-    for _ in range(2):
-        replaced = table.update(then, now, {name: now.change_versions(name) for name in DAILY_REVENUE.inputs})
-        assert replaced == ["2026-01-02", "2026-01-03", "2026-01-04", "2026-01-06"]
+    affected = daily.affected_days(then, now, {name: now.change_versions(name) for name in DAILY_REVENUE.inputs})
+    assert affected == ["2026-01-02", "2026-01-03", "2026-01-04", "2026-01-06"]
+    for few_days in (1, 0):
+        monkeypatch.setattr(daily, "FEW_DAYS", few_days)
+        table.restate(now, affected)
         assert rows_of(table.read()) == rows_of(DAILY_REVENUE.over(now))
     assert table.store.open().paths(DAILY_REVENUE.name, ["2026-01-01", "2026-01-05"]) == untouched
 

@@ -101,7 +101,7 @@ def test_a_hot_group_is_cut_into_small_slices(spark):
 
 def test_key_ranges_stay_even_across_gaps_and_beyond_53_bits(spark):
     keys = spark.range(50_000).selectExpr(f"IF(id < 20000, -id * id, {2**62} + id) AS id")
-    ranges = rows_of(balanced_ranges(keys, "things", "id", 16), "range_no", "row_count")
+    ranges = rows_of(balanced_ranges({"things": keys}, 16), "range_no", "row_count")
     assert [number for number, _ in ranges] == list(range(1, 17))
     assert all(abs(count - 50_000 / 16) <= 500 for _, count in ranges)
 
