@@ -34,6 +34,7 @@ _WAREHOUSE_COMMANDS = {
     "status": Warehouse.status,
     "compact": Warehouse.compact,
     "resync": Warehouse.resync,
+    "retry-quarantined": Warehouse.retry_quarantined,
 }
 
 

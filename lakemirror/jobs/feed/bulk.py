@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakemirror.frames import together, union_all
 from lakemirror.functions.times import utc_day, utc_week
 from lakemirror.model import Publication
-from lakemirror.operators.changes import once_each, route, to_versions, validate
+from lakemirror.operators.changes import route, to_versions, validate
+from lakemirror.operators.repeats import once_each
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
 from lakemirror.model import Publication
-from lakemirror.operators.changes import destination, once_each, route, validate
+from lakemirror.operators.changes import destination, route, validate
+from lakemirror.operators.repeats import once_each
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder

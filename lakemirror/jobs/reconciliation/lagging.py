@@ -27,7 +27,7 @@ RANGE_BITS = (32, 24, 16, 8, 0)
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's number of live rows at the source and in the mirror. Equal counts say nothing about values."""
     source = Source(spark, data_dir)
-    versions = mark_applied(source.key_versions(repeats=True), "row_key", _confirmed(source))
+    versions = mark_applied(source.key_versions(repeats=True), _confirmed(source), "row_key")
     keys = versions.groupBy("table_name", "row_key").agg(
         F.expr("NOT max_by(_is_deleted, _version) AS in_source"),
         F.expr("NOT max_by(_is_deleted, _version) FILTER (WHERE applied) AS in_mirror"),
@@ -118,7 +118,7 @@ def _paired(source: Source, table: Table, columns: Sequence[str]) -> DataFrame:
         values = ", ".join(f"max_by({name}, _version) FILTER (WHERE {counted}) AS {name}" for name in columns)
         return f"IF(NOT max_by(_is_deleted, _version) FILTER (WHERE {counted}), struct({values}), NULL)"
 
-    keys = mark_applied(source.deliveries(table.name), table.key, _confirmed(source)).groupBy(table.key).agg(
+    keys = mark_applied(source.deliveries(table.name), _confirmed(source), table.key).groupBy(table.key).agg(
         F.expr(f"{live_row('true')} AS source"),
         F.expr(f"{live_row('applied')} AS mirror"),
         F.expr("max_by(_op, _version) AS op"),
@@ -129,4 +129,4 @@ def _paired(source: Source, table: Table, columns: Sequence[str]) -> DataFrame:
 
 def _mirror_of(source: Source) -> ChangeHistory:
     confirmed = _confirmed(source)
-    return source.keeping(lambda changes: mark_applied(changes, "_txn_id", confirmed).where("applied").drop("applied"))
+    return source.keeping(lambda changes: mark_applied(changes, confirmed).where("applied").drop("applied"))

@@ -85,18 +85,6 @@ def accept(feed: DataFrame, publication: Publication) -> DataFrame:
     return validate(route(feed, publication), publication.tables).where("reason IS NULL")
 
 
-def once_each(feed: DataFrame) -> DataFrame:
-    """One row per change, with its number of `deliveries`. Copies are merged before the shuffle."""
-    copies = (F.expr(f"any_value({name}) AS {name}") for name in feed.columns if name != "lsn")
-    return feed.groupBy("lsn").agg(*copies, F.expr("count(*) AS deliveries"))
-
-
-def within_lsn_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored changes that a batch could repeat. Repeats are recent as a rule, so Parquet skips nearly all."""
-    low, high = batch.selectExpr("min(lsn)", "max(lsn)").first()
-    return stored.where("false" if low is None else f"lsn BETWEEN {low} AND {high}")
-
-
 def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
     """Accepted changes of one table as whole rows. A delete becomes a tombstone: the key, and null elsewhere."""
     row = row_column(table)

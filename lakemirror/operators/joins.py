@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import fits_one_task, literal_rows, shuffle_partitions
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # Hot keys are found in one row out of SAMPLE_ONE_IN, and spread so that each piece has about ROWS_PER_SALT rows.
 SAMPLE_ONE_IN = 128

@@ -8,6 +8,7 @@ decides where work is split; results are exact.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt
@@ -34,18 +35,21 @@ class Running:
     own_row: bool = False
 
     def over(self, column: str, partition: str, order: Sequence[str], own_row: bool) -> str:
+        """SQL for the computation as a window function."""
         call = f"last({column}, true)" if self.function == "nearest" else f"{self.function}({column})"
         ordering = ", ".join(f"{name} DESC" if self.later else name for name in order)
         end = "CURRENT ROW" if own_row else "1 PRECEDING"
         return f"{call} OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
     def summary(self, column: str, order: Sequence[str]) -> str:
+        """SQL for what a whole slice contributes to other slices."""
         if self.function != "nearest":
             return f"{self.function}({column})"
         pick = "min_by" if self.later else "max_by"
         return f"{pick}({column}, struct({', '.join(order)})) FILTER (WHERE {column} IS NOT NULL)"
 
     def combined(self, inside: str, outside: str) -> str:
+        """SQL that merges the result within a row's own slice with that over the other slices."""
         if self.function == "sum":
             return f"coalesce({inside}, 0) + coalesce({outside}, 0)"
         return f"{'greatest' if self.function == 'max' else 'coalesce'}({inside}, {outside})"
@@ -99,6 +103,15 @@ class Cuts:
         points = picked.orderBy(*rows.columns).limit(2 * wanted + 16).collect()
         return cls(list(dict.fromkeys(map(tuple, points))), rows.schema)
 
+    def groups(self) -> Counter:
+        """How many points there are for each value of the first column."""
+        return Counter(point[0] for point in self.points)
+
+    def within_large_groups(self) -> Cuts:
+        """Without the points that are alone in their group, which then is hardly larger than a slice."""
+        groups = self.groups()
+        return Cuts([point for point in self.points if groups[point[0]] > 1], self.schema)
+
     def array(self) -> Column:
         return literal_structs(self.points, self.schema)
 
@@ -129,33 +142,36 @@ def running(
     """
     if outline is None:
         rows = outline = materialize(rows)
-    types = dict(rows.dtypes)
-    group, rank = [f"_by{n}" for n in range(len(by))], [f"_order{n}" for n in range(len(order))]
-    place = [
-        f"unix_micros({name}) AS {alias}" if types[name] == "timestamp" else f"{name} AS {alias}"
-        for name, alias in zip([*by, *order], [*group, *rank], strict=True)
-    ]
-    # Sorting by a group's hash first keeps most comparisons in the search to one number.
-    place.insert(0, f"xxhash64({', '.join(by) or '0'}) AS _hash")
-    group.insert(0, "_hash")
-    cuts = Cuts.sample(outline.selectExpr(*place))
-
-    values = (f"{spec.value} AS _value_{name}" for name, spec in wanted.items())
-    placed = rows.selectExpr("*", *place, *values)
-    is_cut = F.expr(f"_hash IN ({', '.join(sorted({f'{point[0]}L' for point in cuts.points})) or 'NULL'})")
-    sliced = placed.withColumns(
+    # Leading with a hash of the group keeps most comparisons in the search to one number.
+    group = {"_hash": f"xxhash64({', '.join(by) or '0'})"} | _sort_keys(rows, by, "_by")
+    rank = _sort_keys(rows, order, "_order")
+    place = _aliased(group | rank)
+    cuts = Cuts.sample(outline.selectExpr(*place)).within_large_groups()
+
+    is_cut = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in cuts.groups()) or 'NULL'})")
+    values = _aliased({f"_value_{name}": spec.value for name, spec in wanted.items()})
+    sliced = rows.selectExpr("*", *place, *values).withColumns(
         {"_group": F.struct(*group), "_slice": F.when(is_cut, cuts.slice_number()).otherwise(0)}
     )
-    inside = sliced.selectExpr(
-        "*",
-        *(
-            f"{spec.over(f'_value_{name}', '_group, _slice', rank, spec.own_row)} AS _inside_{name}"
-            for name, spec in wanted.items()
-        ),
-    )
-    outside = _other_slices(sliced.where(is_cut), cuts, group, rank, wanted)
-    results = (f"{spec.combined(f'_inside_{name}', f'_outside_{name}')} AS {name}" for name, spec in wanted.items())
-    return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*(f"`{name}`" for name in types), *results)
+    windows = {
+        f"_inside_{name}": spec.over(f"_value_{name}", "_group, _slice", list(rank), spec.own_row)
+        for name, spec in wanted.items()
+    }
+    inside = sliced.selectExpr("*", *_aliased(windows))
+    outside = _other_slices(sliced.where(is_cut), cuts, list(group), list(rank), wanted)
+    results = {name: spec.combined(f"_inside_{name}", f"_outside_{name}") for name, spec in wanted.items()}
+    return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*rows.columns, *_aliased(results))
+
+
+def _sort_keys(rows: DataFrame, names: Sequence[str], prefix: str) -> dict[str, str]:
+    """The columns under numbered names. Timestamps become numbers, which pass through Python unharmed by time zones."""
+    types = dict(rows.dtypes)
+    keys = (f"unix_micros({name})" if types[name] == "timestamp" else name for name in names)
+    return {f"{prefix}{number}": key for number, key in enumerate(keys)}
+
+
+def _aliased(expressions: dict[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
 def _other_slices(
@@ -164,26 +180,12 @@ def _other_slices(
     """For each slice of a group that has a cut, what its other slices contribute: two rows per cut at most."""
     contributing = sliced.where(" OR ".join(f"_value_{name} IS NOT NULL" for name in wanted))
     # A slice in which every value is null still has to receive those of its neighbours.
-    beside_cuts = (
-        sliced.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(cuts.array()))
-        .selectExpr(
-            f"struct({', '.join(f'col.{name}' for name in group)}) AS _group", "explode(array(pos, pos + 1)) AS _slice"
-        )
-    )
-    summaries = (
-        union_all([contributing, beside_cuts])
-        .groupBy("_group", "_slice")
-        .agg(*(F.expr(f"{spec.summary(f'_value_{name}', rank)} AS _value_{name}") for name, spec in wanted.items()))
-    )
-    return summaries.selectExpr(
-        "_group",
-        "_slice",
-        *(
-            f"{spec.over(f'_value_{name}', '_group', ['_slice'], own_row=False)} AS _outside_{name}"
-            for name, spec in wanted.items()
-        ),
-    )
+    points = sliced.sparkSession.range(1, numPartitions=1).select(F.posexplode(cuts.array())).select("pos", "col.*")
+    beside_cuts = points.selectExpr(f"struct({', '.join(group)}) AS _group", "explode(array(pos, pos + 1)) AS _slice")
+    summaries = {name: spec.summary(f"_value_{name}", rank) for name, spec in wanted.items()}
+    slices = union_all([contributing, beside_cuts]).groupBy("_group", "_slice").agg(*map(F.expr, _aliased(summaries)))
+    others = {f"_outside_{name}": spec.over(name, "_group", ["_slice"], own_row=False) for name, spec in wanted.items()}
+    return slices.selectExpr("_group", "_slice", *_aliased(others))
 
 
 def as_of_join(

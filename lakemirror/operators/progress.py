@@ -27,8 +27,8 @@ def waiting(feed: DataFrame, confirmed: DataFrame, snapshot_lsn: int) -> DataFra
     return positioned.where(f"lsn > coalesce(confirmed_lsn, {snapshot_lsn})").drop("confirmed_lsn")
 
 
-def mark_applied(versions: DataFrame, key: str, confirmed: DataFrame) -> DataFrame:
-    """Add `applied`: whether a version has reached the mirror, as every snapshot row has."""
+def mark_applied(versions: DataFrame, confirmed: DataFrame, key: str = "_version") -> DataFrame:
+    """Add `applied`: whether a version has reached the mirror. Snapshot rows all have; `key` tells them apart."""
     positioned = lookup_small(versions, confirmed.withColumnRenamed("flow_name", "_flow"), "_flow", f"{key}, _version")
     return positioned.selectExpr(*versions.columns, "_version <= coalesce(confirmed_lsn, 0) AS applied")
 

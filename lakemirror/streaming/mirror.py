@@ -123,6 +123,15 @@ class Mirror:
         _record_delta(state, name, new, "renamed", f"was {old}")
         return state.commit()
 
+    def retry_quarantined(self) -> MirrorState:
+        """Store the quarantined changes that have become sound, as after the rename of a required column."""
+        state = self.read()
+        delivered = state.quarantine().drop("table_name", "reason", "column_name", "deliveries")
+        sound = accept(delivered, state.publication).select(*delivered.columns)
+        self._stage_and_load(state, sound)
+        state.release(sound)
+        return state.commit()
+
     def batch_log(self) -> DataFrame:
         """One row per committed batch, in the layout of `sync_batches`. `flow_name` is null if it mixes flows."""
         times = self.store.log("batch", "start_micros bigint, end_micros bigint").selectExpr(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import together
 from lakemirror.model import Publication
-from lakemirror.operators.changes import VERSION_SCHEMA, once_each, route, snapshot_versions, validate, within_lsn_range
+from lakemirror.operators.changes import VERSION_SCHEMA, route, snapshot_versions, validate
+from lakemirror.operators.repeats import once_each, possibly_repeated
 from lakemirror.operators.versions import VersionedTables
 from lakemirror.sources.schemas import FEED_SCHEMA
 from lakemirror.storage.files import read_folders
@@ -75,7 +76,7 @@ class MirrorState(VersionedTables):
         routed, stored = route(feed, self.publication), self._stored_lsns()
         if stored is None:
             return once_each(routed)
-        return once_each(routed).join(within_lsn_range(stored, routed), "lsn", "left_anti")
+        return once_each(routed).join(possibly_repeated(stored, routed), "lsn", "left_anti")
 
     def backlog(self, feed: DataFrame) -> DataFrame:
         """The changes that syncing these feed rows would store."""
@@ -105,6 +106,10 @@ class MirrorState(VersionedTables):
     def set_aside(self, rejected: DataFrame) -> None:
         self.edition.append(_QUARANTINE, rejected.select(*self.edition.schema(_QUARANTINE).names))
 
+    def release(self, changes: DataFrame) -> None:
+        """Take changes out of the quarantine."""
+        self.edition.replace(_QUARANTINE, self.quarantine().join(changes, "lsn", "left_anti"))
+
     def count_batch(self, accepted: DataFrame) -> None:
         batch_id = F.expr(f"{self.edition.number + 1}L AS batch_id")
         counts = accepted.groupBy(batch_id, "flow_name", "table_name").agg(

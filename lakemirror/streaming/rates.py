@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.times import tick_at_or_before
 from lakemirror.model import Publication
-from lakemirror.operators.changes import route, validate, within_lsn_range
+from lakemirror.operators.changes import route, validate
+from lakemirror.operators.repeats import possibly_repeated
 from lakemirror.storage.files import Location
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
@@ -42,7 +43,7 @@ class ChangeRates:
             tick_at_or_before("commit_ts", 3600).alias("hour_start"),
             F.expr("IF(reason IS NULL, op, 'rejected') AS outcome"),
         ).agg(F.expr("count(*) AS deliveries"))
-        known = within_lsn_range(edition.read("seen").where("is_new"), routed).selectExpr("lsn", "false AS is_new")
+        known = possibly_repeated(edition.read("seen").where("is_new"), routed).selectExpr("lsn", "false AS is_new")
         seen = edition.append("seen", delivered.join(known, "lsn", "left").withColumn("is_new", F.isnull("is_new")))
         increments = seen.groupBy("table_name", "hour_start").agg(
             F.expr("count_if(is_new AND outcome = 'I') AS inserts"),

@@ -7,7 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakemirror.operators.versions import latest, live, versions_with
-from lakemirror.storage.store import Edition
+from lakemirror.storage.store import MAX_APPENDS, Edition
+
+# The store merges appends but keeps every version. Once it has done so a few dozen times, superseded ones are dropped.
+MAX_FOLDERS = MAX_APPENDS + 32
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,8 @@ class UpsertTable:
 
     def add(self, versions: DataFrame) -> DataFrame:
         """Append rows that bring their own `_version` and `_is_deleted`, and return them as stored."""
+        if self.name in self.edition and len(self.edition.paths(self.name)) >= MAX_FOLDERS:
+            self.compact()
         return self.edition.append(self.name, versions)
 
     def compact(self) -> None:

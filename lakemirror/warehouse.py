@@ -77,6 +77,10 @@ class Warehouse:
         """Rename a column of the mirror as the source has, keeping all its values."""
         return self.mirror.rename_column(table, old, new)
 
+    def retry_quarantined(self) -> MirrorState:
+        """Store the quarantined changes that a migration has made usable."""
+        return self.mirror.retry_quarantined()
+
     def deploy_gold(self) -> None:
         """Create or replace the gold views over the mirror, and refresh them at once."""
         self.gold.deploy(self.mirror.read())

@@ -8,7 +8,8 @@ import pytest
 
 from lakemirror.functions import plain_payload
 from lakemirror.model import FIELD_TYPES, Field, Publication, Table
-from lakemirror.operators.changes import accept, once_each, route, to_feed, to_versions, validate
+from lakemirror.operators.changes import accept, route, to_feed, to_versions, validate
+from lakemirror.operators.repeats import once_each
 from lakemirror.shop import PAYMENTS, PRODUCTS, SHOP, SNAPSHOT_LSN
 from tests.comparing import rows_of
 from tests.datasets import change

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from lakemirror import frames
 from lakemirror.operators.evolution import blanks_column
 from lakemirror.shop import SHOP, SNAPSHOT_LSN
 from lakemirror.sources.feed import replay_feed
@@ -61,7 +62,9 @@ def test_a_batch_replayed_after_its_commit_is_neither_stored_nor_counted_again(m
     assert rows_of(state.quarantine(), "reason", "deliveries") == [("unknown_op", 1)]
 
 
-def test_late_changes_are_stored_and_repeats_are_not(mirror, frame):
+@pytest.mark.parametrize("one_task_bytes", [frames.ONE_TASK_BYTES, 0], ids=["short history", "long history"])
+def test_late_changes_are_stored_and_repeats_are_not(mirror, frame, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(frames, "ONE_TASK_BYTES", one_task_bytes)
     early, late = change(9, "orders", "U", 1, status="new"), change(3, "orders", "U", 1)
     broken = change(5, "orders", "U", None)
     mirror.sync(Batch(frame([early, early, broken])))
@@ -151,6 +154,15 @@ def test_a_late_rename_merges_the_column_that_the_mirror_added_meanwhile(mirror,
     assert rows_of(renamed, "summary", "_carried") == [(None, ["summary"]), ("new", ["summary"]), ("old", ["summary"])]
 
 
+def test_changes_rejected_for_a_renamed_required_column_are_stored_after_the_migration(mirror, frame):
+    renamed = change(2, "customers", "I", 2, country=..., region="XA")
+    mirror.sync(Batch(frame([change(1, "customers", "I", 1, country="DE"), renamed, change(3, "customers", "X", 3)])))
+    mirror.rename_column("customers", "country", "region")
+    state = mirror.retry_quarantined()
+    assert rows_of(state.live("customers"), "customer_id", "region") == [(1, "DE"), (2, "XA")]
+    assert rows_of(state.quarantine(), "reason") == [("unknown_op",)]
+
+
 def test_starting_again_changes_nothing_and_a_resync_leaves_gold_readable(spark, frame, tmp_path):
     data_dir = write_dataset(
         tmp_path / "data", shop_customers=[row("customers", 1)], change_feed=[change(1, "orders", "I", 7)]
