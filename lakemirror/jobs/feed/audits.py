@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import union_all
 from lakemirror.functions.scalars import names_where
 from lakemirror.functions.times import utc_day
 from lakemirror.model import Table
+from lakemirror.operators.changes import decoded_column
 from lakemirror.operators.ordered import previous, running
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
@@ -61,20 +61,13 @@ def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often updates really alter each column, found by comparing every update with the version before it."""
     source = Source(spark, data_dir)
 
-    def as_text(table: Table) -> DataFrame:
+    def as_texts(table: Table) -> str:
         """With every row as a list of texts, all tables can share one pass."""
-        texts = (
-            f"string(unix_micros({f.name}))" if f.type == "timestamp" else f"string({f.name})" for f in table.fields
-        )
-        return source.deliveries(table.name).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS row_key",
-            "_version",
-            "_op",
-            f"IF(_is_deleted, array(), array({', '.join(texts)})) AS row",
-        )
-
-    versions = union_all(map(as_text, SHOP.tables)).distinct()
+        values = {decoded_column(table, field.name): field.type for field in table.fields}
+        exact = (f"unix_micros({value})" if type_ == "timestamp" else value for value, type_ in values.items())
+        return f"array({', '.join(f'string({value})' for value in exact)})"
+
+    versions = source.key_versions(row=as_texts).withColumn("row", F.expr("IF(_is_deleted, array(), row)"))
     chained = running(versions, ["table_name", "row_key"], ["_version"], source.outline(), before=previous("row"))
     names = ", ".join(f"'{table.name}', array{tuple(table.field_names)}" for table in SHOP.tables)
     altered = chained.where("_op = 'U' AND size(before) > 0").selectExpr(

@@ -1,11 +1,17 @@
 """Each check returns the rows that break a rule, so an empty result is a pass."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import in_parallel, union_all
+from lakemirror.model import Table
+from lakemirror.operators.changes import decoded_column
 from lakemirror.operators.constraints import assert_unique, broken_rules, missing_values, orphans, shared_values
+from lakemirror.operators.versions import latest
 from lakemirror.shop import FOREIGN_KEYS, SHOP, UNIQUE_COLUMNS, VALUE_RULES
 from lakemirror.sources.source import Source
+from lakemirror.storage.files import materialize
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +41,23 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows that refer to a parent which was deleted or never existed."""
-    source = Source(spark, data_dir)
+    links = {SHOP[parent].key: partial(_field_or_null, SHOP[parent].key) for _, parent in FOREIGN_KEYS}
+    versions = Source(spark, data_dir).key_versions(repeats=True, **links)
+    # Most tables are both child and parent, so all are collapsed once, together.
+    rows = materialize(latest(versions, "table_name", "row_key").select("table_name", "row_key", "_is_deleted", *links))
 
     def check(relationship: tuple[str, str]) -> DataFrame:
         child, parent = relationship
-        return _of_table(child, orphans(source.live(child), SHOP[child].key, source.latest(parent), SHOP[parent].key))
+        children = rows.where(f"table_name = '{child}' AND NOT _is_deleted")
+        parents = rows.where(f"table_name = '{parent}'").selectExpr(f"row_key AS {SHOP[parent].key}", "_is_deleted")
+        return _of_table(child, orphans(children, "row_key", parents, SHOP[parent].key))
 
     return union_all(in_parallel(spark, check, FOREIGN_KEYS))
 
 
+def _field_or_null(name: str, table: Table) -> str:
+    return decoded_column(table, name) if name in table.field_names else "bigint(NULL)"
+
+
 def _of_table(name: str, violations: DataFrame) -> DataFrame:
     return violations.selectExpr(f"'{name}' AS table_name", "*")

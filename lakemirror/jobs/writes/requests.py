@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import together, union_all
 from lakemirror.functions.scalars import line_total, names_where
 from lakemirror.model import Table
-from lakemirror.operators.changes import accept, row_column, to_feed
+from lakemirror.operators.changes import accept, decoded_column, to_feed
 from lakemirror.operators.dml import Stamp, insert
 from lakemirror.operators.joins import lookup
 from lakemirror.operators.ordered import position, running, total
@@ -182,6 +182,5 @@ def _checked(source: Source) -> DataFrame:
 def _inserted(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that requests have added to a table, decoded from the written changes as a mirror would."""
     written = warehouse.outbox.read(_OUTBOX_SCHEMA).where("request_id IS NOT NULL")
-    return accept(written, SHOP.only(table.name)).select(
-        "table_name", "row_key", "request_id", f"{row_column(table)}.*"
-    )
+    fields = (f"{decoded_column(table, name)} AS {name}" for name in table.field_names)
+    return accept(written, SHOP.only(table.name)).selectExpr("table_name", "row_key", "request_id", *fields)

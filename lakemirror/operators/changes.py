@@ -31,17 +31,17 @@ def route(feed: DataFrame, publication: Publication) -> DataFrame:
     return wanted.withColumn("table_name", destination(publication))
 
 
-def row_column(table: Table) -> str:
-    """The column in which `validate` leaves the decoded rows of a table."""
-    return f"{table.name}_row"
+def decoded_column(table: Table, name: str) -> str:
+    """The column in which `validate` leaves one field of a table's changes."""
+    return f"{table.name}__{name}"
 
 
 def validate(routed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Decode each change and judge whether it can be stored.
 
-    Adds one struct column per table (see `row_column`) and `reason`, which is null for a sound change and otherwise
-    the first of `unknown_op`, `missing_key`, `bad_payload` and `bad_column` that applies. For the last,
-    `column_name` is the first required column without a value of its type.
+    Adds `reason`, which is null for a sound change and otherwise the first of `unknown_op`, `missing_key`,
+    `bad_payload` and `bad_column` that applies. For the last, `column_name` is the first required column without a
+    value of its type. Every field gets a `decoded_column` of its own, so Spark computes only those that a query uses.
     """
     patterns = " ".join(f"WHEN '{table.name}' THEN {plain_payload.is_plain_sql(table)}" for table in tables)
     screened = routed.selectExpr("*", f"(op IN ('I', 'U') AND CASE table_name {patterns} END) IS TRUE AS _plain")
@@ -56,7 +56,7 @@ def validate(routed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     unfit = f"coalesce({', '.join(f'{_parsed(table)}.unfit' for table in tables)})"
     return parsed.selectExpr(
         *routed.columns,
-        *(f"{_row(table, alone=len(tables) == 1)} AS {row_column(table)}" for table in tables),
+        *(field for table in tables for field in _decoded_fields(table)),
         f"IF(row_key IS NULL, NULL, {unfit}) AS column_name",
         f"""CASE WHEN op NOT IN ('I', 'U', 'D') THEN 'unknown_op'
                  WHEN row_key IS NULL THEN 'missing_key'
@@ -70,14 +70,14 @@ def _parsed(table: Table) -> str:
     return f"_parsed_{table.name}"
 
 
-def _row(table: Table, alone: bool) -> str:
-    """SQL for a decoded row. Without a condition around it, Spark drops the fields that a query does not use."""
+def _decoded_fields(table: Table) -> list[str]:
     carried = {field.name: plain_payload.carries_sql(field) for field in table.fields if not field.required}
     plain = {field.name: plain_payload.value_sql(field) for field in table.fields} | {"_carried": names_where(carried)}
-    fields = ", ".join(
-        f"IF(_plain, {value}, {_parsed(table)}.row.`{name}`) AS `{name}`" for name, value in plain.items()
-    )
-    return f"struct({fields})" if alone else f"IF(table_name = '{table.name}', struct({fields}), NULL)"
+    is_plain = f"_plain AND table_name = '{table.name}'"
+    return [
+        f"IF({is_plain}, {value}, {_parsed(table)}.row.`{name}`) AS {decoded_column(table, name)}"
+        for name, value in plain.items()
+    ]
 
 
 def accept(feed: DataFrame, publication: Publication) -> DataFrame:
@@ -87,17 +87,16 @@ def accept(feed: DataFrame, publication: Publication) -> DataFrame:
 
 def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
     """Accepted changes of one table as whole rows. A delete becomes a tombstone: the key, and null elsewhere."""
-    row = row_column(table)
     return accepted.selectExpr(
         f"row_key AS `{table.key}`",
-        *(f"{row}.`{name}` AS `{name}`" for name in table.field_names),
+        *(f"{decoded_column(table, name)} AS `{name}`" for name in table.field_names),
         "lsn AS _version",
         "op = 'D' AS _is_deleted",
         "op AS _op",
         "txn_id AS _txn_id",
         "flow_name AS _flow",
         "commit_ts AS _committed_at",
-        f"{row}._carried AS _carried",
+        f"{decoded_column(table, '_carried')} AS _carried",
     )
 
 

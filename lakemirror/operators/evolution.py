@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import literal_rows, union_all
 from lakemirror.functions import payload
 from lakemirror.model import PLAIN_NAME, Publication, Table
-from lakemirror.operators.changes import row_column
+from lakemirror.operators.changes import decoded_column
 from lakemirror.operators.ordered import as_of_join, following
 from lakemirror.storage.files import materialize
 
@@ -34,7 +34,7 @@ def unknown_members(publication: Publication) -> Column:
 def blanks_column(publication: Publication) -> str | None:
     """SQL for whether a validated change leaves out a column and so blanks it; None if there is no such column."""
     lacks = (
-        f"table_name = '{table.name}' AND NOT array_contains({row_column(table)}._carried, '{field.name}')"
+        f"table_name = '{table.name}' AND NOT array_contains({decoded_column(table, '_carried')}, '{field.name}')"
         for table in publication.tables
         for field in table.fields
         if field.blank_if_absent

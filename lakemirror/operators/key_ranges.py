@@ -9,7 +9,7 @@ from lakemirror.frames import in_parallel, union_all
 from lakemirror.operators.ordered import Cuts
 
 # Ranges are joined up from this many sampled slices each, which keeps their sizes within a fraction of a percent.
-SLICES_PER_RANGE = 256
+SLICES_PER_RANGE = 128
 
 
 def balanced_ranges(keys: Mapping[str, DataFrame], ranges: int) -> DataFrame:

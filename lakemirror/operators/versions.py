@@ -75,6 +75,7 @@ class VersionedTables(ABC):
         return union_all(keys_only(self.versions(table.name), table) for table in self.publication.tables)
 
 
-def keys_only(versions: DataFrame, table: Table) -> DataFrame:
+def keys_only(versions: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """Versions in a layout that all tables share: without their values, but for any `extra` SQL expressions."""
     identity = (f"'{table.name}' AS table_name", f"`{table.key}` AS row_key")
-    return versions.selectExpr(*identity, "_version", "_is_deleted", "_op", "_flow", "_committed_at")
+    return versions.selectExpr(*identity, "_version", "_is_deleted", "_op", "_flow", "_committed_at", *extra)

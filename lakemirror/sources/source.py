@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import fits_one_task, in_parallel, input_bytes, union_all
-from lakemirror.model import Publication
-from lakemirror.operators.changes import route, snapshot_versions, validate, versions_in
+from lakemirror.model import Publication, Table
+from lakemirror.operators.changes import decoded_column, route, snapshot_versions, validate, versions_in
 from lakemirror.operators.constraints import assert_filled
 from lakemirror.operators.versions import keys_only
 from lakemirror.shop import SHOP
@@ -100,9 +100,22 @@ class Source(ChangeHistory):
         stored = in_parallel(self.spark, lambda name: materialize(versions_in(feed, self.publication, name)), names)
         return replace(self, _decoded=dict(zip(names, stored, strict=True)))
 
-    def key_versions(self, repeats: bool = False) -> DataFrame:
-        """The versions of all tables without their values, from a single pass over the feed."""
-        snapshots = [keys_only(self.snapshot_versions(table.name), table) for table in self.publication.tables]
+    def key_versions(self, repeats: bool = False, **values: Callable[[Table], str]) -> DataFrame:
+        """The versions of all tables under `table_name` and `row_key`, from a single pass over the feed.
+
+        Each of `values` adds a column. Given a table, it returns SQL over that table's `decoded_column`s.
+        """
+        tables = self.publication.tables
+
+        def snapshot(table: Table) -> DataFrame:
+            as_decoded = {name: decoded_column(table, name) for name in table.field_names}
+            rows = self.snapshot_versions(table.name).withColumnsRenamed(as_decoded)
+            return keys_only(rows, table, *(f"{value(table)} AS {name}" for name, value in values.items()))
+
+        def by_table(value: Callable[[Table], str]) -> str:
+            branches = " ".join(f"WHEN '{table.name}' THEN {value(table)}" for table in tables)
+            return f"CASE table_name {branches} END"
+
         accepted = self.validated().where("reason IS NULL")
         changes = accepted.selectExpr(
             "table_name",
@@ -112,8 +125,9 @@ class Source(ChangeHistory):
             "op AS _op",
             "flow_name AS _flow",
             "commit_ts AS _committed_at",
+            *(f"{by_table(value)} AS {name}" for name, value in values.items()),
         )
-        return union_all([*snapshots, changes if repeats else changes.distinct()])
+        return union_all([*in_parallel(self.spark, snapshot, tables), changes if repeats else changes.distinct()])
 
     def outline(self, name: str | None = None) -> DataFrame:
         """How the changes of one table, or of all, are spread over keys. No payload is read for this."""

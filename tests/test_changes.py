@@ -8,7 +8,7 @@ import pytest
 
 from lakemirror.functions import plain_payload
 from lakemirror.model import FIELD_TYPES, Field, Publication, Table
-from lakemirror.operators.changes import accept, route, to_feed, to_versions, validate
+from lakemirror.operators.changes import accept, decoded_column, route, to_feed, to_versions, validate
 from lakemirror.operators.repeats import once_each
 from lakemirror.shop import PAYMENTS, PRODUCTS, SHOP, SNAPSHOT_LSN
 from tests.comparing import rows_of
@@ -57,7 +57,8 @@ def test_a_required_column_needs_a_value_of_its_own_type(frame):
 def test_times_are_the_instants_that_their_offsets_denote(frame):
     spellings = ["01:30:00Z", "01:30Z", "07:00:00.000000+05:30", "07:00:00+0530", "00:30:00-01", "01:30:00.0000009Z"]
     decoded = judged(frame, [payload(at=f'"2026-03-08T{text}"') for text in spellings])
-    assert rows_of(decoded, "things_row.at") == [(datetime(2026, 3, 8, 1, 30, tzinfo=UTC),)] * len(spellings)
+    moment = datetime(2026, 3, 8, 1, 30, tzinfo=UTC)
+    assert rows_of(decoded, decoded_column(THINGS, "at")) == [(moment,)] * len(spellings)
 
 
 def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(frame, monkeypatch):
@@ -85,8 +86,7 @@ def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(frame, monkeypat
     assert routed.where(plain_payload.is_plain_sql(table)).count() > 500
     with_shortcut = validate(routed, [table])
     monkeypatch.setattr(plain_payload, "is_plain_sql", lambda table: "false")
-    columns = ("lsn", "payload", "reason", "column_name", "things_row.*")
-    assert rows_of(with_shortcut, *columns) == rows_of(validate(routed, [table]), *columns)
+    assert rows_of(with_shortcut) == rows_of(validate(routed, [table]))
 
 
 def test_reasons_apply_in_order_and_a_delete_needs_only_its_key(frame):

@@ -19,6 +19,11 @@ def test_a_payload_is_parsed_once_however_many_conditions_follow(spark, shop_dir
     assert plan_of(versions).count("from_json(") == 1
 
 
+def test_only_the_fields_that_a_query_uses_are_cut_out_of_a_payload(spark, shop_dir):
+    plan = plan_of(Source(spark, shop_dir).live("orders").select("customer_id", "status"))
+    assert re.findall(r'regexp_extract\(payload#\d+, "(\w+)', plan) == ["customer_id", "status"]
+
+
 def test_a_lookup_by_key_reaches_both_scans(spark, shop_dir):
     plan = plan_of(Source(spark, shop_dir).latest("orders").where("order_id = 1"))
     assert "EqualTo(order_id,1)" in plan
