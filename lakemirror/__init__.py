@@ -1 +1,9 @@
 """Mirror database tables into Parquet by change data capture, and keep business tables over them correct."""
+
+from lakemirror.model import Field, Publication, Table
+from lakemirror.plans.views import View
+from lakemirror.session import build_session
+from lakemirror.sources.source import Source
+from lakemirror.warehouse import Warehouse
+
+__all__ = ["Field", "Publication", "Source", "Table", "View", "Warehouse", "build_session"]

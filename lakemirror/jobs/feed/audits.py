@@ -18,7 +18,11 @@ SKETCH_BITS = 14
 
 
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost changes: inserts of rows that exist, and updates or deletes of rows that do not."""
+    """Signs of lost changes: inserts of rows that exist, and updates or deletes of rows that do not.
+
+    Each change is held against the version just below it. The mirror stores such changes like any other, so only this
+    report shows that something between them never arrived.
+    """
     source = Source(spark, data_dir)
     chained = running(
         source.key_versions(),
@@ -38,7 +42,11 @@ def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def torn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions of which some changes were accepted and others rejected, so that the mirror holds only a part."""
+    """Transactions of which some changes were accepted and others rejected, so that the mirror holds only a part.
+
+    An order without one of its items looks valid by itself. Each row names the tables on either side of the tear, which
+    is where to look when repairing it.
+    """
     changes = Source(spark, data_dir).validated().selectExpr(
         "txn_id", "lsn", "commit_ts", "table_name", "reason IS NULL AS sound"
     )
@@ -58,7 +66,11 @@ def torn_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often updates really alter each column, found by comparing every update with the version before it."""
+    """How often updates really alter each column, found by comparing every update with the version before it.
+
+    The feed carries only whole rows, so it cannot say this itself. Values are compared, not their spelling in the
+    payload, and an update of a row that did not exist is skipped.
+    """
     source = Source(spark, data_dir)
 
     def as_texts(table: Table) -> str:
@@ -84,7 +96,11 @@ def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many distinct rows change per table, each day and to date: a guide to when compaction pays off."""
+    """Roughly how many distinct rows change per table, each day and to date: a guide to when compaction pays off.
+
+    Many changes to few keys mean many superseded versions. Keys are counted in mergeable sketches, so the running
+    figure needs no second pass; `changes` is exact.
+    """
     changes = Source(spark, data_dir).changes("table_name", "row_key", "commit_ts")
     days = changes.groupBy("table_name", utc_day("commit_ts").alias("day")).agg(
         F.expr("count(*) AS changes"), F.expr(f"hll_sketch_agg(row_key, {SKETCH_BITS}) AS keys")
@@ -100,7 +116,11 @@ def changed_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
-    """The rows that account for at least `percent` of their table's changes. The counts are exact."""
+    """The rows that account for at least `percent` of their table's changes. The counts are exact.
+
+    A row that is rewritten all day bloats the mirror and slows every consumer, and is usually a fault in the
+    application.
+    """
     keys = Source(spark, data_dir).changes("table_name", "row_key").groupBy("table_name", "row_key").count()
     totals = keys.groupBy("table_name").agg(F.expr("sum(count) AS table_changes"))
     # There is at most one total per published table.

@@ -82,7 +82,11 @@ def _effects(stored: DataFrame, changes: DataFrame) -> dict[str | None, Row]:
 
 
 def stage_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage each UTC day's accepted changes as files per table, and return the manifest of what was written."""
+    """Stage each UTC day's accepted changes as files per table, and return the manifest of what was written.
+
+    The manifest tells a bulk load what to expect of each day and table. It is read back from the files and committed
+    with them. A late change belongs to the day on which it was committed.
+    """
     store = Store(work_folder(spark, work_dir) / "staged-daily")
     staged = stage(Source(spark, data_dir).feed(), SHOP, utc_day("commit_ts"), store)
     written = staged.read("changes").withColumn("file", F.input_file_name())
@@ -105,7 +109,11 @@ def stage_batches(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def load_staged(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage the changes of order items by week, load each week exactly once, and return the load log."""
+    """Stage the changes of order items by week, load each week exactly once, and return the load log.
+
+    The table starts from the snapshot. Each row of the log gives a week's changes and the size of the table after its
+    load, in versions and in live rows.
+    """
     home, source = work_folder(spark, work_dir), Source(spark, data_dir, SHOP.only("order_items"))
     staged, mirror = together(
         spark,

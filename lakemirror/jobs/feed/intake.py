@@ -21,7 +21,11 @@ _SET_ASIDE = "set-aside"
 
 
 def change_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the feed from JSON-lines files, and give every accepted change of payments as a typed row."""
+    """Stream the feed from JSON-lines files, and give every accepted change of payments as a typed row.
+
+    This is the way in for capture tools that write text. The stored feed is first written out in that form. A delete
+    has only its key, and unsound changes are quarantined without stopping the stream.
+    """
     home = work_folder(spark, work_dir)
     feed = Source(spark, data_dir).replay(home, batches=1, file_format="json")
     state = Mirror(home / "payment-changes", SHOP.only("payments")).create().follow(feed)
@@ -40,7 +44,11 @@ def change_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def changes_to_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append each accepted change of order items to a mirror table, as a whole row or a tombstone, and list them."""
+    """Append each accepted change of order items to a mirror table, as a whole row or a tombstone, and list them.
+
+    Nothing carries over from one version to the next and none is dropped for being superseded, which is what lets
+    changes arrive in any order.
+    """
     mirror = Mirror(work_folder(spark, work_dir) / "item-changes", SHOP.only("order_items")).create()
     state = mirror.sync(Batch(Source(spark, data_dir).feed()))
     return state.versions("order_items").selectExpr(
@@ -59,7 +67,11 @@ def changes_to_versions(spark: SparkSession, data_dir: str, work_dir: str | None
 def publication_routing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, publication: Publication = SHOP
 ) -> DataFrame:
-    """Write each published table's sound changes to its destination, and account for every change in the feed."""
+    """Write each published table's sound changes to its destination, and account for every change in the feed.
+
+    There is one row per source table in the feed. A table that is not listed has no destination and none of its changes
+    goes anywhere, so a new table at the source is never replicated by accident.
+    """
     feed, outputs = Source(spark, data_dir).feed(), [*publication.names, _SET_ASIDE]
     routed = Store(work_folder(spark, work_dir) / "routed").publish_split(
         outputs, _judged(feed, publication), F.expr(f"IF(reason IS NULL, table_name, '{_SET_ASIDE}')")
@@ -85,7 +97,11 @@ def publication_routing(
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the feed into accepted and unusable changes, and list the latter with their reason and original content."""
+    """Split the feed into accepted and unusable changes, and list the latter with their reason and original content.
+
+    One bad row must neither stop replication nor vanish. Each published change after the snapshot ends up in exactly
+    one of the two tables, however often it was delivered.
+    """
     stored = Store(work_folder(spark, work_dir) / "checked").publish_split(
         ["accepted", "quarantine"],
         _judged(Source(spark, data_dir).feed(), SHOP),

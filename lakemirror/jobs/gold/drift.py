@@ -13,7 +13,10 @@ _BEFORE_ANY_TIME = -(2**63)
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer, the error of summing every order version as it arrives instead of only the latest."""
+    """Per customer, the error of summing every order version as it arrives instead of only the latest.
+
+    An order of 1,000 that is paid, shipped and cancelled counts 2,000 in the naive sum and nothing in the true one.
+    """
     versions = Source(spark, data_dir).versions("orders", "customer_id", "status", "order_total_cents")
     entries = versions.selectExpr("*", f"IF({COUNTS_AS_SALE}, order_total_cents, NULL) AS cents")
     last = entries.groupBy("order_id").agg(
@@ -30,7 +33,11 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_join_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose customer details would be out of date if they were only looked up when the order is written."""
+    """Orders whose customer details would be out of date if they were only looked up when the order is written.
+
+    A customer's change writes no order, so such a join never learns of it. Each row has the details as of the order's
+    version and as they are now.
+    """
     source = Source(spark, data_dir)
     orders = source.live("orders").select("order_id", "customer_id", "_version")
     customers = source.versions("customers", "email", "country").selectExpr(
@@ -58,7 +65,11 @@ def stale_join_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the category that a product was in when sold and the one it is in now, which is what gold uses."""
+    """Revenue by the category that a product was in when sold and the one it is in now, which is what gold uses.
+
+    Rows whose two categories differ are the revenue that moving products has restated. The category at sale is null if
+    the item is older than every version of its product.
+    """
     source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").select(

@@ -27,17 +27,29 @@ LAST_FULL_REFRESH = datetime(2026, 4, 11, tzinfo=UTC)
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish every live order with its customer's current details, its item totals and the amount paid."""
+    """Publish every live order with its customer's current details, its item totals and the amount paid.
+
+    This is the wide table that most dashboards start from. Cancelled orders stay, a missing customer gives empty text,
+    and only payments that succeeded count as paid.
+    """
     return _publish(spark, data_dir, work_dir, ORDERS_ENRICHED)
 
 
 def customer_ltv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each customer's order count and lifetime value, which forgets cancelled and deleted orders."""
+    """Publish each customer's order count and lifetime value, which forgets cancelled and deleted orders.
+
+    Value is the sum of order totals, pending orders included, and the average is cut toward zero. Customers without
+    orders stay, so the table always has one row per live customer.
+    """
     return _publish(spark, data_dir, work_dir, CUSTOMER_LTV)
 
 
 def daily_revenue_by_category(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish orders, units and revenue per UTC day and current category."""
+    """Publish orders, units and revenue per UTC day and current category.
+
+    Revenue is the sum of the items at the prices they were sold for, on the day their order was created. An order
+    counts once in each of its categories, so order counts do not add up across them.
+    """
     return _publish(spark, data_dir, work_dir, DAILY_REVENUE)
 
 
@@ -48,7 +60,11 @@ def _publish(spark: SparkSession, data_dir: str, work_dir: str | None, view: Vie
 
 
 def gold_redeploy(spark: SparkSession, data_dir: str, work_dir: str | None = None, deployments: int = 2) -> DataFrame:
-    """Deploy all gold views over the mirror, and again over themselves, and report each view's refresh state."""
+    """Deploy all gold views over the mirror, and again over themselves, and report each view's refresh state.
+
+    Gold holds nothing that cannot be derived again, so deploying is also how a changed definition is rolled out. It
+    fails before writing anything if a mirror table is missing or a view is invalid.
+    """
     warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
     for _ in range(deployments):
         warehouse.deploy_gold()
@@ -133,7 +149,11 @@ def gold_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_refresh_changed_days(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, since: datetime = LAST_FULL_REFRESH
 ) -> DataFrame:
-    """Bring daily revenue as stored at `since` up to date by replacing only the affected days, showing both figures."""
+    """Bring daily revenue as stored at `since` up to date by replacing only the affected days, showing both figures.
+
+    A full refresh costs as much as the whole history. This gives the same table, even though a change can reach a day
+    of any age: a redated order leaves its old day, and a moved product restates every day it sold on.
+    """
     now = Source(spark, data_dir).decoded(*DAILY_REVENUE.inputs)
     known = f"_committed_at < {instant(since)}"
     then = now.keeping(lambda changes: changes.where(known))

@@ -22,7 +22,11 @@ CUTOFFS = (datetime(2026, 3, 8, tzinfo=UTC), datetime(2026, 3, 22, tzinfo=UTC),
 
 
 def customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by lifetime value, highest first, with a running total."""
+    """Rank all customers by lifetime value, highest first, with a running total.
+
+    The running total shows how few customers bring in most of the money. Ties go to the lower id, so ranks have no
+    gaps.
+    """
     customers = CUSTOMER_LTV.over(Source(spark, data_dir)).selectExpr(
         "customer_id", "email", "lifetime_value_cents", "-lifetime_value_cents AS highest_first"
     )
@@ -37,7 +41,10 @@ def customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Each category's best-selling products by revenue."""
+    """Each category's best-selling products by revenue.
+
+    Items count exactly as in daily revenue, so this explains its figures. Ties go to the lower product id.
+    """
     source = Source(spark, data_dir)
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi")
@@ -61,7 +68,10 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5)
 
 
 def open_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders still in progress, by their status and their customer's current country; null if the customer is gone."""
+    """Orders still in progress, by their status and their customer's current country; null if the customer is gone.
+
+    This is the fulfilment backlog. When a customer moves, all of their open orders move with them.
+    """
     source = Source(spark, data_dir)
     # With one row per customer and status, a busy customer is no hot key and distinct customers are a plain count.
     per_customer = source.live("orders").where(f"status IN {OPEN_STATUSES}").groupBy("customer_id", "status").agg(
@@ -77,7 +87,11 @@ def open_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose total, items and payments disagree, which explains gaps between lifetime value, revenue and cash."""
+    """Orders whose total, items and payments disagree, which explains gaps between lifetime value, revenue and cash.
+
+    Nothing is due on a pending or cancelled order, so one that is cancelled but still paid shows a positive payment
+    gap. Orders that balance have no row.
+    """
     source = Source(spark, data_dir)
     orders = with_order_totals(source.live("orders"), source.live("order_items"), source.live("payments"))
     balances = orders.selectExpr(
@@ -93,7 +107,11 @@ def order_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_ltv_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
-    """Lifetime value as it stood at earlier moments, knowing only the changes committed before each."""
+    """Lifetime value as it stood at earlier moments, knowing only the changes committed before each.
+
+    Gold is overwritten at every refresh; this reproduces what it showed, for instance at the close of a period. Later
+    cancellations do not alter an earlier cutoff's rows.
+    """
     source = Source(spark, data_dir)
     customers = live_at(source.deliveries("customers"), "customer_id", cutoffs)
     orders = live_at(source.deliveries("orders"), "order_id", cutoffs)

@@ -10,7 +10,10 @@ from lakemirror.sources.source import Source
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's highest version. A deleted product shows as a tombstone."""
+    """Each product's highest version. A deleted product shows as a tombstone.
+
+    Use this rather than the live rows when a deletion has to be seen. The version number alone decides, not any time.
+    """
     return Source(spark, data_dir).latest("products").selectExpr(
         "product_id",
         "_version AS version",
@@ -24,7 +27,11 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders as the source has them now."""
+    """The orders as the source has them now.
+
+    Each comes whole from its highest version. A deleted order shows no older one, and an update of an unknown key
+    creates it.
+    """
     return Source(spark, data_dir).live("orders").selectExpr(
         "order_id",
         "customer_id",
@@ -37,7 +44,10 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of all tables that are now deleted, so that copies further downstream can drop them too."""
+    """The keys of all tables that are now deleted, so that copies further downstream can drop them too.
+
+    `last_live_version` is where the row's final content can be found; it is null if the mirror only ever saw deletes.
+    """
     keys = Source(spark, data_dir).key_versions(repeats=True).groupBy("table_name", "row_key").agg(
         F.expr("max(_version) AS deleted_version"),
         F.expr("max_by(_committed_at, _version) AS deleted_at"),
@@ -47,7 +57,11 @@ def deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every product, with its price, its category and the period in which it held."""
+    """Every version of every product, with its price, its category and the period in which it held.
+
+    This is a slowly changing dimension for asking what a product cost at some time. A snapshot row has no start, and
+    the last version no end.
+    """
     source = Source(spark, data_dir)
     periods = running(
         source.versions("products", "category_id", "price_cents", "_committed_at"),

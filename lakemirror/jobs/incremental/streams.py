@@ -29,7 +29,11 @@ MERGE_BOUNDARIES = (datetime(2026, 3, 15, tzinfo=UTC), datetime(2026, 3, 29, tzi
 def stream_gold_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, refresh_seconds: float = REFRESH_SECONDS
 ) -> DataFrame:
-    """Keep all three gold tables following the mirror as batches land, and return the last published daily revenue."""
+    """Keep all three gold tables following the mirror as batches land, and return the last published daily revenue.
+
+    Gold is refreshed at most once per `refresh_seconds` and once more at the end, always from a single commit of the
+    mirror. A failed refresh is logged and does not stop the stream.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     source = warehouse.source
     mirror, feed = together(
@@ -47,7 +51,11 @@ def stream_gold_refresh(
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the latest version of every changed payment in streaming state, whatever order its changes arrive in."""
+    """Keep the latest version of every changed payment in streaming state, whatever order its changes arrive in.
+
+    This serves consumers that want each key's new state as it changes, without a snapshot. Deleted keys stay as
+    tombstones.
+    """
     home = work_folder(spark, work_dir)
     state = follow_latest_state(Source(spark, data_dir).replay(home), SHOP, "payments", home / "payment-state")
     return state.selectExpr(
@@ -63,7 +71,11 @@ def stream_latest_state(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_ltv_retractions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Maintain lifetime value by signed corrections as orders are edited, reassigned, cancelled or deleted."""
+    """Maintain lifetime value by signed corrections as orders are edited, reassigned, cancelled or deleted.
+
+    The cost of a batch follows the orders that it changes, not the size of the table. There is a row for each customer
+    id with an order that counts, whether or not that customer exists.
+    """
     home, source = work_folder(spark, work_dir), Source(spark, data_dir)
     totals = LifetimeTotals(home / "lifetime-totals", SHOP)
     _, feed = together(spark, lambda: totals.create(source.snapshot_versions("orders")), lambda: source.replay(home))
@@ -71,7 +83,10 @@ def stream_ltv_retractions(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_orders_enriched(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Maintain enriched orders by rewriting only those that a change to an order, customer, item or payment affects."""
+    """Maintain enriched orders by rewriting only those that a change to an order, customer, item or payment affects.
+
+    The result equals a full refresh. Items and payments that arrive before their order count once it comes.
+    """
     home, source = work_folder(spark, work_dir), Source(spark, data_dir)
     orders = EnrichedOrders(home / "enriched-orders", SHOP)
     _, feed = together(spark, lambda: orders.create(source.snapshot_only()), lambda: source.replay(home))
@@ -81,7 +96,11 @@ def stream_orders_enriched(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count inserts, updates, deletes, rejects and redeliveries per table and UTC hour as the feed arrives."""
+    """Count inserts, updates, deletes, rejects and redeliveries per table and UTC hour as the feed arrives.
+
+    A jump in rejects points to a schema change, and one in redeliveries to a restarting producer. The five counts add
+    up to the rows delivered, and a late row counts in the hour of its commit.
+    """
     home = work_folder(spark, work_dir)
     return ChangeRates(home / "change-rates", SHOP).follow(Source(spark, data_dir).replay(home)).rates()
 

@@ -15,12 +15,20 @@ from lakemirror.storage.files import materialize
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every required column that an incoming insert or update leaves without a value."""
+    """Every required column that an incoming insert or update leaves without a value.
+
+    Such changes are quarantined, and this says which columns are to blame. An `absent` member suggests a schema change,
+    a `null` one a relaxed constraint.
+    """
     return missing_values(Source(spark, data_dir).routed(), SHOP)
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live rows with negative money, a quantity below one, or an unknown status or payment method."""
+    """Live rows with negative money, a quantity below one, or an unknown status or payment method.
+
+    The mirror stores such values as they come, and gold counts them. A fault that a later version corrected is not
+    reported.
+    """
     source = Source(spark, data_dir)
     return union_all(
         _of_table(name, broken_rules(source.live(name), SHOP[name].key, rules)) for name, rules in VALUE_RULES.items()
@@ -28,7 +36,11 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category names, emails and SKUs that several live rows hold. Fails if a key itself has several live rows."""
+    """Category names, emails and SKUs that several live rows hold. Fails if a key itself has several live rows.
+
+    Values are compared exactly, so those that differ in case or white space are distinct. A duplicate usually means
+    that a delete or update was lost.
+    """
     source = Source(spark, data_dir)
 
     def check(name: str, column: str) -> DataFrame:
@@ -40,7 +52,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live rows that refer to a parent which was deleted or never existed."""
+    """Live rows that refer to a parent which was deleted or never existed.
+
+    Gold's joins drop or blank such rows without a word. Only the direct parent matters, and an item can give two rows.
+    """
     links = {SHOP[parent].key: partial(_field_or_null, SHOP[parent].key) for _, parent in FOREIGN_KEYS}
     versions = Source(spark, data_dir).key_versions(repeats=True, **links)
     # Most tables are both child and parent, so all are collapsed once, together.

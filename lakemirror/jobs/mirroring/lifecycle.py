@@ -23,7 +23,11 @@ _FROM_THE_START = replace(SHOP, snapshot_lsn=-(2**63))
 
 
 def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the snapshot, follow the feed to its end, and show each key's highest version and how many it has."""
+    """Copy the snapshot, follow the feed to its end, and show each key's highest version and how many it has.
+
+    This is the job that everything else builds on. It is safe to run at any time: an existing mirror carries on from
+    its recorded position, and the result does not depend on how the feed was ordered, repeated or batched.
+    """
     stored = Warehouse(spark, data_dir, work_dir).sync().key_versions()
     return stored.groupBy("table_name", "row_key").agg(
         F.expr("max(_version) AS version"),
@@ -33,7 +37,11 @@ def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Make a snapshot-only mirror, replacing any earlier one, and describe each table as it was stored."""
+    """Make a snapshot-only mirror, replacing any earlier one, and describe each table as it was stored.
+
+    Use it for tables that never change, or to check a copy before streaming starts. All six tables appear together, and
+    not at all if one of them does not fit its declared schema.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     state = warehouse.mirror.load_snapshot(warehouse.source.checked_snapshot)
 
@@ -53,13 +61,21 @@ def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def snapshot_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
-    """Plan a parallel copy: split each snapshot table into key ranges that hold nearly the same number of rows."""
+    """Plan a parallel copy: split each snapshot table into key ranges that hold nearly the same number of rows.
+
+    Keys have wide gaps, so ranges of equal width would give one reader almost everything. The boundaries come from a
+    sample, but each range's bounds and row count are exact.
+    """
     source = Source(spark, data_dir)
     return balanced_ranges({table.name: source.snapshot(table.name).select(table.key) for table in SHOP.tables}, ranges)
 
 
 def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every key across the handoff: which changes the snapshot already held, and what the rest did."""
+    """Account for every key across the handoff: which changes the snapshot already held, and what the rest did.
+
+    There is one row per table, in which `live_rows` equals `snapshot_rows` plus `keys_added` minus `keys_removed`. That
+    balance shows that nothing was lost or applied twice where the stream took over.
+    """
     events = Source(spark, data_dir, _FROM_THE_START).key_versions()
     streamed = f"_op IS NOT NULL AND _version > {SHOP.snapshot_lsn}"
     keys = events.groupBy("table_name", "row_key").agg(
@@ -83,7 +99,11 @@ def snapshot_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def micro_batch_sync(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval_seconds: float = 0.1
 ) -> DataFrame:
-    """Sync the feed in one batch per interval, and sum up the mirror's own log of what each batch stored."""
+    """Sync the feed in one batch per interval, and sum up the mirror's own log of what each batch stored.
+
+    Batching turns a trickle of changes into one bulk write per table. The result has a row per flow and table; only
+    `batches` depends on where the batches happened to be cut.
+    """
     home = work_folder(spark, work_dir)
     mirror = Mirror(home / "changes-only", SHOP).create()
     state = mirror.follow(Source(spark, data_dir).replay(home), interval_seconds)
@@ -97,7 +117,11 @@ def micro_batch_sync(
 
 
 def compact_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the mirror with only each key's highest version, tombstones included, and report what that saved."""
+    """Rewrite the mirror with only each key's highest version, tombstones included, and report what that saved.
+
+    Every read has to skip superseded versions, so compaction makes all later ones cheaper. Live rows stay the same, but
+    the history is gone. Readers keep the old tables until all new ones are complete.
+    """
     warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
     keys = warehouse.mirror.read().key_versions().groupBy("table_name", "row_key").count()
     after = warehouse.compact()

@@ -33,7 +33,11 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def slot_growth_alerts(spark: SparkSession, data_dir: str, alert_bytes: int = ALERT_BYTES) -> DataFrame:
-    """One alert per unbroken run of samples in which a slot retained too much log; `cleared_at` is null while open."""
+    """One alert per unbroken run of samples in which a slot retained too much log; `cleared_at` is null while open.
+
+    Grouping samples into episodes pages someone once per stall instead of once per sample. Failed readings neither
+    start nor end one.
+    """
     samples = _readings(Source(spark, data_dir))
     clearing = f"IF(slot_size > {alert_bytes}, NULL, struct(sample_id, updated_at))"
     ahead = running(samples, ["slot_name"], ["updated_at", "sample_id"], outline=samples, cleared=following(clearing))
@@ -53,7 +57,11 @@ def slot_growth_alerts(spark: SparkSession, data_dir: str, alert_bytes: int = AL
 
 
 def slot_growth_forecast(spark: SparkSession, data_dir: str, budget_bytes: int = DISK_BUDGET_BYTES) -> DataFrame:
-    """Fit each slot's growth since it last shrank, and forecast the hours until it fills the source's disk budget."""
+    """Fit each slot's growth since it last shrank, and forecast the hours until it fills the source's disk budget.
+
+    A stalled consumer makes the source keep its log without limit, and this says how long there is to react. There is
+    no forecast unless the slot is growing.
+    """
     samples = materialize(
         _readings(Source(spark, data_dir))
         .groupBy("slot_name", "updated_at")
@@ -83,7 +91,11 @@ def _readings(source: Source) -> DataFrame:
 
 
 def backlog_drain_rounds(spark: SparkSession, data_dir: str, batch_changes: int = 25) -> DataFrame:
-    """Plan how each flow drains its backlog in batches of up to `batch_changes` that never split a transaction."""
+    """Plan how each flow drains its backlog in batches of up to `batch_changes` that never split a transaction.
+
+    Transactions are taken in log order, and one that is larger than the limit gets a batch to itself. `last_lsn` and
+    `remaining` say where the flow stands after each.
+    """
     source = Source(spark, data_dir)
     backlog = waiting(source.feed(), confirmed_positions(source.read("sync_batches")), SHOP.snapshot_lsn)
     changes = accept(backlog, SHOP).select("flow_name", "txn_id", "lsn").distinct()
@@ -139,7 +151,11 @@ def predict_durations(training: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def batch_duration_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """Learn how long a sync batch takes from earlier batches, and show prediction and outcome for the later ones."""
+    """Learn how long a sync batch takes from earlier batches, and show prediction and outcome for the later ones.
+
+    With the plan from `backlog_drain_rounds`, this estimates how long catching up will take. The batches shown have no
+    part in the training.
+    """
     batches = finished(Source(spark, data_dir).read("sync_batches")).select(
         "batch_id",
         "flow_name",
@@ -152,7 +168,10 @@ def batch_duration_model(spark: SparkSession, data_dir: str, train_before: datet
 
 
 def refresh_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each view's refresh time to its size, and estimate the size at which a refresh takes its whole interval."""
+    """Fit each view's refresh time to its size, and estimate the size at which a refresh takes its whole interval.
+
+    Beyond that size a full refresh cannot keep pace, and the view should be maintained incrementally instead.
+    """
     refreshes = Source(spark, data_dir).read("view_refreshes").where(
         f"{GOLD_REFRESH} AND {SUCCEEDED} AND written_rows IS NOT NULL"
     )

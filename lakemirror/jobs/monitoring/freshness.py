@@ -19,7 +19,11 @@ PERCENTILE_ACCURACY = 2000
 
 
 def row_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted change's delay from its commit to the end of the batch that stored it; null while it waits."""
+    """Every accepted change's delay from its commit to the end of the batch that stored it; null while it waits.
+
+    A change's batch is the first finished one of its flow that reaches its position, so a crashed batch and its retry
+    never count twice.
+    """
     lags = _lags(Source(spark, data_dir), "table_name", "row_key")
     return lags.selectExpr(
         "lsn", "flow_name", "table_name", "row_key", "batch.batch_id", "batch.end_time AS synced_at", "lag_ms"
@@ -27,7 +31,11 @@ def row_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of the delay from commit to sync, per table and UTC day."""
+    """Approximate percentiles of the delay from commit to sync, per table and UTC day.
+
+    Averages hide outages; the upper percentiles show them. The count and the maximum are exact, and changes that still
+    wait are left out.
+    """
     lags = _lags(Source(spark, data_dir), "table_name").where("lag_ms IS NOT NULL")
     days = lags.groupBy("table_name", utc_day("commit_ts").alias("day")).agg(
         F.expr("count(*) AS changes"),
@@ -81,7 +89,11 @@ def convergence_report(spark: SparkSession, data_dir: str, deadline_ms: int = 90
 
 
 def silent_outages(spark: SparkSession, data_dir: str, stall_seconds: int = 60) -> DataFrame:
-    """Times when changes waited too long, flagged `silent` if no error was logged, as when a worker is killed."""
+    """Times when changes waited too long, flagged `silent` if no error was logged, as when a worker is killed.
+
+    Each row is a batch whose oldest change waited over `stall_seconds`. A null `batch_id` stands for a flow's changes
+    that are still waiting at the end of the feed.
+    """
     source = Source(spark, data_dir)
     changes = with_batch(source.changes("flow_name", "commit_ts"), source.read("sync_batches"), source.feed())
     feed_end = source.feed().agg(F.max("commit_ts")).scalar()
@@ -103,7 +115,11 @@ def silent_outages(spark: SparkSession, data_dir: str, stall_seconds: int = 60)
 
 
 def gold_stale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a gold view served stale data because its refreshes kept failing."""
+    """The periods in which a gold view served stale data because its refreshes kept failing.
+
+    Each row is an unbroken run of failures, between the last good refresh and the recovery, if there was one. Use it to
+    tell which reports were read from old data.
+    """
     attempts = Source(spark, data_dir).read("view_refreshes").where(f"{GOLD_REFRESH} AND finished_at IS NOT NULL")
     attempts = attempts.selectExpr(
         "flow_name", "view_name", "started_at", "refresh_id", "finished_at", "error_text = '' AS ok"

@@ -13,25 +13,39 @@ from lakemirror.warehouse import Warehouse
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flow, how far the applied log position trails the source's."""
+    """Per flow, how far the applied log position trails the source's.
+
+    Only finished batches confirm a position; a flow without one stands at the snapshot. The lag is in log positions.
+    """
     source = Source(spark, data_dir)
     return status.lag_per_flow(source.feed(), source.read("sync_batches"), SNAPSHOT_LSN)
 
 
 def recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five latest sync batches with their size and duration."""
+    """The five latest sync batches with their size and duration.
+
+    A batch without a duration is still running or has crashed.
+    """
     return status.latest_batches(Source(spark, data_dir).read("sync_batches"))
 
 
 def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes synced into each table so far."""
+    """The inserts, updates and deletes synced into each table so far.
+
+    A table whose `last_updated_at` falls behind the others has gone quiet or is stuck. Changes that are still waiting
+    do not count.
+    """
     source = Source(spark, data_dir)
     changes = source.changes("flow_name", "table_name", "op")
     return status.counts_per_table(with_batch(changes, source.read("sync_batches"), source.feed()))
 
 
 def retained_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flow, the unconsumed log that the source must keep. It fills the source's disk, so alert on this."""
+    """Per flow, the unconsumed log that the source must keep. It fills the source's disk, so alert on this.
+
+    The source keeps every record, so unpublished and unsound ones count too. The latest sample of the flow's slot is
+    shown beside the figure measured from the feed.
+    """
     source = Source(spark, data_dir)
     return status.backlog_per_flow(
         source.feed(), source.read("sync_batches"), source.read("slot_samples"), SNAPSHOT_LSN
@@ -39,17 +53,27 @@ def retained_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten latest log entries that are not routine information."""
+    """The ten latest log entries that are not routine information.
+
+    An empty list does not prove health, because a killed worker logs nothing; see `silent_outages`.
+    """
     return status.latest_errors(Source(spark, data_dir).read("flow_log"))
 
 
 def refresh_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gold view's last success, retries and exception."""
+    """Each gold view's last success, retries and exception.
+
+    A view whose refreshes fail keeps serving its last result and looks fine to its readers, so alert on this instead.
+    """
     return status.health_per_view(Source(spark, data_dir).read("view_refreshes"), REFRESH_SECONDS)
 
 
 def mirror_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report of lag, recent batches, change counts, slot size, errors and, if gold exists, its health."""
+    """One report of lag, recent batches, change counts, slot size, errors and, if gold exists, its health.
+
+    Every line has a section, a subject, and where they apply an amount, a time and a detail. A section with nothing to
+    show has no lines.
+    """
     source = Source(spark, data_dir)
     sections = {
         "lag": replication_lag(spark, data_dir),
@@ -64,7 +88,11 @@ def mirror_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Sync the mirror and refresh gold once, then report on both from the logs that they keep themselves."""
+    """Sync the mirror and refresh gold once, then report on both from the logs that they keep themselves.
+
+    The lines are laid out as in `mirror_status`, with further sections for the backlog, rejected changes, blanked
+    values and schema changes.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     warehouse.gold.refresh(warehouse.sync())
     return warehouse.status()

@@ -24,7 +24,11 @@ logger = logging.getLogger(__name__)
 
 
 def smoke_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run everything on one warehouse: mirror, deploy gold, verify the mirror, verify gold. Stops at a failed stage."""
+    """Run everything on one warehouse: mirror, deploy gold, verify the mirror, verify gold. Stops at a failed stage.
+
+    There is one row per stage that ran, with the live rows of the mirror or the rows and revenue of gold as that stage
+    left them. Each stage works on what the earlier ones stored, probes included.
+    """
     outcomes, report = _run_stages(Warehouse(spark, data_dir, work_dir)), []
     for stage_no, stage in enumerate(STAGES, start=1):
         started = time.monotonic()

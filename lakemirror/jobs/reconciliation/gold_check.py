@@ -51,7 +51,11 @@ class Convergence(NamedTuple):
 
 
 def verify_gold(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Acceptance check of gold: all views equal the source, row for row, before and after four awkward changes."""
+    """Acceptance check of gold: all views equal the source, row for row, before and after four awkward changes.
+
+    `changed_rows` shows that the changes reached each view. They are real writes that stay in effect, so give a
+    `work_dir` only if that warehouse may have them.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     return literal_rows(spark, check_gold(warehouse, sync_and_decode(warehouse)), _CHECK_SCHEMA)
 

@@ -25,7 +25,10 @@ RANGE_BITS = (32, 24, 16, 8, 0)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's number of live rows at the source and in the mirror. Equal counts say nothing about values."""
+    """Each table's number of live rows at the source and in the mirror. Equal counts say nothing about values.
+
+    This is the cheapest check and the first to run. A table with as many missed deletes as missed inserts still passes.
+    """
     source = Source(spark, data_dir)
     versions = mark_applied(source.key_versions(repeats=True), _confirmed(source), "row_key")
     keys = versions.groupBy("table_name", "row_key").agg(
@@ -41,7 +44,10 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order items, compared by content rather than key, that one side holds more often than the other."""
+    """Order items, compared by content rather than key, that one side holds more often than the other.
+
+    Equal rows are counted, not merged, so the result is empty exactly when both sides hold the same rows equally often.
+    """
     content = ("order_id", "product_id", "quantity", "unit_price_cents")
     paired = _paired(Source(spark, data_dir), ORDER_ITEMS, content)
     sides = paired.selectExpr("stack(2, source, true, mirror, false) AS (row, in_source)").where("row IS NOT NULL")
@@ -51,12 +57,20 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the orders differ, from wide key ranges down to single rows, so that a repair can copy only those."""
+    """Where the orders differ, from wide key ranges down to single rows, so that a repair can copy only those.
+
+    Each range lies inside one of the step before, and the last step lists the differing keys. The row counts of a
+    differing range may well be equal.
+    """
     return mismatching_ranges(_paired(Source(spark, data_dir), ORDERS, ORDERS.field_names), ORDERS.key, RANGE_BITS)
 
 
 def verify_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every changed key, whether the mirror shows its last change, an older row, or nothing at all."""
+    """For every changed key, whether the mirror shows its last change, an older row, or nothing at all.
+
+    Keys are counted per table and kind of last change, which shows whether inserts, updates or deletes get stuck. An
+    older version with the same content counts as propagated.
+    """
     source = Source(spark, data_dir)
 
     def outcomes(table: Table) -> DataFrame:

@@ -32,7 +32,11 @@ class MirrorCheck(NamedTuple):
 
 
 def verify_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Acceptance check of the mirror: row counts agree with the source, and an insert, update and delete arrive."""
+    """Acceptance check of the mirror: row counts agree with the source, and an insert, update and delete arrive.
+
+    The source is counted from its own snapshot and feed. The probes are real writes that stay in effect, so give a
+    `work_dir` only if that warehouse may have them.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     return literal_rows(spark, check_mirror(warehouse, sync_and_decode(warehouse)), _SCHEMA)
 

@@ -22,7 +22,11 @@ OLD_NAME, NEW_NAME = "description", "product_description"
 
 
 def schema_add_column(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Let the mirror of products gain `weight_grams` from the feed, and show which live rows carry it."""
+    """Let the mirror of products gain `weight_grams` from the feed, and show which live rows carry it.
+
+    No new snapshot is needed and no stored file is rewritten. `carries_column` tells a row from before the addition
+    from one in which the source sent null.
+    """
     source = Source(spark, data_dir, SHOP.only("products"))
     column_types = {"products": {"weight_grams": "bigint"}}
     mirror = Mirror(work_folder(spark, work_dir) / "widened-products", source.publication, column_types)
@@ -38,7 +42,11 @@ def schema_add_column(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def schema_missing_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products after `description` vanished unannounced: untouched rows keep their text, rewritten ones are blank."""
+    """Products after `description` vanished unannounced: untouched rows keep their text, rewritten ones are blank.
+
+    A version replaces the whole row, so nothing is kept from earlier ones. `column_missing` tells a blanked description
+    from one that was really empty.
+    """
     return Source(spark, data_dir).live("products").selectExpr(
         "product_id",
         "sku",
@@ -49,7 +57,11 @@ def schema_missing_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_rename_migration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry the rename of `description` through the mirror without losing a value: pause, migrate, resume."""
+    """Carry the rename of `description` through the mirror without losing a value: pause, migrate, resume.
+
+    The mirror stops just before the first change that uses the new name, renames the column in all stored versions, and
+    goes on from there, accepting either name. Running it again changes nothing.
+    """
     publication = SHOP if work_dir else SHOP.only("products")
     warehouse = Warehouse(spark, data_dir, work_dir, publication, pause_when=_uses_new_name_too_early)
     with suppress(MirrorPaused):
@@ -65,7 +77,11 @@ def _uses_new_name_too_early(mirrored: Publication) -> str | None:
 
 
 def schema_delta_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write an audit log of the columns that appeared in or vanished from each table's changes, and where."""
+    """Write an audit log of the columns that appeared in or vanished from each table's changes, and where.
+
+    The source announces no schema changes, so they are inferred from the members of its payloads. A rename shows as one
+    column dropped and another added.
+    """
     written = Source(spark, data_dir).validated().where("reason IS NULL AND op <> 'D'")
     carried = written.selectExpr(
         "table_name", "lsn", "commit_ts", "array_distinct(json_object_keys(payload)) AS carried"
@@ -76,7 +92,11 @@ def schema_delta_audit(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def schema_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products whose description the unannounced rename erased, with the last good text to repair them from."""
+    """Products whose description the unannounced rename erased, with the last good text to repair them from.
+
+    `blanked_version` is the change that erased it. Where `same_under_new_name` is true, the source still has that very
+    text and only the mirror lost it.
+    """
     source = Source(spark, data_dir, SHOP.with_table(PRODUCTS.widened({NEW_NAME: "string"})))
     versions = materialize(
         source.deliveries("products").selectExpr(

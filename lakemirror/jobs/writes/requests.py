@@ -139,7 +139,11 @@ def place_requests(warehouse: Warehouse, with_children: bool) -> None:
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check incoming orders, store the valid ones apart from the rest, and list each request's faults."""
+    """Check incoming orders, store the valid ones apart from the rest, and list each request's faults.
+
+    The checks are those that the source's constraints would make, against its live customers and products. A request is
+    accepted or refused whole.
+    """
     stored = Store(work_folder(spark, work_dir) / "requests").publish_split(
         ["valid", "quarantine"],
         _checked(Source(spark, data_dir)),
@@ -150,7 +154,11 @@ def validate_order_requests(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def insert_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Insert one order per valid request, with serial keys and column defaults, and list the new orders."""
+    """Insert one order per valid request, with serial keys and column defaults, and list the new orders.
+
+    Keys follow the request ids and start above every key that an order has ever had, so the same input always gets the
+    same keys. A request that is already in the `work_dir` is not inserted again.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     place_requests(warehouse, with_children=False)
     return _inserted(warehouse, ORDERS).selectExpr(
@@ -165,7 +173,11 @@ def insert_orders(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def insert_related(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Insert each valid request's order together with its items and payment, and list all new rows."""
+    """Insert each valid request's order together with its items and payment, and list all new rows.
+
+    Each request is one transaction in which the order comes first and passes its new key to the others. All three
+    tables' rows are written in one step, so nobody sees an order without its items.
+    """
     warehouse = Warehouse(spark, data_dir, work_dir)
     place_requests(warehouse, with_children=True)
     orders = _inserted(warehouse, ORDERS).selectExpr("*", "row_key AS order_id", "order_total_cents AS amount_cents")

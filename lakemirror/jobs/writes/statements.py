@@ -40,7 +40,10 @@ def payments_for(orders: DataFrame) -> DataFrame:
 
 
 def derive_payments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Derive a payments table from the live orders, and list every row with whether the table's rules allow it."""
+    """Derive a payments table from the live orders, and list every row with whether the table's rules allow it.
+
+    This backfills payments for orders that were imported without any. Rows with a negative amount are stored apart.
+    """
     derived = payments_for(Source(spark, data_dir).live("orders"))
     allowed = f"amount_cents {VALUE_RULES['payments']['amount_cents']}"
     stored = Store(work_folder(spark, work_dir) / "derived").publish_split(
@@ -54,7 +57,10 @@ def derive_payments(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def cancel_stale_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Cancel, in the mirror, every order with items that has been pending for over 14 days, and list the new rows."""
+    """Cancel, in the mirror, every order with items that has been pending for over 14 days, and list the new rows.
+
+    The update appends whole new versions and touches nothing else, so running it again on its result finds nothing.
+    """
     warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "orders", "order_items")
     state = warehouse.mirror.read()
     pending = state.live("orders").where(f"status = 'pending' AND created_at < {instant(clock - STALE_AFTER)}")
@@ -78,7 +84,11 @@ def cancel_stale_orders(
 def delete_last_items(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Delete, in the mirror, the highest-keyed item of every order that has several, and list what was removed."""
+    """Delete, in the mirror, the highest-keyed item of every order that has several, and list what was removed.
+
+    The delete appends tombstones and removes no stored version. All orders are judged before any item goes, and their
+    totals are not adjusted.
+    """
     warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "order_items")
     state = warehouse.mirror.read()
     orders = state.live("order_items").groupBy("order_id").agg(
