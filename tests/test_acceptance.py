@@ -14,7 +14,7 @@ from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import Batch
 from lakemirror.warehouse import Warehouse
 from tests.comparing import INPUT_TABLES, rows_of, run_sql
-from tests.datasets import change
+from tests.datasets import AwkwardShop, change
 
 
 def ask(data_dir, query):
@@ -38,14 +38,19 @@ def with_probes(warehouse, folder):
     return folder
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return AwkwardShop(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
-def warehouse(spark, shop_dir, tmp_path):
-    return Warehouse(spark, shop_dir, tmp_path / "work")
+def warehouse(spark, data_dir, tmp_path):
+    return Warehouse(spark, data_dir, tmp_path / "work")
 
 
-def test_gold_check_reports_the_figures_before_and_after_its_changes(spark, shop_dir, warehouse, tmp_path):
-    report = rows_of(verify_gold(spark, shop_dir, warehouse.home.path))
-    before, after = gold_rows(shop_dir), gold_rows(with_probes(warehouse, tmp_path / "after"))
+def test_gold_check_reports_the_figures_before_and_after_its_changes(spark, data_dir, warehouse, tmp_path):
+    report = rows_of(verify_gold(spark, data_dir, warehouse.home.path))
+    before, after = gold_rows(data_dir), gold_rows(with_probes(warehouse, tmp_path / "after"))
 
     def figures(phase, view, rows):
         changed = sum(rows.get(key) != before[view].get(key) for key in rows.keys() | before[view].keys())
@@ -55,9 +60,9 @@ def test_gold_check_reports_the_figures_before_and_after_its_changes(spark, shop
         figures(phase, *view) for phase, gold in (("before", before), ("after", after)) for view in gold.items()
     )
     sales = "live_orders SEMI JOIN live_items USING (order_id) WHERE status <> 'cancelled'"
-    [(cancelled,)] = ask(shop_dir, f"SELECT max(order_id) FROM {sales}")
+    [(cancelled,)] = ask(data_dir, f"SELECT max(order_id) FROM {sales}")
     siblings = "live_items a JOIN live_items b ON a.order_id = b.order_id AND a.row_key <> b.row_key"
-    [(deleted,)] = ask(shop_dir, f"SELECT max(a.row_key) FROM {siblings}")
+    [(deleted,)] = ask(data_dir, f"SELECT max(a.row_key) FROM {siblings}")
     written = rows_of(warehouse.outbox.read(), "op", "source_table", "row_key", "txn_id")
     assert [write[:3] for write in written if write[0] != "I"] == [
         ("D", "public.order_items", deleted),
@@ -67,43 +72,43 @@ def test_gold_check_reports_the_figures_before_and_after_its_changes(spark, shop
     assert len(written) == 6 and len({txn_id for op, *_, txn_id in written if op == "I"}) == 1
 
 
-def test_smoke_run_passes_and_measures_each_stage(spark, shop_dir, warehouse, tmp_path):
-    report = rows_of(smoke_end_to_end(spark, shop_dir, warehouse.home.path), "* EXCEPT (elapsed_ms)")
+def test_smoke_run_passes_and_measures_each_stage(spark, data_dir, warehouse, tmp_path):
+    report = rows_of(smoke_end_to_end(spark, data_dir, warehouse.home.path), "* EXCEPT (elapsed_ms)")
 
     def gold_size(data_dir):
         gold = gold_rows(data_dir)
         return sum(map(len, gold.values())), sum(cents for cents, _ in gold["daily_revenue_by_category"].values())
 
-    [(live_rows,)] = ask(shop_dir, "SELECT count(*) FROM live")
+    [(live_rows,)] = ask(data_dir, "SELECT count(*) FROM live")
     assert report == [
         (1, "mirror_stream", True, live_rows, None),
-        (2, "gold_redeploy", True, *gold_size(shop_dir)),
+        (2, "gold_redeploy", True, *gold_size(data_dir)),
         (3, "verify_mirror", True, live_rows, None),
         (4, "verify_gold", True, *gold_size(with_probes(warehouse, tmp_path / "after"))),
     ]
 
 
-def test_a_wrong_count_stops_the_checks_before_any_probe(spark, shop_dir, warehouse, frame):
+def test_a_wrong_count_stops_the_checks_before_any_probe(spark, data_dir, warehouse, frame):
     warehouse.sync()
     warehouse.mirror.sync(Batch(frame([change(1, "payments", "I", -1)])))
-    checks = rows_of(verify_mirror(spark, shop_dir, warehouse.home.path), "passed", "check_name", "table_name")
+    checks = rows_of(verify_mirror(spark, data_dir, warehouse.home.path), "passed", "check_name", "table_name")
     assert len(checks) == 6 and [check for check in checks if not check[0]] == [(False, "count", "payments")]
-    stages = smoke_end_to_end(spark, shop_dir, warehouse.home.path)
+    stages = smoke_end_to_end(spark, data_dir, warehouse.home.path)
     assert rows_of(stages, "stage_no", "passed") == [(1, True), (2, True), (3, False)]
     assert warehouse.outbox.is_empty()
 
 
-def test_a_wrong_value_fails_the_gold_check_and_is_listed_by_side(spark, shop_dir, warehouse, frame):
+def test_a_wrong_value_fails_the_gold_check_and_is_listed_by_side(spark, data_dir, warehouse, frame):
     warehouse.sync()
     warehouse.mirror.sync(Batch(frame([change(1, "customers", "I", -1)])))
-    failed = verify_gold(spark, shop_dir, warehouse.home.path).where("NOT matches")
+    failed = verify_gold(spark, data_dir, warehouse.home.path).where("NOT matches")
     assert rows_of(failed, "phase", "view_name") == [("after", "customer_ltv"), ("before", "customer_ltv")]
     listed = Store(warehouse.home / "mismatches" / "customer_ltv").open().read("before")
     assert rows_of(listed, "customer_id", "side") == [(-1, "mirror")]
 
 
-def test_running_streams_carry_a_write_through_to_gold(spark, shop_dir, warehouse, tmp_path):
-    report = rows_of(live_convergence_probe(spark, shop_dir, warehouse.home.path), "view_name", "gold_rows", "matches")
+def test_running_streams_carry_a_write_through_to_gold(spark, data_dir, warehouse, tmp_path):
+    report = rows_of(live_convergence_probe(spark, data_dir, warehouse.home.path), "view_name", "gold_rows", "matches")
     after = gold_rows(with_probes(warehouse, tmp_path / "after"))
     assert report == sorted((view, len(rows), True) for view, rows in after.items())
     assert not spark.streams.active
