@@ -41,9 +41,9 @@ class GoldLayer:
         missing = sorted({name for view in self.views for name in view.inputs if not tables.has(name)})
         if missing:
             raise MissingTable(f"cannot deploy gold before the mirror has these tables: {', '.join(missing)}")
-        plans = dict(zip(self.views, in_parallel(self.spark, lambda view: _validated(view, tables), self.views)))
-        for failure in self._refresh(plans.get).values():
-            raise failure
+        plans = dict(in_parallel(self.spark, lambda view: (view, _validated(view, tables)), self.views))
+        if failures := self._refresh(plans.get):
+            raise next(iter(failures.values()))
 
     def refresh(self, tables: VersionedTables) -> dict[str, Exception]:
         """Recompute every view, swap in those that succeed, log all attempts, and return the failures by view."""
