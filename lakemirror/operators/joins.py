@@ -41,11 +41,18 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: st
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def lookup_small(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
-    """`lookup` for a narrow dimension that is usually tiny: broadcast it if a count confirms that, else salt."""
-    if not fits_one_task(rows) and dimension.count() <= MAX_BROADCAST_ROWS:
+def lookup_small(
+    rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "left", repeats: bool = False
+) -> DataFrame:
+    """`lookup` for a narrow dimension that is usually tiny: broadcast it if a count confirms that, else salt.
+
+    `repeats` says that the rows include exact copies which may be merged. No salt could tell those apart.
+    """
+    if fits_one_task(rows):
+        return rows.join(dimension, key, how)
+    if dimension.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(dimension), key, how)
-    return lookup(rows, dimension, key, row_id, how)
+    return lookup(rows.distinct() if repeats else rows, dimension, key, row_id, how)
 
 
 def _salts_per_hot_key(rows: DataFrame, key: str, row_id: str) -> list[tuple[int, int]]:

@@ -23,13 +23,14 @@ def confirmed_positions(batches: DataFrame) -> DataFrame:
 
 def waiting(feed: DataFrame, confirmed: DataFrame, snapshot_lsn: int) -> DataFrame:
     """The feed rows above their flow's confirmed position."""
-    positioned = lookup_small(feed, confirmed, "flow_name", "lsn")
+    positioned = lookup_small(feed, confirmed, "flow_name", "lsn", repeats=True)
     return positioned.where(f"lsn > coalesce(confirmed_lsn, {snapshot_lsn})").drop("confirmed_lsn")
 
 
 def mark_applied(versions: DataFrame, confirmed: DataFrame, key: str = "_version") -> DataFrame:
     """Add `applied`: whether a version has reached the mirror. Snapshot rows all have; `key` tells them apart."""
-    positioned = lookup_small(versions, confirmed.withColumnRenamed("flow_name", "_flow"), "_flow", f"{key}, _version")
+    per_flow = confirmed.withColumnRenamed("flow_name", "_flow")
+    positioned = lookup_small(versions, per_flow, "_flow", f"{key}, _version", repeats=True)
     return positioned.selectExpr(*versions.columns, "_version <= coalesce(confirmed_lsn, 0) AS applied")
 
 

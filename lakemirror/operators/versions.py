@@ -41,14 +41,15 @@ def live_at(versions: DataFrame, key: str, cutoffs: Sequence[datetime]) -> DataF
     return live(versions.selectExpr("*", f"explode({later}) AS cutoff"), "cutoff", key)
 
 
-def versions_with(versions: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def versions_with(versions: DataFrame, key: str, wanted: DataFrame, repeats: bool = False) -> DataFrame:
     """The versions, superseded ones too, that hold one of the distinct values in `wanted`, a frame of one column.
 
     With few values this is a filter on the scan, so that only the rows involved are shuffled and collapsed. Collapse
-    the result only if the column is the key; otherwise it lacks the versions in which a row moved on.
+    the result only if the column is the key; otherwise it lacks the versions in which a row moved on. For
+    `repeats`, see `lookup_small`.
     """
     (column,) = wanted.columns
-    return lookup_small(versions, wanted, column, f"{key}, _version", "left_semi")
+    return lookup_small(versions, wanted, column, f"{key}, _version", "left_semi", repeats)
 
 
 class VersionedTables(ABC):

@@ -45,9 +45,9 @@ class DailyRevenueByDay:
         orders, items = tables.deliveries("orders"), tables.deliveries("order_items")
         if len(days) <= FEW_DAYS * len(self.store.open().parts(DAILY_REVENUE.name)):
             order_ids = _stored_keys(orders.where(on_those_days), "order_id")
-            item_ids = _stored_keys(versions_with(items, "order_item_id", order_ids), "order_item_id")
-            orders = versions_with(orders, "order_id", order_ids)
-            items = versions_with(items, "order_item_id", item_ids)
+            item_ids = _stored_keys(_deliveries_with(items, "order_item_id", order_ids), "order_item_id")
+            orders = _deliveries_with(orders, "order_id", order_ids)
+            items = _deliveries_with(items, "order_item_id", item_ids)
         sales = live(items, "order_item_id"), live(orders, "order_id").where(on_those_days)
         self._replace(daily_revenue(*sales, tables.live("products"), tables.live("categories")), days)
 
@@ -66,7 +66,7 @@ def affected_days(before: ChangeHistory, after: ChangeHistory, arrived: Mapping[
 
     def live_rows(tables: ChangeHistory, name: str, wanted: DataFrame) -> DataFrame:
         key = tables.publication[name].key
-        return live(versions_with(tables.deliveries(name), key, wanted.select(key).distinct()), key)
+        return live(_deliveries_with(tables.deliveries(name), key, wanted.select(key).distinct()), key)
 
     def altered(name: str, as_seen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return diff_rows(*(as_seen(live_rows(tables, name, arrived[name])) for tables in (before, after)))
@@ -76,7 +76,7 @@ def affected_days(before: ChangeHistory, after: ChangeHistory, arrived: Mapping[
 
     def items_of_moved_products() -> DataFrame:
         moved = _stored_keys(diff_rows(placements(before), placements(after)), "product_id")
-        return versions_with(after.deliveries("order_items"), "order_item_id", moved)
+        return _deliveries_with(after.deliveries("order_items"), "order_item_id", moved)
 
     orders, items, moved_items = together(
         after.spark,
@@ -89,5 +89,9 @@ def affected_days(before: ChangeHistory, after: ChangeHistory, arrived: Mapping[
     return sorted(day for (day,) in days.distinct().selectExpr("string(day)").collect())
 
 
+def _deliveries_with(deliveries: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    return versions_with(deliveries, key, wanted, repeats=True)
+
+
 def _stored_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(rows.select(key).distinct())

@@ -43,3 +43,10 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(facts, dimension, monke
     small = plan_of(joins.lookup_small(facts, dimension.where("key < 100"), "key", "id"))
     assert "broadcast" in small and "_salt" not in small
     assert "_salt" in plan_of(joins.lookup_small(facts, dimension, "key", "id"))
+
+
+def test_copies_are_merged_before_a_join_that_has_to_shuffle(spark, dimension, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    delivered = spark.range(9000).selectExpr("least(id, 2) AS id", "7L AS key")
+    assert joins.lookup_small(delivered, dimension, "key", "id", repeats=True).count() == 3
+    assert joins.lookup_small(delivered, dimension, "key", "id").count() == 9000
