@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT *, date_trunc('week', commit_ts AT TIME ZONE 'UTC')::DATE AS week FROM versions WHERE table_name = 'order_items'
+    SELECT *, date_trunc('week', commit_ts AT TIME ZONE 'UTC')::DATE AS week
+    FROM versions WHERE table_name = 'order_items'
 ),
 batches AS (
     SELECT week AS batch_week, count(*) AS loaded_rows, count(*) FILTER (is_deleted) AS tombstones

@@ -3,6 +3,7 @@ SELECT
     count(*) FILTER (is_latest) AS true_orders,
     coalesce(sum(order_total_cents) FILTER (is_latest), 0)::BIGINT AS true_cents,
     naive_cents - true_cents AS drift_cents
-FROM (SELECT *, version = max(version) OVER (PARTITION BY row_key) AS is_latest FROM versions WHERE table_name = 'orders')
+FROM (SELECT *, version = max(version) OVER (PARTITION BY row_key) AS is_latest
+    FROM versions WHERE table_name = 'orders')
 WHERE NOT is_deleted AND status <> 'cancelled'
 GROUP BY customer_id

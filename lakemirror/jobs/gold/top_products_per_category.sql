@@ -1,5 +1,6 @@
 SELECT
-    category, (row_number() OVER (PARTITION BY category ORDER BY revenue_cents DESC, product_id))::INTEGER AS revenue_rank,
+    category,
+    (row_number() OVER (PARTITION BY category ORDER BY revenue_cents DESC, product_id))::INTEGER AS revenue_rank,
     product_id, sku, orders, units, revenue_cents
 FROM (
     SELECT

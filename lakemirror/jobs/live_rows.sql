@@ -196,7 +196,8 @@ gold_orders AS (
     FROM states o
     LEFT JOIN states c ON c.state = o.state AND c.table_name = 'customers' AND c.row_key = o.customer_id
     LEFT JOIN (
-        SELECT state, order_id, count(*) AS item_count, sum(quantity) AS units, sum(quantity * unit_price_cents) AS cents
+        SELECT state, order_id, count(*) AS item_count, sum(quantity) AS units,
+            sum(quantity * unit_price_cents) AS cents
         FROM states WHERE table_name = 'order_items' GROUP BY ALL
     ) i ON i.state = o.state AND i.order_id = o.row_key
     LEFT JOIN (

@@ -1,5 +1,6 @@
 WITH RECURSIVE queue AS MATERIALIZED (
-    SELECT flow_name, count(*) AS size, max(lsn) AS lsn, row_number() OVER (PARTITION BY flow_name ORDER BY min(lsn)) AS n
+    SELECT flow_name, count(*) AS size, max(lsn) AS lsn,
+        row_number() OVER (PARTITION BY flow_name ORDER BY min(lsn)) AS n
     FROM accepted WHERE NOT applied GROUP BY flow_name, txn_id
 ),
 taken AS (

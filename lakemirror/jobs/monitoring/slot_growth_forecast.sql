@@ -9,7 +9,8 @@ runs AS (
 )
 SELECT
     slot_name, count(*) AS samples, arg_max(slot_size, updated_at) AS latest_bytes,
-    CASE WHEN samples > 1 THEN regr_slope(slot_size, (epoch_us(updated_at) - epoch_us(since)) / 3.6e9) END AS bytes_per_hour,
+    CASE WHEN samples > 1 THEN regr_slope(slot_size, (epoch_us(updated_at) - epoch_us(since)) / 3.6e9) END
+        AS bytes_per_hour,
     CASE WHEN bytes_per_hour > 0 THEN greatest((1073741824 - latest_bytes) / bytes_per_hour, 0) END AS hours_to_limit
 FROM runs
 GROUP BY slot_name

@@ -7,7 +7,8 @@ SELECT
     p.product_id, g.version AS last_good_version, g.description AS lost_description,
     min(w.version) AS blanked_version, arg_min(w.commit_ts, w.version) AS blanked_at,
     coalesce(
-        json_type(p.doc, '$.product_description') = 'VARCHAR' AND (p.doc ->> 'product_description') = g.description, false
+        json_type(p.doc, '$.product_description') = 'VARCHAR' AND (p.doc ->> 'product_description') = g.description,
+        false
     ) AS same_under_new_name
 FROM live_products p
 JOIN last_good g ON g.row_key = p.row_key AND g.description <> ''
