@@ -42,6 +42,11 @@ class Location:
         parent, _, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path.rstrip("/")).rpartition("/")
         return f"{parent}/{{{name}}}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -67,9 +72,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
