@@ -17,7 +17,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-ONE_TASK_BYTES = 16 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -70,11 +69,6 @@ def input_bytes(frame: DataFrame) -> int:
     return sum({int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())})
 
 
-def fits_one_task(frame: DataFrame) -> bool:
-    """Whether a frame reads so little that it does not matter how unevenly its rows are spread."""
-    return input_bytes(frame) <= ONE_TASK_BYTES
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

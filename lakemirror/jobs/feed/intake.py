@@ -27,7 +27,7 @@ def change_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     has only its key, and unsound changes are quarantined without stopping the stream.
     """
     home = work_folder(spark, work_dir)
-    feed = Source(spark, data_dir).replay(home, batches=1, file_format="json")
+    feed = Source(spark, data_dir).replay(home, file_format="json")
     state = Mirror(home / "payment-changes", SHOP.only("payments")).create().follow(feed)
     return state.versions("payments").selectExpr(
         "_version AS lsn",

@@ -65,7 +65,8 @@ def gold_redeploy(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     Gold holds nothing that cannot be derived again, so deploying is also how a changed definition is rolled out. It
     fails before writing anything if a mirror table is missing or a view is invalid.
     """
-    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    warehouse.sync()
     for _ in range(deployments):
         warehouse.deploy_gold()
     stored = union_all(

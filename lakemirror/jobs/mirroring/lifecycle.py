@@ -122,8 +122,8 @@ def compact_versions(spark: SparkSession, data_dir: str, work_dir: str | None =
     Every read has to skip superseded versions, so compaction makes all later ones cheaper. Live rows stay the same, but
     the history is gone. Readers keep the old tables until all new ones are complete.
     """
-    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir)
-    keys = warehouse.mirror.read().key_versions().groupBy("table_name", "row_key").count()
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    keys = warehouse.sync().key_versions().groupBy("table_name", "row_key").count()
     after = warehouse.compact()
     histories = keys.groupBy("table_name").agg(
         F.expr("sum(count) AS versions_before"), F.expr("max(count) AS longest_history")

@@ -62,8 +62,7 @@ def column_rename_migration(spark: SparkSession, data_dir: str, work_dir: str |
     The mirror stops just before the first change that uses the new name, renames the column in all stored versions, and
     goes on from there, accepting either name. Running it again changes nothing.
     """
-    publication = SHOP if work_dir else SHOP.only("products")
-    warehouse = Warehouse(spark, data_dir, work_dir, publication, pause_when=_uses_new_name_too_early)
+    warehouse = Warehouse(spark, data_dir, work_dir, pause_when=_uses_new_name_too_early)
     with suppress(MirrorPaused):
         warehouse.sync()
     warehouse.rename_column("products", OLD_NAME, NEW_NAME)

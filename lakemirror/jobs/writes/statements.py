@@ -61,8 +61,8 @@ def cancel_stale_orders(
 
     The update appends whole new versions and touches nothing else, so running it again on its result finds nothing.
     """
-    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "orders", "order_items")
-    state = warehouse.mirror.read()
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    state = warehouse.sync()
     pending = state.live("orders").where(f"status = 'pending' AND created_at < {instant(clock - STALE_AFTER)}")
     stale = pending.join(state.live("order_items").select("order_id").distinct(), "order_id", "left_semi")
 
@@ -89,8 +89,8 @@ def delete_last_items(
     The delete appends tombstones and removes no stored version. All orders are judged before any item goes, and their
     totals are not adjusted.
     """
-    warehouse = Warehouse.up_to_date(spark, data_dir, work_dir, "order_items")
-    state = warehouse.mirror.read()
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    state = warehouse.sync()
     orders = state.live("order_items").groupBy("order_id").agg(
         F.expr("max(order_item_id) AS order_item_id"),
         F.max_by(line_total(), "order_item_id").alias("removed_cents"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import fits_one_task, literal_rows, shuffle_partitions
+from lakemirror.frames import literal_rows, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, row_id: str, how: st
     Rows with a hot key are spread over several tasks by the column or columns `row_id`, and only the dimension
     rows of those keys are repeated. `how` is any join type that keeps no unmatched dimension rows.
     """
-    salts = [] if fits_one_task(rows) else _salts_per_hot_key(rows, key, row_id)
+    salts = _salts_per_hot_key(rows, key, row_id)
     if not salts:
         return rows.join(dimension, key, how)
     hot = F.broadcast(literal_rows(rows.sparkSession, salts, "_hot bigint, _salts bigint"))
@@ -48,8 +48,6 @@ def lookup_small(
 
     `repeats` says that the rows include exact copies which may be merged. No salt could tell those apart.
     """
-    if fits_one_task(rows):
-        return rows.join(dimension, key, how)
     if dimension.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(dimension), key, how)
     return lookup(rows.distinct() if repeats else rows, dimension, key, row_id, how)

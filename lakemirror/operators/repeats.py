@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import fits_one_task
 from lakemirror.operators.joins import MAX_BROADCAST_ROWS
 
 
@@ -21,6 +20,6 @@ def possibly_repeated(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     low, high, rows = batch.selectExpr("min(lsn)", "max(lsn)", "count(*)").first()
     in_range = stored.where(f"lsn BETWEEN {low} AND {high}" if rows else "false")
-    if rows <= MAX_BROADCAST_ROWS and not fits_one_task(stored):
+    if rows <= MAX_BROADCAST_ROWS:
         return in_range.join(F.broadcast(batch.select("lsn")), "lsn", "left_semi")
     return in_range

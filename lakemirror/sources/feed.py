@@ -25,29 +25,32 @@ _MIN_FILES_PER_BATCH = 4
 _FORMAT_OPTIONS = {"parquet": {}, "json": {**JSON_TIME_OPTIONS, "mode": "FAILFAST"}}
 
 
-def stream_feed(files: Location, file_format: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of feed files, or a single file."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+def stream_feed(files: Location, file_format: str = "parquet", batch_bytes: int | None = None) -> DataFrame:
+    """Follow a folder of feed files, or a single file, in batches of at most `batch_bytes` and `MAX_BATCH_BYTES`."""
+    limits = {"maxFileAge": _MAX_FILE_AGE, "maxBytesPerTrigger": min(batch_bytes or MAX_BATCH_BYTES, MAX_BATCH_BYTES)}
     reader = files.spark.readStream.format(file_format).schema(FEED_SCHEMA)
-    return reader.options(maxFileAge=_MAX_FILE_AGE, **limit, **_FORMAT_OPTIONS[file_format]).load(files.glob)
+    return reader.options(**limits, **_FORMAT_OPTIONS[file_format]).load(files.glob)
 
 
 def replay_feed(
     feed: Location, copy: Location, batches: int = REPLAY_BATCHES, file_format: str = "parquet"
 ) -> DataFrame:
-    """Stream a stored Parquet feed in about that many batches.
+    """Stream a stored Parquet feed in about that many batches, or in as many more as its size requires.
 
     A feed with enough files is read where it lies. Otherwise, or if another format is wanted, its rows are first
     split over several files in `copy`. That happens once, so a restarted stream finds the files it has already read.
     """
     rows = feed.read_parquet(FEED_SCHEMA)
     if not copy.exists():
-        files = len(rows.inputFiles())
-        if file_format == "parquet" and files >= batches:
-            return stream_feed(feed, files_per_batch=ceil(files / batches))
+        if file_format == "parquet" and len(rows.inputFiles()) >= batches:
+            return stream_feed(feed, batch_bytes=_share_of(feed, batches))
         draft = Location(copy.spark, f"{copy.path}-drafts").fresh()
         writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH)))
         writer.options(**_FORMAT_OPTIONS[file_format]).save(draft.path, file_format)
         draft.move_to(copy)
-    files = sum(name.startswith("part-") for name in copy.names())
-    return stream_feed(copy, file_format, ceil(files / batches))
+    return stream_feed(copy, file_format, _share_of(copy, batches))
+
+
+def _share_of(files: Location, batches: int) -> int:
+    """A little more than an equal share of the bytes, since a batch takes only whole files."""
+    return ceil(1.15 * files.size() / batches)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import fits_one_task, in_parallel, input_bytes, union_all
+from lakemirror.frames import in_parallel, union_all
 from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import decoded_column, route, snapshot_versions, validate, versions_in
 from lakemirror.operators.constraints import assert_filled
@@ -20,9 +20,6 @@ from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.schemas import SCHEMAS, check_schema
 from lakemirror.storage.files import Location, materialize
 
-# Decoding this much stored feed is worth a task of its own, although a scan would not split it that finely.
-_FEED_BYTES_PER_TASK = 512 * 2**10
-
 
 @dataclass(frozen=True)
 class Source(ChangeHistory):
@@ -68,10 +65,8 @@ class Source(ChangeHistory):
         return replay_feed(self.location("change_feed"), home / f"feed-{file_format}", batches, file_format)
 
     def routed(self) -> DataFrame:
-        """Published feed rows after the snapshot. A small feed is spread out so that all cores share the decoding."""
-        routed = route(self.feed(), self.publication)
-        tasks = min(input_bytes(routed) // _FEED_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return routed.repartition(tasks, "lsn") if tasks > 1 and fits_one_task(routed) else routed
+        """Published feed rows after the snapshot."""
+        return route(self.feed(), self.publication)
 
     def validated(self) -> DataFrame:
         """`routed`, decoded and with the `reason` why a row is unsound, if it is."""

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lakemirror.frames import fits_one_task, no_rows
+from lakemirror.frames import no_rows
 
 _PART_COLUMN = "table_part"
 
@@ -50,6 +50,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._path)
         return self
@@ -165,14 +169,7 @@ def write_parts(rows: DataFrame, part: Column, folder: Location, order: Sequence
     """
     rows = rows.withColumn(_PART_COLUMN, part)
     if order:
-        rows = _gather_parts(rows).sortWithinPartitions(_PART_COLUMN, *order)
+        rows = rows.hint("rebalance", _PART_COLUMN).sortWithinPartitions(_PART_COLUMN, *order)
     _writer(rows).partitionBy(_PART_COLUMN).parquet(folder.path)
     prefix = f"{_PART_COLUMN}="
     return {name.removeprefix(prefix): folder / name for name in folder.names() if name.startswith(prefix)}
-
-
-def _gather_parts(rows: DataFrame) -> DataFrame:
-    if fits_one_task(rows):
-        # Rebalancing would leave all of it to one task, which then creates the files one after another.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PART_COLUMN)
-    return rows.hint("rebalance", _PART_COLUMN)

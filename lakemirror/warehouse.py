@@ -47,20 +47,6 @@ class Warehouse:
         self.mirror = Mirror(self.home / "mirror", publication, **mirror_options)
         self.gold = GoldLayer(self.home / "gold", views)
 
-    @classmethod
-    def up_to_date(cls, spark: SparkSession, data_dir: str, work_dir: str | None, *needed: str) -> Warehouse:
-        """The shop's warehouse in `work_dir`, synced.
-
-        Without a `work_dir` nothing outlives the job, so just the `needed` tables, by default all, are loaded in bulk.
-        """
-        if work_dir:
-            warehouse = cls(spark, data_dir, work_dir)
-            warehouse.sync()
-        else:
-            warehouse = cls(spark, data_dir, publication=SHOP.only(*(needed or SHOP.names)))
-            warehouse.mirror.load(warehouse.source.versions)
-        return warehouse
-
     def sync(self) -> MirrorState:
         """Copy the snapshot if there is no mirror yet, then follow the feed until nothing is waiting."""
         return self.mirror.create(self.source.checked_snapshot).follow(self.source.stream())

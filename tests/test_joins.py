@@ -1,13 +1,11 @@
 import pytest
 
-from lakemirror import frames
 from lakemirror.operators import joins
 from lakemirror.operators.compare import diff_rows
 
 
 @pytest.fixture(autouse=True)
 def small_inputs_count_as_large(monkeypatch):
-    monkeypatch.setattr(frames, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
 
 
