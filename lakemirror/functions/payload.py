@@ -15,10 +15,10 @@ JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "time
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# The parts of an ISO 8601 time with an offset.
-_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# The parts of an ISO 8601 time with an offset, with or without separators.
+_TO_THE_MINUTE = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)"
+_SECONDS = r":?(\d\d(?:[.,]\d+)?)"
+_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # For each column type, a test on the name that `schema_of_variant` gives to a JSON value that fits it.
 _FITTING_JSON = {
@@ -42,10 +42,11 @@ def _from_object(schema: str, result: str) -> str:
     """SQL that parses the payload once and evaluates `result`, in which `parsed[0]` is the object.
 
     Gives null unless the payload is exactly one complete JSON object. To find out, it is parsed as the first of two
-    array elements: text that is cut off or runs on past the object breaks the array or changes its length.
+    array elements. The second holds the payload's own hash under `_end`, which text after the object cannot imitate.
     """
-    parsed = f"from_json('[' || payload || ',null]', 'array<{schema}>', {_STANDARD_JSON})"
-    return _let("parsed", parsed, f"IF(size(parsed) = 2 AND parsed[0] IS NOT NULL, {result}, NULL)")
+    wrapped = """'[' || payload || ',{"_end":"' || xxhash64(payload) || '"}]'"""
+    is_whole = "size(parsed) = 2 AND parsed[0] IS NOT NULL AND string(get(parsed, 1)._end) = string(xxhash64(payload))"
+    return _let("parsed", f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})", f"IF({is_whole}, {result}, NULL)")
 
 
 def _parsed_type(field: Field) -> str:
@@ -64,10 +65,12 @@ def _member(field: Field) -> str:
 
 
 def _timestamp(text: str) -> str:
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}' THEN {text} "
-        f"WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_OFFSET}' THEN overlay({text}, ':00', 17, 0) END AS timestamp)"
+    spellings = {_TO_THE_MINUTE + _SECONDS + _OFFSET: "$6$7", _TO_THE_MINUTE + _OFFSET: "00$6"}
+    rewritten = (
+        f"WHEN {text} RLIKE r'{pattern}' THEN regexp_replace({text}, r'{pattern}', '$1-$2-$3T$4:$5:{rest}')"
+        for pattern, rest in spellings.items()
     )
+    return f"try_cast(replace(CASE {' '.join(rewritten)} END, ',', '.') AS timestamp)"
 
 
 def _value(field: Field) -> str:
@@ -88,10 +91,10 @@ def decode_sql(table: Table) -> str:
     that is null. `row._carried` lists the optional columns that the payload mentions, even as null, which is how a
     dropped column differs from an emptied one.
     """
-    schema = ", ".join(f"`{name}`: {_parsed_type(field)}" for field in table.fields for name in field.member_names)
+    schema = "".join(f"`{name}`: {_parsed_type(field)}, " for field in table.fields for name in field.member_names)
     carried = names_where({field.name: f"{_member(field)} IS NOT NULL" for field in table.fields if not field.required})
     values = "".join(f"{_value(field)} AS `{field.name}`, " for field in table.fields)
-    row = _from_object(f"struct<{schema}>", f"struct({values}{carried} AS _carried)")
+    row = _from_object(f"struct<{schema}_end: string>", f"struct({values}{carried} AS _carried)")
     unfit = "".join(
         f"IF(row.`{field.name}` IS NULL, '{field.name}', NULL), " for field in table.fields if field.required
     )
