@@ -52,8 +52,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     span = "struct(start, end, label)"
     per_document = _with_standing(found).groupBy("row", "n_words")
     return per_document.agg(
-        F.expr(f"sort_array(collect_list({span}) FILTER (WHERE stands AND label IS NOT NULL)) AS detections"),
-        F.expr(f"sort_array(collect_list({span}) FILTER (WHERE priority = {TIERS.index('phrase')})) AS phrases"),
+        F.expr(f"sort_array(collect_set({span}) FILTER (WHERE stands AND label IS NOT NULL)) AS detections"),
+        F.expr(f"sort_array(collect_set({span}) FILTER (WHERE priority = {TIERS.index('phrase')})) AS phrases"),
         F.expr("coalesce(max(confidence) FILTER (WHERE stands), 0) AS score"),
     ).select("row.doc_id", "n_words", "detections", "phrases", "score")
 
