@@ -63,12 +63,6 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return in_parallel(spark, lambda step: step(), steps)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """Stored size of what a frame reads, with repeated scans counted once. Inputs of unknown size count as huge."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())})
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -29,6 +29,8 @@ _FITTING_JSON = {
     "string": "= 'STRING'",
 }
 
+MAX_EXACT_IN_DOUBLE = 2**53
+
 # Types that the JSON reader already checks strictly, and much faster than a detour through a variant.
 _STRICT_IN_READER = ("bigint", "int", "boolean")
 
@@ -73,15 +75,19 @@ def _timestamp(text: str) -> str:
     return f"try_cast(replace(CASE {' '.join(rewritten)} END, ',', '.') AS timestamp)"
 
 
+def _typed(variant: str, type_: str) -> str:
+    """A JSON value as a column of that type holds it, or null if it does not fit."""
+    if type_ == "timestamp":
+        return _timestamp(f"try_cast({variant} AS string)")
+    return f"IF(schema_of_variant({variant}) {_FITTING_JSON[type_]}, try_cast({variant} AS {type_}), NULL)"
+
+
 def _value(field: Field) -> str:
     member = _member(field)
-    if field.type == "timestamp":
-        return _timestamp(f"try_cast({member} AS string)")
-    if _parsed_type(field) != "variant":
+    if _parsed_type(field) == field.type:
         return member
-    fitting = f"WHEN schema_of_variant({member}) {_FITTING_JSON[field.type]} THEN try_cast({member} AS {field.type})"
-    absent = f"WHEN {member} IS NULL THEN ''" if field.blank_if_absent else ""
-    return f"CASE {fitting} {absent} END"
+    value = _typed(member, field.type)
+    return f"IF({member} IS NULL, '', {value})" if field.blank_if_absent else value
 
 
 def decode_sql(table: Table) -> str:
@@ -106,6 +112,23 @@ def members() -> Column:
     return F.expr(_from_object("map<string, variant>", "parsed[0]"))
 
 
+def leftovers_sql(table: Table) -> str:
+    """SQL for the members of a sound payload that the table's columns do not hold exactly, as a map of variants."""
+
+    def is_held(field: Field) -> str:
+        if field.required:
+            return "true"
+        fits = f"{_typed('value', field.type)} IS NOT NULL"
+        if field.type == "double":
+            exact = f"{_typed('value', 'bigint')} BETWEEN {-MAX_EXACT_IN_DOUBLE} AND {MAX_EXACT_IN_DOUBLE}"
+            fits += f" AND ({exact}) IS NOT FALSE"
+        return f"value IS NULL OR is_variant_null(value) OR {fits}"
+
+    cases = " ".join(f"WHEN '{name}' THEN {is_held(field)}" for field in table.fields for name in field.member_names)
+    held = f"CASE name WHEN '{table.key}' THEN {_typed('value', 'bigint')} <=> row_key {cases} ELSE false END"
+    return _from_object("map<string, variant>", f"map_filter(parsed[0], (name, value) -> NOT {held})")
+
+
 def fitting_type(variant: str) -> Column:
     """The narrowest column type that holds a JSON value; null for nulls, arrays and objects."""
     branches = " ".join(f"WHEN schema_of_variant({variant}) {test} THEN '{t}'" for t, test in _FITTING_JSON.items())

@@ -21,15 +21,15 @@ _OBVIOUS = {
 }
 
 
-def is_plain_sql(table: Table) -> str:
-    """SQL for whether a payload is plain. Unknown members may stand at the end and wherever optional ones can."""
+def is_plain_sql(table: Table, unknown_members: bool = True) -> str:
+    """SQL for whether a payload is plain. Any unknown members may stand at the end and wherever optional ones can."""
     if not table.fields or not table.fields[0].required:
         return "false"
     known = "|".join(name for field in table.fields for name in field.member_names)
     scalar = "|".join(_OBVIOUS[type_] for type_ in ("string", "bigint", "double", "boolean"))
     loose = [
         *(f'"(?:{"|".join(f.member_names)})": ?(?:{_OBVIOUS[f.type]}|null)' for f in table.fields if not f.required),
-        rf'"(?!(?:{known})")\w++": ?(?:{scalar}|null)',
+        rf'"(?!(?:{known})")\w++": ?(?:{scalar}|null)' if unknown_members else "(?!)",
     ]
     loose_members = f"(?:, ?(?:{'|'.join(loose)})(?=[,}}]))*+"
     members = []

@@ -24,7 +24,7 @@ def stage(feed: DataFrame, publication: Publication, batch_date: Column, store:
 
     Each batch of each table is a part named `<date>.<table>`, which can be read alone. Staging it again replaces it.
     """
-    changes = once_each(route(feed, publication)).drop("deliveries")
+    changes = once_each(route(feed, publication)).drop("is_local", "deliveries")
     accepted = validate(changes, publication.tables).where("reason IS NULL").select(*changes.columns)
     edition = store.open()
     part = F.expr("concat(batch_date, '.', table_name)")

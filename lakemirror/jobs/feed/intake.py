@@ -114,5 +114,5 @@ def feed_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def _judged(feed: DataFrame, publication: Publication) -> DataFrame:
     """Each published change after the snapshot once, as delivered, with the verdict on it."""
-    changes = once_each(route(feed, publication))
+    changes = once_each(route(feed, publication)).drop("is_local")
     return validate(changes, publication.tables).select(*changes.columns, "reason", "column_name")

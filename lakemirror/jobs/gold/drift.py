@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions.scalars import line_total
 from lakemirror.operators.joins import lookup
 from lakemirror.operators.ordered import as_of_join, highest_after, highest_before
-from lakemirror.plans.views import COUNTS_AS_SALE
+from lakemirror.plans.views import COUNTS_AS_SALE, DAILY_REVENUE
 from lakemirror.sources.source import Source
 
 _BEFORE_ANY_TIME = -(2**63)
@@ -38,7 +38,7 @@ def stale_join_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A customer's change writes no order, so such a join never learns of it. Each row has the details as of the order's
     version and as they are now.
     """
-    source = Source(spark, data_dir)
+    source = Source(spark, data_dir).decoded("orders", "customers", fields=("customer_id", "email", "country"))
     orders = source.live("orders").select("order_id", "customer_id", "_version")
     customers = source.versions("customers", "email", "country").selectExpr(
         "customer_id", "_version", "struct(_version, email, country) AS customer"
@@ -70,7 +70,7 @@ def category_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows whose two categories differ are the revenue that moving products has restated. The category at sale is null if
     the item is older than every version of its product.
     """
-    source = Source(spark, data_dir)
+    source = DAILY_REVENUE.decoded(Source(spark, data_dir))
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi").select(
         "product_id",

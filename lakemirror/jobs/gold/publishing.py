@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lakemirror.operators.ordered import position, running
 from lakemirror.plans.daily import DailyRevenueByDay, affected_days
 from lakemirror.plans.gold import REFRESH_SECONDS, GoldLayer
 from lakemirror.plans.recompute import comparable
+from lakemirror.plans.view_files import views_in
 from lakemirror.plans.views import CUSTOMER_LTV, DAILY_REVENUE, HEADLINE_CENTS, ORDERS_ENRICHED, SHOP_VIEWS, View
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
@@ -24,6 +26,7 @@ from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.warehouse import Warehouse
 
 LAST_FULL_REFRESH = datetime(2026, 4, 11, tzinfo=UTC)
+EXAMPLE_VIEWS = Path(__file__).with_name("views")
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def daily_revenue_by_category(spark: SparkSession, data_dir: str, work_dir: str
 
 def _publish(spark: SparkSession, data_dir: str, work_dir: str | None, view: View) -> DataFrame:
     gold = GoldLayer(work_folder(spark, work_dir) / "gold", [view])
-    gold.deploy(Source(spark, data_dir))
+    gold.deploy(view.decoded(Source(spark, data_dir)))
     return gold.read(view.name)
 
 
@@ -89,6 +92,25 @@ def gold_redeploy(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     )
 
 
+def gold_custom_view(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    views_dir: str | Path = EXAMPLE_VIEWS,
+    view: str = "daily_payments_by_method",
+) -> DataFrame:
+    """Deploy the SQL files in `views_dir` beside the standard views, follow the feed, refresh, and return one of them.
+
+    A view of your own needs no code. It is validated when deployed, and refreshed and logged like the others.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir, views=SHOP_VIEWS + views_in(views_dir))
+    warehouse.mirror.create(warehouse.snapshots)
+    warehouse.deploy_gold()
+    if failure := warehouse.gold.refresh(warehouse.sync()).get(view):
+        raise failure
+    return warehouse.gold.read(view)
+
+
 def gold_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refresh lifetime value and list the customers whose figures that restated.
 
@@ -98,7 +120,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None
     if CUSTOMER_LTV.name not in gold.store.open():
         gold.deploy(source.snapshot_only())
     old = gold.read(CUSTOMER_LTV.name)
-    gold.deploy(source)
+    gold.deploy(CUSTOMER_LTV.decoded(source))
     paired = pair_by_key(
         CUSTOMER_LTV.key, ["orders", "lifetime_value_cents"], old=old, new=gold.read(CUSTOMER_LTV.name)
     )
@@ -129,7 +151,7 @@ def gold_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
             "coalesce(sum(revenue_cents), 0) AS served_revenue_cents",
         )
 
-    snapshot = mirror.load_snapshot(warehouse.source.checked_snapshot)
+    snapshot = mirror.load_snapshot(warehouse.snapshots)
     first, state = together(spark, lambda: attempt(snapshot), lambda: mirror.sync(Batch(warehouse.source.feed())))
     hidden = state.edition.tables.pop("order_items")
     state.commit()
@@ -155,7 +177,7 @@ def gold_refresh_changed_days(
     A full refresh costs as much as the whole history. This gives the same table, even though a change can reach a day
     of any age: a redated order leaves its old day, and a moved product restates every day it sold on.
     """
-    now = Source(spark, data_dir).decoded(*DAILY_REVENUE.inputs)
+    now = DAILY_REVENUE.decoded(Source(spark, data_dir))
     known = f"_committed_at < {instant(since)}"
     then = now.keeping(lambda changes: changes.where(known))
     arrived = {name: now.change_versions(name).where(f"NOT ({known})") for name in DAILY_REVENUE.inputs}

@@ -13,7 +13,7 @@ from lakemirror.functions.times import utc_day
 from lakemirror.operators.joins import lookup
 from lakemirror.operators.ordered import position, previous, running, total
 from lakemirror.operators.versions import live_at
-from lakemirror.plans.views import COUNTS_AS_SALE, CUSTOMER_LTV, categorize, with_order_totals
+from lakemirror.plans.views import COUNTS_AS_SALE, CUSTOMER_LTV, DAILY_REVENUE, categorize, with_order_totals
 from lakemirror.sources.source import Source
 
 OPEN_STATUSES = ("pending", "paid", "shipped")
@@ -27,7 +27,7 @@ def customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     The running total shows how few customers bring in most of the money. Ties go to the lower id, so ranks have no
     gaps.
     """
-    customers = CUSTOMER_LTV.over(Source(spark, data_dir)).selectExpr(
+    customers = CUSTOMER_LTV.over(CUSTOMER_LTV.decoded(Source(spark, data_dir))).selectExpr(
         "customer_id", "email", "lifetime_value_cents", "-lifetime_value_cents AS highest_first"
     )
     ranked = running(
@@ -45,7 +45,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 5)
 
     Items count exactly as in daily revenue, so this explains its figures. Ties go to the lower product id.
     """
-    source = Source(spark, data_dir)
+    source = DAILY_REVENUE.decoded(Source(spark, data_dir), "sku")
     sales = source.live("orders").where(COUNTS_AS_SALE).select("order_id")
     items = lookup(source.live("order_items"), sales, "order_id", "order_item_id", "left_semi")
     sold = items.groupBy("product_id").agg(
@@ -72,7 +72,7 @@ def open_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the fulfilment backlog. When a customer moves, all of their open orders move with them.
     """
-    source = Source(spark, data_dir)
+    source = CUSTOMER_LTV.decoded(Source(spark, data_dir))
     # With one row per customer and status, a busy customer is no hot key and distinct customers are a plain count.
     per_customer = source.live("orders").where(f"status IN {OPEN_STATUSES}").groupBy("customer_id", "status").agg(
         F.expr("count(*) AS orders"), F.expr("sum(order_total_cents) AS cents"), F.expr("min(created_at) AS created_at")
@@ -92,7 +92,8 @@ def order_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is due on a pending or cancelled order, so one that is cancelled but still paid shows a positive payment
     gap. Orders that balance have no row.
     """
-    source = Source(spark, data_dir)
+    fields = ("status", "order_total_cents", "order_id", "quantity", "unit_price_cents", "amount_cents")
+    source = Source(spark, data_dir).decoded("orders", "order_items", "payments", fields=fields)
     orders = with_order_totals(source.live("orders"), source.live("order_items"), source.live("payments"))
     balances = orders.selectExpr(
         "order_id",
@@ -112,7 +113,7 @@ def customer_ltv_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[dat
     Gold is overwritten at every refresh; this reproduces what it showed, for instance at the close of a period. Later
     cancellations do not alter an earlier cutoff's rows.
     """
-    source = Source(spark, data_dir)
+    source = CUSTOMER_LTV.decoded(Source(spark, data_dir))
     customers = live_at(source.deliveries("customers"), "customer_id", cutoffs)
     orders = live_at(source.deliveries("orders"), "order_id", cutoffs)
     bought = orders.where(COUNTS_AS_SALE).groupBy("cutoff", "customer_id").agg(

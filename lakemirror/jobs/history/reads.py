@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.operators.ordered import following, position, running
+from lakemirror.operators.versions import latest, live, versions_with
 from lakemirror.sources.source import Source
+from lakemirror.storage.files import materialize
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +89,12 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_lookup(spark: SparkSession, data_dir: str, order_id: int = 1, customer_id: int = 2) -> DataFrame:
     """One order by its key, even if deleted, and the live orders of one customer.
 
-    The condition on the key reaches the file scans. The one on the customer must wait until versions are collapsed,
-    or it would return orders that have since gone to someone else.
+    Only the orders that the customer has ever had are collapsed. They are filtered again afterwards, or the answer would
+    include orders that have since gone to someone else.
     """
-    orders = Source(spark, data_dir).latest("orders")
+    source = Source(spark, data_dir).decoded("orders", fields=("customer_id", "status", "order_total_cents"))
+    orders = source.deliveries("orders")
+    candidates = materialize(orders.where(F.col("customer_id") == customer_id).select("order_id").distinct())
 
     def answer(lookup: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -103,6 +107,7 @@ def point_lookup(spark: SparkSession, data_dir: str, order_id: int = 1, customer
             "bigint(order_total_cents) AS order_total_cents",
         )
 
-    by_key = orders.where(F.col("order_id") == order_id)
-    by_value = orders.where("NOT _is_deleted").where(F.col("customer_id") == customer_id)
+    by_key = latest(orders.where(F.col("order_id") == order_id), "order_id")
+    theirs_once = live(versions_with(orders, "order_id", candidates, repeats=True), "order_id")
+    by_value = theirs_once.where(F.col("customer_id") == customer_id)
     return answer("key", by_key).unionByName(answer("value", by_value))

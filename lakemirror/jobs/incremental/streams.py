@@ -37,7 +37,7 @@ def stream_gold_refresh(
     warehouse = Warehouse(spark, data_dir, work_dir)
     source = warehouse.source
     mirror, feed = together(
-        spark, lambda: warehouse.mirror.create(source.checked_snapshot), lambda: source.replay(warehouse.home)
+        spark, lambda: warehouse.mirror.create(source.snapshots()), lambda: source.replay(warehouse.home)
     )
     refresher = GoldRefresher(mirror, warehouse.gold, refresh_seconds)
 
@@ -73,8 +73,8 @@ def stream_latest_state(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_ltv_retractions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain lifetime value by signed corrections as orders are edited, reassigned, cancelled or deleted.
 
-    The cost of a batch follows the orders that it changes, not the size of the table. There is a row for each customer
-    id with an order that counts, whether or not that customer exists.
+    A batch reads only the key ranges of the orders and customers that it changes. There is a row for each customer id
+    with an order that counts, whether or not that customer exists.
     """
     home, source = work_folder(spark, work_dir), Source(spark, data_dir)
     totals = LifetimeTotals(home / "lifetime-totals", SHOP)
@@ -120,4 +120,4 @@ def merge_current_customers(
     batch_no = " + ".join(["0", *(f"int(_committed_at >= {instant(boundary)})" for boundary in boundaries)])
     for number in [*range(len(boundaries) + 1), 0]:
         table.merge(decoded.change_versions("customers").where(f"{batch_no} = {number}"))
-    return table.rows().withColumnRenamed("_version", "version")
+    return table.compact().withColumnRenamed("_version", "version")

@@ -29,7 +29,8 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     The mirror stores such values as they come, and gold counts them. A fault that a later version corrected is not
     reported.
     """
-    source = Source(spark, data_dir)
+    checked = {column for rules in VALUE_RULES.values() for column in rules}
+    source = Source(spark, data_dir).decoded(*VALUE_RULES, fields=checked)
     return union_all(
         _of_table(name, broken_rules(source.live(name), SHOP[name].key, rules)) for name, rules in VALUE_RULES.items()
     )
@@ -41,7 +42,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are compared exactly, so those that differ in case or white space are distinct. A duplicate usually means
     that a delete or update was lost.
     """
-    source = Source(spark, data_dir)
+    source = Source(spark, data_dir).decoded(*UNIQUE_COLUMNS, fields=UNIQUE_COLUMNS.values())
 
     def check(name: str, column: str) -> DataFrame:
         key = SHOP[name].key

@@ -7,15 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import for_every, union_all
+from lakemirror.frames import for_every, literal_rows, union_all
 from lakemirror.model import Table
 from lakemirror.operators.changes import versions_in
 from lakemirror.operators.compare import pair_by_key
 from lakemirror.operators.key_ranges import balanced_ranges
 from lakemirror.shop import SHOP
 from lakemirror.sources.source import Source
-from lakemirror.storage.files import work_folder
+from lakemirror.storage.files import materialize, work_folder
 from lakemirror.streaming.mirror import Mirror
+from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.warehouse import Warehouse
 
 # A publication with this snapshot position accepts changes however old they are.
@@ -28,10 +29,13 @@ def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     This is the job that everything else builds on. It is safe to run at any time: an existing mirror carries on from
     its recorded position, and the result does not depend on how the feed was ordered, repeated or batched.
     """
-    stored = Warehouse(spark, data_dir, work_dir).sync().key_versions()
-    return stored.groupBy("table_name", "row_key").agg(
+    return _per_key(Warehouse(spark, data_dir, work_dir).sync())
+
+
+def _per_key(state: MirrorState) -> DataFrame:
+    return state.key_versions().groupBy("table_name", "row_key").agg(
         F.expr("max(_version) AS version"),
-        F.expr("max_by(_is_deleted, _version) AS is_deleted"),
+        F.expr(f"max_by(_is_deleted, {state.version_order}) AS is_deleted"),
         F.expr("count(*) AS version_count"),
     )
 
@@ -43,7 +47,7 @@ def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     not at all if one of them does not fit its declared schema.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    state = warehouse.mirror.load_snapshot(warehouse.source.checked_snapshot)
+    state = warehouse.mirror.load_snapshot(warehouse.snapshots)
 
     def describe(table: Table) -> DataFrame:
         nulls = " + ".join(f"count(*) - count({name})" for name in table.columns)
@@ -166,3 +170,43 @@ def resync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
         F.expr("count_if(was AND now AND differs) AS changed"),
     )
     return for_every("table_name", SHOP.names, counts)
+
+
+def migrate_and_resync(warehouse: Warehouse, table: str, old: str, new: str) -> DataFrame:
+    """Take a following mirror through a column rename the thorough way: pause, rename, copy afresh, and resume.
+
+    The new copy replaces every stored version, so it also repairs whatever went wrong before the pause. The result is
+    as in `mirror_stream`, with each key's `paused_version`, the renamed column of live rows and the new `snapshot_lsn`.
+    """
+    warehouse.pause()
+    paused = _per_key(warehouse.rename_column(table, old, new))
+    paused = materialize(paused.selectExpr("table_name", "row_key", "version AS paused_version"))
+    warehouse.resync(catch_up=False)
+    state = warehouse.resume()
+    key = state.publication[table].key
+    values = state.live(table).selectExpr(f"'{table}' AS table_name", f"`{key}` AS row_key", f"`{new}`")
+    keys = _per_key(state).join(paused, ["table_name", "row_key"], "left").join(values, ["table_name", "row_key"], "left")
+    return keys.selectExpr("*", f"{state.publication.snapshot_lsn}L AS snapshot_lsn")
+
+
+def extend_publication(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Add a table to a following mirror, catch up with the feed, and account for the versions of every table.
+
+    Only the new table is copied, at a position of its own; the others keep their versions and their place in the feed.
+    """
+    before = warehouse.mirror.read().key_versions().groupBy("table_name").agg(F.expr("count(*) AS versions_before"))
+    warehouse.add_table(table)
+    state = warehouse.sync()
+    keys = state.key_versions().groupBy("table_name", "row_key").agg(
+        F.expr("count_if(_version = 0) AS copied"),
+        F.expr("count_if(_version <> 0) AS streamed"),
+        F.expr(f"NOT max_by(_is_deleted, {state.version_order}) AS is_live"),
+    )
+    after = keys.groupBy("table_name").agg(
+        F.expr("sum(copied) AS copied_rows"),
+        F.expr("sum(streamed) AS streamed_changes"),
+        F.expr("count_if(is_live) AS live_rows"),
+    )
+    names = state.publication.names
+    starts = [(name, state.publication.start_lsn(name)) for name in names]
+    return for_every("table_name", names, literal_rows(state.spark, starts, "table_name string, start_lsn bigint"), before, after)

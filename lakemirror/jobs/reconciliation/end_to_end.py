@@ -12,7 +12,7 @@ from lakemirror.frames import literal_rows, union_all
 from lakemirror.jobs.reconciliation.gold_check import check_gold
 from lakemirror.jobs.reconciliation.mirror_check import check_mirror
 from lakemirror.jobs.reconciliation.probes import sync_and_decode
-from lakemirror.operators.versions import live
+from lakemirror.operators.versions import latest
 from lakemirror.plans.views import DAILY_REVENUE, HEADLINE_CENTS
 from lakemirror.warehouse import Warehouse
 
@@ -54,7 +54,9 @@ def _run_stages(warehouse: Warehouse) -> Iterator[tuple[bool, int, int | None]]:
 
 
 def _mirror_rows(warehouse: Warehouse) -> int:
-    return live(warehouse.mirror.read().key_versions(), "table_name", "row_key").count()
+    state = warehouse.mirror.read()
+    keys = latest(state.key_versions(), "table_name", "row_key", order=state.version_order)
+    return keys.where("NOT _is_deleted").count()
 
 
 def _gold_size(warehouse: Warehouse) -> tuple[int, int]:

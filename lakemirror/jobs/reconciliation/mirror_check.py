@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import for_every, literal_rows, union_all
@@ -31,34 +30,34 @@ class MirrorCheck(NamedTuple):
     passed: bool
 
 
-def verify_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def verify_mirror(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, category: str = PROBE_CATEGORY
+) -> DataFrame:
     """Acceptance check of the mirror: row counts agree with the source, and an insert, update and delete arrive.
 
     The source is counted from its own snapshot and feed. The probes are real writes that stay in effect, so give a
-    `work_dir` only if that warehouse may have them.
+    `work_dir` only if that warehouse may have them, and each time a `category` name that it does not have yet.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return literal_rows(spark, check_mirror(warehouse, sync_and_decode(warehouse)), _SCHEMA)
+    return literal_rows(spark, check_mirror(warehouse, sync_and_decode(warehouse), category), _SCHEMA)
 
 
-def check_mirror(warehouse: Warehouse, source: Source) -> list[MirrorCheck]:
+def check_mirror(warehouse: Warehouse, source: Source, category: str = PROBE_CATEGORY) -> list[MirrorCheck]:
     """Compare every table's row count with the source and, only if all agree, send the three probes through."""
-    counts = _count_rows(source, warehouse.mirror.read(), dict.fromkeys(SHOP.names, "false"))
+    counts = _count_rows(source, warehouse.mirror.read(), dict.fromkeys(SHOP.names, F.lit(False)))
     checks = [
         MirrorCheck("count", name, None, row.source_rows, row.mirror_rows, row.source_rows == row.mirror_rows)
         for name, row in counts.items()
     ]
-    return checks + _check_probes(warehouse, source) if all(check.passed for check in checks) else checks
+    return checks + _check_probes(warehouse, source, category) if all(check.passed for check in checks) else checks
 
 
-def _check_probes(warehouse: Warehouse, source: Source) -> list[MirrorCheck]:
-    # Category names are unique, and a source that has been written to before may already have the plain one.
-    category = PROBE_CATEGORY if warehouse.outbox.is_empty() else f"{PROBE_CATEGORY}-{time.time_ns()}"
+def _check_probes(warehouse: Warehouse, source: Source, category: str) -> list[MirrorCheck]:
     written = probe_mirror(source, category)
     shows_probe = {
-        "categories": f"name = '{category}'",
-        "orders": f"order_id = {written.get('orders', 'NULL')} AND status = 'cancelled'",
-        "order_items": f"order_item_id = {written.get('order_items', 'NULL')} AND _is_deleted",
+        "categories": F.col("name") == category,
+        "orders": F.expr(f"order_id = {written.get('orders', 'NULL')} AND status = 'cancelled'"),
+        "order_items": F.expr(f"order_item_id = {written.get('order_items', 'NULL')} AND _is_deleted"),
     }
     counts = _count_rows(source, warehouse.sync(), shows_probe)
     probed_keys = written | {"orders": CANCELLED_ORDER}
@@ -70,13 +69,14 @@ def _check_probes(warehouse: Warehouse, source: Source) -> list[MirrorCheck]:
     return [verdict(probe, name) for probe, name in PROBED_TABLES.items()]
 
 
-def _count_rows(source: Source, mirror: VersionedTables, conditions: Mapping[str, str]) -> dict[str, Row]:
+def _count_rows(source: Source, mirror: VersionedTables, conditions: Mapping[str, Column]) -> dict[str, Row]:
     """Per table, the live rows on each side, and as `hits` the mirror's latest versions that meet its condition."""
     sides = []
     for name, condition in conditions.items():
         table = f"'{name}' AS table_name"
         sides.append(source.live(name).selectExpr(table, "true AS in_source"))
-        sides.append(mirror.latest(name).selectExpr(table, "NOT _is_deleted AS in_mirror", f"{condition} AS hit"))
+        latest = mirror.latest(name).withColumn("hit", condition)
+        sides.append(latest.selectExpr(table, "NOT _is_deleted AS in_mirror", "hit"))
     counts = union_all(sides).groupBy("table_name").agg(
         F.expr("count_if(in_source) AS source_rows"),
         F.expr("count_if(in_mirror) AS mirror_rows"),

@@ -54,13 +54,15 @@ class _Script:
         return self._source.outbox.deliver(union_all(self._changes))
 
 
-def probe_mirror(source: Source, category_name: str) -> dict[str, int]:
-    """Insert a category, cancel an order and delete the newest item. Returns the key written to each table.
+def probe_mirror(
+    source: Source, category_name: str, cancel_where: str = f"order_id = {CANCELLED_ORDER}"
+) -> dict[str, int]:
+    """Insert a category, cancel the first order that meets a condition, delete the newest item, and give the keys.
 
     An update or delete whose target does not exist writes nothing.
     """
     unused_key = source.deliveries("categories").selectExpr("coalesce(max(category_id), 0) + 1 AS category_id")
-    order = source.live("orders").where(f"order_id = {CANCELLED_ORDER}")
+    order = source.live("orders").where(cancel_where).orderBy("order_id").limit(1)
     script = _Script(source)
     script.add(insert, CATEGORIES, unused_key.withColumn("name", F.lit(category_name)), created_at=_NOW)
     script.add(update, ORDERS, order, status="'cancelled'", updated_at=_NOW)

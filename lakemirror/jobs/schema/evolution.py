@@ -15,7 +15,8 @@ from lakemirror.shop import PRODUCTS, SHOP
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import materialize, work_folder
 from lakemirror.storage.store import Store
-from lakemirror.streaming.mirror import Mirror, MirrorPaused
+from lakemirror.streaming.events import MirrorPaused
+from lakemirror.streaming.mirror import Mirror
 from lakemirror.warehouse import Warehouse
 
 OLD_NAME, NEW_NAME = "description", "product_description"
@@ -30,7 +31,7 @@ def schema_add_column(spark: SparkSession, data_dir: str, work_dir: str | None =
     source = Source(spark, data_dir, SHOP.only("products"))
     column_types = {"products": {"weight_grams": "bigint"}}
     mirror = Mirror(work_folder(spark, work_dir) / "widened-products", source.publication, column_types)
-    products = mirror.create(source.checked_snapshot).follow(source.stream()).live("products")
+    products = mirror.create(source.snapshots()).follow(source.stream()).live("products")
     return products.selectExpr(
         "product_id",
         "sku",

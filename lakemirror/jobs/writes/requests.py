@@ -64,23 +64,23 @@ def with_faults(requests: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def order_changes(numbered: DataFrame, last_keys: dict[str, int], last_lsn: int, last_txn: int) -> DataFrame:
-    """Insert changes for requests that have their running `order_no`, `item_no` and `payment_no`.
+    """Insert changes for requests that have their running `txn_no`, `order_no`, `item_no` and `payment_no`.
 
-    A request is one transaction: its order, then its items in list order, then its payment.
+    A request is one transaction: its order unless it has a `stored_order_id`, its items in list order, and its payment.
     """
     requests = numbered.selectExpr(
         "*",
-        f"{last_keys.get('orders', 0)} + order_no AS order_id",
+        f"coalesce(stored_order_id, {last_keys.get('orders', 0)} + order_no) AS order_id",
         "item_no - coalesce(array_size(order_lines), 0) AS items_before",
         f"{last_lsn} + order_no + items_before + payment_no - int(payment IS NOT NULL) AS order_lsn",
     )
 
     def changes(rows: DataFrame, table: Table, lsn: str, **values: str) -> DataFrame:
-        stamp = Stamp(lsn, f"{last_txn} + order_no", "submitted_at", kept=["request_id"])
+        stamp = Stamp(lsn, f"{last_txn} + txn_no", "submitted_at", kept=["request_id"])
         return to_feed(insert(rows, table, stamp, **values), table, "request_id")
 
     orders = changes(
-        requests,
+        requests.where("stored_order_id IS NULL"),
         ORDERS,
         "order_lsn",
         status=f"coalesce(status, {DEFAULT_STATUS})",
@@ -112,21 +112,27 @@ def order_changes(numbered: DataFrame, last_keys: dict[str, int], last_lsn: int,
 
 
 def place_requests(warehouse: Warehouse, with_children: bool) -> None:
-    """Write every valid request that has not been inserted yet to the source, all in one delivery."""
+    """Write to the source what valid requests still lack, all in one delivery.
+
+    An order that was inserted without its children gets them under the key that it already has.
+    """
     source = warehouse.source
 
     def numbered() -> DataFrame:
         valid = _checked(source).where("size(faults) = 0")
-        if not warehouse.outbox.is_empty():
-            inserted = warehouse.outbox.read(_OUTBOX_SCHEMA).where(F.col("source_table") == ORDERS.source)
-            valid = valid.join(inserted, "request_id", "left_anti")
         if not with_children:
             valid = valid.withColumns({name: F.expr(f"IF(false, {name}, NULL)") for name in ("order_lines", "payment")})
+        inserted = warehouse.outbox.read(_OUTBOX_SCHEMA).groupBy("request_id").agg(
+            F.expr(f"max(row_key) FILTER (WHERE source_table = '{ORDERS.source}') AS stored_order_id"),
+            F.expr("count(*) AS stored_rows"),
+        )
+        lacking = "stored_rows IS NULL OR (stored_rows = 1 AND (array_size(order_lines) > 0 OR payment IS NOT NULL))"
         return running(
-            valid,
+            valid.join(inserted, "request_id", "left").where(lacking),
             by=[],
             order=["request_id"],
-            order_no=position(),
+            txn_no=position(),
+            order_no=total("int(stored_order_id IS NULL)"),
             item_no=total("array_size(order_lines)"),
             payment_no=total("int(payment IS NOT NULL)"),
         )
@@ -188,7 +194,8 @@ def insert_related(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def _checked(source: Source) -> DataFrame:
-    return with_faults(source.read("order_requests"), source.live("customers"), source.live("products"))
+    keys = source.decoded("customers", "products", fields=())
+    return with_faults(source.read("order_requests"), keys.live("customers"), keys.live("products"))
 
 
 def _inserted(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import together
 from lakemirror.functions.scalars import line_total
 from lakemirror.functions.times import instant
-from lakemirror.model import Table
+from lakemirror.model import EDIT_FLOW, Table
 from lakemirror.operators.dml import Stamp, delete, update
 from lakemirror.operators.ordered import position, running
 from lakemirror.shop import ORDER_ITEMS, ORDERS, PAYMENT_METHODS, VALUE_RULES
@@ -117,7 +117,9 @@ def _execute(
         lambda: state.key_versions().selectExpr("coalesce(max(_version), 0)").first()[0],
     )
     numbered = running(targets, [], [table.key], outline=targets, number=position())
-    stamp = Stamp(f"{max(last_lsn, last_stored)} + number", last_txn + 1, instant(clock))
+    kept = {"_overflow"} & set(targets.columns)
+    stamp = Stamp(f"{max(last_lsn, last_stored)} + number", last_txn + 1, instant(clock), list(kept), EDIT_FLOW)
     written = state.append(name, statement(numbered, table, stamp))
+    state.has_local_writes = True
     state.commit()
     return targets.alias("old").join(written.alias("new"), table.key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 FIELD_TYPES = ("bigint", "int", "double", "boolean", "string", "timestamp")
@@ -10,6 +11,10 @@ FIELD_TYPES = ("bigint", "int", "double", "boolean", "string", "timestamp")
 # Names that start with an underscore are kept for the mirror's own columns.
 PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
+# The flows of changes that the library makes itself: through the source's outbox, and directly in a mirror.
+OUTBOX_FLOW = "local_writes"
+EDIT_FLOW = "mirror_edits"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -17,7 +22,7 @@ class Field:
 
     A change that has no usable value for a `required` field is rejected. An optional field reads as null instead,
     or as the empty string if the change leaves it out altogether and `blank_if_absent` is set. `former_names` are
-    payload members that still fill the field after a rename, newest first.
+    payload members that still fill the field after a rename, newest first. An `added` field was gained from the feed.
     """
 
     name: str
@@ -25,6 +30,7 @@ class Field:
     required: bool = True
     blank_if_absent: bool = False
     former_names: tuple[str, ...] = ()
+    added: bool = False
 
     def __post_init__(self) -> None:
         for name in self.member_names:
@@ -40,12 +46,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A source table with a 64-bit key. `source` is its name in the change feed and `name` its name in the mirror."""
+    """A source table with a 64-bit key. `source` is its name in the change feed and `name` its name in the mirror.
+
+    A table that joined a running mirror has the position of its own copy as `start_lsn`.
+    """
 
     name: str
     source: str
     key: str
     fields: tuple[Field, ...]
+    start_lsn: int | None = None
 
     def __post_init__(self) -> None:
         if not PLAIN_NAME.fullmatch(self.name):
@@ -71,9 +81,26 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {type_}" for name, type_ in self.types.items())
 
+    def names_among(self, available: Collection[str]) -> dict[str, str]:
+        """What a source with these columns calls each of the table's. Added columns that it lacks are left out."""
+        names = {self.key: self.key}
+        for field in self.fields:
+            found = [name for name in field.member_names if name in available]
+            if found or not field.added:
+                names[field.name] = [*found, field.name][0]
+        return names
+
+    def keeping(self, fields: Collection[str] | None) -> Table:
+        """The table with only those of its fields that are named, or with all if `fields` is None."""
+        return replace(self, fields=tuple(field for field in self.fields if fields is None or field.name in fields))
+
+    def retyped(self, name: str, type_: str) -> Table:
+        fields = (replace(field, type=type_) if field.name == name else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def widened(self, types: dict[str, str]) -> Table:
         """The table with more columns. They are optional, because older rows lack them."""
-        added = (Field(name, type_, required=False) for name, type_ in types.items())
+        added = (Field(name, type_, required=False, added=True) for name, type_ in types.items())
         return replace(self, fields=(*self.fields, *added))
 
     def renamed(self, old: str, new: str) -> Table:
@@ -118,6 +145,15 @@ class Publication:
                 return table
         raise KeyError(f"table {name} is not published")
 
+    def start_lsn(self, name: str) -> int:
+        """The position up to which a table's copy already holds the changes."""
+        own = self[name].start_lsn
+        return self.snapshot_lsn if own is None else own
+
+    def copied_at(self, lsn: int) -> Publication:
+        """The publication after a new snapshot of all its tables."""
+        return replace(self, tables=tuple(replace(table, start_lsn=None) for table in self.tables), snapshot_lsn=lsn)
+
     def only(self, *names: str) -> Publication:
         return replace(self, tables=tuple(self[name] for name in names))
 

@@ -27,7 +27,12 @@ def destination(publication: Publication) -> Column:
 def route(feed: DataFrame, publication: Publication) -> DataFrame:
     """Feed rows of published tables that the snapshot does not already hold, with their `table_name`."""
     published = F.col("source_table").isin([table.source for table in publication.tables])
-    wanted = feed.where(published).where(f"lsn > {publication.snapshot_lsn}")
+    starts = {table.source: publication.start_lsn(table.name) for table in publication.tables}
+    earliest = min(starts.values(), default=publication.snapshot_lsn)
+    wanted = feed.where(published).where(f"lsn > {earliest}")
+    for source, start_lsn in starts.items():
+        if start_lsn > earliest:
+            wanted = wanted.where((F.col("source_table") != source) | (F.col("lsn") > start_lsn))
     return wanted.withColumn("table_name", destination(publication))
 
 
@@ -85,8 +90,8 @@ def accept(feed: DataFrame, publication: Publication) -> DataFrame:
     return validate(route(feed, publication), publication.tables).where("reason IS NULL")
 
 
-def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
-    """Accepted changes of one table as whole rows. A delete becomes a tombstone: the key, and null elsewhere."""
+def to_versions(accepted: DataFrame, table: Table, *kept: str) -> DataFrame:
+    """Accepted changes of one table as whole rows, then the `kept` columns. A delete becomes a key-only tombstone."""
     return accepted.selectExpr(
         f"row_key AS `{table.key}`",
         *(f"{decoded_column(table, name)} AS `{name}`" for name in table.field_names),
@@ -97,6 +102,7 @@ def to_versions(accepted: DataFrame, table: Table) -> DataFrame:
         "flow_name AS _flow",
         "commit_ts AS _committed_at",
         f"{decoded_column(table, '_carried')} AS _carried",
+        *kept,
     )
 
 
@@ -111,16 +117,17 @@ def all_carried(table: Table) -> str:
 
 
 def snapshot_versions(snapshot: DataFrame, table: Table) -> DataFrame:
-    """Snapshot rows as version 0, which every change supersedes."""
+    """Snapshot rows as version 0, which every change supersedes. A column that the snapshot lacks is null."""
+    present = snapshot.columns
     return snapshot.selectExpr(
-        *(f"`{name}`" for name in table.columns),
+        *(f"`{name}`" if name in present else f"{type_}(NULL) AS `{name}`" for name, type_ in table.types.items()),
         "0L AS _version",
         "false AS _is_deleted",
         "string(NULL) AS _op",
         "bigint(NULL) AS _txn_id",
         "string(NULL) AS _flow",
         "CAST(NULL AS timestamp) AS _committed_at",
-        f"{all_carried(table)} AS _carried",
+        f"{all_carried(table.keeping(present))} AS _carried",
     )
 
 

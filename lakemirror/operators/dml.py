@@ -7,11 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakemirror.model import Table
+from lakemirror.model import OUTBOX_FLOW, Table
 from lakemirror.operators.changes import all_carried
 
-LOCAL_FLOW = "local_writes"
-
 
 @dataclass(frozen=True)
 class Stamp:
@@ -24,6 +22,7 @@ class Stamp:
     txn_id: str | int
     committed_at: str
     kept: Sequence[str] = ()
+    flow: str = OUTBOX_FLOW
 
 
 def insert(rows: DataFrame, table: Table, stamp: Stamp, **values: str | int) -> DataFrame:
@@ -53,7 +52,7 @@ def _versions(rows: DataFrame, table: Table, op: str, stamp: Stamp, values: dict
         f"{op == 'D'} AS _is_deleted",
         f"'{op}' AS _op",
         f"bigint({stamp.txn_id}) AS _txn_id",
-        f"'{LOCAL_FLOW}' AS _flow",
+        f"'{stamp.flow}' AS _flow",
         f"{stamp.committed_at} AS _committed_at",
         f"IF({op == 'D'}, NULL, {all_carried(table)}) AS _carried",
         *stamp.kept,

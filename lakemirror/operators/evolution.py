@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import literal_rows, union_all
-from lakemirror.functions import payload
-from lakemirror.model import PLAIN_NAME, Publication, Table
+from lakemirror.functions import payload, plain_payload
+from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import decoded_column
 from lakemirror.operators.ordered import as_of_join, following
 from lakemirror.storage.files import materialize
 
 
-def unknown_members(publication: Publication) -> Column:
-    """Names in a sound change's payload that could become new columns of its table.
+def overflow(tables: Sequence[Table]) -> Column:
+    """The members of a validated change that no column of its table holds, as a JSON object; null if there are none.
 
-    That excludes names that are not plain, and those that differ from a column only by case.
+    These are unknown members, and values that do not fit their optional column.
     """
 
-    def unknown(table: Table) -> str:
-        known = "|".join([table.key, *(name for field in table.fields for name in field.member_names)])
-        usable = rf"(?!(?i:{known})\b){PLAIN_NAME.pattern}"
-        # Parsing is only worth it with enough commas for an extra member, and such a name in sight or maybe escaped.
-        has_room = f"substring_index(payload, ',', {sum(field.required for field in table.fields)}) <> payload"
-        suspect = rf"""{has_room} AND (contains(payload, '\\u') OR payload RLIKE r'"(?=\w++"\s*+:){usable}')"""
-        return rf"IF({suspect}, filter(json_object_keys(payload), name -> name RLIKE r'^{usable}\z'), array())"
+    def leftovers(table: Table) -> str:
+        # Parsing is only worth it with enough commas for more than the required members, and if those look unusual.
+        required = sum(field.required for field in table.fields)
+        has_room = f"substring_index(payload, ',', {required}) <> payload"
+        suspect = f"{has_room} AND NOT {plain_payload.is_plain_sql(table, unknown_members=False)}"
+        return f"IF({suspect}, nullif(coalesce(to_json({payload.leftovers_sql(table)}), payload), '{{}}'), NULL)"
 
-    per_table = " ".join(f"WHEN '{table.name}' THEN {unknown(table)}" for table in publication.tables)
-    return F.expr(f"IF(reason IS NULL AND op <> 'D', CASE table_name {per_table} END, array())")
+    per_table = " ".join(f"WHEN '{table.name}' THEN {leftovers(table)}" for table in tables)
+    return F.expr(f"IF(reason IS NULL AND op <> 'D', CASE table_name {per_table} END, NULL)")
 
 
 def blanks_column(publication: Publication) -> str | None:
@@ -42,15 +43,13 @@ def blanks_column(publication: Publication) -> str | None:
     return " OR ".join(lacks) or None
 
 
-def new_columns(changes: DataFrame, names: str) -> DataFrame:
-    """Per `column_name` listed in the array `names`: the `first_lsn` that carries it and a `type`.
+def overflowing_members(changes: DataFrame, table: Table) -> DataFrame:
+    """Per `column_name` that overflows in some changes: the `first_lsn` that carries it and a `type`.
 
-    The type is the one that most values have, where fractions widen whole numbers. It is null if all are null.
+    The type is the one that most values have, where fractions widen whole numbers. It is null if no type fits any.
     """
-    values = changes.select("lsn", payload.members().alias("members"), names)
-    typed = values.select("*", F.explode(names).alias("column_name")).withColumn(
-        "type", payload.fitting_type("members[column_name]")
-    )
+    values = changes.selectExpr("lsn", f"explode({payload.leftovers_sql(table)}) AS (column_name, member)")
+    typed = values.withColumn("type", payload.fitting_type("member"))
     counted = typed.groupBy("column_name", "type").agg(F.expr("count(type) AS n"), F.expr("min(lsn) AS lsn"))
     commonest = "max_by(type, struct(n, type))"
     return counted.groupBy("column_name").agg(

@@ -1,25 +1,20 @@
-"""A feed delivers each change at least once. These operators find the repeats, within a batch and across batches."""
+"""A feed delivers each change at least once. These operators tell repeats from distinct changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.operators.joins import MAX_BROADCAST_ROWS
+from lakemirror.model import OUTBOX_FLOW
 
+# Writes to the outbox are numbered without asking the source, which may later use the same positions.
+CHANGE_ID = ["lsn", "is_local"]
 
-def once_each(feed: DataFrame) -> DataFrame:
-    """One row per change, with its number of `deliveries`. Copies are merged before the shuffle."""
-    copies = (F.expr(f"any_value({name}) AS {name}") for name in feed.columns if name != "lsn")
-    return feed.groupBy("lsn").agg(*copies, F.expr("count(*) AS deliveries"))
 
+def with_origin(feed: DataFrame) -> DataFrame:
+    """Add `is_local`, which together with the `lsn` identifies a change."""
+    return feed.withColumn("is_local", F.col("flow_name").eqNullSafe(OUTBOX_FLOW))
 
-def possibly_repeated(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a long history of changes down to those that a batch could repeat, before the two are joined on `lsn`.
 
-    Repeats are recent as a rule, so the batch's range lets Parquet skip nearly all files. A small batch also filters
-    what is left during the scan, and then none of the history is shuffled.
-    """
-    low, high, rows = batch.selectExpr("min(lsn)", "max(lsn)", "count(*)").first()
-    in_range = stored.where(f"lsn BETWEEN {low} AND {high}" if rows else "false")
-    if rows <= MAX_BROADCAST_ROWS:
-        return in_range.join(F.broadcast(batch.select("lsn")), "lsn", "left_semi")
-    return in_range
+def once_each(feed: DataFrame) -> DataFrame:
+    """One row per change, with `is_local` and its number of `deliveries`. Copies are merged before the shuffle."""
+    copies = (F.expr(f"any_value({name}) AS {name}") for name in feed.columns if name not in CHANGE_ID)
+    return with_origin(feed).groupBy(*CHANGE_ID).agg(*copies, F.expr("count(*) AS deliveries"))

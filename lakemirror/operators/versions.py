@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
 from lakemirror.functions.times import instant
-from lakemirror.model import Publication, Table
+from lakemirror.model import EDIT_FLOW, OUTBOX_FLOW, Publication, Table
 from lakemirror.operators.joins import lookup_small
 
+# The order of versions where the library has written some itself: the source may reuse their numbers, and then wins.
+SOURCE_WINS_TIES = f"_version - CASE _flow WHEN '{EDIT_FLOW}' THEN 0.2 WHEN '{OUTBOX_FLOW}' THEN 0.1 ELSE 0 END"
 
-def latest(versions: DataFrame, *key: str) -> DataFrame:
+
+def latest(versions: DataFrame, *key: str, order: str = "_version") -> DataFrame:
     """Each key's highest version, tombstones included. Works on streams too.
 
-    Rows that share a key and version are copies, so picking column by column picks a whole row. Unlike a ranking
+    Rows that share a key and their `order` are copies, so picking column by column picks a whole row. Unlike a ranking
     window or a struct, this lets Spark drop unused columns, and it shrinks a hot key before the shuffle.
     """
     picks = (
-        F.expr("max(_version) AS _version" if name == "_version" else f"max_by(`{name}`, _version) AS `{name}`")
+        F.expr("max(_version) AS _version" if name == "_version" else f"max_by(`{name}`, {order}) AS `{name}`")
         for name in versions.columns
         if name not in key
     )
@@ -57,16 +60,26 @@ class VersionedTables(ABC):
 
     spark: SparkSession
     publication: Publication
+    has_local_writes = False
 
     @abstractmethod
     def versions(self, name: str) -> DataFrame:
         """Every version of every row, once each."""
 
+    def deliveries(self, name: str) -> DataFrame:
+        """Every version at least once, which can save a shuffle wherever repeats do no harm."""
+        return self.versions(name)
+
+    @property
+    def version_order(self) -> str:
+        """SQL by which the versions of a key are ranked."""
+        return SOURCE_WINS_TIES if self.has_local_writes else "_version"
+
     def has(self, name: str) -> bool:
         return name in self.publication.names
 
     def latest(self, name: str) -> DataFrame:
-        return latest(self.versions(name), self.publication[name].key)
+        return latest(self.deliveries(name), self.publication[name].key, order=self.version_order)
 
     def live(self, name: str) -> DataFrame:
         return self.latest(name).where("NOT _is_deleted")

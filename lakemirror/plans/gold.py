@@ -25,12 +25,15 @@ class InvalidView(ValueError):
 
 
 class GoldLayer:
-    """Gold tables in a folder of their own, so that rebuilding the mirror never takes them away."""
+    """Gold tables in a folder of their own, so that rebuilding the mirror never takes them away.
+
+    Of several views with one name, the last counts.
+    """
 
     def __init__(self, root: Location, views: Sequence[View] = SHOP_VIEWS) -> None:
         self.spark = root.spark
         self.store = Store(root)
-        self.views = tuple(views)
+        self.views = tuple({view.name: view for view in views}.values())
 
     def read(self, name: str) -> DataFrame:
         """The last good result of a view. Later refreshes do not alter the returned frame."""

@@ -13,6 +13,7 @@ from lakemirror.functions.scalars import int_div_or_zero, line_total
 from lakemirror.functions.times import utc_day
 from lakemirror.operators.joins import lookup, lookup_small
 from lakemirror.operators.versions import VersionedTables
+from lakemirror.sources.source import Source
 
 # Only cancelled orders are left out of value and revenue; pending ones and unknown statuses count.
 COUNTS_AS_SALE = "status <> 'cancelled'"
@@ -20,16 +21,24 @@ COUNTS_AS_SALE = "status <> 'cancelled'"
 
 @dataclass(frozen=True)
 class View:
-    """A gold table. `build` receives the live rows of `inputs`, in that order, and gives one row per `key`."""
+    """A gold table. `build` receives the live rows of `inputs`, in that order, and gives one row per `key`.
+
+    If it names the `fields` that it uses, no others need to be decoded for it.
+    """
 
     name: str
     key: tuple[str, ...]
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    fields: tuple[str, ...] | None = None
 
     def over(self, tables: VersionedTables) -> DataFrame:
         return self.build(*in_parallel(tables.spark, tables.live, self.inputs))
 
+    def decoded(self, source: Source, *more_fields: str) -> Source:
+        """A source with what this view needs of it decoded in one pass over the feed."""
+        return source.decoded(*self.inputs, fields=self.fields and (*self.fields, *more_fields))
+
     @classmethod
     def from_sql(cls, name: str, key: tuple[str, ...], inputs: tuple[str, ...], query: str) -> View:
         """A view written in Spark SQL, in which `{orders}` stands for the live rows of that input."""
@@ -117,12 +126,23 @@ def daily_revenue(order_items: DataFrame, orders: DataFrame, products: DataFrame
     )
 
 
+_ORDER_FIELDS = ("customer_id", "email", "country", "status", "order_total_cents", "created_at")
+_ITEM_FIELDS = ("order_id", "quantity", "unit_price_cents")
+
 ORDERS_ENRICHED = View(
-    "orders_enriched", ("order_id",), ("orders", "customers", "order_items", "payments"), enrich_orders
+    "orders_enriched",
+    ("order_id",),
+    ("orders", "customers", "order_items", "payments"),
+    enrich_orders,
+    (*_ORDER_FIELDS, *_ITEM_FIELDS, "updated_at", "amount_cents"),
 )
-CUSTOMER_LTV = View("customer_ltv", ("customer_id",), ("customers", "orders"), lifetime_value)
+CUSTOMER_LTV = View("customer_ltv", ("customer_id",), ("customers", "orders"), lifetime_value, _ORDER_FIELDS)
 DAILY_REVENUE = View(
-    "daily_revenue_by_category", ("day", "category"), ("order_items", "orders", "products", "categories"), daily_revenue
+    "daily_revenue_by_category",
+    ("day", "category"),
+    ("order_items", "orders", "products", "categories"),
+    daily_revenue,
+    (*_ITEM_FIELDS, "product_id", "status", "created_at", "category_id", "name"),
 )
 SHOP_VIEWS = (ORDERS_ENRICHED, CUSTOMER_LTV, DAILY_REVENUE)
 

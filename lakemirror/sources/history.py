@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lakemirror.operators.versions import VersionedTables, latest
+from lakemirror.operators.versions import VersionedTables
 
 
 class ChangeHistory(VersionedTables):
@@ -22,15 +22,12 @@ class ChangeHistory(VersionedTables):
     def versions(self, name: str, *columns: str) -> DataFrame:
         """Every version once. Naming the wanted `columns` keeps the others out of the shuffle that drops repeats."""
         snapshot, changes = self.snapshot_versions(name), self.change_versions(name)
-        kept = [self.publication[name].key, "_version", "_is_deleted", *columns] if columns else snapshot.columns
+        kept = [self.publication[name].key, "_version", "_is_deleted", *columns] if columns else changes.columns
         return snapshot.select(*kept).unionByName(changes.select(*kept).distinct())
 
     def deliveries(self, name: str) -> DataFrame:
-        """Every version at least once, which saves a shuffle wherever repeats do no harm."""
-        return self.snapshot_versions(name).unionByName(self.change_versions(name))
-
-    def latest(self, name: str) -> DataFrame:
-        return latest(self.deliveries(name), self.publication[name].key)
+        changes = self.change_versions(name)
+        return self.snapshot_versions(name).select(*changes.columns).unionByName(changes)
 
     def keeping(self, choose: Callable[[DataFrame], DataFrame]) -> ChangeHistory:
         """The tables as they would be had only some changes happened; `choose` filters each `change_versions`."""

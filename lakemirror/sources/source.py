@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from lakemirror.frames import in_parallel, union_all
 from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import decoded_column, route, snapshot_versions, validate, versions_in
-from lakemirror.operators.constraints import assert_filled
 from lakemirror.operators.versions import keys_only
 from lakemirror.shop import SHOP
 from lakemirror.sources.feed import REPLAY_BATCHES, replay_feed, stream_feed
 from lakemirror.sources.history import ChangeHistory
 from lakemirror.sources.outbox import Outbox
-from lakemirror.sources.schemas import SCHEMAS, check_schema
-from lakemirror.storage.files import Location, materialize
+from lakemirror.sources.schemas import FEED_SCHEMA, SCHEMAS
+from lakemirror.sources.snapshots import SnapshotFiles
+from lakemirror.sources.split import split_by_table
+from lakemirror.storage.files import Location, scratch
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,14 @@ class Source(ChangeHistory):
     """The tables in `data_dir`, each a Parquet file or folder named `<table>.parquet`.
 
     Everything is derived lazily from these inputs, without any mirror, which also makes this the truth that a mirror
-    is checked against. Changes in the optional `outbox` count as part of the feed.
+    is checked against. The feed may lie elsewhere, in `feed_dir`. Changes in the optional `outbox` count as part of it.
     """
 
     spark: SparkSession
     data_dir: str
     publication: Publication = SHOP
     outbox: Outbox | None = None
+    feed_dir: str | None = None
     _decoded: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def location(self, name: str) -> Location:
@@ -45,24 +47,27 @@ class Source(ChangeHistory):
     def snapshot(self, name: str) -> DataFrame:
         return self.location(self.publication.snapshot_prefix + name).read_parquet(self.publication[name].schema)
 
-    def checked_snapshot(self, name: str) -> DataFrame:
-        """`snapshot`, after checking that the files have the declared columns. Reading a forbidden null fails."""
-        table, path = self.publication[name], self.location(self.publication.snapshot_prefix + name).path
-        check_schema(path, self.spark.read.parquet(path).schema, table.types)
-        return assert_filled(self.snapshot(name), table)
+    def snapshots(self) -> SnapshotFiles:
+        """The snapshot as a mirror copies it, with its columns checked."""
+        folder = Location(self.spark, str(self.data_dir))
+        return SnapshotFiles(folder, self.publication.snapshot_prefix, self.publication.snapshot_lsn)
+
+    @property
+    def has_local_writes(self) -> bool:
+        return self.outbox is not None and not self.outbox.is_empty()
 
     def feed(self) -> DataFrame:
         """Every delivered row: repeated, unpublished and unsound ones too."""
-        return union_all([self.read("change_feed"), *self._written()])
+        return union_all([self._feed_files().read_parquet(FEED_SCHEMA), *self._written()])
 
     def stream(self) -> DataFrame:
         """`feed` as a stream."""
-        feed = stream_feed(self.location("change_feed"))
+        feed = stream_feed(self._feed_files())
         return feed.unionByName(self.outbox.stream()) if self.outbox else feed
 
     def replay(self, home: Location, batches: int = REPLAY_BATCHES, file_format: str = "parquet") -> DataFrame:
         """The stored feed as a stream of several batches, split into files under `home` if need be."""
-        return replay_feed(self.location("change_feed"), home / f"feed-{file_format}", batches, file_format)
+        return replay_feed(self._feed_files(), home / f"feed-{file_format}", batches, file_format)
 
     def routed(self) -> DataFrame:
         """Published feed rows after the snapshot."""
@@ -82,18 +87,18 @@ class Source(ChangeHistory):
     def change_versions(self, name: str) -> DataFrame:
         if name not in self._decoded:
             return versions_in(self.feed(), self.publication, name)
-        written = (versions_in(rows, self.publication, name) for rows in self._written())
-        return union_all([self._decoded[name], *written])
+        stored = self._decoded[name]
+        written = (versions_in(rows, self.publication, name).select(*stored.columns) for rows in self._written())
+        return union_all([stored, *written])
 
-    def decoded(self, *names: str) -> Source:
-        """This source with the changes of the named tables, or else of all, decoded once into scratch.
+    def decoded(self, *names: str, fields: Collection[str] | None = None) -> Source:
+        """This source with the changes of the named tables, or else of all, decoded into scratch in one pass.
 
-        That pays off when a table is used more than twice. Files that reach the feed later are not seen in those
-        tables, but later writes to the outbox are.
+        Use it whenever a job reads several tables or one table several times. If `fields` are named, the tables keep
+        only those. Files that reach the feed later are not seen in those tables, but later writes to the outbox are.
         """
-        feed, names = self.read("change_feed"), names or self.publication.names
-        stored = in_parallel(self.spark, lambda name: materialize(versions_in(feed, self.publication, name)), names)
-        return replace(self, _decoded=dict(zip(names, stored, strict=True)))
+        feed, wanted = self._feed_files().read_parquet(FEED_SCHEMA), self.publication.only(*names or self.publication.names)
+        return replace(self, _decoded=split_by_table(feed, wanted, scratch(self.spark), fields))
 
     def key_versions(self, repeats: bool = False, **values: Callable[[Table], str]) -> DataFrame:
         """The versions of all tables under `table_name` and `row_key`, from a single pass over the feed.
@@ -140,5 +145,8 @@ class Source(ChangeHistory):
         highest_lsn = f"greatest(max(lsn), {self.publication.snapshot_lsn})"
         return tuple(self.feed().selectExpr(highest_lsn, "coalesce(max(txn_id), 0)").first())
 
+    def _feed_files(self) -> Location:
+        return Location(self.spark, str(self.feed_dir)) if self.feed_dir else self.location("change_feed")
+
     def _written(self) -> list[DataFrame]:
-        return [] if self.outbox is None or self.outbox.is_empty() else [self.outbox.read()]
+        return [self.outbox.read()] if self.has_local_writes else []

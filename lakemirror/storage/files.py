@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -104,6 +105,7 @@ class OwnFolder(Location):
 
 
 _scratch_roots: dict[tuple[str, str], OwnFolder] = {}
+_scratch_lock = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -119,13 +121,14 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch(spark: SparkSession) -> OwnFolder:
     """An unused name under `spark.checkpoint.dir`. Whatever is written there lasts until the application ends."""
-    shared = _shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _scratch_roots:
-        root = Location(spark, shared).fresh("lakemirror-")
-        root.make_folder()
-        root.remove_on_exit()
-        _scratch_roots[owner] = root
+    with _scratch_lock:
+        shared = _shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        if owner not in _scratch_roots:
+            root = Location(spark, shared).fresh("lakemirror-")
+            root.make_folder()
+            root.remove_on_exit()
+            _scratch_roots[owner] = root
     return _scratch_roots[owner].fresh()
 
 
@@ -154,10 +157,11 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None, rows_per_file: int | None = None) -> DataFrame:
     """Write rows to a new folder, scratch by default, and read them back: computed once, safe from executor loss."""
     folder = folder or scratch(rows.sparkSession)
-    _writer(rows).parquet(folder.path)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    _writer(rows).options(**limit).parquet(folder.path)
     return folder.read_parquet(rows.schema)
 
 

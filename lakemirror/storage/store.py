@@ -11,11 +11,12 @@ import json
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from lakemirror.frames import no_rows
+from lakemirror.frames import literal_rows, no_rows
 from lakemirror.storage.files import Location, OwnFolder, materialize, read_folders, write_parts
 
 # How long replaced files are kept for queries that started before the commit that replaced them.
@@ -24,23 +25,40 @@ READER_GRACE_SECONDS = 3600
 # Every append adds a folder, often a tiny one. At this many they are merged into one.
 MAX_APPENDS = 64
 
+# The log entries of this many commits are copied into one file, so that reading the log opens few.
+COMMITS_PER_LOG_FILE = 256
+
 _WHOLE = "whole"
 _RECENT = "recent"
 
+# Per store, the data folders that this run has made. Only these are ever removed.
+_own_folders: dict[str, dict[str, OwnFolder]] = {}
+
 
 class MissingTable(LookupError):
     """A table was asked for that the store does not hold."""
 
 
+class Replaced(NamedTuple):
+    """A folder that no reader needs any more."""
+
+    table: str
+    path: str
+    bytes: int
+    removed: bool
+
+
 class Store:
     def __init__(self, root: Location, reader_grace_seconds: float = READER_GRACE_SECONDS) -> None:
         self.spark = root.spark
         self.root = root
+        self.data = root / "tables"
         self._commits = root / "commits"
+        self._logs = root / "logs"
         self._reader_grace_seconds = reader_grace_seconds
         self._known_number = 0
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._last_in_use: dict[str, float | None] = {}
+        self._own_folders = _own_folders.setdefault(root.path, {})
+        self._replaced_at: dict[str, float] = {}
 
     def open(self) -> Edition:
         """The tables as of the latest commit."""
@@ -69,17 +87,27 @@ class Store:
 
     def log(self, kind: str, schema: str) -> DataFrame:
         """All committed log entries of one kind, with the `commit_no` that recorded each."""
-        if self._latest_number() == 0:
+        files, gathered, last = [], set(self._logs.names()), self._latest_number()
+        for first in range(1, last + 1, COMMITS_PER_LOG_FILE):
+            commits = map(self._commit_file, range(first, min(first + COMMITS_PER_LOG_FILE, last + 1)))
+            files += [self._logs / f"{first}.json"] if f"{first}.json" in gathered else commits
+        if not files:
             return no_rows(self.spark, f"commit_no bigint, {schema}")
-        commits = self.spark.read.schema(f"number bigint, log struct<{kind}: array<struct<{schema}>>>")
-        return commits.json(self._commits.path).selectExpr("number AS commit_no", f"inline(log.{kind})")
+        reader = self.spark.read.schema(f"number bigint, log struct<{kind}: array<struct<{schema}>>>")
+        return reader.json([file.path for file in files]).selectExpr("number AS commit_no", f"inline(log.{kind})")
 
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the latest commit. A run only removes its own, so earlier runs may leave some."""
+    def vacuum(self, grace_seconds: float) -> list[Replaced]:
+        """List the folders that commits replaced at least `grace_seconds` ago, and remove those that this run made.
+
+        Folders of earlier runs are only listed, for an operator to remove. Current ones and those still being written
+        were never replaced, so they do not qualify.
+        """
         in_use = self.open().folders()
-        tables = self.root / "tables"
-        found = (f"{table}/{name}" for table in tables.names() for name in (tables / table).names())
-        return [(tables / folder).path for folder in found if folder not in in_use]
+        stored = (f"{table}/{name}" for table in self.data.names() for name in (self.data / table).names())
+        unused = literal_rows(self.spark, [(folder,) for folder in stored if folder not in in_use], "folder string")
+        replaced = self.log("replaced", "folder string, time double").join(unused, "folder").groupBy("folder")
+        limit = time.time() - grace_seconds
+        return [self._retire(folder) for folder, last in sorted(replaced.max("time").collect()) if last <= limit]
 
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:020d}.json"
@@ -96,28 +124,44 @@ class Store:
         return number
 
     def _new_folder(self, table: str) -> OwnFolder:
-        folder = (self.root / "tables" / table).fresh()
+        folder = (self.data / table).fresh()
         self._own_folders[self._relative(folder)] = folder
         return folder
 
     def _relative(self, folder: Location) -> str:
-        return folder.path.removeprefix(f"{(self.root / 'tables').path}/")
-
-    def _write_commit(self, number: int, commit: dict) -> None:
+        return folder.path.removeprefix(f"{self.data.path}/")
+
+    def _commit(self, edition: Edition) -> None:
+        number, now, in_use = edition.number + 1, time.time(), edition.folders()
+        replaced = sorted(self.open().folders() - in_use)
+        log = edition._log | {"replaced": [{"folder": folder, "time": now} for folder in replaced]}
+        commit = {"number": number, "tables": edition.tables, "settings": edition.settings, "log": log}
+        self._publish_file(self._commit_file(number), json.dumps(commit))
+        if number % COMMITS_PER_LOG_FILE == 0:
+            self._gather_log(range(number - COMMITS_PER_LOG_FILE + 1, number + 1))
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if now - replaced_at >= self._reader_grace_seconds:
+                del self._replaced_at[folder]
+                if folder in self._own_folders and folder not in in_use.union(replaced):
+                    self._own_folders.pop(folder).remove()
+        self._replaced_at.update(dict.fromkeys(replaced, now))
+
+    def _publish_file(self, file: Location, text: str) -> None:
         draft = self._commits.fresh(".")
-        draft.write_text(json.dumps({"number": number, **commit}))
-        draft.move_to(self._commit_file(number))
+        draft.write_text(text)
+        draft.move_to(file)
 
-    def _remove_replaced(self, in_use: set[str]) -> None:
-        """Remove folders that this object wrote and committed, once they have been out of use for long enough."""
-        now = time.monotonic()
-        self._last_in_use.update(dict.fromkeys(in_use & self._own_folders.keys()))
-        for name in self._last_in_use.keys() - in_use:
-            if self._last_in_use[name] is None:
-                self._last_in_use[name] = now
-            elif now - self._last_in_use[name] >= self._reader_grace_seconds:
-                del self._last_in_use[name]
-                self._own_folders.pop(name).remove()
+    def _gather_log(self, numbers: range) -> None:
+        commits = (json.loads(self._commit_file(number).read_text()) for number in numbers)
+        lines = (json.dumps({"number": commit["number"], "log": commit["log"]}) for commit in commits)
+        self._publish_file(self._logs.make_folder() / f"{numbers[0]}.json", "\n".join(lines))
+
+    def _retire(self, folder: str) -> Replaced:
+        location, own = self.data / folder, self._own_folders.pop(folder, None)
+        size = location.size()
+        if own:
+            own.remove()
+        return Replaced(folder.partition("/")[0], location.path, size, removed=own is not None)
 
 
 @dataclass
@@ -142,7 +186,7 @@ class Edition:
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         stored = self.parts(table)
         chosen = stored if parts is None else parts
-        return [(self.store.root / "tables" / folder).path for part in chosen for folder in stored.get(part, ())]
+        return [(self.store.data / folder).path for part in chosen for folder in stored.get(part, ())]
 
     def folders(self) -> set[str]:
         """The top folder of every write that some table still uses."""
@@ -161,17 +205,25 @@ class Edition:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.tables.setdefault(table, {"parts": {}})["schema"] = schema.toNullable().jsonValue()
 
+    def add(self, table: str, rows: DataFrame, part: str, rows_per_file: int | None = None) -> DataFrame:
+        """Write rows as the last folder of a part, and return them as stored."""
+        folder = self.store._new_folder(table)
+        stored = materialize(rows, folder, rows_per_file)
+        self.declare(table, rows.schema)
+        self.parts(table).setdefault(part, []).append(self.store._relative(folder))
+        return stored
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, which may bring new columns, and return them as stored."""
         if table in self and len(self.paths(table, [_RECENT])) >= MAX_APPENDS:
-            self._write(table, self.read(table, [_RECENT]).hint("rebalance"), _WHOLE)
+            self.add(table, self.read(table, [_RECENT]).hint("rebalance"), _WHOLE)
             del self.parts(table)[_RECENT]
-        return self._write(table, rows, _RECENT)
+        return self.add(table, rows, _RECENT)
 
-    def replace(self, table: str, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's only part and return them as stored. A failed write changes nothing."""
-        stored = self._write(table, rows, part)
-        self.tables[table]["parts"] = {part: self.parts(table)[part][-1:]}
+        stored = self.add(table, rows, _WHOLE)
+        self.tables[table]["parts"] = {_WHOLE: self.parts(table)[_WHOLE][-1:]}
         return stored
 
     def replace_parts(
@@ -190,14 +242,6 @@ class Edition:
 
     def commit(self) -> None:
         """Publish everything written and recorded so far."""
-        self.store._write_commit(self.number + 1, {"tables": self.tables, "settings": self.settings, "log": self._log})
+        self.store._commit(self)
         self.number += 1
         self._log = {}
-        self.store._remove_replaced(self.folders())
-
-    def _write(self, table: str, rows: DataFrame, part: str) -> DataFrame:
-        folder = self.store._new_folder(table)
-        stored = materialize(rows, folder)
-        self.declare(table, rows.schema)
-        self.parts(table).setdefault(part, []).append(self.store._relative(folder))
-        return stored

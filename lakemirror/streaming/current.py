@@ -1,25 +1,18 @@
-"""A stored table with one row per key, for readers that cannot collapse versions themselves."""
+"""A stored table of each key's present row, without history."""
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakemirror.frames import input_bytes
 from lakemirror.model import Table
-from lakemirror.operators.versions import latest
+from lakemirror.operators.versions import latest, live
 from lakemirror.storage.files import Location
-from lakemirror.storage.store import Edition, Store
-
-BUCKET_BYTES = 128 * 2**20
-MIN_BUCKETS = 4
-MAX_BUCKETS = 16_384
+from lakemirror.storage.store import Store
+from lakemirror.streaming.upserts import UpsertTable
 
 
 class CurrentTable:
-    """The latest version of each key, in hash buckets. A merge rewrites only the buckets that it touches.
+    """A merge appends the rows that it changes, and compaction rewrites only the key ranges that those fall into.
 
     Deleted keys stay as flagged rows, so that replaying or reordering batches revives nothing.
     """
@@ -31,26 +24,27 @@ class CurrentTable:
 
     def create(self, versions: DataFrame) -> CurrentTable:
         """Start from one version per key, such as a snapshot, unless the table exists already."""
-        edition = self.store.open()
-        if edition.number == 0:
-            edition.settings["buckets"] = min(max(ceil(input_bytes(versions) / BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS)
-            self._commit_buckets(edition, versions.select(*self._columns))
+        stored = self._open()
+        if stored.edition.number == 0:
+            stored.create(versions.select(*self._columns))
+            stored.edition.commit()
         return self
 
     def merge(self, versions: DataFrame) -> None:
         """Apply inserts, updates and deletes, all or nothing. Per key the highest version wins, stored or new."""
-        edition = self.store.open()
-        touched = [str(row[0]) for row in versions.selectExpr(self._bucket(edition)).distinct().collect()]
-        if touched:
-            both = edition.read(self._table.name, touched).unionByName(versions.select(*self._columns))
-            self._commit_buckets(edition, latest(both, self._table.key))
+        stored = self._open()
+        stored.add(latest(versions.select(*self._columns), self._table.key))
+        stored.edition.commit()
 
-    def rows(self) -> DataFrame:
-        return self.store.open().read(self._table.name).where("NOT _is_deleted").drop("_is_deleted")
+    def compact(self) -> DataFrame:
+        """Bring the table down to one stored row per key, as merges also do now and then, and return the live ones."""
+        stored = self._open()
+        stored.compact()
+        stored.edition.commit()
+        return stored.read().where("NOT _is_deleted").drop("_is_deleted")
 
-    def _bucket(self, edition: Edition) -> str:
-        return f"pmod(xxhash64(`{self._table.key}`), {edition.settings['buckets']})"
+    def rows(self) -> DataFrame:
+        return live(self._open().read(), self._table.key).drop("_is_deleted")
 
-    def _commit_buckets(self, edition: Edition, rows: DataFrame) -> None:
-        edition.replace_parts(self._table.name, rows, F.expr(self._bucket(edition)), order=[self._table.key])
-        edition.commit()
+    def _open(self) -> UpsertTable:
+        return UpsertTable(self.store.open(), self._table.name, self._table.key)

@@ -1,7 +1,8 @@
 """Enriched orders maintained batch by batch.
 
 A change on any side of the join can alter an order's row. So each batch is traced to the orders that it can affect,
-and only those are enriched again. The result shares its commits with the inputs it is derived from.
+and only those are enriched again. Every step of that is a lookup by key in a table that is stored in that key's order.
+The result shares its commits with the inputs it is derived from.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 
 from lakemirror.frames import in_parallel, together, union_all
 from lakemirror.model import Publication
-from lakemirror.operators.changes import versions_in
-from lakemirror.operators.versions import VersionedTables, latest, versions_with
+from lakemirror.operators.versions import VersionedTables, latest
 from lakemirror.plans.views import ORDERS_ENRICHED
+from lakemirror.sources.split import split_by_table
 from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
+from lakemirror.streaming.ranged import RangedTable
 from lakemirror.streaming.upserts import UpsertTable
 
 # What the view needs of each input, starting with its key.
@@ -28,6 +30,9 @@ _INPUTS = {
     "payments": ("payment_id", "order_id", "amount_cents", "status"),
 }
 
+# The inputs that are also looked up by their parent, through an index of every parent that a row has ever had.
+_PARENT_KEYS = {"orders": "customer_id", "order_items": "order_id", "payments": "order_id"}
+
 
 class EnrichedOrders:
     """The view `orders_enriched` in the folder `root`, with the row versions needed to keep it up to date."""
@@ -35,14 +40,18 @@ class EnrichedOrders:
     def __init__(self, root: Location, publication: Publication) -> None:
         self.spark = root.spark
         self.store = Store(root)
-        self._publication = publication
+        self._publication = publication.only(*_INPUTS)
 
     def create(self, tables: VersionedTables) -> EnrichedOrders:
         """Start from these tables, such as a snapshot, unless the view exists already."""
         edition = self.store.open()
         if edition.number == 0:
-            copies = (partial(_keep, edition, name, tables.versions(name)) for name in _INPUTS)
-            together(self.spark, lambda: _result(edition).upsert(ORDERS_ENRICHED.over(tables)), *copies)
+            together(
+                self.spark,
+                lambda: _result(edition).upsert(ORDERS_ENRICHED.over(tables)),
+                *(partial(_input(edition, name).create, _needed(name, tables.versions(name))) for name in _INPUTS),
+                *(partial(_index(edition, name).create, _links(name, tables.versions(name))) for name in _PARENT_KEYS),
+            )
             edition.commit()
         return self
 
@@ -55,16 +64,16 @@ class EnrichedOrders:
         edition = self.store.open()
         if not batch.claim(edition):
             return
-
-        def take_in(name: str) -> DataFrame:
-            arrived = _keep(edition, name, latest(versions_in(batch.rows, self._publication, name), _key(name)))
-            return _affected_orders(edition, name, arrived)
-
-        touched = union_all(in_parallel(self.spark, take_in, _INPUTS)).where("order_id IS NOT NULL")
         with temporary_folder(self.spark) as folder:
-            affected = materialize(touched.distinct(), folder / "affected")
-            inputs = in_parallel(self.spark, partial(_linked_rows, edition, affected, folder), ORDERS_ENRICHED.inputs)
-            rows = affected.join(ORDERS_ENRICHED.build(*inputs), "order_id", "left")
+            changes = split_by_table(batch.rows, self._publication, folder / "changes", ORDERS_ENRICHED.fields)
+            touched = in_parallel(self.spark, lambda name: _take_in(edition, name, changes[name]), _INPUTS)
+            affected = materialize(union_all(touched).dropna().distinct(), folder / "affected")
+            (orders, customers), items, payments = together(
+                self.spark,
+                partial(_orders_and_customers, edition, affected, folder),
+                *(partial(_children, edition, name, affected, folder) for name in ("order_items", "payments")),
+            )
+            rows = affected.join(ORDERS_ENRICHED.build(orders, customers, items, payments), "order_id", "left")
             _result(edition).upsert(rows, delete_if="status IS NULL")
         edition.commit()
 
@@ -80,24 +89,36 @@ def _result(edition: Edition) -> UpsertTable:
     return UpsertTable(edition, ORDERS_ENRICHED.name, "order_id")
 
 
-def _keep(edition: Edition, name: str, versions: DataFrame) -> DataFrame:
-    return edition.append(name, versions.select(*_INPUTS[name], "_version", "_is_deleted"))
+def _input(edition: Edition, name: str) -> UpsertTable:
+    return UpsertTable(edition, name, _key(name))
+
+
+def _index(edition: Edition, name: str) -> RangedTable:
+    return RangedTable(edition, f"{name}-by-parent", _PARENT_KEYS[name])
+
+
+def _needed(name: str, versions: DataFrame) -> DataFrame:
+    return versions.select(*_INPUTS[name], "_version", "_is_deleted")
+
+
+def _links(name: str, versions: DataFrame) -> DataFrame:
+    return versions.select(_PARENT_KEYS[name], _key(name)).dropna()
 
 
-def _links(edition: Edition, name: str, wanted: DataFrame) -> DataFrame:
-    """Every pairing there has been of an order with a key of the input `name`, for the wanted orders or keys."""
-    holder = "orders" if name == "customers" else name
-    return versions_with(edition.read(holder), _key(holder), wanted)
+def _take_in(edition: Edition, name: str, changes: DataFrame) -> DataFrame:
+    """Store an input's changes, and give every order that one of the changed rows has ever been linked to."""
+    arrived = _input(edition, name).add(latest(_needed(name, changes), _key(name)))
+    if name == "customers":
+        return _index(edition, "orders").matching(arrived).select("order_id")
+    _index(edition, name).add(_links(name, arrived))
+    return (arrived if name == "orders" else _input(edition, name).matching(arrived)).select("order_id")
 
 
-def _affected_orders(edition: Edition, name: str, arrived: DataFrame) -> DataFrame:
-    """Changed orders, those of changed customers, or every order that a changed item or payment has belonged to."""
-    return (arrived if name == "orders" else _links(edition, name, arrived.select(_key(name)))).select("order_id")
+def _orders_and_customers(edition: Edition, affected: DataFrame, folder: Location) -> tuple[DataFrame, DataFrame]:
+    orders = materialize(_input(edition, "orders").rows(affected), folder / "orders")
+    return orders, _input(edition, "customers").rows(orders)
 
 
-def _linked_rows(edition: Edition, affected: DataFrame, folder: Location, name: str) -> DataFrame:
-    """The live rows of an input that were ever linked to an affected order. Any that have moved on match none."""
-    keys = affected
-    if name != "orders":
-        keys = materialize(_links(edition, name, affected).select(_key(name)).distinct(), folder / name)
-    return UpsertTable(edition, name, _key(name)).rows(keys)
+def _children(edition: Edition, name: str, affected: DataFrame, folder: Location) -> DataFrame:
+    """The live items or payments that ever belonged to an affected order. Any that have moved on match none."""
+    return _input(edition, name).rows(materialize(_index(edition, name).matching(affected), folder / name))

@@ -13,9 +13,9 @@ from lakemirror.frames import together
 from lakemirror.functions.scalars import int_div_or_zero
 from lakemirror.model import Publication
 from lakemirror.operators.changes import versions_in
-from lakemirror.operators.versions import latest, versions_with
+from lakemirror.operators.versions import latest
 from lakemirror.plans.views import COUNTS_AS_SALE
-from lakemirror.storage.files import Location
+from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
 from lakemirror.streaming.upserts import UpsertTable
@@ -35,7 +35,9 @@ class LifetimeTotals:
             contributions = _contributions(order_versions)
             totals = _per_customer(contributions.where("NOT _is_deleted").selectExpr("*", "1 AS orders"))
             together(
-                self.store.spark, lambda: _orders(edition).add(contributions), lambda: _totals(edition).upsert(totals)
+                self.store.spark,
+                lambda: _orders(edition).create(contributions),
+                lambda: _totals(edition).upsert(totals),
             )
             edition.declare("corrections", totals.selectExpr("0L AS batch_id", "*").schema)
             edition.commit()
@@ -51,12 +53,12 @@ class LifetimeTotals:
         if not batch.claim(edition):
             return
         orders, totals = _orders(edition), _totals(edition)
-        known = orders.versions()
-        changes = versions_in(batch.rows, self._publication, "orders")
-        arrived = orders.add(latest(_contributions(changes), "order_id"))
-        corrections = edition.append(
-            "corrections", _corrections(known, arrived).selectExpr(f"{edition.number + 1}L AS batch_id", "*")
-        ).drop("batch_id")
+        changes = latest(_contributions(versions_in(batch.rows, self._publication, "orders")), "order_id")
+        with temporary_folder(self.store.spark) as folder:
+            arrived = materialize(changes, folder)
+            entries = _corrections(orders.matching(arrived), arrived).selectExpr(f"{edition.number + 1}L AS batch_id", "*")
+            corrections = edition.append("corrections", entries).drop("batch_id")
+            orders.add(arrived)
         totals.upsert(_per_customer(totals.rows(corrections).unionByName(corrections)), delete_if="orders = 0")
         edition.commit()
 
@@ -91,7 +93,7 @@ def _contributions(order_versions: DataFrame) -> DataFrame:
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """A repeated or outdated change leaves an order's highest version as it was, so its two entries cancel out."""
-    earlier = versions_with(known, "order_id", arrived.select("order_id")).selectExpr("*", "true AS known")
+    earlier = known.selectExpr("*", "true AS known")
     contribution = "IF(_is_deleted, NULL, struct(customer_id, bigint(cents) AS cents))"
     steps = earlier.unionByName(arrived.selectExpr("*", "false AS known")).groupBy("order_id").agg(
         F.expr(f"max_by({contribution}, _version) FILTER (WHERE known) AS old"),

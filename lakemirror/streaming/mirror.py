@@ -1,7 +1,7 @@
 """The mirror: one append-only table of row versions per published table.
 
-A batch of feed rows is routed, stripped of changes that are already stored, and staged as files. Each table is then
-loaded from its staged files. A single commit makes all of it visible at once: the versions of every table, the
+A batch of feed rows is routed, stripped of changes that are already stored, decoded and staged as files. Each table is
+then loaded from its staged files. A single commit makes all of it visible at once: the versions of every table, the
 quarantined changes, the counts, any new columns, and the stream's position.
 """
 
@@ -13,24 +13,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lakemirror.frames import in_parallel, together
+from lakemirror.frames import in_parallel, together, union_all
 from lakemirror.functions.times import now_micros
 from lakemirror.model import Publication, Table
-from lakemirror.operators.changes import accept
+from lakemirror.operators.changes import accept, snapshot_versions
+from lakemirror.operators.constraints import assert_filled
 from lakemirror.operators.evolution import with_column_renamed
-from lakemirror.storage.files import Location, temporary_folder
+from lakemirror.sources.snapshots import Snapshots
+from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Store
-from lakemirror.streaming.batches import Batch, drain
+from lakemirror.streaming.batches import Batch, drain, start
+from lakemirror.streaming.events import EventLog, MirrorPaused
 from lakemirror.streaming.mirror_state import MirrorState
 from lakemirror.streaming.staging import StagedBatch
-
-# A table gains no columns beyond this many, so a feed that puts data into member names cannot bloat it.
-MAX_COLUMNS = 1000
-
-
-class MirrorPaused(RuntimeError):
-    """The mirror stopped at a change that needs a migration first. Everything before that change is stored."""
+from lakemirror.streaming.widening import widen
 
 
 class Mirror:
@@ -50,6 +48,7 @@ class Mirror:
     ) -> None:
         self.spark = root.spark
         self.store = Store(root)
+        self.events = EventLog(root / "events")
         self._publication = publication
         self._column_types = column_types or {}
         self._pause_when = pause_when
@@ -64,11 +63,11 @@ class Mirror:
         """Where a stream keeps its place. Once the mirror is loaded anew, it starts from the feed's beginning."""
         return self.store.root / "checkpoints" / f"{stream_name}-{self.store.open().settings['generation']}"
 
-    def create(self, snapshot: Callable[[str], DataFrame] | None = None) -> Mirror:
+    def create(self, snapshots: Snapshots | None = None) -> Mirror:
         """Set the mirror up, with an initial copy or without, unless it exists already."""
         if not self.exists():
-            if snapshot:
-                self.load_snapshot(snapshot)
+            if snapshots:
+                self.load_snapshot(snapshots)
             else:
                 MirrorState.empty(self.store, self._publication).commit()
         return self
@@ -77,30 +76,58 @@ class Mirror:
         """Build all tables anew from `versions(name)`, beside the old ones, and switch readers over in one step."""
         state = MirrorState.empty(self.store, self._publication)
         in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
+        state.remember(state.key_versions().where("_op IS NOT NULL").selectExpr("_version AS lsn", "_flow AS flow_name"))
         return state.commit()
 
-    def load_snapshot(self, snapshot: Callable[[str], DataFrame], feed: DataFrame | None = None) -> MirrorState:
-        """Like `load`, with the rows of `snapshot(name)` as version 0 and, if given, a feed's changes on top."""
-        state = MirrorState.empty(self.store, self._publication)
-        in_parallel(self.spark, lambda name: state.replace_with_snapshot(name, snapshot(name)), state.publication.names)
+    def load_snapshot(self, snapshots: Snapshots, feed: DataFrame | None = None) -> MirrorState:
+        """Like `load`, with a copy at the source's present position as version 0 and any later changes in `feed`.
+
+        Tables and columns that were added or renamed stay so.
+        """
+        state = MirrorState.empty(self.store, self.read().publication.copied_at(snapshots.position()))
+        in_parallel(self.spark, partial(_copy, state, snapshots), state.publication.tables)
         if feed is not None:
             self._stage_and_load(state, feed)
         return state.commit()
 
+    def add_table(self, table: Table, snapshots: Snapshots, feed: DataFrame) -> MirrorState:
+        """Publish one more table from a copy at the source's present position. Does nothing if it is published.
+
+        The stream may already have passed changes of the table above that position, so those are taken from `feed`.
+        """
+        state = self.read()
+        if table.name in state.publication.names:
+            return state
+        table = replace(table, start_lsn=snapshots.position())
+        state.publication = replace(state.publication, tables=(*state.publication.tables, table))
+        _copy(state, snapshots, table)
+        passed = feed.where(F.col("source_table") == table.source).where(f"lsn > {table.start_lsn}")
+        self._stage_and_load(state, passed, moves_positions=False)
+        return state.commit()
+
     def follow(self, feed: DataFrame, interval_seconds: float | None = None) -> MirrorState:
         """Sync a streaming feed from the recorded position until nothing is waiting."""
-        drain(feed, self.checkpoint(), self.sync, interval_seconds)
-        return self.read()
+        with self.events.attempt():
+            self.events.info("started")
+            drain(feed, self.checkpoint(), self.sync, interval_seconds)
+            return self.read().require_tables()
+
+    def start(self, feed: DataFrame, interval_seconds: float) -> StreamingQuery:
+        """Sync a streaming feed once per interval until the returned query is stopped."""
+        with self.events.attempt():
+            self.events.info("started")
+            return start(feed, self.checkpoint(), self.sync, interval_seconds)
 
     def sync(self, batch: Batch) -> MirrorState:
         """Store a batch of feed rows, all or nothing. Changes that are already stored are not stored again."""
-        self._pause_if_needed(batch)
-        pending = self.prepare(batch)
-        return pending.commit() if pending else self.read()
+        with self.events.attempt():
+            self._pause_if_needed(batch)
+            pending = self.prepare(batch)
+            return pending.commit() if pending else self.read()
 
     def prepare(self, batch: Batch) -> MirrorState | None:
         """Stage and load a batch, leaving it to the caller to `commit`. None if it is a replay of a committed one."""
-        state = self.read()
+        state = self.read().require_tables()
         if not batch.claim(state.edition):
             return None
         self._stage_and_load(state, batch.rows)
@@ -109,7 +136,7 @@ class Mirror:
     def compact(self) -> MirrorState:
         """Drop superseded versions. Tombstones stay, or an older change that arrives late would revive its row."""
         state = self.read()
-        state.drop_superseded()
+        in_parallel(self.spark, lambda name: state.replace(name, state.latest(name)), state.publication.names)
         return state.commit()
 
     def rename_column(self, name: str, old: str, new: str) -> MirrorState:
@@ -120,7 +147,7 @@ class Mirror:
             return state
         state.publication = state.publication.with_table(table.renamed(old, new))
         state.replace(name, with_column_renamed(state.versions(name), table, old, new))
-        _record_delta(state, name, new, "renamed", f"was {old}")
+        state.record_delta(name, new, "renamed", f"was {old}")
         return state.commit()
 
     def retry_quarantined(self) -> MirrorState:
@@ -128,7 +155,7 @@ class Mirror:
         state = self.read()
         delivered = state.quarantine().drop("table_name", "reason", "column_name", "deliveries")
         sound = accept(delivered, state.publication).select(*delivered.columns)
-        self._stage_and_load(state, sound)
+        self._stage_and_load(state, sound, moves_positions=False)
         state.release(sound)
         return state.commit()
 
@@ -149,9 +176,16 @@ class Mirror:
         return this_generation.join(sizes, "batch_id", "left").fillna(0, "rows_in_batch")
 
     def schema_log(self) -> DataFrame:
-        """One row per column that the mirror added, renamed or had no room for."""
+        """One row per column that was added, widened or renamed, and per member that is kept in `_overflow`."""
         columns = "table_name string, column_name string, delta string, detail string, recorded_at bigint"
-        return self.store.log("delta", columns).withColumn("recorded_at", F.timestamp_micros("recorded_at"))
+        deltas = self.store.log("delta", columns).withColumn("recorded_at", F.timestamp_micros("recorded_at"))
+        kept = self.read().overflow_counts().groupBy("table_name", "column_name").agg(
+            F.expr("min(batch_id) AS commit_no"),
+            F.expr("'overflow' AS delta"),
+            F.expr("sum(changes) || ' values since lsn ' || min(first_lsn) AS detail"),
+            F.expr("min(recorded_at) AS recorded_at"),
+        )
+        return union_all([deltas, kept])
 
     def _pause_if_needed(self, batch: Batch) -> None:
         """Store what precedes the first change that must wait, but not the position, so that the batch comes again."""
@@ -164,38 +198,34 @@ class Mirror:
             self.prepare(Batch(batch.rows.where(f"lsn < {first}"))).commit()
             raise MirrorPaused(f"the change at lsn {first} needs a migration: {condition}")
 
-    def _stage_and_load(self, state: MirrorState, feed: DataFrame) -> None:
+    def _stage_and_load(self, state: MirrorState, feed: DataFrame, moves_positions: bool = True) -> None:
         started = now_micros()
         with temporary_folder(self.spark) as folder:
-            staged = StagedBatch.write(state.unseen(feed), state.publication, folder)
+            # Every use of a micro-batch reads all its columns again, so the steps that need no payloads share a copy.
+            outline = materialize(feed.select("lsn", "flow_name"), folder / "outline")
+            staged = StagedBatch.write(state.unseen(feed, outline), state.publication, folder / "staged")
             loads = [partial(self._load_table, state, staged, table) for table in state.publication.tables]
-            logs = ((state.count_batch, staged.accepted()), (state.set_aside, staged.rejected()))
+            logs = (
+                (state.remember, staged.accepted()),
+                (state.count_batch, staged.accepted()),
+                (state.set_aside, staged.rejected()),
+                (state.advance, outline if moves_positions else None),
+            )
             results = together(self.spark, *loads, *(partial(log, rows) for log, rows in logs if rows is not None))
-        state.publication = replace(state.publication, tables=tuple(results[: len(loads)]))
+        loaded = results[: len(loads)]
+        state.publication = replace(state.publication, tables=tuple(table for table, _ in loaded))
+        state.count_overflow({table.name: versions for table, versions in loaded if versions is not None})
+        state.has_local_writes |= staged.has_local_writes()
         state.edition.record("batch", start_micros=started, end_micros=now_micros())
 
-    def _load_table(self, state: MirrorState, staged: StagedBatch, table: Table) -> Table:
-        """Append a table's staged changes, and return its definition with any columns that they added."""
-        if (found := staged.new_columns(table)) is not None:
-            table = self._widened(state, table, found)
-        if (versions := staged.versions(table)) is not None:
-            state.append(table.name, versions)
-        return table
-
-    def _widened(self, state: MirrorState, table: Table, found: DataFrame) -> Table:
-        for column in found.orderBy("first_lsn", "column_name").limit(MAX_COLUMNS).collect():
-            type_ = self._column_types.get(table.name, {}).get(column.column_name, column.type)
-            # A column of nothing but nulls has no type yet, and nothing is lost by waiting for its first value.
-            if type_ is None or column.column_name.lower() in map(str.lower, table.columns):
-                continue
-            has_room = len(table.columns) < MAX_COLUMNS
-            if has_room:
-                table = table.widened({column.column_name: type_})
-            detail = f"{type_} since lsn {column.first_lsn}"
-            _record_delta(state, table.name, column.column_name, "added" if has_room else "ignored", detail)
-        return table
-
-
-def _record_delta(state: MirrorState, name: str, column: str, delta: str, detail: str) -> None:
-    entry = {"table_name": name, "column_name": column, "delta": delta, "detail": detail}
-    state.edition.record("delta", **entry, recorded_at=now_micros())
+    def _load_table(self, state: MirrorState, staged: StagedBatch, table: Table) -> tuple[Table, DataFrame | None]:
+        """Append a table's staged changes. Returns its widened definition, and the new versions if any may overflow."""
+        if (overflowing := staged.overflowing(table.name)) is not None:
+            table = widen(state, table, overflowing, self._column_types.get(table.name, {}))
+        versions = staged.versions(table)
+        stored = None if versions is None else state.append(table.name, versions)
+        return table, None if overflowing is None else stored
+
+
+def _copy(state: MirrorState, snapshots: Snapshots, table: Table) -> None:
+    state.replace(table.name, snapshot_versions(assert_filled(snapshots.copy(table), table), table))

@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import together
+from lakemirror.frames import union_all
+from lakemirror.functions.times import now_micros
 from lakemirror.model import Publication
-from lakemirror.operators.changes import VERSION_SCHEMA, route, snapshot_versions, validate
-from lakemirror.operators.repeats import once_each, possibly_repeated
+from lakemirror.operators.changes import VERSION_SCHEMA, route, validate
+from lakemirror.operators.repeats import CHANGE_ID, once_each, with_origin
 from lakemirror.operators.versions import VersionedTables
 from lakemirror.sources.schemas import FEED_SCHEMA
-from lakemirror.storage.files import read_folders
-from lakemirror.storage.store import Edition, Store
+from lakemirror.storage.store import Edition, MissingTable, Store
+from lakemirror.streaming.ranged import RangedTable
+
+# What a stored version has besides `VERSION_SCHEMA`: as a JSON object, the members of its change that no column
+# holds, and the time at which it was first stored.
+_STORAGE_COLUMNS = {"_overflow": "string(NULL)", "_synced_at": "current_timestamp()"}
+_STORAGE_SCHEMA = "_overflow string, _synced_at timestamp"
 
 # The mirror's own tables. The hyphen keeps them apart from any destination name.
 _QUARANTINE = "log-quarantine"
 _COUNTS = "log-counts"
-_COMPACTED = "log-compacted"
+_OVERFLOW = "log-overflow"
+_POSITIONS = "log-positions"
+_STORED = "log-stored"
 _OWN_SCHEMAS = {
     _QUARANTINE: f"{FEED_SCHEMA}, table_name string, reason string, column_name string, deliveries bigint",
     _COUNTS: """
         batch_id bigint, flow_name string, table_name string,
         inserts bigint, updates bigint, deletes bigint, blanked bigint, first_lsn bigint, last_lsn bigint""",
-    _COMPACTED: "_version bigint",
+    _OVERFLOW: """
+        batch_id bigint, table_name string, column_name string,
+        changes bigint, first_lsn bigint, recorded_at timestamp""",
+    _POSITIONS: "flow_name string, lsn bigint",
+    _STORED: "lsn bigint, is_local boolean",
 }
 
-# The bulk of a table, which the search for repeats skips: a snapshot, or versions that are also listed in _COMPACTED.
-_BASE = "base"
-
 
 class MirrorState(VersionedTables):
     """All tables at the same batch, so that a query never sees an order without the items that came with it.
@@ -44,6 +53,8 @@ class MirrorState(VersionedTables):
         self.edition = edition
         stored = edition.settings.get("publication")
         self.publication = Publication.from_dict(stored) if stored else configured
+        self.has_local_writes = edition.settings.get("has_local_writes", False)
+        self._stored_changes = RangedTable(edition, _STORED, "lsn")
 
     @classmethod
     def empty(cls, store: Store, publication: Publication) -> MirrorState:
@@ -51,7 +62,7 @@ class MirrorState(VersionedTables):
         number = store.open().number
         edition = Edition(store, number, settings={"generation": number + 1})
         for table in publication.tables:
-            edition.declare(table.name, f"{table.schema}, {VERSION_SCHEMA}, _synced_at timestamp")
+            edition.declare(table.name, f"{table.schema}, {VERSION_SCHEMA}, {_STORAGE_SCHEMA}")
         for name, schema in _OWN_SCHEMAS.items():
             edition.declare(name, schema)
         return cls(edition, publication)
@@ -59,6 +70,11 @@ class MirrorState(VersionedTables):
     def has(self, name: str) -> bool:
         return name in self.edition
 
+    def require_tables(self) -> MirrorState:
+        if missing := [name for name in self.publication.names if not self.has(name)]:
+            raise MissingTable(f"the destination lacks these tables: {', '.join(missing)}")
+        return self
+
     def versions(self, name: str) -> DataFrame:
         return self.edition.read(name)
 
@@ -71,12 +87,27 @@ class MirrorState(VersionedTables):
         """What each batch stored, per flow and table. `blanked` counts changes that lacked a column and emptied it."""
         return self.edition.read(_COUNTS)
 
-    def unseen(self, feed: DataFrame) -> DataFrame:
-        """The published changes among these feed rows that have not been stored, once each."""
-        routed, stored = route(feed, self.publication), self._stored_lsns()
-        if stored is None:
-            return once_each(routed)
-        return once_each(routed).join(possibly_repeated(stored, routed), "lsn", "left_anti")
+    def overflow_counts(self) -> DataFrame:
+        """How many changes of each batch have a member in `_overflow`, per table and member."""
+        return self.edition.read(_OVERFLOW)
+
+    def lag(self, feed: DataFrame) -> DataFrame:
+        """Per flow, how far the highest position that finished batches have read trails the highest in `feed`."""
+        both = union_all([feed.selectExpr("flow_name", "lsn AS arrived"), self.edition.read(_POSITIONS)])
+        positions = both.groupBy("flow_name").agg(
+            F.expr(f"greatest(max(arrived), {self.publication.snapshot_lsn}) AS latest_lsn_at_source"),
+            F.expr(f"greatest(max(lsn), {self.publication.snapshot_lsn}) AS latest_lsn_at_target"),
+        )
+        return positions.selectExpr("*", "latest_lsn_at_source - latest_lsn_at_target AS lsn_lag")
+
+    def unseen(self, feed: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+        """The published changes among these feed rows that have not been stored, once each.
+
+        `outline` is any frame with their `lsn`s that is cheaper to read.
+        """
+        routed = route(feed, self.publication)
+        stored = self._stored_changes.matching(routed if outline is None else outline)
+        return once_each(routed).join(stored, CHANGE_ID, "left_anti")
 
     def backlog(self, feed: DataFrame) -> DataFrame:
         """The changes that syncing these feed rows would store."""
@@ -84,35 +115,29 @@ class MirrorState(VersionedTables):
 
     def append(self, name: str, versions: DataFrame) -> DataFrame:
         """Add versions to a table in one write, and return them as stored."""
-        return self.edition.append(name, _stamped(versions).sortWithinPartitions(*self._order(name)))
+        return self.edition.append(name, _for_storage(versions).sortWithinPartitions(*self._order(name)))
 
     def replace(self, name: str, versions: DataFrame) -> None:
-        self.edition.replace(name, self._in_key_order(name, versions))
-
-    def replace_with_snapshot(self, name: str, rows: DataFrame) -> None:
-        self.edition.replace(name, self._in_key_order(name, snapshot_versions(rows, self.publication[name])), _BASE)
-
-    def drop_superseded(self) -> None:
-        """Keep only each key's highest version, and the numbers of all others so that repeats are still recognized."""
-        rewrites = [
-            partial(self.edition.replace, name, self._in_key_order(name, self.latest(name)), _BASE)
-            for name in self.publication.names
-        ]
-        if (lsns := self._stored_lsns()) is not None:
-            numbers = lsns.where("lsn <> 0").orderBy("lsn").toDF("_version")
-            rewrites.append(partial(self.edition.replace, _COMPACTED, numbers))
-        together(self.spark, *rewrites)
+        """Rewrite a table, sorted across files so that a lookup by key has to read only one of them."""
+        self.edition.replace(name, _for_storage(versions).orderBy(*self._order(name)))
+
+    def remember(self, changes: DataFrame) -> None:
+        """Note that these changes are stored, so that repeats are recognized even after compaction has dropped them."""
+        self._stored_changes.add(with_origin(changes).select(*CHANGE_ID))
+
+    def advance(self, feed: DataFrame) -> None:
+        """Note how far each flow has been read."""
+        self.edition.append(_POSITIONS, feed.groupBy("flow_name").agg(F.expr("max(lsn) AS lsn")))
 
     def set_aside(self, rejected: DataFrame) -> None:
         self.edition.append(_QUARANTINE, rejected.select(*self.edition.schema(_QUARANTINE).names))
 
     def release(self, changes: DataFrame) -> None:
         """Take changes out of the quarantine."""
-        self.edition.replace(_QUARANTINE, self.quarantine().join(changes, "lsn", "left_anti"))
+        self.edition.replace(_QUARANTINE, self.quarantine().join(changes, ["lsn", "flow_name"], "left_anti"))
 
     def count_batch(self, accepted: DataFrame) -> None:
-        batch_id = F.expr(f"{self.edition.number + 1}L AS batch_id")
-        counts = accepted.groupBy(batch_id, "flow_name", "table_name").agg(
+        counts = accepted.groupBy(self._batch_id(), "flow_name", "table_name").agg(
             F.expr("count_if(op = 'I') AS inserts"),
             F.expr("count_if(op = 'U') AS updates"),
             F.expr("count_if(op = 'D') AS deletes"),
@@ -122,27 +147,36 @@ class MirrorState(VersionedTables):
         )
         self.edition.append(_COUNTS, counts)
 
+    def count_overflow(self, new_versions: Mapping[str, DataFrame]) -> None:
+        if not new_versions:
+            return
+        members = union_all(
+            versions.selectExpr(f"'{name}' AS table_name", "_version", "explode(json_object_keys(_overflow)) AS column_name")
+            for name, versions in new_versions.items()
+        )
+        counts = members.groupBy(self._batch_id(), "table_name", "column_name").agg(
+            F.expr("count(*) AS changes"), F.expr("min(_version) AS first_lsn"), F.expr("now() AS recorded_at")
+        )
+        self.edition.append(_OVERFLOW, counts)
+
+    def record_delta(self, name: str, column: str, delta: str, detail: str) -> None:
+        entry = {"table_name": name, "column_name": column, "delta": delta, "detail": detail}
+        self.edition.record("delta", **entry, recorded_at=now_micros())
+
     def commit(self) -> MirrorState:
-        self.edition.settings["publication"] = asdict(self.publication)
+        self.edition.settings.update(publication=asdict(self.publication), has_local_writes=self.has_local_writes)
         self.edition.commit()
         return self
 
     def _order(self, name: str) -> tuple[str, str]:
         return self.publication[name].key, "_version"
 
-    def _in_key_order(self, name: str, versions: DataFrame) -> DataFrame:
-        """Sorted across files, so that a lookup by key has to read only one of them."""
-        return _stamped(versions).orderBy(*self._order(name))
-
-    def _stored_lsns(self) -> DataFrame | None:
-        """The `lsn` of every change that was ever stored, in files that each cover a narrow range; None if none was."""
-        names = filter(self.has, [*self.publication.names, _COMPACTED])
-        paths = [path for name in names for path in self.edition.paths(name, self.edition.parts(name).keys() - {_BASE})]
-        return read_folders(self.spark, paths, "_version bigint").toDF("lsn") if paths else None
+    def _batch_id(self) -> Column:
+        return F.expr(f"{self.edition.number + 1}L AS batch_id")
 
 
-def _stamped(versions: DataFrame) -> DataFrame:
-    """Versions with the time at which they were first stored."""
-    if "_synced_at" in versions.columns:
-        return versions
-    return versions.withColumn("_synced_at", F.current_timestamp())
+def _for_storage(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr(
+        *(f"`{name}`" for name in versions.columns if name not in _STORAGE_COLUMNS),
+        *(name if name in versions.columns else f"{default} AS {name}" for name, default in _STORAGE_COLUMNS.items()),
+    )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lakemirror.functions.times import tick_at_or_before
 from lakemirror.model import Publication
 from lakemirror.operators.changes import route, validate
-from lakemirror.operators.repeats import possibly_repeated
-from lakemirror.storage.files import Location
+from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Edition, Store
 from lakemirror.streaming.batches import Batch, drain
+from lakemirror.streaming.ranged import RangedTable
 
 _COUNTS = ("inserts", "updates", "deletes", "rejected", "redeliveries")
 _RATES_SCHEMA = "table_name string, hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -21,7 +21,7 @@ class ChangeRates:
     """Counts in the folder `root`.
 
     A repeat can come any time later, so every lsn has to be remembered. They are kept in a Parquet table, of which a
-    batch reads only its own range, instead of in streaming state that no watermark could ever clear.
+    batch reads only its own ranges, instead of in streaming state that no watermark could ever clear.
     """
 
     def __init__(self, root: Location, publication: Publication) -> None:
@@ -43,16 +43,13 @@ class ChangeRates:
             tick_at_or_before("commit_ts", 3600).alias("hour_start"),
             F.expr("IF(reason IS NULL, op, 'rejected') AS outcome"),
         ).agg(F.expr("count(*) AS deliveries"))
-        known = possibly_repeated(edition.read("seen").where("is_new"), routed).selectExpr("lsn", "false AS is_new")
-        seen = edition.append("seen", delivered.join(known, "lsn", "left").withColumn("is_new", F.isnull("is_new")))
-        increments = seen.groupBy("table_name", "hour_start").agg(
-            F.expr("count_if(is_new AND outcome = 'I') AS inserts"),
-            F.expr("count_if(is_new AND outcome = 'U') AS updates"),
-            F.expr("count_if(is_new AND outcome = 'D') AS deletes"),
-            F.expr("count_if(is_new AND outcome = 'rejected') AS rejected"),
-            F.expr("sum(deliveries) - count_if(is_new) AS redeliveries"),
-        )
-        edition.append("rates", increments)
+        seen = RangedTable(edition, "seen", "lsn")
+        with temporary_folder(self.store.spark) as folder:
+            delivered = materialize(delivered, folder)
+            known = seen.matching(delivered).withColumn("known", F.lit(True))
+            judged = delivered.join(known, "lsn", "left").withColumn("is_new", F.isnull("known"))
+            edition.append("rates", _increments(judged))
+            seen.add(judged.where("is_new").select("lsn"))
         edition.commit()
 
     def rates(self) -> DataFrame:
@@ -61,10 +58,20 @@ class ChangeRates:
     def _open(self) -> Edition:
         edition = self.store.open()
         if edition.number == 0:
-            edition.declare("seen", "lsn bigint, is_new boolean")
+            edition.declare("seen", "lsn bigint")
             edition.declare("rates", _RATES_SCHEMA)
         return edition
 
 
+def _increments(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("table_name", "hour_start").agg(
+        F.expr("count_if(is_new AND outcome = 'I') AS inserts"),
+        F.expr("count_if(is_new AND outcome = 'U') AS updates"),
+        F.expr("count_if(is_new AND outcome = 'D') AS deletes"),
+        F.expr("count_if(is_new AND outcome = 'rejected') AS rejected"),
+        F.expr("sum(deliveries) - count_if(is_new) AS redeliveries"),
+    )
+
+
 def _summed(increments: DataFrame) -> DataFrame:
     return increments.groupBy("table_name", "hour_start").agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))

@@ -1,60 +1,77 @@
-"""Staging: one pass sorts a batch of changes into files by table, so that each table is then loaded in one write."""
+"""Staging: one pass decodes a batch of changes into files by table, so that each table is then loaded in one write."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemirror.frames import union_all
 from lakemirror.model import Publication, Table
 from lakemirror.operators.changes import to_versions, validate
-from lakemirror.operators.evolution import blanks_column, new_columns, unknown_members
+from lakemirror.operators.evolution import blanks_column, overflow
+from lakemirror.sources.schemas import FEED_SCHEMA
 from lakemirror.storage.files import Location, read_folders, write_parts
 
-_REJECTED = "-rejected"
-_WIDER = "-wider"
+# A folder is named `<kind>-<table>-<origin>`.
+_FITTING, _OVERFLOWING, _REJECTED = "fitting", "overflowing", "rejected"
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """Changes in one folder per table. Unsound ones, and those with unknown columns, have folders of their own.
+    """Decoded changes in folders by table. Only those that are unsound or overflow their table keep their payload.
 
     Methods give None where there is nothing to read, which spares the caller a Spark job.
     """
 
     spark: SparkSession
-    folders: dict[str, Location]
+    publication: Publication
+    folders: dict[tuple[str, ...], Location]
     schema: StructType
 
     @classmethod
-    def write(cls, routed: DataFrame, publication: Publication, root: Location) -> StagedBatch:
-        rows = validate(routed, publication.tables).select(
-            *routed.columns,
-            "reason",
-            "column_name",
-            unknown_members(publication).alias("new_columns"),
-            F.expr(blanks_column(publication) or "false").alias("blanks_column"),
+    def write(cls, changes: DataFrame, publication: Publication, root: Location) -> StagedBatch:
+        kind = f"IF(reason IS NULL, IF(_overflow IS NULL, '{_FITTING}', '{_OVERFLOWING}'), '{_REJECTED}')"
+        rows = _decoded(changes, publication.tables).withColumns(
+            {
+                "blanks_column": F.expr(blanks_column(publication) or "false"),
+                "payload": F.expr("IF(reason IS NULL AND _overflow IS NULL, NULL, payload)"),
+            }
         )
-        part = f"IF(reason IS NULL, table_name || IF(size(new_columns) = 0, '', '{_WIDER}'), '{_REJECTED}')"
-        return cls(root.spark, write_parts(rows, F.expr(part), root), rows.schema)
+        written = write_parts(rows, F.expr(f"concat_ws('-', {kind}, table_name, IF(is_local, 'local', 'source'))"), root)
+        return cls(root.spark, publication, {tuple(name.split("-")): folder for name, folder in written.items()}, rows.schema)
+
+    def has_local_writes(self) -> bool:
+        return any(origin == "local" for _, _, origin in self.folders)
 
     def rejected(self) -> DataFrame | None:
-        return self._read(_REJECTED)
+        return self._read([_REJECTED])
 
     def accepted(self) -> DataFrame | None:
-        return self._read(*(self.folders.keys() - {_REJECTED}))
+        return self._read([_FITTING, _OVERFLOWING])
 
-    def new_columns(self, table: Table) -> DataFrame | None:
-        wider = self._read(table.name + _WIDER)
-        return None if wider is None else new_columns(wider, "new_columns")
+    def overflowing(self, name: str) -> DataFrame | None:
+        """The accepted changes of a table that hold something its columns cannot."""
+        return self._read([_OVERFLOWING], name)
 
     def versions(self, table: Table) -> DataFrame | None:
-        """The accepted changes of a table, which may have gained columns since they were staged."""
-        changes = self._read(table.name, table.name + _WIDER)
-        return None if changes is None else to_versions(validate(changes.drop("reason", "column_name"), [table]), table)
+        """The accepted changes of a table. If it has been widened since, those that overflowed are decoded again."""
+        staged_as = self.publication[table.name]
+        found = []
+        if (rows := self._read([_FITTING, _OVERFLOWING] if table == staged_as else [_FITTING], table.name)) is not None:
+            found.append(to_versions(rows, staged_as, "_overflow"))
+        if table != staged_as:
+            delivered = self.overflowing(table.name).select(*StructType.fromDDL(FEED_SCHEMA).names, "table_name")
+            found.insert(0, to_versions(_decoded(delivered, [table]), table, "_overflow"))
+        return union_all(found) if found else None
 
-    def _read(self, *parts: str) -> DataFrame | None:
-        paths = [self.folders[part].path for part in parts if part in self.folders]
+    def _read(self, kinds: Sequence[str], name: str | None = None) -> DataFrame | None:
+        paths = [folder.path for (kind, table, _), folder in self.folders.items() if kind in kinds and name in (table, None)]
         return read_folders(self.spark, paths, self.schema) if paths else None
+
+
+def _decoded(changes: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    return validate(changes, tables).withColumn("_overflow", overflow(tables))

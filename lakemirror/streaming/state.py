@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lakemirror.model import Publication
 from lakemirror.operators.changes import versions_in
 from lakemirror.operators.versions import latest
-from lakemirror.storage.files import Location
+from lakemirror.storage.files import Location, materialize, temporary_folder
 from lakemirror.storage.store import Store
 from lakemirror.streaming.batches import Batch, drain
 from lakemirror.streaming.upserts import UpsertTable
@@ -27,10 +27,11 @@ def follow_latest_state(feed: DataFrame, publication: Publication, name: str, ro
     def emit(batch: Batch) -> None:
         # A replay is written too, because reading the rows is what updates the state. Its copies do no harm.
         edition = store.open()
-        UpsertTable(edition, name, table.key).add(batch.rows)
+        with temporary_folder(root.spark) as folder:
+            UpsertTable(edition, name, table.key).add(materialize(batch.rows, folder))
         edition.commit()
 
     drain(state, root / "checkpoint", emit, output_mode="update")
     emitted = store.open()
     emitted.declare(name, state.schema)
-    return latest(emitted.read(name), table.key)
+    return latest(UpsertTable(emitted, name, table.key).read(), table.key)

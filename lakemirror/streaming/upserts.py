@@ -1,44 +1,27 @@
-"""A keyed table that is updated by appending, so that a batch writes only the rows it affects."""
+"""A keyed table that is updated by appending, so that a batch reads and writes only the rows it affects."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from lakemirror.operators.versions import latest, live, versions_with
-from lakemirror.storage.store import MAX_APPENDS, Edition
-
-# The store merges appends but keeps every version. Once it has done so a few dozen times, superseded ones are dropped.
-MAX_FOLDERS = MAX_APPENDS + 32
-
+from lakemirror.operators.versions import latest, live
+from lakemirror.streaming.ranged import RangedTable
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """The table `name` of an edition. Its rows are versions, as in the mirror, and the highest per `key` counts."""
 
-    edition: Edition
-    name: str
-    key: str
-
-    def versions(self) -> DataFrame:
-        return self.edition.read(self.name)
+class UpsertTable(RangedTable):
+    """Its rows are versions, with `_version` and `_is_deleted` as in the mirror, and the highest per `key` counts."""
 
     def rows(self, keys: DataFrame | None = None) -> DataFrame:
-        """The present rows, or only those of some distinct keys."""
-        versions = self.versions() if keys is None else versions_with(self.versions(), self.key, keys.select(self.key))
-        return live(versions, self.key).drop("_version", "_is_deleted")
+        """The present rows, or only those of some keys."""
+        return live(self.read() if keys is None else self.matching(keys), self.key).drop("_version", "_is_deleted")
 
-    def upsert(self, rows: DataFrame, delete_if: str = "false") -> DataFrame:
+    def upsert(self, rows: DataFrame, delete_if: str = "false") -> None:
         """Replace or add the rows of these keys, and remove those for which the SQL condition holds."""
-        return self.add(rows.selectExpr("*", f"{self.edition.number + 1}L AS _version", f"{delete_if} AS _is_deleted"))
-
-    def add(self, versions: DataFrame) -> DataFrame:
-        """Append rows that bring their own `_version` and `_is_deleted`, and return them as stored."""
-        if self.name in self.edition and len(self.edition.paths(self.name)) >= MAX_FOLDERS:
-            self.compact()
-        return self.edition.append(self.name, versions)
-
-    def compact(self) -> None:
-        """Drop superseded versions, which readers otherwise have to skip."""
-        self.edition.replace(self.name, latest(self.versions(), self.key).orderBy(self.key))
+        versions = rows.selectExpr("*", f"{self.edition.number + 1}L AS _version", f"{delete_if} AS _is_deleted")
+        if self.name in self.edition:
+            self.add(versions)
+        else:
+            self.create(versions)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key)

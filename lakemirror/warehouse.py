@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemirror.model import Publication
-from lakemirror.operators.status import health_per_view, latest_batches, status_report
+from lakemirror.frames import literal_rows
+from lakemirror.model import Publication, Table
+from lakemirror.operators.status import health_per_view, latest_batches, latest_errors, status_report
 from lakemirror.plans.gold import REFRESH_SECONDS, GoldLayer
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.shop import SHOP
 from lakemirror.sources.outbox import Outbox
+from lakemirror.sources.snapshots import Snapshots
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import work_folder
-from lakemirror.streaming.batches import start
+from lakemirror.storage.store import READER_GRACE_SECONDS
 from lakemirror.streaming.gold import GoldRefresher
 from lakemirror.streaming.mirror import Mirror
 from lakemirror.streaming.mirror_state import MirrorState
@@ -28,7 +30,8 @@ SYNC_SECONDS = 10
 class Warehouse:
     """Reads the tables in `data_dir` and keeps everything it makes in `work_dir`, by default a scratch folder.
 
-    `mirror_options` are passed on to `Mirror`.
+    Whole copies come from `snapshots`, such as a `Database`, and changes from `feed_dir`; both are by default the files
+    in `data_dir`. `mirror_options` are passed on to `Mirror`.
     """
 
     def __init__(
@@ -38,22 +41,47 @@ class Warehouse:
         work_dir: str | None = None,
         publication: Publication = SHOP,
         views: Sequence[View] = SHOP_VIEWS,
+        snapshots: Snapshots | None = None,
+        feed_dir: str | None = None,
         **mirror_options: object,
     ) -> None:
         self.spark = spark
         self.home = work_folder(spark, work_dir)
         self.outbox = Outbox(self.home / "outbox")
-        self.source = Source(spark, data_dir, publication, self.outbox)
+        self.source = Source(spark, data_dir, publication, self.outbox, feed_dir)
+        self.snapshots = snapshots or self.source.snapshots()
         self.mirror = Mirror(self.home / "mirror", publication, **mirror_options)
         self.gold = GoldLayer(self.home / "gold", views)
 
     def sync(self) -> MirrorState:
         """Copy the snapshot if there is no mirror yet, then follow the feed until nothing is waiting."""
-        return self.mirror.create(self.source.checked_snapshot).follow(self.source.stream())
+        return self.mirror.create(self.snapshots).follow(self.source.stream())
 
-    def resync(self) -> MirrorState:
-        """Rebuild the mirror from the snapshot and the whole feed, and switch over in one step. Gold stays as it is."""
-        return self.mirror.load_snapshot(self.source.checked_snapshot, self.source.feed())
+    def pause(self) -> None:
+        """Store nothing more until resumed. A running follower stops at its next batch."""
+        self.mirror.events.set_paused(True)
+
+    def resume(self) -> MirrorState:
+        """End a pause and drain the backlog."""
+        self.mirror.events.set_paused(False)
+        return self.sync()
+
+    def resync(self, catch_up: bool = True) -> MirrorState:
+        """Rebuild the mirror from a fresh snapshot and switch over in one step. Renames and gold stay as they are.
+
+        With `catch_up`, the feed's later changes are loaded before the switch, so readers never go back in time.
+        """
+        return self.mirror.load_snapshot(self.snapshots, self.source.feed() if catch_up else None)
+
+    def add_table(self, table: Table) -> MirrorState:
+        """Copy one more table into the existing mirror, which follows it from then on."""
+        return self.mirror.create(self.snapshots).add_table(table, self.snapshots, self.source.feed())
+
+    def vacuum(self, grace_seconds: float = READER_GRACE_SECONDS) -> DataFrame:
+        """List the mirror's and gold's data that was replaced before the grace period; remove what this run wrote."""
+        layers = {"mirror": self.mirror.store, "gold": self.gold.store}
+        found = [(layer, *folder) for layer, store in layers.items() for folder in store.vacuum(grace_seconds)]
+        return literal_rows(self.spark, found, "layer string, object_name string, path string, bytes bigint, removed boolean")
 
     def compact(self) -> MirrorState:
         """Drop superseded row versions from the mirror and merge its files."""
@@ -72,7 +100,7 @@ class Warehouse:
         self.gold.deploy(self.mirror.read())
 
     def status(self) -> DataFrame:
-        """Report backlog, recent batches, change counts, rejects, schema changes and gold health. Changes nothing."""
+        """Report lag, backlog, batches, counts, errors, rejects, schema changes and gold health. Changes nothing."""
         state, batches = self.mirror.read(), self.mirror.batch_log()
         backlog = state.backlog(self.source.feed()).groupBy("flow_name").agg(
             F.expr("count(*) AS changes"), F.expr("min(commit_ts) AS oldest_commit_ts")
@@ -86,6 +114,8 @@ class Warehouse:
             F.expr("count(*) AS changes"), F.expr("max(commit_ts) AS latest_commit_ts")
         )
         return status_report(
+            lag=state.lag(self.source.feed()),
+            error=latest_errors(self.mirror.events.read()),
             backlog=backlog,
             batch=latest_batches(batches),
             table=tables,
@@ -95,18 +125,26 @@ class Warehouse:
             refresh=health_per_view(self.gold.refresh_log(), REFRESH_SECONDS),
         )
 
+    @contextmanager
+    def following(self, sync_seconds: float = SYNC_SECONDS) -> Iterator[StreamingQuery]:
+        """Keep the mirror following the feed until the block is left."""
+        syncing = self.mirror.create(self.snapshots).start(self.source.stream(), sync_seconds)
+        try:
+            yield syncing
+        finally:
+            syncing.stop()
+
     @contextmanager
     def running(
         self, sync_seconds: float = SYNC_SECONDS, refresh_seconds: float = REFRESH_SECONDS
     ) -> Iterator[list[StreamingQuery]]:
         """Keep the mirror following the feed, and gold following the mirror, until the block is left."""
-        self.mirror.create(self.source.checked_snapshot)
-        with ExitStack() as stack:
-            syncing = start(self.source.stream(), self.mirror.checkpoint(), self.mirror.sync, sync_seconds)
-            stack.callback(syncing.stop)
+        with self.following(sync_seconds) as syncing:
             refreshing = GoldRefresher(self.mirror, self.gold, refresh_seconds).start()
-            stack.callback(refreshing.stop)
-            yield [syncing, refreshing]
+            try:
+                yield [syncing, refreshing]
+            finally:
+                refreshing.stop()
 
     def register_views(self) -> None:
         """Expose the present state to Spark SQL: live rows as `orders`, all as `orders_versions`, gold by its names."""

@@ -29,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

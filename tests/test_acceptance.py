@@ -98,6 +98,12 @@ def test_a_wrong_count_stops_the_checks_before_any_probe(spark, data_dir, wareho
     assert warehouse.outbox.is_empty()
 
 
+def test_the_probe_category_keeps_its_name_after_other_writes(spark, data_dir, warehouse, frame):
+    warehouse.outbox.deliver(frame([change(10**9, "payments", "D", -1)]))
+    verify_mirror(spark, data_dir, warehouse.home.path)
+    assert warehouse.mirror.read().live("categories").where("name = 'mirror-probe'").count() == 1
+
+
 def test_a_wrong_value_fails_the_gold_check_and_is_listed_by_side(spark, data_dir, warehouse, frame):
     warehouse.sync()
     warehouse.mirror.sync(Batch(frame([change(1, "customers", "I", -1)])))

@@ -9,7 +9,7 @@ from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.source import Source
 from lakemirror.storage import store
 from lakemirror.storage.store import Store
-from lakemirror.streaming import rates, upserts
+from lakemirror.streaming import ranged, rates, upserts
 from lakemirror.streaming.batches import Batch
 from lakemirror.streaming.current import CurrentTable
 from lakemirror.streaming.enriched import EnrichedOrders
@@ -86,6 +86,7 @@ def test_a_change_on_any_side_rewrites_just_the_orders_it_affects(spark, tmp_pat
 
 def test_a_repeat_after_a_restart_and_a_merge_still_counts_as_a_redelivery(home, arrive, monkeypatch):
     monkeypatch.setattr(store, "MAX_APPENDS", 2)
+    monkeypatch.setattr(ranged, "MAX_APPENDS", 1)
     good, broken = change(1, "orders", "I", 1), change(2, "orders", "U", None)
     for feed in ([good, good, broken], [broken, change(3, "orders", "D", 1)], [good]):
         counts = rates.ChangeRates(home / "rates", SHOP).follow(arrive(*feed))
@@ -99,18 +100,21 @@ def test_a_replayed_batch_is_not_counted_twice(home, frame):
     assert rows_of(counts.rates(), "inserts", "redeliveries") == [(1, 0)]
 
 
-def test_a_merge_remembers_deletes_and_leaves_other_buckets_alone(home, frame):
+def test_a_merge_remembers_deletes_and_leaves_other_key_ranges_alone(home, frame, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_FILE", 10)
     snapshot = snapshot_versions(frame([row("customers", key) for key in range(40)], CUSTOMERS.schema), CUSTOMERS)
     table = CurrentTable(home, CUSTOMERS).create(snapshot)
-    before = set(table.store.open().paths("customers"))
+    before = set(table.rows().inputFiles())
     for feed in ([change(9, "customers", "D", 7)], [change(2, "customers", "U", 7)]):
         table.merge(to_versions(accept(frame(feed), SHOP), CUSTOMERS))
     assert rows_of(table.rows(), "customer_id") == [(key,) for key in range(40) if key != 7]
-    assert len(before - set(table.store.open().paths("customers"))) == 1
+    compacted = table.compact()
+    assert rows_of(compacted) == rows_of(table.rows())
+    assert len(before) == 4 and len(before - set(compacted.inputFiles())) == 1
 
 
 def test_an_upsert_table_merges_its_appends_and_keeps_its_rows(spark, home, monkeypatch):
-    monkeypatch.setattr(store, "MAX_APPENDS", 3)
+    monkeypatch.setattr(ranged, "MAX_APPENDS", 2)
     edition = Store(home).open()
     table = upserts.UpsertTable(edition, "numbers", "id")
     for step in range(4):
@@ -119,4 +123,4 @@ def test_an_upsert_table_merges_its_appends_and_keeps_its_rows(spark, home, monk
     assert rows_of(table.rows()) == [(0, 0), (2, 2), (3, 3), (4, 3)]
     assert len(edition.paths("numbers")) == 2
     table.compact()
-    assert rows_of(table.versions(), "id", "_is_deleted") == [(key, key == 1) for key in range(5)]
+    assert rows_of(table.read(), "id", "_is_deleted") == [(key, key == 1) for key in range(5)]

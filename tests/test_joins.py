@@ -2,10 +2,14 @@ import pytest
 
 from lakemirror.operators import joins
 from lakemirror.operators.compare import diff_rows
+from lakemirror.plans.views import ORDERS_ENRICHED
+from lakemirror.sources.source import Source
+from tests.comparing import rows_of
+from tests.datasets import row, write_dataset
 
 
 @pytest.fixture(autouse=True)
-def small_inputs_count_as_large(monkeypatch):
+def few_rows_make_a_key_hot(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
 
 
@@ -32,6 +36,14 @@ def test_a_salted_lookup_equals_the_plain_join(facts, dimension, how):
     assert diff_rows(facts.join(dimension, "key", how), salted).isEmpty()
 
 
+def test_enriching_the_orders_of_a_busy_customer_uses_the_salted_plan(spark, tmp_path):
+    orders = [row("orders", key, customer_id=key if key % 3 else -1) for key in range(15_000)]
+    data_dir = write_dataset(tmp_path, shop_orders=orders, shop_customers=[row("customers", -1, country="XA")])
+    enriched = ORDERS_ENRICHED.over(ORDERS_ENRICHED.decoded(Source(spark, data_dir)))
+    assert "_salt" in plan_of(enriched)
+    assert rows_of(enriched.groupBy("customer_country").count()) == [("", 10_000), ("XA", 5000)]
+
+
 def test_evenly_spread_keys_are_not_salted(facts, dimension):
     assert "_salt" not in plan_of(joins.lookup(facts.where("id >= 40000"), dimension, "key", "id"))
 

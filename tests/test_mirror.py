@@ -3,13 +3,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from lakemirror.operators.changes import versions_in
 from lakemirror.operators.evolution import blanks_column
 from lakemirror.shop import SHOP, SNAPSHOT_LSN
+from lakemirror.sources import feed as feed_files
 from lakemirror.sources.feed import replay_feed
 from lakemirror.sources.outbox import Outbox
 from lakemirror.sources.schemas import SchemaMismatch
+from lakemirror.streaming import ranged
 from lakemirror.streaming.batches import Batch, drain
-from lakemirror.streaming.mirror import Mirror, MirrorPaused
+from lakemirror.streaming.events import MirrorPaused
+from lakemirror.streaming.mirror import Mirror
 from lakemirror.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.datasets import change, row, write_dataset, write_table
@@ -71,6 +75,17 @@ def test_late_changes_are_stored_and_repeats_are_not(mirror, frame):
     assert rows_of(state.quarantine(), "payload", "deliveries") == [(broken["payload"], 2)]
 
 
+def test_one_very_late_row_opens_only_its_own_range_of_the_history(home, frame, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_FILE", 100)
+    history = frame([change(number, "products", "U", -number % 7) for number in range(1, 1001)])
+    mirror = Mirror(home, SHOP.only("products"))
+    mirror.load(lambda name: versions_in(history, SHOP, name))
+    state = mirror.rename_column("products", "description", "summary")
+    unseen = state.unseen(frame([change(number, "products", "U", 1) for number in (3, 1000, 1001)]))
+    assert len(unseen.inputFiles()) == 2
+    assert rows_of(unseen, "lsn") == [(SNAPSHOT_LSN + 1001,)]
+
+
 def test_compaction_keeps_the_tombstone_that_stops_a_late_change(mirror, frame):
     feed = [change(1, "orders", "I", 1), change(5, "orders", "D", 1)]
     feed += [change(6, "orders", "I", 2), change(7, "orders", "U", 2)]
@@ -105,9 +120,13 @@ def test_new_columns_are_added_typed_and_logged(mirror, frame):
         (6, None, None, None),
     ]
     assert rows_of(mirror.schema_log(), "column_name", "delta") == [
+        ("Email", "overflow"),
+        ("_version", "overflow"),
         ("member", "added"),
+        ("not plain", "overflow"),
         ("score", "added"),
         ("tier", "added"),
+        ("tier", "overflow"),
     ]
 
 
@@ -191,9 +210,11 @@ def test_a_snapshot_with_a_forbidden_null_is_not_loaded_at_all(spark, tmp_path):
     assert not warehouse.mirror.exists()
 
 
-def test_a_folder_of_files_is_replayed_in_batches_where_it_lies(mirror, home):
+@pytest.mark.parametrize(("max_bytes", "sizes"), [(2**30, [2, 2]), (1, [1, 1, 1, 1])])
+def test_a_folder_of_files_is_replayed_in_bounded_batches_where_it_lies(mirror, home, monkeypatch, max_bytes, sizes):
+    monkeypatch.setattr(feed_files, "MAX_BATCH_BYTES", max_bytes)
     for number in range(1, 5):
         write_table(Path(home.path) / "feed" / f"{number}.parquet", [change(number, "orders", "I", number)])
     mirror.follow(replay_feed(home / "feed", home / "copy", batches=2))
     assert not (home / "copy").exists()
-    assert rows_of(mirror.batch_log(), "rows_in_batch") == [(2,), (2,)]
+    assert rows_of(mirror.batch_log(), "rows_in_batch") == [(size,) for size in sizes]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakemirror.storage import store as storage
 from lakemirror.storage.files import scratch, temporary_folder
 from lakemirror.storage.store import MissingTable, Store
 from tests.comparing import rows_of
@@ -64,15 +65,32 @@ def test_replacing_parts_leaves_the_others_untouched(spark, home):
     assert edition.paths("numbers", ["0"]) == untouched
 
 
-def test_replaced_files_are_removed_only_by_the_run_that_wrote_them(spark, home):
+def test_replaced_files_are_removed_only_by_the_run_that_wrote_them(spark, home, monkeypatch):
     Store(home).publish("numbers", spark.range(1))
+    monkeypatch.setattr(storage, "_own_folders", {})
     store, written = Store(home, reader_grace_seconds=0), []
     (of_earlier_run,) = store.open().paths("numbers")
     for _ in range(3):
         store.publish("numbers", spark.range(1))
         written += store.open().paths("numbers")
     assert [Path(path).exists() for path in [of_earlier_run, *written]] == [True, False, True, True]
-    assert sorted(store.unused_folders()) == sorted([of_earlier_run, written[1]])
+
+    unfinished = store.open().append("numbers", spark.range(7))
+    assert Store(home).vacuum(grace_seconds=3600) == []
+    assert {folder.path: folder.removed for folder in Store(home).vacuum(0)} == {of_earlier_run: False, written[1]: True}
+    assert [Path(path).exists() for path in [of_earlier_run, *written]] == [True, False, False, True]
+    assert unfinished.count() == 7
+
+
+def test_a_long_log_is_read_from_few_files(home, monkeypatch):
+    monkeypatch.setattr(storage, "COMMITS_PER_LOG_FILE", 5)
+    edition = Store(home).open()
+    for number in range(1, 12):
+        edition.record("tick", value=-number)
+        edition.commit()
+    log = Store(home).log("tick", "value int")
+    assert rows_of(log) == [(number, -number) for number in range(1, 12)]
+    assert len(log.inputFiles()) == 3
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):

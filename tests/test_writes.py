@@ -2,13 +2,15 @@
 
 import pytest
 
-from lakemirror.jobs.writes.requests import insert_related
+from lakemirror.jobs.writes.requests import insert_orders, insert_related
 from lakemirror.jobs.writes.statements import cancel_stale_orders, delete_last_items
 from lakemirror.operators.dml import Stamp, update
-from lakemirror.shop import ORDERS
+from lakemirror.shop import ORDERS, SNAPSHOT_LSN
 from lakemirror.sources.schemas import FEED_SCHEMA
+from lakemirror.streaming.batches import Batch
 from lakemirror.warehouse import Warehouse
 from tests.comparing import rows_of
+from tests.datasets import change, row, write_dataset
 
 
 def test_requests_are_inserted_once_each_as_a_transaction_with_the_order_first(spark, shop_dir, tmp_path):
@@ -27,6 +29,25 @@ def test_requests_are_inserted_once_each_as_a_transaction_with_the_order_first(s
     assert len(first_table) == len(transactions) == len(requests)
 
 
+def test_orders_that_were_inserted_alone_get_their_children_later(spark, shop_dir, tmp_path):
+    insert_orders(spark, shop_dir, tmp_path)
+    assert rows_of(insert_related(spark, shop_dir, tmp_path)) == rows_of(insert_related(spark, shop_dir))
+    [(changes, positions)] = rows_of(Warehouse(spark, shop_dir, tmp_path).outbox.read(), "count(*)", "count(DISTINCT lsn)")
+    assert changes == positions
+
+
+def test_source_changes_at_the_numbers_that_statements_took_are_stored_and_win(spark, frame, tmp_path):
+    items = [row("order_items", key) for key in (1, 2)]
+    data_dir = write_dataset(tmp_path / "data", shop_orders=[row("orders", 1, status="pending")], shop_order_items=items)
+    taken = [rows_of(job(spark, data_dir, tmp_path), "version") for job in (cancel_stale_orders, delete_last_items)]
+    assert taken == [[(SNAPSHOT_LSN + 1,)], [(SNAPSHOT_LSN + 2,)]]
+    mirror = Warehouse(spark, data_dir, tmp_path).mirror
+    for _ in range(2):
+        mirror.sync(Batch(frame([change(1, "customers", "I", 1), change(2, "order_items", "U", 2, quantity=9)])))
+    assert rows_of(mirror.read().versions("customers"), "customer_id") == [(1,)]
+    assert rows_of(mirror.compact().live("order_items"), "order_item_id", "quantity") == [(1, 1), (2, 9)]
+
+
 def test_stale_orders_are_cancelled_only_once(spark, shop_dir, tmp_path):
     cancelled = cancel_stale_orders(spark, shop_dir, tmp_path).count()
     assert cancelled > 0
