@@ -11,27 +11,32 @@ from collections.abc import Sequence
 from contextlib import suppress
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.jobs.catalog import all_jobs
+from lakemirror.jobs.reconciliation.running_check import DEADLINE_MS, check_running_mirror
 from lakemirror.model import Publication
 from lakemirror.operators.evolution import blanks_column
 from lakemirror.plans.gold import REFRESH_SECONDS, InvalidView
+from lakemirror.plans.view_files import views_in
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.session import build_session
 from lakemirror.shop import SHOP
+from lakemirror.sources.database import Database
 from lakemirror.sources.schemas import SchemaMismatch
-from lakemirror.storage.store import MissingTable
-from lakemirror.streaming.mirror import MirrorPaused
+from lakemirror.storage.store import READER_GRACE_SECONDS, MissingTable
+from lakemirror.streaming.events import MirrorPaused
 from lakemirror.warehouse import SYNC_SECONDS, Warehouse
 
 # A report fails, and with it the command, if one of these columns holds anything but true.
-VERDICT_COLUMNS = ("passed", "matches", "within_deadline")
+VERDICT_COLUMNS = ("passed", "matches", "within_deadline", "arrived")
 
 _WAREHOUSE_COMMANDS = {
     "mirror": Warehouse.sync,
     "gold": Warehouse.deploy_gold,
     "status": Warehouse.status,
+    "pause": Warehouse.pause,
+    "resume": Warehouse.resume,
     "compact": Warehouse.compact,
     "resync": Warehouse.resync,
     "retry-quarantined": Warehouse.retry_quarantined,
@@ -53,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         if on_warehouse:
-            options.add_argument("--config", type=Path, help="JSON file with your own `publication` and SQL `views`")
+            options.add_argument("--config", type=Path, help="JSON file with a `publication`, `views` or a `database`")
+            options.add_argument("--views", type=Path, help="folder of SQL files with further gold views")
             options.add_argument(
                 "--pause-on-missing-column", action="store_true", help="stop at a change that would blank a column"
             )
@@ -64,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     rename = command("rename-column", _summary(Warehouse.rename_column))
     for name in ("table", "old", "new"):
         rename.add_argument(name)
+    command("add-table", _summary(Warehouse.add_table)).add_argument("table", help="a table of the configuration")
+    command("vacuum", _summary(Warehouse.vacuum)).add_argument("--grace-seconds", type=float, default=READER_GRACE_SECONDS)
+    command("verify", _summary(check_running_mirror)).add_argument("--deadline-ms", type=int, default=DEADLINE_MS)
     follow = command("follow", "Keep the mirror and gold up to date until interrupted.")
     follow.add_argument("--sync-seconds", type=float, default=SYNC_SECONDS)
     follow.add_argument("--refresh-seconds", type=float, default=REFRESH_SECONDS)
@@ -74,16 +83,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def read_config(path: Path | None) -> tuple[Publication, tuple[View, ...]]:
-    """The tables to mirror and the views over them. With the shop's tables, its views come first."""
-    config = json.loads(path.read_text()) if path else {}
-    views = tuple(
-        View.from_sql(view["name"], tuple(view["key"]), tuple(view["inputs"]), view["sql"])
-        for view in config.get("views", ())
+def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+    """The warehouse that the arguments describe. With the shop's tables, its views come first."""
+    config = json.loads(arguments.config.read_text()) if arguments.config else {}
+    publication, views = (Publication.from_dict(config["publication"]), ()) if "publication" in config else (SHOP, SHOP_VIEWS)
+    for view in config.get("views", ()):
+        views += (View.from_sql(view["name"], tuple(view["key"]), tuple(view["inputs"]), view["sql"]),)
+    return Warehouse(
+        spark,
+        arguments.data,
+        arguments.work,
+        publication,
+        views + (views_in(arguments.views) if arguments.views else ()),
+        snapshots=Database(spark, **config["database"]) if "database" in config else None,
+        pause_when=blanks_column if arguments.pause_on_missing_column else None,
     )
-    if "publication" in config:
-        return Publication.from_dict(config["publication"]), views
-    return SHOP, SHOP_VIEWS + views
 
 
 def _follow(warehouse: Warehouse, sync_seconds: float, refresh_seconds: float) -> None:
@@ -100,8 +114,13 @@ def _run(arguments: argparse.Namespace) -> object:
         job = all_jobs()[arguments.name]
         keeps_tables = "work_dir" in inspect.signature(job).parameters
         return job(spark, arguments.data, **({"work_dir": arguments.work} if keeps_tables else {}))
-    pause_when = blanks_column if arguments.pause_on_missing_column else None
-    warehouse = Warehouse(spark, arguments.data, arguments.work, *read_config(arguments.config), pause_when=pause_when)
+    warehouse = _warehouse(spark, arguments)
+    if arguments.command == "add-table":
+        return warehouse.add_table(warehouse.source.publication[arguments.table])
+    if arguments.command == "vacuum":
+        return warehouse.vacuum(arguments.grace_seconds)
+    if arguments.command == "verify":
+        return check_running_mirror(warehouse, arguments.deadline_ms)
     if arguments.command == "rename-column":
         return warehouse.rename_column(arguments.table, arguments.old, arguments.new)
     if arguments.command == "follow":

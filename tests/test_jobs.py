@@ -29,10 +29,12 @@ OPEN_COLUMNS = {
     "gold_last_good": ["exception"],
     "gold_redeploy": ["last_success_time", "next_refresh_time"],
     "micro_batch_sync": ["batches"],
+    "mirror_outage_log": ["last_error"],
     "schema_delta_audit": ["delta_info"],
     "snapshot_load": ["synced_at"],
     "stage_batches": ["files"],
     "sync_lag_percentiles": ["p50_ms", "p95_ms", "p99_ms"],
+    "vacuum_replaced_data": ["freed_bytes"],
 }
 
 pytestmark = pytest.mark.parametrize("dataset", ["shop", "awkward", "empty"])
@@ -99,6 +101,19 @@ def test_exactly_the_failed_refreshes_have_an_exception(result):
     assert all(row["succeeded"] == (row["exception"] == "") for row in result.to_pylist())
 
 
+@for_jobs("mirror_outage_log")
+def test_the_last_error_is_shown_once_there_is_one(result):
+    for row in result.to_pylist():
+        assert row["last_error"] is None if row["errors"] == 0 else 0 < len(row["last_error"]) <= 120
+
+
+@for_jobs("vacuum_replaced_data")
+def test_only_the_first_pass_without_grace_frees_anything(result):
+    had_rows = {row["object_name"] for row in result.to_pylist() if row["replaced_rows"]}
+    freed = {(row["pass_no"], row["object_name"]) for row in result.to_pylist() if row["freed_bytes"]}
+    assert {(2, name) for name in had_rows} <= freed and {pass_no for pass_no, _ in freed} <= {2}
+
+
 @for_jobs("gold_redeploy")
 def test_next_refresh_is_at_most_ten_seconds_away(result):
     for row in result.to_pylist():
