@@ -155,4 +155,5 @@ def _values(record: object, path: str) -> list:
 def _texts(record: object, paths: tuple[str, ...]) -> list[str]:
     """The plain values at some paths. JSON can spell half of a surrogate pair, which becomes a question mark."""
     values = (value for path in paths for value in _values(record, path) if not isinstance(value, (dict, list)))
-    return [value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value) for value in values]
+    texts = (value if isinstance(value, str) else json.dumps(value) for value in values)
+    return [text.encode(errors="replace").decode() for text in texts]

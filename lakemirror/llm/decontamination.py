@@ -48,7 +48,8 @@ def benchmark_overlap(
     prefixes = materialize(_rarest_shingles(windows, docs, widths))
 
     wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(prefixes, "shingle"))
-    probed = materialize(map_batches(docs.select(row_key(), "text"), partial(_probes, wanted, widths, window_words), _PROBES))
+    probe = partial(_probes, wanted, widths, window_words)
+    probed = materialize(map_batches(docs.select(row_key(), "text"), probe, _PROBES))
     candidates = probed.join(prefixes, "shingle").withColumn("start", F.expr("position - offset"))
     bounded = candidates.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
     words_there = "slice(split(string(context), ' '), int(greatest(start - context_start, 0)) + 1, length)"
@@ -61,7 +62,8 @@ def benchmark_overlap(
     every = probed.where("shingle IS NULL").join(hits, "row", "left")
     covered = "array_distinct(flatten(transform(matches, m -> sequence(m.start, m.start + m.length - 1))))"
     return (
-        every.selectExpr("row.doc_id", "n_words", *(f"coalesce({name}, array()) AS {name}" for name in hits.columns[1:]))
+        every.select("row.doc_id", "n_words", "matches", "item_ids")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "item_ids")})
         .withColumn("n_hit", F.expr(f"bigint(size({covered}))"))
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
     )
@@ -77,7 +79,8 @@ def _windows(window_words: int, shingle_words: int, items: Iterator) -> Iterator
         width = min(shingle_words, length)
         shingles = words.shingles(width)[1].view(np.int64).tolist()
         for first in range(count - length + 1):
-            yield item.item_id, words.phrase(first, first + length), length, shingles[first : first + length - width + 1]
+            stop = first + length
+            yield item.item_id, words.phrase(first, stop), length, shingles[first : stop - width + 1]
 
 
 def _rarest_shingles(windows: DataFrame, docs: DataFrame, widths: list[int]) -> DataFrame:

@@ -81,7 +81,9 @@ def _directory(keys: DataFrame, bucket_bytes: int, key_bits: int) -> Directory:
     return Directory.fitting(dict(loads), resolution, capacity)
 
 
-def _write_index(keys: DataFrame, suspects: DataFrame, directory: Directory, key_bits: int, home: Location) -> DataFrame:
+def _write_index(
+    keys: DataFrame, suspects: DataFrame, directory: Directory, key_bits: int, home: Location
+) -> DataFrame:
     """Store the directory and one sorted file of entries per bucket. An entry keeps its text only within a chain."""
     spans = [bucket.span(directory.depth) for bucket in directory.buckets]
     ranges = [(number, span[0], span[-1]) for number, span in enumerate(spans)]
@@ -96,8 +98,8 @@ def _write_index(keys: DataFrame, suspects: DataFrame, directory: Directory, key
             copies.where("NOT crowded").drop("crowded"),
             copies.where("crowded").groupBy("key", "text").agg(*merged),
         ]
-    )
-    routed = arrivals.withColumn("slot", F.shiftright("key", key_bits - directory.depth)).join(F.broadcast(slots), "slot")
+    ).withColumn("slot", F.shiftright("key", key_bits - directory.depth))
+    routed = arrivals.join(F.broadcast(slots), "slot")
     distinct_texts = routed.repartitionById(len(ranges), "bucket").groupBy("bucket", "key", "text").agg(*merged)
     chain = Window.partitionBy("bucket", "key").orderBy("text")
     entries = distinct_texts.withColumns(

@@ -62,8 +62,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
             groups = connected_components(groups.unionByName(_confirmed(edges, suspects, minhash)))
         quota *= EDGES_PER_STAR
 
-    labelled = sketches.join(groups, "doc_id", "left")
-    return labelled.selectExpr("doc_id", "n_shingles", "coalesce(other, doc_id) AS component_id", "other IS NULL AS kept")
+    return sketches.join(groups, "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(other, doc_id) AS component_id", "other IS NULL AS kept"
+    )
 
 
 def _sketch(minhash: MinHash, texts: list[bytes]) -> Columns:

@@ -14,7 +14,8 @@ widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM split WHERE kind
 runs AS MATERIALIZED (
     SELECT kind, id, width,
         unnest(generate_series(1, len(words) - width + 1)) AS first_word,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)])
+            AS run
     FROM split JOIN widths ON kind = 'document' OR width = least(len(words), 13)
 ),
 hits AS (

@@ -11,5 +11,6 @@ joined AS (
     FROM turns
     GROUP BY conv_id
 )
-SELECT conv_id, n_turns, sha256(everything) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+SELECT conv_id, n_turns, sha256(everything) AS turns_sha256,
+    length(trained) AS loss_chars, sha256(trained) AS loss_sha256
 FROM joined

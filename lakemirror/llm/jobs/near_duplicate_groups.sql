@@ -6,7 +6,8 @@ WITH RECURSIVE split AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))])
+            AS shingle
     FROM split
     WHERE len(words) > 0
 ),

@@ -82,7 +82,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of what the patterns find, and every span with the tagger's."""
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans, the tagger's too."""
     docs = Corpus(spark, data_dir).documents()
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     return find_personal_data(docs, train_tagger(docs)).selectExpr(

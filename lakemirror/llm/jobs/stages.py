@@ -47,7 +47,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Adds its likeliest `mix_domain`, its `mix_rate` and the number `mix_copy` from 1, replacing columns of those names.
     """
-    rates = language_mixture(docs, Corpus(spark, data_dir).labels()).rates.where("copies > 0").dropDuplicates(["doc_id"])
+    rates = language_mixture(docs, Corpus(spark, data_dir).labels()).rates
+    rates = rates.where("copies > 0").dropDuplicates(["doc_id"])
     drawn = materialize(rates.selectExpr("doc_id", "domain AS mix_domain", "rate AS mix_rate", "copies AS mix_copy"))
     chosen = join_narrow(docs.drop(*drawn.columns[1:]), drawn, "doc_id")
     return chosen.withColumn("mix_copy", F.expr("explode(sequence(1, mix_copy))"))

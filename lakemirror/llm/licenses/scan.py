@@ -18,6 +18,7 @@ from lakemirror.llm.licenses.rules import CONFIDENCE, TIERS, Rule, standard_rule
 from lakemirror.llm.relational import row_key
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_FOLDING = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
 _RULE_COLUMNS = "number int, label string, priority int, confidence double, keyword string, pattern string"
 
 # Angle brackets cannot occur in a word, so they can mark where matches begin and end.
@@ -65,9 +66,7 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for number, rule in enumerate(rules)
     ]
     keywords = literal_structs([[sorted({rule.keyword for rule in rules})]], StructType.fromDDL("all array<string>"))
-    folded = F.translate(
-        F.coalesce("text", F.lit("")), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
-    )
+    folded = F.translate(F.coalesce("text", F.lit("")), *_FOLDING)
     return (
         docs.select(row_key(), F.array_remove(F.split(folded, " "), "").alias("words"))
         .withColumn("keywords", F.array_intersect("words", keywords[0]["all"]))

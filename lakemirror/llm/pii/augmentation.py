@@ -29,7 +29,14 @@ SPELLINGS = {
         "2001:<x3-4>:<x4>:<x1-4>:<x4>:<x2-4>:<x4>:<x4>",
         "fe80::<x4>:<x2-4>:<x4>:<x4>",
     ),
-    "card": ("4<d15>", "5<d15>", "4<d3> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4>.<d4>.<d4>.<d4>", "37<d2> <d6> <d5>"),
+    "card": (
+        "4<d15>",
+        "5<d15>",
+        "4<d3> <d4> <d4> <d4>",
+        "<d4>-<d4>-<d4>-<d4>",
+        "<d4>.<d4>.<d4>.<d4>",
+        "37<d2> <d6> <d5>",
+    ),
     "phone": (
         "+1 (<d3>) <d3>-<d4>",
         "(<d3>) <d3>-<d4>",

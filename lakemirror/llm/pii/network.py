@@ -93,8 +93,9 @@ class Network(NamedTuple):
         by_emission = np.stack([by_score, by_score[::-1]], axis=1)
         by_output = self.emit.mT @ by_emission
         cell_slope = reveal * (1 - squashed**2)
-        slopes = candidate * admit * (1 - admit), earlier_cells * retain * (1 - retain), squashed * reveal * (1 - reveal)
-        by_gate = np.concatenate([*slopes, admit * (1 - candidate**2)], axis=2)
+        logistic = gates[:, :, : 3 * hidden]
+        by_gate = np.concatenate([candidate, earlier_cells, squashed, admit * (1 - candidate**2)], axis=2)
+        by_gate[:, :, : 3 * hidden] *= logistic * (1 - logistic)
         by_input = np.empty_like(inputs)
         carried_output = carried_cell = 0
         for step in reversed(range(len(symbols))):
@@ -129,7 +130,9 @@ class Network(NamedTuple):
         return network
 
 
-def _field_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _field_gradient(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The random field's loss and its gradients by emission and transition scores, from a forward-backward pass."""
     steps, count, _ = scores.shape
     shifted = (scores - scores.max(axis=1, keepdims=True)).astype(np.float64)

@@ -49,7 +49,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
         texts = [text.decode(errors="replace") for text in raw]
         certain = [pattern_spans(text) for text in texts]
         spans = list(map(_combined, texts, certain, tagger.tag(texts)))
-        return {"pattern_spans": certain, "spans": spans, "redacted": list(map(redacted, texts, spans)) if redact else None}
+        found = {"pattern_spans": certain, "spans": spans}
+        return found | {"redacted": list(map(redacted, texts, spans))} if redact else found
 
     columns = f"pattern_spans {_SPANS}, spans {_SPANS}" + (", redacted string" if redact else "")
     return map_texts(docs.select(F.col("doc_id").cast("bigint"), text_bytes()), scan, columns)

@@ -12,7 +12,9 @@ from lakemirror.llm.tasks import Batches, Columns, map_batches, pieces
 from lakemirror.llm.words import Words
 
 
-def count_features(rows: DataFrame, features: Callable[[Words], list[np.ndarray]], classes: int, bits: int) -> np.ndarray:
+def count_features(
+    rows: DataFrame, features: Callable[[Words], list[np.ndarray]], classes: int, bits: int
+) -> np.ndarray:
     """How often each of 2**bits buckets occurs in each class, for rows of binary `text` and a class number `label`.
 
     `features` gives arrays with one bucket per word. Tasks add up their own texts, Spark adds up the tasks, and only

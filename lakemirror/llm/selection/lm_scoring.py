@@ -2,7 +2,7 @@
 
 A target model and a background model of the whole corpus share one vocabulary, order and smoothing. Both hold exact
 counts of every n-gram, in a table that is sharded by n-gram and never fetched or broadcast. Documents are encoded in
-blocks; a block asks each shard once for its distinct n-grams, so a frequent one loads its shard no more than a rare one.
+blocks; a block asks each shard once for its distinct n-grams, so a frequent n-gram cannot overload its shard.
 """
 
 from __future__ import annotations
@@ -75,7 +75,9 @@ def cross_entropy_difference(
     block_columns = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, size bigint, target_size bigint"
     encoded = map_batches(marked, partial(_encode, spark.sparkContext.broadcast(vocabulary)), block_columns)
     stored = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
-    totals = stored.selectExpr("sum(size)", "sum(size(doc_ids))", "sum(target_size)", "sum(size(array_remove(in_target, false)))")
+    totals = stored.selectExpr(
+        "sum(size)", "sum(size(doc_ids))", "sum(target_size)", "sum(size(array_remove(in_target, false)))"
+    )
     tokens, documents, target_tokens, target_documents = (total or 0 for total in totals.first())
     outcomes = len(vocabulary) + FIRST_WORD - 1
     target_model = Smoothing(target_tokens, target_documents, outcomes, prior)

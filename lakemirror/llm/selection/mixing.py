@@ -107,7 +107,9 @@ def mix_domains(
     return Mixture(rates, *(dict(zip(domains, tokens.tolist(), strict=True)) for tokens in (targets, totals)))
 
 
-def _descend(members: DataFrame, sizes: np.ndarray, targets: np.ndarray, descent: _Descent) -> tuple[_Descent, np.ndarray]:
+def _descend(
+    members: DataFrame, sizes: np.ndarray, targets: np.ndarray, descent: _Descent
+) -> tuple[_Descent, np.ndarray]:
     close = TOLERANCE * max(targets.sum(), 1)
     totals = earlier = sizes * descent.first_rate
     for step in range(MAX_STEPS):

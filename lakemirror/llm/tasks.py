@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -27,6 +28,7 @@ OUTPUT_ROWS = 4096
 OUTPUT_BYTES = 2**22
 
 _supplied_applications: set[str] = set()
+_supply_lock = threading.Lock()
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -104,14 +106,17 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library whether or not it is installed on them."""
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package = Path(__file__).resolve().parents[1]
+    with _supply_lock:
+        if context.applicationId not in _supplied_applications:
+            target = scratch(spark) / f"library-{context.applicationId}.zip"
+            target.write_bytes(_zipped(Path(__file__).resolve().parents[1]))
+            context.addPyFile(target.uri)
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    target = scratch(spark) / f"{package.name}-{context.applicationId}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()

@@ -87,7 +87,8 @@ def _extract(rules: Boilerplate, rows: Iterator) -> Iterator[tuple]:
         pages = _measure([text_blocks(row.text.decode("utf-8-sig", "replace")) for row in group], rules)
         articles = [_article(page, rules) for page in pages]
         # Where most of the articles' text is on nearly every page, these are copies of one article.
-        has_template = sum(-part.words if part.is_template else part.words for article in articles for part in article) > 0
+        parts = [part for article in articles for part in article]
+        has_template = 2 * sum(part.words for part in parts if part.is_template) < sum(part.words for part in parts)
         for row, page, article in zip(group, pages, articles, strict=True):
             kept = [part.block.text for part in article if not (has_template and part.is_template)]
             text = "\n\n".join(kept)

@@ -15,7 +15,7 @@ from tests.llm.corpora import by_id, with_clashing_columns
 
 EXCHANGE = [Turn("user", "Hi"), Turn("assistant", "Hello")]
 RECORDS = {
-    "messages": {"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": [{"text": "Hello"}]}]},
+    "messages": {"messages": [{"role": "user", "content": "Hi"}, {"role": "bot", "content": [{"text": "Hello"}]}]},
     "authored_messages": {"messages": [{"author": {"role": r}, "content": {"parts": [t]}} for r, t in EXCHANGE]},
     "conversations": {"id": 4, "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
     "contents": {"contents": [{"role": r, "parts": [{"text": t}]} for r, t in (("user", "Hi"), ("model", "Hello"))]},

@@ -58,7 +58,7 @@ def test_overlaps_are_settled_as_by_comparing_all_detections(frame):
 
 
 def test_odd_rows(frame):
-    docs = [(None, "cc by"), (1, None), (2, "..."), (3, "cc by"), (3, "cc by"), (4, "word " * 200_000 + "cc by " * 5000)]
+    docs = [(None, "cc by"), (1, None), (2, "..."), *[(3, "cc by")] * 2, (4, "word " * 200_000 + "cc by " * 5000)]
     found = scan_licenses(with_clashing_columns(frame(docs, DOCS)))
     assert rows_of(found, "doc_id", "n_words", "size(phrases)", "array_max(phrases.start)", "score") == [
         (None, 2, 1, 0, 0.6),

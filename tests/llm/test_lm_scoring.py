@@ -55,7 +55,7 @@ def brute_force(docs, target_ids, order):
 @pytest.mark.parametrize(("order", "target_ids"), [(2, range(0, 60, 2)), (3, range(0, 60, 2)), (1, [])])
 def test_losses_equal_those_of_plain_counting_and_tell_the_target_apart(frame, order, target_ids):
     random = Random(8)
-    docs = [(None, "th an"), (-3, None), (-2, ""), (-1, " ".join(prose(random, 8000, "fr"))), (0, "Th th"), (0, "Th th")]
+    docs = [(None, "th an"), (-3, None), (-2, ""), (-1, " ".join(prose(random, 8000, "fr"))), *[(0, "Th th")] * 2]
     docs += [(number, " ".join(prose(random, 80, "de" if number % 2 else "en"))) for number in range(1, 100)]
     target = with_clashing_columns(frame([(doc_id,) for doc_id in [*target_ids, *target_ids, None]], IDS))
     given_docs = with_clashing_columns(frame(docs, DOCS).repartition(5))

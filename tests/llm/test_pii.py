@@ -23,7 +23,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "_", "@", "b.c", ".", " ", "-", "+1", "(", "0", "256", "1.2", "0255.3.", "4111111111111111", "55501", "é"]
+FRAGMENTS = [" ", *"a _ @ b.c . - +1 ( 0 256 1.2 0255.3. 4111111111111111 55501 é".split()]
 
 
 def passes_check(kind, value):
@@ -51,7 +51,9 @@ def test_decoding_and_likelihood_agree_with_trying_every_path(tiny):
     network, symbols, tags = tiny
     scores, paths, loss = network.emissions(symbols), list(product(range(3), repeat=5)), 0
     for window, decoded in enumerate(network.decode(symbols).T):
-        totals = [scores[range(5), path, window].sum() + network.transitions[path[:-1], path[1:]].sum() for path in paths]
+        totals = [
+            scores[range(5), path, window].sum() + network.transitions[path[:-1], path[1:]].sum() for path in paths
+        ]
         assert tuple(decoded) == paths[np.argmax(totals)]
         loss += np.logaddexp.reduce(totals) - totals[paths.index(tuple(tags[:, window]))]
     assert network.gradient(symbols, tags)[0] == pytest.approx(loss / 6)
