@@ -71,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("table", "old", "new"):
         rename.add_argument(name)
     command("add-table", _summary(Warehouse.add_table)).add_argument("table", help="a table of the configuration")
-    command("vacuum", _summary(Warehouse.vacuum)).add_argument("--grace-seconds", type=float, default=READER_GRACE_SECONDS)
+    vacuum = command("vacuum", _summary(Warehouse.vacuum))
+    vacuum.add_argument("--grace-seconds", type=float, default=READER_GRACE_SECONDS)
     command("verify", _summary(check_running_mirror)).add_argument("--deadline-ms", type=int, default=DEADLINE_MS)
     follow = command("follow", "Keep the mirror and gold up to date until interrupted.")
     follow.add_argument("--sync-seconds", type=float, default=SYNC_SECONDS)
@@ -86,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     """The warehouse that the arguments describe. With the shop's tables, its views come first."""
     config = json.loads(arguments.config.read_text()) if arguments.config else {}
-    publication, views = (Publication.from_dict(config["publication"]), ()) if "publication" in config else (SHOP, SHOP_VIEWS)
+    publication = Publication.from_dict(config["publication"]) if "publication" in config else SHOP
+    views = SHOP_VIEWS if publication is SHOP else ()
     for view in config.get("views", ()):
         views += (View.from_sql(view["name"], tuple(view["key"]), tuple(view["inputs"]), view["sql"]),)
     return Warehouse(

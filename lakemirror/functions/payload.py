@@ -48,7 +48,8 @@ def _from_object(schema: str, result: str) -> str:
     """
     wrapped = """'[' || payload || ',{"_end":"' || xxhash64(payload) || '"}]'"""
     is_whole = "size(parsed) = 2 AND parsed[0] IS NOT NULL AND string(get(parsed, 1)._end) = string(xxhash64(payload))"
-    return _let("parsed", f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})", f"IF({is_whole}, {result}, NULL)")
+    parsed = f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})"
+    return _let("parsed", parsed, f"IF({is_whole}, {result}, NULL)")
 
 
 def _parsed_type(field: Field) -> str:

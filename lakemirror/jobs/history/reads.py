@@ -89,8 +89,8 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_lookup(spark: SparkSession, data_dir: str, order_id: int = 1, customer_id: int = 2) -> DataFrame:
     """One order by its key, even if deleted, and the live orders of one customer.
 
-    Only the orders that the customer has ever had are collapsed. They are filtered again afterwards, or the answer would
-    include orders that have since gone to someone else.
+    Only the orders that the customer has ever had are collapsed. They are filtered again afterwards, or the answer
+    would include orders that have since gone to someone else.
     """
     source = Source(spark, data_dir).decoded("orders", fields=("customer_id", "status", "order_total_cents"))
     orders = source.deliveries("orders")

@@ -185,7 +185,8 @@ def migrate_and_resync(warehouse: Warehouse, table: str, old: str, new: str) ->
     state = warehouse.resume()
     key = state.publication[table].key
     values = state.live(table).selectExpr(f"'{table}' AS table_name", f"`{key}` AS row_key", f"`{new}`")
-    keys = _per_key(state).join(paused, ["table_name", "row_key"], "left").join(values, ["table_name", "row_key"], "left")
+    row = ["table_name", "row_key"]
+    keys = _per_key(state).join(paused, row, "left").join(values, row, "left")
     return keys.selectExpr("*", f"{state.publication.snapshot_lsn}L AS snapshot_lsn")
 
 
@@ -209,4 +210,5 @@ def extend_publication(warehouse: Warehouse, table: Table) -> DataFrame:
     )
     names = state.publication.names
     starts = [(name, state.publication.start_lsn(name)) for name in names]
-    return for_every("table_name", names, literal_rows(state.spark, starts, "table_name string, start_lsn bigint"), before, after)
+    positions = literal_rows(state.spark, starts, "table_name string, start_lsn bigint")
+    return for_every("table_name", names, positions, before, after)

@@ -57,7 +57,7 @@ def verify_running_mirror(
 
 
 def send_probes(source: Source) -> dict[str, SentProbe]:
-    """Add a category, cancel the first order that stands and delete the last item. A table without a target gets none."""
+    """Add a category, cancel the first order that stands and delete the last item, where there are such rows."""
     category = f"{PROBE_CATEGORY}-{time.time_ns()}"
     shows = {"categories": f"name = '{category}'", "orders": "status = 'cancelled'", "order_items": "_is_deleted"}
     written = probe_mirror(source, category, cancel_where="status <> 'cancelled'")
@@ -86,7 +86,7 @@ def await_probes(mirror: Mirror, sent: Mapping[str, SentProbe], deadline_ms: int
 def _showing(state: MirrorState, sent: Mapping[str, SentProbe]) -> set[str]:
     """The tables that show their probe. The condition on the key reaches the scans, so a poll reads little."""
     hits = (
-        state.latest(name).where(f"`{state.publication[name].key}` = {key}").where(shows).selectExpr(f"'{name}' AS name")
+        state.latest(name).where(f"`{state.publication[name].key}` = {key} AND {shows}").selectExpr(f"'{name}' AS name")
         for name, (key, shows) in sent.items()
     )
     return {row.name for row in union_all(hits).collect()}

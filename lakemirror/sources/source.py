@@ -97,7 +97,8 @@ class Source(ChangeHistory):
         Use it whenever a job reads several tables or one table several times. If `fields` are named, the tables keep
         only those. Files that reach the feed later are not seen in those tables, but later writes to the outbox are.
         """
-        feed, wanted = self._feed_files().read_parquet(FEED_SCHEMA), self.publication.only(*names or self.publication.names)
+        feed = self._feed_files().read_parquet(FEED_SCHEMA)
+        wanted = self.publication.only(*names) if names else self.publication
         return replace(self, _decoded=split_by_table(feed, wanted, scratch(self.spark), fields))
 
     def key_versions(self, repeats: bool = False, **values: Callable[[Table], str]) -> DataFrame:

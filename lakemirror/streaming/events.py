@@ -62,8 +62,9 @@ class EventLog:
         )
 
     def _record_failure(self, failure: Exception) -> None:
+        level = "info" if isinstance(failure, MirrorPaused) else "error"
         try:
-            self._record("info" if isinstance(failure, MirrorPaused) else "error", f"{type(failure).__name__}: {failure}", {})
+            self._record(level, f"{type(failure).__name__}: {failure}", {})
         except Exception:
             logger.exception("a failed sync could not be logged")
 

@@ -56,7 +56,8 @@ class LifetimeTotals:
         changes = latest(_contributions(versions_in(batch.rows, self._publication, "orders")), "order_id")
         with temporary_folder(self.store.spark) as folder:
             arrived = materialize(changes, folder)
-            entries = _corrections(orders.matching(arrived), arrived).selectExpr(f"{edition.number + 1}L AS batch_id", "*")
+            entries = _corrections(orders.matching(arrived), arrived)
+            entries = entries.selectExpr(f"{edition.number + 1}L AS batch_id", "*")
             corrections = edition.append("corrections", entries).drop("batch_id")
             orders.add(arrived)
         totals.upsert(_per_customer(totals.rows(corrections).unionByName(corrections)), delete_if="orders = 0")

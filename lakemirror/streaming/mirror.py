@@ -76,7 +76,8 @@ class Mirror:
         """Build all tables anew from `versions(name)`, beside the old ones, and switch readers over in one step."""
         state = MirrorState.empty(self.store, self._publication)
         in_parallel(self.spark, lambda name: state.replace(name, versions(name)), state.publication.names)
-        state.remember(state.key_versions().where("_op IS NOT NULL").selectExpr("_version AS lsn", "_flow AS flow_name"))
+        changes = state.key_versions().where("_op IS NOT NULL")
+        state.remember(changes.selectExpr("_version AS lsn", "_flow AS flow_name"))
         return state.commit()
 
     def load_snapshot(self, snapshots: Snapshots, feed: DataFrame | None = None) -> MirrorState:

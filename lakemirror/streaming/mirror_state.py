@@ -151,9 +151,8 @@ class MirrorState(VersionedTables):
         if not new_versions:
             return
         members = union_all(
-            versions.selectExpr(f"'{name}' AS table_name", "_version", "explode(json_object_keys(_overflow)) AS column_name")
-            for name, versions in new_versions.items()
-        )
+            rows.selectExpr(f"'{name}' AS table_name", "_version", "_overflow") for name, rows in new_versions.items()
+        ).withColumn("column_name", F.explode(F.json_object_keys("_overflow")))
         counts = members.groupBy(self._batch_id(), "table_name", "column_name").agg(
             F.expr("count(*) AS changes"), F.expr("min(_version) AS first_lsn"), F.expr("now() AS recorded_at")
         )

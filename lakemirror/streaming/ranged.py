@@ -114,5 +114,5 @@ def _holding(files: Ranges, keys: DataFrame) -> tuple[Ranges, int]:
     # All keys between two neighbouring edges lie in the same files, so one of them can stand for the rest.
     found = keys.dropna().select(key, between).groupBy("between").agg(F.min(key), F.count("*")).collect()
     wanted = sorted(row[1] for row in found)
-    held = {file: (low, high) for file, (low, high) in files.items() if bisect_left(wanted, low) < bisect_right(wanted, high)}
-    return held, sum(row[2] for row in found)
+    held = (file for file, (low, high) in files.items() if bisect_left(wanted, low) < bisect_right(wanted, high))
+    return {file: files[file] for file in held}, sum(row[2] for row in found)

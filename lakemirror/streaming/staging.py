@@ -41,8 +41,9 @@ class StagedBatch:
                 "payload": F.expr("IF(reason IS NULL AND _overflow IS NULL, NULL, payload)"),
             }
         )
-        written = write_parts(rows, F.expr(f"concat_ws('-', {kind}, table_name, IF(is_local, 'local', 'source'))"), root)
-        return cls(root.spark, publication, {tuple(name.split("-")): folder for name, folder in written.items()}, rows.schema)
+        part = F.expr(f"concat_ws('-', {kind}, table_name, IF(is_local, 'local', 'source'))")
+        folders = {tuple(name.split("-")): folder for name, folder in write_parts(rows, part, root).items()}
+        return cls(root.spark, publication, folders, rows.schema)
 
     def has_local_writes(self) -> bool:
         return any(origin == "local" for _, _, origin in self.folders)
@@ -69,7 +70,9 @@ class StagedBatch:
         return union_all(found) if found else None
 
     def _read(self, kinds: Sequence[str], name: str | None = None) -> DataFrame | None:
-        paths = [folder.path for (kind, table, _), folder in self.folders.items() if kind in kinds and name in (table, None)]
+        paths = [
+            folder.path for (kind, table, _), folder in self.folders.items() if kind in kinds and name in (table, None)
+        ]
         return read_folders(self.spark, paths, self.schema) if paths else None
 
 

@@ -81,7 +81,8 @@ class Warehouse:
         """List the mirror's and gold's data that was replaced before the grace period; remove what this run wrote."""
         layers = {"mirror": self.mirror.store, "gold": self.gold.store}
         found = [(layer, *folder) for layer, store in layers.items() for folder in store.vacuum(grace_seconds)]
-        return literal_rows(self.spark, found, "layer string, object_name string, path string, bytes bigint, removed boolean")
+        columns = "layer string, object_name string, path string, bytes bigint, removed boolean"
+        return literal_rows(self.spark, found, columns)
 
     def compact(self) -> MirrorState:
         """Drop superseded row versions from the mirror and merge its files."""

@@ -57,7 +57,8 @@ def test_a_required_column_needs_a_value_of_its_own_type(frame):
 
 def test_times_are_the_instants_that_their_offsets_denote(frame):
     spellings = ["01:30:00Z", "01:30Z", "07:00:00.000000+05:30", "07:00:00+0530", "00:30:00-01", "01:30:00.0000009Z"]
-    spellings = [f"2026-03-08T{text}" for text in [*spellings, "01:30:00,0Z"]] + ["20260308T013000Z", "20260308T0230+01"]
+    spellings = [f"2026-03-08T{text}" for text in [*spellings, "01:30:00,0Z"]]
+    spellings += ["20260308T013000Z", "20260308T0230+01"]
     decoded = judged(frame, [payload(at=f'"{text}"') for text in spellings])
     moment = datetime(2026, 3, 8, 1, 30, tzinfo=UTC)
     assert rows_of(decoded, decoded_column(THINGS, "at")) == [(moment,)] * len(spellings)

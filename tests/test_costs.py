@@ -22,7 +22,7 @@ from tests.measuring import file_traffic
 def bulky_feed(tmp_path_factory):
     """Tables in which the feed's payloads outweigh everything else, thanks to an unpublished table of noise."""
     feed = [change(number, name, "I", 1) for number, name in enumerate(SHOP.names, 1)]
-    noise = ({"source_table": "audit.blobs", "payload": Random(number).randbytes(40_000).hex()} for number in range(100))
+    noise = ({"source_table": "audit.blobs", "payload": Random(seed).randbytes(40_000).hex()} for seed in range(100))
     feed += [change(number, "orders", "I", 1) | blob for number, blob in enumerate(noise, 10)]
     return Path(write_dataset(tmp_path_factory.mktemp("bulky"), change_feed=feed))
 
@@ -61,13 +61,15 @@ def enrich_orders(root, source):
 
 
 @pytest.mark.parametrize("start", [merge_customers, correct_totals, enrich_orders])
-def test_a_small_batch_costs_the_same_after_the_state_has_grown_tenfold(spark, frame, home, tmp_path, monkeypatch, start):
+def test_a_small_batch_costs_the_same_with_ten_times_the_state(spark, frame, home, tmp_path, monkeypatch, start):
     monkeypatch.setattr(ranged, "ROWS_PER_FILE", 200)
     names = ("customers", "orders", "order_items", "payments")
     batch = Batch(frame([change(number, name, "U", 5) for number, name in enumerate(names, 1)]))
 
     def traffic(rows):
-        tables = {f"shop_{name}": [row(name, key, customer_id=key, order_id=key) for key in range(rows)] for name in names}
+        tables = {
+            f"shop_{name}": [row(name, key, customer_id=key, order_id=key) for key in range(rows)] for name in names
+        }
         apply = start(home / str(rows), Source(spark, write_dataset(tmp_path / str(rows), **tables)))
         return file_traffic(spark, lambda: apply(batch))
 

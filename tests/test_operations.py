@@ -110,7 +110,7 @@ def test_view_files_are_checked_and_an_edited_one_replaces_its_view(open_warehou
         return rows_of(warehouse.gold.read("totals"))
 
     assert deploy("-- key: n\nSELECT count(*) AS n FROM {orders}") == [(2,)]
-    for broken in ("SELECT 1 AS n FROM {orders}", "-- key: n\nSELECT nothing AS n FROM {orders}", "-- key: n\nSEL {orders}"):
+    for broken in ("SELECT 1 AS n FROM {orders}", "-- key: n\nSELECT n FROM {orders}", "-- key: n\nSEL {orders}"):
         with pytest.raises(InvalidView):
             deploy(broken)
     assert deploy("-- key: n\nSELECT sum(order_id) AS n FROM {orders}") == [(3,)]

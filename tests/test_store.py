@@ -77,7 +77,8 @@ def test_replaced_files_are_removed_only_by_the_run_that_wrote_them(spark, home,
 
     unfinished = store.open().append("numbers", spark.range(7))
     assert Store(home).vacuum(grace_seconds=3600) == []
-    assert {folder.path: folder.removed for folder in Store(home).vacuum(0)} == {of_earlier_run: False, written[1]: True}
+    removed = {folder.path: folder.removed for folder in Store(home).vacuum(0)}
+    assert removed == {of_earlier_run: False, written[1]: True}
     assert [Path(path).exists() for path in [of_earlier_run, *written]] == [True, False, False, True]
     assert unfinished.count() == 7
 

@@ -27,7 +27,8 @@ def test_a_declared_column_is_added_whatever_came_before_it(spark, home, tmp_pat
     weights = [crowd, {"weight_grams": 85}, {"weight_grams": 8.5}]
     feed = [change(key, "products", "I", key, **members) for key, members in enumerate(weights, 1)]
     found = schema_add_column(spark, write_dataset(tmp_path / "data", change_feed=feed), home.path)
-    assert rows_of(found, "product_id", "weight_grams", "carries_column") == [(1, None, False), (2, 85, True), (3, None, True)]
+    stored = rows_of(found, "product_id", "weight_grams", "carries_column")
+    assert stored == [(1, None, False), (2, 85, True), (3, None, True)]
     mirror = Mirror(home / "widened-products", SHOP)
     assert overflow_of(mirror.read(), "products") == [crowd, {}, {"weight_grams": 8.5}]
     logged = [("added", "weight_grams"), *(("overflow", name) for name in [*crowd, "weight_grams"])]

@@ -32,13 +32,14 @@ def test_requests_are_inserted_once_each_as_a_transaction_with_the_order_first(s
 def test_orders_that_were_inserted_alone_get_their_children_later(spark, shop_dir, tmp_path):
     insert_orders(spark, shop_dir, tmp_path)
     assert rows_of(insert_related(spark, shop_dir, tmp_path)) == rows_of(insert_related(spark, shop_dir))
-    [(changes, positions)] = rows_of(Warehouse(spark, shop_dir, tmp_path).outbox.read(), "count(*)", "count(DISTINCT lsn)")
+    written = Warehouse(spark, shop_dir, tmp_path).outbox.read()
+    [(changes, positions)] = rows_of(written, "count(*)", "count(DISTINCT lsn)")
     assert changes == positions
 
 
 def test_source_changes_at_the_numbers_that_statements_took_are_stored_and_win(spark, frame, tmp_path):
-    items = [row("order_items", key) for key in (1, 2)]
-    data_dir = write_dataset(tmp_path / "data", shop_orders=[row("orders", 1, status="pending")], shop_order_items=items)
+    orders, items = [row("orders", 1, status="pending")], [row("order_items", key) for key in (1, 2)]
+    data_dir = write_dataset(tmp_path / "data", shop_orders=orders, shop_order_items=items)
     taken = [rows_of(job(spark, data_dir, tmp_path), "version") for job in (cancel_stale_orders, delete_last_items)]
     assert taken == [[(SNAPSHOT_LSN + 1,)], [(SNAPSHOT_LSN + 2,)]]
     mirror = Warehouse(spark, data_dir, tmp_path).mirror
