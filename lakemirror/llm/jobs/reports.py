@@ -104,3 +104,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+JOBS = (
+    near_duplicate_groups,
+    exact_duplicate_groups,
+    conversation_audit,
+    page_texts,
+    quality_selection,
+    mixing_rates,
+    language_model_scores,
+    license_report,
+    personal_data_report,
+    contamination_report,
+)

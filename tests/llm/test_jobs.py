@@ -12,8 +12,10 @@ import pytest
 
 import corpus_pipeline
 from lakemirror.frames import in_parallel
+from lakemirror.llm import __main__ as command_line
 from lakemirror.llm.jobs import reports
 from lakemirror.llm.jobs.expected import expected_sql
+from lakemirror.llm.jobs.reports import JOBS
 from lakemirror.storage.files import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import write_table
@@ -33,14 +35,6 @@ WITH_SQL = (
     reports.license_report,
     reports.contamination_report,
 )
-JOBS = (
-    *WITH_SQL,
-    reports.page_texts,
-    reports.quality_selection,
-    reports.mixing_rates,
-    reports.language_model_scores,
-    reports.personal_data_report,
-)
 
 
 def write_corpus(folder, **tables):
@@ -84,6 +78,12 @@ def test_selection_and_scores_follow_the_labels(results, table):
     assert (good[:, None] < bad).mean() > 0.9
 
 
+def test_the_command_line_stores_the_result_of_a_job(spark, shop_dir, results, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["page_texts", "--data", shop_dir, "--output", str(tmp_path / "texts")])
+    assert_same_rows(pq.read_table(tmp_path / "texts"), results[reports.page_texts])
+
+
 def test_empty_tables_give_empty_results_with_the_same_columns(spark, results, tmp_path):
     folder = write_corpus(tmp_path)
     *empty, mixture = in_parallel(spark, lambda job: job(spark, folder).toArrow(), [*JOBS, corpus_pipeline.run])
