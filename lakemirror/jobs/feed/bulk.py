@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def load(mirror: Mirror, name: str, staged: Edition, batches: list[str]) -> None
     effects = _effects(state.versions(name).withColumnRenamed(table.key, "row_key"), staged.read("changes", pending))
     stored_versions, live_rows = (effects[None].versions, effects[None].live_rows) if None in effects else (0, 0)
     for batch in pending:
-        state.append(name, to_versions(validate(staged.read("changes", [batch]), [table]), table))
+        changes = staged.read("changes", [batch])
+        versions = to_versions(validate(changes, [table]), table)
+        together(mirror.spark, partial(state.append, name, versions), partial(state.remember, changes))
         effect = effects[batch.partition(".")[0]]
         stored_versions += effect.versions
         live_rows += effect.live_rows
@@ -118,7 +122,7 @@ def load_staged(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     staged, mirror = together(
         spark,
         lambda: stage(source.feed(), source.publication, utc_week("commit_ts"), Store(home / "staged-weekly")),
-        lambda: Mirror(home / "backfilled-items", source.publication).create(source.checked_snapshot),
+        lambda: Mirror(home / "backfilled-items", source.publication).create(source.snapshots()),
     )
     staged.commit()
     batches = sorted(staged.parts("changes"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakemirror.sources.schemas import FEED_SCHEMA
-from lakemirror.storage.files import Location, materialize
+from lakemirror.storage.files import Location, materialize, read_folders
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,9 @@ class Outbox:
         return delivery.read_parquet(feed.schema)
 
     def read(self, schema: str = FEED_SCHEMA) -> DataFrame:
-        return self.root.spark.read.schema(schema).parquet(self._delivered.make_folder().path, recursiveFileLookup=True)
+        """The deliveries so far. Each is named, or Spark would take reads at different times for one and the same."""
+        paths = [(self._delivered / name).path for name in self._delivered.names()]
+        return read_folders(self.root.spark, paths, schema)
 
     def stream(self) -> DataFrame:
         reader = self.root.spark.readStream.schema(FEED_SCHEMA)
