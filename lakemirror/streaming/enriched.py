@@ -66,7 +66,8 @@ class EnrichedOrders:
             return
         with temporary_folder(self.spark) as folder:
             changes = split_by_table(batch.rows, self._publication, folder / "changes", ORDERS_ENRICHED.fields)
-            touched = in_parallel(self.spark, lambda name: _take_in(edition, name, changes[name]), _INPUTS)
+            arrived = dict(in_parallel(self.spark, lambda name: (name, _store(edition, name, changes[name])), _INPUTS))
+            touched = in_parallel(self.spark, lambda name: _linked_orders(edition, name, arrived[name]), _INPUTS)
             affected = materialize(union_all(touched).dropna().distinct(), folder / "affected")
             (orders, customers), items, payments = together(
                 self.spark,
@@ -105,12 +106,17 @@ def _links(name: str, versions: DataFrame) -> DataFrame:
     return versions.select(_PARENT_KEYS[name], _key(name)).dropna()
 
 
-def _take_in(edition: Edition, name: str, changes: DataFrame) -> DataFrame:
-    """Store an input's changes, and give every order that one of the changed rows has ever been linked to."""
+def _store(edition: Edition, name: str, changes: DataFrame) -> DataFrame:
     arrived = _input(edition, name).add(latest(_needed(name, changes), _key(name)))
+    if name in _PARENT_KEYS:
+        _index(edition, name).add(_links(name, arrived))
+    return arrived
+
+
+def _linked_orders(edition: Edition, name: str, arrived: DataFrame) -> DataFrame:
+    """Every order that one of an input's changed rows has ever been linked to."""
     if name == "customers":
         return _index(edition, "orders").matching(arrived).select("order_id")
-    _index(edition, name).add(_links(name, arrived))
     return (arrived if name == "orders" else _input(edition, name).matching(arrived)).select("order_id")
 
 

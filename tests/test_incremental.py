@@ -121,6 +121,6 @@ def test_an_upsert_table_merges_its_appends_and_keeps_its_rows(spark, home, monk
         table.upsert(spark.range(step, 5).selectExpr("id", f"{step} AS step"), delete_if="id = 1 AND step = 1")
         edition.commit()
     assert rows_of(table.rows()) == [(0, 0), (2, 2), (3, 3), (4, 3)]
-    assert len(edition.paths("numbers")) == 2
+    assert len(edition.paths("numbers", ["appends"])) == 1
     table.compact()
     assert rows_of(table.read(), "id", "_is_deleted") == [(key, key == 1) for key in range(5)]
