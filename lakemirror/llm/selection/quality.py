@@ -20,7 +20,6 @@ from lakemirror.llm.relational import bounded_sample, join_narrow, uniform
 from lakemirror.llm.selection.counting import count_features
 from lakemirror.llm.tasks import Columns, map_texts, text_bytes
 from lakemirror.llm.words import Words, chain, to_buckets
-from lakemirror.operators.ordered import position, running
 from lakemirror.storage.files import materialize
 
 BUCKET_BITS = 17
@@ -54,11 +53,11 @@ def resample_by_importance(
 
     The raw model counts all documents, and the target model up to `max_examples` good ones. `keep` is k; by default it
     is the number of documents above the weight that best separates held-out good documents from those labelled 0.
-    The result has a row per input row: `doc_id`, `n_words`, `log_weight`, its `rank` in the draw, and `kept`.
+    The result has a row per input row: `doc_id`, `n_words`, `log_weight`, that plus noise as `draw`, and `kept`.
 
-    A null or blank text has no weight or rank and is not kept. Texts of any length are read whole. Null labels are
-    ignored, the lowest of conflicting labels counts, and without labels every text is kept. Equal draws rank by
-    `doc_id`. Rows with a null or repeated `doc_id` are scored and ranked like any other.
+    A null or blank text has no weight or draw and is not kept. Texts of any length are read whole. Null labels are
+    ignored, the lowest of conflicting labels counts, and without labels every text is kept. Rows with a null or
+    repeated `doc_id` are scored like any other; those that tie with the k-th draw are all kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.expr("min(int(quality)) AS quality"))
@@ -77,15 +76,26 @@ def resample_by_importance(
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add `rank` and `kept` to rows of `doc_id` and `log_weight`. The ranking is spread over all tasks."""
-    draw = F.col("log_weight") - F.log(-F.log(uniform("doc_id", seed)))
-    ordered = weights.withColumn("place", F.coalesce(F.round(-1e9 * draw).cast("bigint"), F.lit(2**63 - 1)))
-    ranked = running(ordered, [], ["place", "doc_id"], outline=ordered, rank=position())
-    return ranked.selectExpr(
-        *weights.columns,
-        "if(log_weight IS NULL, NULL, rank) AS rank",
-        f"log_weight IS NOT NULL AND rank <= {k} AS kept",
-    )
+    """Add `draw` and `kept` to rows of `doc_id` and `log_weight`."""
+    drawn = weights.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform("doc_id", seed))))
+    place = F.expr("bigint(draw * -1e12)")
+    last = _kth_smallest(drawn.select(place.alias("value")).dropna(), k)
+    return drawn.withColumn("kept", F.coalesce(place <= F.lit(last), F.lit(False)))
+
+
+def _kth_smallest(values: DataFrame, k: int) -> int | None:
+    """The k-th smallest `value`, or the largest if there are fewer. It is found 16 bits at a time, without sorting."""
+    found = None
+    for shift in (48, 32, 16, 0) if k > 0 else ():
+        prefix = F.shiftright("value", shift)
+        for found, count in sorted(values.groupBy(prefix).count().collect()):
+            k -= count
+            if k <= 0:
+                break
+        if found is None:
+            break
+        values, k = values.where(prefix == found), k + count
+    return found
 
 
 def hashed_ngrams(words: Words) -> list[np.ndarray]:

@@ -29,7 +29,7 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(frame):
 def test_without_labels_every_text_is_kept(frame):
     docs = [(1, None), (2, " "), (3, "same"), (3, "same"), (4, "long " * 300_000), (None, "no id")]
     found = resample_by_importance(with_clashing_columns(frame(docs, DOCS)), frame([], LABELS))
-    assert rows_of(found, "doc_id", "n_words", "rank IS NULL", "kept") == [
+    assert rows_of(found, "doc_id", "n_words", "draw IS NULL", "kept") == [
         (None, 2, False, True),
         (1, 0, True, False),
         (2, 0, True, False),
@@ -41,9 +41,9 @@ def test_without_labels_every_text_is_kept(frame):
 
 def test_the_top_k_is_a_sample_in_proportion_to_the_weights(spark):
     weights = spark.range(40_000).selectExpr("id AS doc_id", f"id % 2 * {math.log(3)}D AS log_weight")
-    drawn = gumbel_top_k(weights, 2000, seed=1).where("kept")
-    [(count, ranks, heavy_share)] = rows_of(drawn, "count(*)", "count(DISTINCT rank)", "avg(doc_id % 2)")
-    assert count == ranks == 2000
+    drawn = rows_of(gumbel_top_k(weights, 2000, seed=1), "-draw", "kept", "doc_id % 2")
+    assert [kept for _, kept, _ in drawn] == [True] * 2000 + [False] * 38_000
+    heavy_share = sum(is_heavy for _, _, is_heavy in drawn[:2000]) / 2000
     assert heavy_share == pytest.approx(0.75, abs=0.03)
 
 
