@@ -43,10 +43,11 @@ def exact_duplicates(
     per_key = F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"), F.max("size").alias("size")
     keys = materialize(prints.groupBy("key").agg(*per_key))
 
-    contested = join_skewed(prints, keys.where("group_size > 1"), "key")
-    contested = contested.selectExpr("doc_id", "key AS contested_key", f"group_size > {CROWDED_ROWS} AS crowded")
-    suspects = _fingerprinted(join_narrow(texts, materialize(contested.distinct()), "doc_id"), key_bits)
-    suspects = materialize(suspects).where("key = contested_key")
+    contested = join_skewed(prints, keys.where("group_size > 1"), "key").groupBy("doc_id").agg(
+        F.expr("collect_set(key) AS contested_keys"), F.expr(f"max(group_size) > {CROWDED_ROWS} AS crowded")
+    )
+    suspects = _fingerprinted(join_narrow(texts, materialize(contested), "doc_id"), key_bits)
+    suspects = materialize(suspects).where("array_contains(contested_keys, key)")
 
     directory = _directory(keys, bucket_bytes, key_bits)
     entries = _write_index(keys, suspects, directory, key_bits, work_folder(docs.sparkSession, index_dir))
