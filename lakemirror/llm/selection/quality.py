@@ -27,6 +27,9 @@ BUCKET_BITS = 17
 # Weights are those of an average passage of this many words, so that length alone neither helps nor hurts.
 PASSAGE_WORDS = 128
 
+# A word or two say little, so a shorter text is weighed as if neutral words filled it up to this length.
+MIN_EVIDENCE_WORDS = 6
+
 # The target model follows the raw one in buckets that it expects to see fewer times than this.
 PRIOR_COUNT = 4.0
 
@@ -124,7 +127,7 @@ def log_importance(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndar
 def _weigh(log_ratios: Broadcast, texts: list[bytes]) -> Columns:
     words = Words(texts)
     totals = words.totals(sum(log_ratios.value[buckets] for buckets in hashed_ngrams(words)))
-    per_passage = totals * PASSAGE_WORDS / np.maximum(words.counts, 1)
+    per_passage = totals * PASSAGE_WORDS / np.maximum(words.counts, MIN_EVIDENCE_WORDS)
     return {"n_words": words.counts, "log_weight": pa.array(per_passage, mask=words.counts == 0)}
 
 
