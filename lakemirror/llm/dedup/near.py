@@ -29,7 +29,7 @@ from lakemirror.llm.tasks import Columns, as_lists, map_rows, map_texts, text_by
 from lakemirror.storage.files import materialize
 
 # A large bucket is screened in tiles of about this many centres by this many members, each in any task.
-TILE_SIDE = 1024
+TILE_SIDE = 256
 
 # A star proposes this many edges in its first round, and this many times more in each further one.
 EDGES_PER_STAR = 32
