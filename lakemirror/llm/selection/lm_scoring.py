@@ -24,7 +24,8 @@ from lakemirror.llm.selection.ngrams import (
     BOUNDARY,
     FIRST_WORD,
     MAX_ORDER,
-    UNKNOWN,
+    REPEATED_UNKNOWN,
+    UNKNOWN_BY_LAST_BYTE,
     WORD_BITS,
     NgramBlock,
     Smoothing,
@@ -53,16 +54,16 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Score documents (`doc_id`, `text`) by how much more they resemble those in `target_ids` than the corpus.
 
-    The vocabulary is the words that the target uses `min_count` times, or the `max_vocabulary` most frequent of them;
-    any other word is one unknown word to both models. The background's `prior` is scaled up with its size, so that both
-    are smoothed alike, and no document is judged by its own n-grams.
+    The vocabulary is the words that the target uses `min_count` times, which is raised if they are more than
+    `max_vocabulary`; both models put other words in a few classes by shape. The background's `prior` grows with its
+    size, so that both are smoothed alike, and no document is judged by its own n-grams.
 
     The result has a row per input row: `doc_id`, `n_tokens`, which includes an end mark, `target_loss` and
     `background_loss` in nats per token, and their difference `score`. Lower is closer to the target.
 
     A null or blank text is just the end mark. Texts of any length are read whole. A row with a null or repeated
     `doc_id` is scored like any other; in `target_ids`, nulls and repeats are ignored. With an empty target all words
-    are unknown, so scores reflect only length.
+    are unknown, so scores reflect only those shapes.
     """
     if not 1 <= order <= MAX_ORDER or max_vocabulary + FIRST_WORD > 2**WORD_BITS:
         raise ValueError(f"order must be 1 to {MAX_ORDER}, and the vocabulary must fit {WORD_BITS} bits")
@@ -105,10 +106,11 @@ def _vocabulary(target: DataFrame, min_count: int, most: int) -> np.ndarray:
             yield {"word": found.view(np.int64), "uses": counts}
 
     uses = map_batches(target.select("text"), count, "word bigint, uses bigint").groupBy("word")
-    frequent = uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
-    # Storing the top words first has an executor merge the partial lists, which can be many times longer.
-    top = materialize(frequent.orderBy(F.desc("uses"), "word").limit(most)).toArrow()
-    return top.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+    frequent = materialize(uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
+    while frequent.count() > most:
+        min_count += 1 + min_count // 2
+        frequent = frequent.where(F.col("uses") >= min_count)
+    return frequent.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
 def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:
@@ -117,7 +119,9 @@ def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:
     for piece in pieces(batches, BLOCK_BYTES):
         words = Words(piece["text"].to_pylist())
         ranks = known.get_indexer(words.hashes.view(np.int64))
-        tokens = np.insert(np.where(ranks < 0, UNKNOWN, ranks + FIRST_WORD), words.bounds[1:], BOUNDARY)
+        unknown = UNKNOWN_BY_LAST_BYTE[np.frombuffer(words.raw, np.uint8)[words.ends - 1]]
+        unknown[words.hashes == words.previous(words.hashes)] = REPEATED_UNKNOWN
+        tokens = np.insert(np.where(ranks < 0, unknown, ranks + FIRST_WORD), words.bounds[1:], BOUNDARY)
         in_target = piece["in_target"].to_pylist()
         yield {
             "doc_ids": [piece["doc_id"].to_pylist()],

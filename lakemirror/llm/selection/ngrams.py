@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +10,11 @@ import pyarrow as pa
 
 from lakemirror.llm.words import mix
 
-# Word numbers. The boundary ends each document and pads the context of its first words.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+# Word numbers. The boundary ends each document and pads the context of its first words. A word outside the vocabulary
+# is known only by whether it repeats the word before, or else by the punctuation mark that it ends with, if any.
+BOUNDARY, REPEATED_UNKNOWN, UNKNOWN = 1, 2, 3
+FIRST_WORD = UNKNOWN + len(string.punctuation) + 1
+UNKNOWN_BY_LAST_BYTE = np.array([UNKNOWN + string.punctuation.find(chr(byte)) + 1 for byte in range(256)])
 WORD_BITS = 21
 MAX_ORDER = 63 // WORD_BITS
 

@@ -1,4 +1,5 @@
 import math
+import string
 from collections import Counter
 from random import Random
 
@@ -22,8 +23,13 @@ def brute_force(docs, target_ids, order):
     uses = Counter(word for words, wanted in zip(split, in_target, strict=True) if wanted for word in words)
     vocabulary = {word for word, count in uses.items() if count >= 2}
 
+    def token_of(word, before):
+        if word in vocabulary:
+            return word
+        return "<repeat>" if word == before else "<unk>" + ("" if word[-1].isalnum() else word[-1])
+
     def events(words):
-        padded = ["<s>"] * (order - 1) + [word if word in vocabulary else "<unk>" for word in words] + ["</s>"]
+        padded = ["<s>"] * (order - 1) + list(map(token_of, words, [None, *words])) + ["</s>"]
         ends = range(order - 1, len(padded))
         return [[(tuple(padded[end - back : end]), padded[end]) for back in range(order)] for end in ends]
 
@@ -33,7 +39,7 @@ def brute_force(docs, target_ids, order):
     def loss(words, model, prior, is_counted):
         own, total = counts(words) if is_counted else Counter(), 0
         for token in events(words):
-            probability = 1 / (len(vocabulary) + 2)
+            probability = 1 / len([*vocabulary, "</s>", "<repeat>", "<unk>", *string.punctuation])
             for event in token:
                 seen, context = (model[key] - own[key] for key in (event, event[:1]))
                 trust = (0.7 if event[0] else 1) * context / (context + prior)
@@ -55,7 +61,7 @@ def brute_force(docs, target_ids, order):
 @pytest.mark.parametrize(("order", "target_ids"), [(2, range(0, 60, 2)), (3, range(0, 60, 2)), (1, [])])
 def test_losses_equal_those_of_plain_counting_and_tell_the_target_apart(frame, order, target_ids):
     random = Random(8)
-    docs = [(None, "th an"), (-3, None), (-2, ""), (-1, " ".join(prose(random, 8000, "fr"))), *[(0, "Th th")] * 2]
+    docs = [(None, "th an odd odd end. end! why?"), (-3, None), (-2, ""), (-1, " ".join(prose(random, 8000, "fr"))), *[(0, "Th th")] * 2]
     docs += [(number, " ".join(prose(random, 80, "de" if number % 2 else "en"))) for number in range(1, 100)]
     target = with_clashing_columns(frame([(doc_id,) for doc_id in [*target_ids, *target_ids, None]], IDS))
     given_docs = with_clashing_columns(frame(docs, DOCS).repartition(5))
