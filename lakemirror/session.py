@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream runs the same few hundred generated classes in every batch; by default only 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and decoding several tables in one stage would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, these have Parquet statistics and other engines read them as instants.

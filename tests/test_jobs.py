@@ -58,7 +58,7 @@ def runs(request, spark, data_dirs):
     """Each job that a selected test needs, run once. Such small jobs mostly wait, so several run at once."""
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     wanted = dict.fromkeys((params["job"], params["dataset"]) for params in selected)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (job, dataset): pool.submit(lambda run, folder: run(spark, folder).toArrow(), JOBS[job], data_dirs[dataset])
         for job, dataset in wanted
