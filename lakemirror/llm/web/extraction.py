@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import shuffle_partitions
 from lakemirror.llm.relational import join_narrow
 from lakemirror.llm.tasks import map_rows, text_bytes
 from lakemirror.llm.web.blocks import ARTICLE, Block, text_blocks
@@ -27,6 +28,10 @@ from lakemirror.llm.web.suffix_array import pages_sharing
 from lakemirror.llm.words import Words
 from lakemirror.storage.files import materialize
 
+# Parsing costs far more than the bytes of a page suggest, so tasks are sized by pages.
+GROUPS_PER_TASK = 4
+MAX_TASKS = 200_000
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]{0,255})"
 
 
@@ -74,7 +79,10 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     grouped = join_narrow(located, materialize(large), "host", "left").selectExpr(
         *located.columns, "pmod(xxhash64(page_id, url), coalesce(groups, 1)) AS share"
     )
-    ordered = grouped.repartition("host", "share").sortWithinPartitions("host", "share", "page_id", "url")
+    tasks = max(shuffle_partitions(pages.sparkSession), pages.count() // (GROUPS_PER_TASK * rules.group_pages))
+    ordered = grouped.repartition(min(tasks, MAX_TASKS), "host", "share").sortWithinPartitions(
+        "host", "share", "page_id", "url"
+    )
     columns = """
         page_id bigint, url string, text string, n_chars bigint,
         n_blocks bigint, n_repeated_blocks bigint, n_kept_blocks bigint
