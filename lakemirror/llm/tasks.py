@@ -27,6 +27,9 @@ PIECE_BYTES = 2**19
 OUTPUT_ROWS = 4096
 OUTPUT_BYTES = 2**22
 
+# The JVM and Python each hold copies of a batch outside the heap, so Spark's default of 64 MB is lowered.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _supplied_applications: set[str] = set()
 _supply_lock = threading.Lock()
 
@@ -38,7 +41,10 @@ def text_bytes(column: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run `work` once per partition. It takes Arrow batches and yields columns by name."""
-    _supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
