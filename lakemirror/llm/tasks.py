@@ -82,7 +82,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator], Iterable[tuple]], schem
         waiting, size = [], 0
         for row in work(read(batches)):
             waiting.append(row)
-            size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+            size += sum(map(_rough_bytes, row))
             if len(waiting) >= OUTPUT_ROWS or size >= OUTPUT_BYTES:
                 yield dict(zip(names, zip(*waiting, strict=True), strict=True))
                 waiting, size = [], 0
@@ -92,6 +92,12 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator], Iterable[tuple]], schem
     return map_batches(rows, run, schema)
 
 
+def _rough_bytes(value: object) -> int:
+    if isinstance(value, (str, bytes)):
+        return len(value)
+    return 32 * len(value) if isinstance(value, (list, np.ndarray)) else 0
+
+
 def pieces(batches: Batches, limit: int = PIECE_BYTES) -> Batches:
     """Cut batches into slices with about `limit` bytes in their `text` column. A row is never divided."""
     for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -58,6 +59,10 @@ class Block(NamedTuple):
     is_furniture: bool
     link_share: float
 
+    def tokens(self) -> bytes:
+        """The block's part of its page's token stream: its words between two marks."""
+        return f"<{self.element}> {self.text} </>".encode()
+
 
 class _Open(NamedTuple):
     """An open element, with what it inherits from those around it."""
@@ -70,6 +75,15 @@ class _Open(NamedTuple):
     in_link: bool = False
 
 
+def read_page(content: bytes) -> list[Block]:
+    return text_blocks(content.decode("utf-8-sig", "replace"))
+
+
+def narrowest_region(blocks: Iterable[Block]) -> int:
+    """The narrowest region in which a page has text other than furniture."""
+    return max((block.region for block in blocks if not block.is_furniture), default=ANYWHERE)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, with references decoded and white space collapsed.
 

@@ -20,10 +20,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import shuffle_partitions
+from lakemirror.frames import shuffle_partitions, union_all
 from lakemirror.llm.relational import join_narrow
 from lakemirror.llm.tasks import map_rows, text_bytes
-from lakemirror.llm.web.blocks import ARTICLE, Block, text_blocks
+from lakemirror.llm.web.blocks import ARTICLE, Block, narrowest_region, read_page
+from lakemirror.llm.web.divided_hosts import host_wide_repeats
 from lakemirror.llm.web.suffix_array import pages_sharing
 from lakemirror.llm.words import Words
 from lakemirror.storage.files import materialize
@@ -31,6 +32,7 @@ from lakemirror.storage.files import materialize
 # Parsing costs far more than the bytes of a page suggest, so tasks are sized by pages.
 GROUPS_PER_TASK = 4
 MAX_TASKS = 200_000
+PAGE_OVERHEAD_BYTES = 1024
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]{0,255})"
 
@@ -43,7 +45,8 @@ class Boilerplate:
     part of the site's template if those runs are on `template_share` of the pages, and on `template_pages` at least.
 
     A large host is divided at random into groups of about `group_pages` pages and at most `group_bytes`, each with a
-    suffix array of its own. A template shows in every group, and no task has to hold a whole host.
+    suffix array of its own, so that no task holds a whole host. A page whose markup names no article is also compared
+    with all the other groups. Within a named article only the template goes, and that shows in every group.
     """
 
     min_run: int = 6
@@ -67,7 +70,7 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """The article of each page (`page_id`, `url`, `html`), as blocks joined by blank lines.
 
     The result has a row per input row: `page_id`, `url`, `text`, its length `n_chars`, and how many blocks the page
-    has (`n_blocks`), shares with others of its host (`n_repeated_blocks`) and keeps (`n_kept_blocks`).
+    has (`n_blocks`), shares with the pages it was compared to (`n_repeated_blocks`) and keeps (`n_kept_blocks`).
 
     Null or empty HTML gives an empty text, and pages of any length are read whole. A page whose URL is null or names
     no host is judged by its markup alone. Copies of a page all keep their article, whatever their `page_id`. Of two
@@ -75,14 +78,16 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     located = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_bytes("html"), host)
-    large = located.groupBy("host").agg(F.ceil(F.count("*") / rules.group_pages).alias("groups")).where("groups > 1")
-    grouped = join_narrow(located, materialize(large), "host", "left").selectExpr(
-        *located.columns, "pmod(xxhash64(page_id, url), coalesce(groups, 1)) AS share"
+    grouped = join_narrow(located, materialize(_large_hosts(located, rules)), "host", "left").selectExpr(
+        *located.columns,
+        "host_pages",
+        "pmod(xxhash64(page_id, url), coalesce(groups, 1)) AS share",
+        "xxhash64(text) AS page",
     )
+    repeats = host_wide_repeats(grouped.where("host_pages IS NOT NULL"), rules.min_run)
     tasks = max(shuffle_partitions(pages.sparkSession), pages.count() // (GROUPS_PER_TASK * rules.group_pages))
-    ordered = grouped.repartition(min(tasks, MAX_TASKS), "host", "share").sortWithinPartitions(
-        "host", "share", "page_id", "url"
-    )
+    gathered = union_all([grouped, repeats]).repartition(min(tasks, MAX_TASKS), "host", "share")
+    ordered = gathered.sortWithinPartitions("host", "share", "page", F.isnull("repeats"), "page_id", "url")
     columns = """
         page_id bigint, url string, text string, n_chars bigint,
         n_blocks bigint, n_repeated_blocks bigint, n_kept_blocks bigint
@@ -90,9 +95,17 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     return map_rows(ordered, partial(_extract, rules), columns)
 
 
+def _large_hosts(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The hosts that need several `groups`, with their number of pages."""
+    needed = F.greatest(F.count("*") / rules.group_pages, F.sum("size") / rules.group_bytes)
+    sized = pages.where("host != ''").select("host", (F.length("text") + PAGE_OVERHEAD_BYTES).alias("size"))
+    hosts = sized.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(needed).alias("groups"))
+    return hosts.where("groups > 1")
+
+
 def _extract(rules: Boilerplate, rows: Iterator) -> Iterator[tuple]:
-    for group in _groups(rows, rules.group_bytes):
-        pages = _measure([text_blocks(row.text.decode("utf-8-sig", "replace")) for row in group], rules)
+    for group in _groups(_with_repeats(rows), rules.group_bytes):
+        pages = _measure(group, rules)
         articles = [_article(page, rules) for page in pages]
         # Where most of the articles' text is on nearly every page, these are copies of one article.
         parts = [part for article in articles for part in article]
@@ -103,6 +116,17 @@ def _extract(rules: Boilerplate, rows: Iterator) -> Iterator[tuple]:
             yield row.page_id, row.url, text, len(text), len(page), sum(part.is_repeated for part in page), len(kept)
 
 
+def _with_repeats(rows: Iterator) -> Iterator:
+    """The pages, each with the host-wide repeats that arrive in a row of their own just before it."""
+    for _, own in groupby(rows, attrgetter("host", "share", "page")):
+        repeats = None
+        for row in own:
+            if row.repeats is None:
+                yield row._replace(repeats=repeats)
+            else:
+                repeats = np.array([(repeat["start"], repeat["pages"]) for repeat in row.repeats]).T
+
+
 def _groups(rows: Iterator, max_bytes: int) -> Iterator[list]:
     for (host, _), own in groupby(rows, attrgetter("host", "share")):
         group, size = [], 0
@@ -111,20 +135,34 @@ def _groups(rows: Iterator, max_bytes: int) -> Iterator[list]:
                 yield group
                 group, size = [], 0
             group.append(row)
-            size += len(row.text) + 1024
+            size += len(row.text) + PAGE_OVERHEAD_BYTES
         yield group
 
 
-def _measure(pages: list[list[Block]], rules: Boilerplate) -> list[list[_Measured]]:
-    """How much of each block the other pages of its group share."""
-    stream = Words([f"<{block.element}> {block.text} </>".encode() for page in pages for block in page])
+def _sharing(group: list, tokens: np.ndarray, page_numbers: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how many pages share a run over it, and how many were searched."""
+    sharing, searched = pages_sharing(tokens, page_numbers, min_run), np.full(len(group), len(group))
+    for number, row in enumerate(group):
+        if row.repeats is not None:
+            starts, page_counts = row.repeats
+            first = np.searchsorted(page_numbers, number)
+            for offset in range(first, first + min_run):
+                np.maximum.at(sharing, starts + offset, page_counts)
+            searched[number] = row.host_pages
+    return sharing, searched[page_numbers]
+
+
+def _measure(group: list, rules: Boilerplate) -> list[list[_Measured]]:
+    """How much of each block of a group's pages other pages share."""
+    pages = [read_page(row.text) for row in group]
+    stream = Words([block.tokens() for page in pages for block in page])
     page_numbers = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    sharing = pages_sharing(stream.hashes, page_numbers[stream.owners], rules.min_run)
+    sharing, searched = _sharing(group, stream.hashes, page_numbers[stream.owners], rules.min_run)
     # The marks around a block help a short one to form a run, but are not among its words.
     sharing[stream.bounds[:-1]] = sharing[stream.bounds[1:] - 1] = 0
     words = stream.counts - 2
     repeated = stream.totals(sharing > 1)
-    everywhere = stream.totals(sharing >= max(rules.template_pages, rules.template_share * len(pages)))
+    everywhere = stream.totals(sharing >= np.maximum(rules.template_pages, rules.template_share * searched))
     columns = words, words - repeated, repeated >= rules.min_cover * words, everywhere >= rules.min_cover * words
     figures = zip(*(column.tolist() for column in columns), strict=True)
     return [
@@ -135,7 +173,7 @@ def _measure(pages: list[list[Block]], rules: Boilerplate) -> list[list[_Measure
 
 def _article(page: list[_Measured], rules: Boilerplate) -> list[_Measured]:
     """The body of a page and the unique runs of text beside it, within the narrowest region that the markup names."""
-    region = max((part.block.region for part in page if not part.block.is_furniture), default=None)
+    region = narrowest_region(part.block for part in page)
     eligible = [part for part in page if part.block.region == region and not part.block.is_furniture]
     unique, total = Counter(), Counter()
     for part in eligible:

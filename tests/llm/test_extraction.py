@@ -73,6 +73,23 @@ def test_repeats_alone_remove_a_template_but_not_what_a_few_articles_share(frame
     assert rows_of(found, "page_id", "text") == [*enumerate(map("\n\n".join, articles)), (100, SLOGAN)]
 
 
+@pytest.mark.parametrize("rules", [Boilerplate(), Boilerplate(group_pages=3), Boilerplate(group_bytes=4000)])
+def test_a_teaser_on_only_two_pages_goes_however_the_host_is_divided(frame, rules):
+    random = Random(4)
+    articles = [[" ".join(prose(random, 40)) for _ in range(3)] for _ in range(40)]
+    teasers = [" ".join(prose(random, 12)) for _ in range(25)]
+    # The first thirty pages share their teasers in pairs, but for the last word; the others have one of their own.
+    beside = [f"{teasers[number // 2]} {number}" for number in range(30)] + teasers[15:]
+    pages = [
+        (number, f"https://big.test/{number}", f"{unmarked_page(article)}<div>{beside[number]}</div>")
+        for number, article in enumerate(articles)
+    ]
+    pages += [(40, "https://big.test/short", "<p>Hi"), (41, "https://big.test/missing", None)]
+    kept = [article + [beside[number]] * (number >= 30) for number, article in enumerate(articles)] + [["Hi"], []]
+    found = extract_main_text(frame(pages, PAGES), rules)
+    assert rows_of(found, "page_id", "text") == list(enumerate(map("\n\n".join, kept)))
+
+
 def test_odd_pages_and_markup_on_hosts_without_repeats(frame):
     marked = """<body class="has-sidebar"><header>Site</header><nav><a>Home</a></nav><div id="cookie-notice">OK?</div>
         <main><article><header><h1>Title</h1></header><p> Some\n text </p><div class="ad">Buy</div><form>Join</form>
