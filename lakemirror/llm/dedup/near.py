@@ -5,6 +5,8 @@
 3. Stars around hubs can miss a link between two spokes. So in a bucket that still spans several components, each
    document outside the largest becomes the centre of a star of its own. An exact bound on bitmaps discards most of
    its edges inside the task, and the best of the rest are proposed. This repeats until no edge was held back.
+   A passage that many different documents share fills a bucket with documents that are no copies. Those are first
+   taken out by an exact bound on the shingles that nobody else has, which costs one count and compares no pairs.
 
 Every edge is confirmed on the full shingle sets before it joins two components. The result is therefore the same as
 if all pairs of every bucket had been compared, while the edges stay about as many as the documents.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import shuffle_partitions
 from lakemirror.llm.dedup.components import connected_components
+from lakemirror.llm.dedup.crowds import unlinkable
 from lakemirror.llm.dedup.minhash import MinHash, fingerprint, folded_bitmaps, parity_bitmap
 from lakemirror.llm.relational import join_narrow, join_skewed
 from lakemirror.llm.tasks import Columns, as_lists, map_rows, map_texts, text_bytes
@@ -107,13 +110,10 @@ def _edges_between_groups(
 ) -> DataFrame:
     """The edges that may still join two groups within a bucket, up to `quota` per centre and tile."""
     placed = members.join(groups, "doc_id", "left").selectExpr("bucket", "doc_id", "coalesce(other, doc_id) AS label")
-    shares = placed.groupBy("bucket", "label").agg(F.count("*").alias("size"))
-    mixed = shares.groupBy("bucket").agg(
-        F.expr("max(struct(size, label)).label AS largest"),
-        F.expr(f"ceil((sum(size) - max(size)) / {TILE_SIDE}) AS height"),
-        F.expr(f"ceil(sum(size) / {TILE_SIDE}) AS width"),
-    )
-    spread = join_skewed(placed, mixed.where("height > 0"), "bucket").selectExpr(
+    crowded = materialize(join_skewed(placed, _tilings(placed).where("height > 1"), "bucket", "semi"))
+    if not crowded.isEmpty():
+        placed = placed.join(unlinkable(crowded, suspects, minhash), ["bucket", "doc_id"], "anti")
+    spread = join_skewed(placed, _tilings(placed).where("height > 0"), "bucket").selectExpr(
         "*", "if(label != largest, pmod(xxhash64(doc_id), height), -1) AS y", "pmod(hash(doc_id), width) AS x"
     )
     # A member goes to every tile of its column, and a centre to every tile of its row as well.
@@ -134,6 +134,16 @@ def _edges_between_groups(
     return edges.groupBy("doc_id", "other").agg(F.max("held_back").alias("held_back"))
 
 
+def _tilings(placed: DataFrame) -> DataFrame:
+    """Each bucket's `largest` group, and how many rows and columns of tiles its centres and members fill."""
+    shares = placed.groupBy("bucket", "label").agg(F.count("*").alias("size"))
+    return shares.groupBy("bucket").agg(
+        F.expr("max(struct(size, label)).label AS largest"),
+        F.expr(f"ceil((sum(size) - max(size)) / {TILE_SIDE}) AS height"),
+        F.expr(f"ceil(sum(size) / {TILE_SIDE}) AS width"),
+    )
+
+
 def _screen_tiles(minhash: MinHash, quota: int, rows: Iterator) -> Iterator[tuple[int, int, bool]]:
     for _, tile in groupby(rows, attrgetter("bucket", "tile")):
         _, _, ids, labels, sizes, bitmaps, is_centre, is_member = zip(*tile, strict=True)

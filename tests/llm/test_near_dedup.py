@@ -7,6 +7,7 @@ import pytest
 from lakemirror.llm import relational
 from lakemirror.llm.dedup import near
 from lakemirror.llm.dedup.components import connected_components
+from lakemirror.llm.dedup.crowds import unlinkable
 from lakemirror.llm.dedup.minhash import MinHash, folded_bitmaps, parity_bitmap
 from lakemirror.llm.words import mix
 from tests.comparing import rows_of
@@ -58,6 +59,32 @@ def test_small_tiles_few_edges_and_shuffled_joins_change_nothing(frame, monkeypa
     assert rows_of(near.near_duplicates(frame(docs, DOCS))) == brute_force(docs)
 
 
+def with_one_passage(own_words):
+    """Documents that open with the same 120 shingles, and go on with these numbers of words of their own."""
+    passage = [f"shared{place}" for place in range(124)]
+    return [
+        (doc_id, " ".join(passage + [f"own{doc_id}-{place}" for place in range(count)]))
+        for doc_id, count in enumerate(own_words)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("own_words", "ruled_out"), [([21, 21, 30], [0, 1, 2]), ([20, 20, 21], [2]), ([0, 40, 41, 500], [2, 3])]
+)
+def test_members_leave_a_crowded_bucket_exactly_below_the_threshold(frame, own_words, ruled_out):
+    docs = with_one_passage(own_words)
+    texts = frame(docs * 2, DOCS).selectExpr("doc_id", "binary(text) AS content")
+    members = frame([(1, doc_id, doc_id) for doc_id, _ in docs], "bucket bigint, doc_id bigint, label bigint")
+    assert rows_of(unlinkable(members, texts, MinHash())) == [(1, doc_id) for doc_id in ruled_out]
+
+
+def test_copies_are_found_among_many_documents_that_share_a_passage(frame, monkeypatch):
+    monkeypatch.setattr(near, "TILE_SIDE", 16)
+    docs = with_one_passage([18, 20, 22, *range(23, 120)])
+    docs += [(1000 + doc_id, f"{text} and more") for doc_id, text in docs[::9]]
+    assert rows_of(near.near_duplicates(frame(docs, DOCS))) == brute_force(docs)
+
+
 def test_components_span_long_paths_and_large_stars(frame):
     path = Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(100, 900)), (7, 7), (1000, 1000)]
