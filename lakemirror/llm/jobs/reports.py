@@ -15,7 +15,7 @@ from lakemirror.llm.pii.patterns import PATTERN_KINDS
 from lakemirror.llm.pii.scan import find_personal_data, train_tagger
 from lakemirror.llm.selection.domains import DomainClassifier
 from lakemirror.llm.selection.lm_scoring import cross_entropy_difference
-from lakemirror.llm.selection.mixing import Mixture, mix_domains
+from lakemirror.llm.selection.mixing import Mixture, mix_domains, tempered_weights
 from lakemirror.llm.selection.quality import resample_by_importance
 from lakemirror.llm.web.extraction import extract_main_text
 
@@ -49,16 +49,20 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_by_importance(corpus.documents(), corpus.labels())
 
 
-def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Mix documents to `LANGUAGE_WEIGHTS`. The language tag is trusted only on the documents that `labels` covers."""
+def training_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Mix documents to `LANGUAGE_WEIGHTS`, and their sources to the square roots of their sizes.
+
+    The language tag is trusted only on the documents that `labels` covers.
+    """
     checked = docs.selectExpr("doc_id", "lang AS domain").join(labels, "doc_id", "semi")
-    return mix_domains(docs, DomainClassifier.fit(docs, checked), LANGUAGE_WEIGHTS)
+    classifier = DomainClassifier.fit(docs, checked)
+    return mix_domains(docs, classifier, LANGUAGE_WEIGHTS, source_weights=tempered_weights(docs))
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to train on each document so that every language gets its share of tokens."""
+    """How often to train on each document so that every language and source gets its share of tokens."""
     corpus = Corpus(spark, data_dir)
-    return language_mixture(corpus.documents(), corpus.labels()).rates.withColumn("posteriors", F.to_json("posteriors"))
+    return training_mixture(corpus.documents(), corpus.labels()).rates.withColumn("posteriors", F.to_json("posteriors"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

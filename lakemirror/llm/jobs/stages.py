@@ -13,7 +13,7 @@ from lakemirror.llm.corpus import Corpus
 from lakemirror.llm.decontamination import benchmark_overlap
 from lakemirror.llm.dedup.exact import exact_duplicates
 from lakemirror.llm.dedup.near import near_duplicates
-from lakemirror.llm.jobs.reports import language_mixture
+from lakemirror.llm.jobs.reports import training_mixture
 from lakemirror.llm.relational import join_narrow
 from lakemirror.llm.selection.quality import resample_by_importance
 from lakemirror.storage.files import materialize
@@ -47,7 +47,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Adds its likeliest `mix_domain`, its `mix_rate` and the number `mix_copy` from 1, replacing columns of those names.
     """
-    rates = language_mixture(docs, Corpus(spark, data_dir).labels()).rates
+    rates = training_mixture(docs, Corpus(spark, data_dir).labels()).rates
     rates = rates.where("copies > 0").dropDuplicates(["doc_id"])
     drawn = materialize(rates.selectExpr("doc_id", "domain AS mix_domain", "rate AS mix_rate", "copies AS mix_copy"))
     chosen = join_narrow(docs.drop(*drawn.columns[1:]), drawn, "doc_id")

@@ -1,17 +1,18 @@
-"""Mixing a corpus to target domain weights when documents belong to domains only by degree.
+"""Mixing a corpus to target weights of sources, and of domains to which documents belong only by degree.
 
 A document with `t` tokens, domain posteriors `p` and sampling rate `r` is expected to add `r * t * p` tokens to the
 domains. Accelerated projected gradient descent finds the rates, between 0 and a maximum, that minimize the squared
 gaps between those totals and the targets, each divided by the size of its domain. With that scaling a step of 1 is
-always stable.
+always stable. A weighted source is one more total, to which its documents belong in full; they then count twice, so
+the step is halved.
 
-A document's gradient is its posteriors times one number per domain. Its rate therefore follows from the short list of
-past gradients: each step is one aggregation over the stored posteriors, and no table of rates is rewritten.
+A document's gradient is its memberships times one number per total. Its rate therefore follows from the short list of
+past gradients: each step is one aggregation over the stored memberships, and no table of rates is rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,32 +28,65 @@ from lakemirror.storage.files import materialize
 
 MAX_STEPS = 100
 
-# Descent stops once every domain is this close to its target, or moves a tenth of that, as a share of all tokens.
+# Descent stops once every total is this close to its target, or moves a tenth of that, as a share of all tokens.
 TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A rate for every document, and per domain the tokens that were asked for and that those rates give."""
+    """A rate for every document, and per domain and source the tokens asked for and those that the rates give."""
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
+    target_source_tokens: dict[str, float]
+    expected_source_tokens: dict[str, float]
+
+
+class _Members:
+    """Some documents' posteriors, and the numbers of their sources: from 1, or 0 for a source without a weight."""
+
+    def __init__(self, batch: pa.RecordBatch, domains: int, sources: int):
+        self.domains, self.sources = domains, sources
+        self.posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
+        self.source, self.tokens = batch["source"].to_numpy(), batch["n_tokens"].to_numpy()
+
+    def totals(self, rates: np.ndarray) -> np.ndarray:
+        """The tokens that these rates give each domain, followed by those of each source."""
+        drawn = rates * self.tokens
+        return np.append(drawn @ self.posteriors, np.bincount(self.source, drawn, self.sources + 1)[1:])
+
+    def slopes(self, gradient: np.ndarray) -> np.ndarray:
+        """A gradient by the totals as a gradient by the rates."""
+        return self.posteriors @ gradient[: self.domains] + np.append(0, gradient[self.domains :])[self.source]
 
 
 @dataclass(frozen=True)
 class _Descent:
     """The steps taken so far, from which any task can work out the rates of its own documents."""
 
-    first_rate: float
-    max_rate: float
+    domains: int
+    sources: int
+    first_rate: float = 1.0
+    max_rate: float = 1.0
     gradients: tuple[np.ndarray, ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = earlier = np.full(len(posteriors), self.first_rate)
+    def rates(self, members: _Members) -> np.ndarray:
+        rates = earlier = np.full(len(members.tokens), self.first_rate)
         for step, gradient in enumerate(self.gradients):
-            rates, earlier = np.clip(_ahead(rates, earlier, step) - posteriors @ gradient, 0, self.max_rate), rates
-        return rates
+            rates, earlier = np.clip(_ahead(rates, earlier, step) - members.slopes(gradient), 0, self.max_rate), rates
+        return rates * (members.tokens > 0)
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.01) -> dict[str, float]:
+    """Weights that even out the sources of documents (`source`, `text`): their bytes to the power of `exponent`.
+
+    Only sources with `min_share` of all bytes get one, so there are `1 / min_share` at most. A null source gets none.
+    """
+    sizes = docs.groupBy(F.col("source").cast("string")).agg(F.expr("sum(octet_length(string(text))) AS size"))
+    sizes = materialize(sizes.where("size > 0"))
+    least = min_share * (sizes.agg(F.sum("size")).first()[0] or 0)
+    return {source: size**exponent for source, size in sizes.dropna().where(F.col("size") >= least).collect()}
 
 
 def mix_domains(
@@ -62,62 +96,84 @@ def mix_domains(
     epochs: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 2,
+    source_weights: Mapping[str, float] | None = None,
 ) -> Mixture:
     """Decide how often to train on each document (`doc_id`, `text`) so that domains get the shares in `weights`.
 
     The mixture has `epochs` times the corpus's tokens, which are runs of anything but white space. Its `rates` have a
-    row per input row: `doc_id`, `n_tokens`, the likeliest `domain`, the `posteriors` by domain, the `rate`, and the
-    number of `copies` drawn, which is the rate rounded up or down at random.
+    row per input row: `doc_id`, `n_tokens`, the likeliest `domain`, the `posteriors` by domain, the `rate`, the number
+    of `copies` drawn, which is the rate rounded up or down at random, and the `source` if that has a weight.
+
+    With `source_weights`, the documents also need a `source`. The named sources then divide their joint share of the
+    tokens in those proportions. All others, null included, keep their joint share.
 
     A domain without a weight gets none. Weights of domains that the classifier does not know are shared out among the
     others; if it knows none of them, the corpus keeps its proportions. Targets that `max_rate` puts out of reach are
     met as closely as possible. A null or blank text has rate 0, texts of any length are read whole, and tied domains
     go to the first by name. Rows with a null or repeated `doc_id` are rated like any other.
     """
-    if min(weights.values(), default=0) < 0 or min(epochs, max_rate) < 0:
+    source_weights = source_weights or {}
+    if min(epochs, max_rate, *weights.values(), *source_weights.values()) < 0:
         raise ValueError("weights, epochs and max_rate cannot be negative")
-    domains = classifier.domains
+    domains, sources = classifier.domains, sorted(source_weights)
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def classify(texts: list[bytes]) -> Columns:
         words = Words(texts)
         return {"n_tokens": words.counts, "posteriors": as_lists(shared.value.posteriors(words))}
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
+    source_names = F.lit(sources).cast("array<string>")
+    source = F.array_position(source_names, (F.col("source") if sources else F.lit(None)).cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(source, F.lit(0)).alias("source"), text_bytes())
     members = materialize(map_texts(texts, classify, "n_tokens bigint, posteriors array<double>"))
-    sizes = _expected_tokens(members, _Descent(1.0, 1.0), len(domains))
-    shares = np.array([weights.get(domain, 0.0) for domain in domains], float)
-    targets = epochs * (sizes.sum() * shares / shares.sum() if shares.any() else sizes)
-    descent, totals = _descend(members, sizes, targets, _Descent(float(min(epochs, max_rate)), max_rate))
+    sizes = _expected_tokens(members, _Descent(len(domains), len(sources)))
+    domain_sizes, source_sizes = np.split(sizes, [len(domains)])
+    targets = epochs * np.append(
+        _divided(domain_sizes, [weights.get(domain, 0.0) for domain in domains]),
+        _divided(source_sizes, np.where(source_sizes > 0, [source_weights[name] for name in sources], 0)),
+    )
+    start = _Descent(len(domains), len(sources), float(min(epochs, max_rate)), max_rate)
+    descent, totals = _descend(members, sizes, targets, start)
 
     def rate(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            rates = descent.rates(_posteriors(batch, len(domains))) * (batch["n_tokens"].to_numpy() > 0)
+            rates = descent.rates(_Members(batch, descent.domains, descent.sources))
             yield dict(zip(batch.column_names, batch.columns, strict=True)) | {"rate": rates}
 
-    rated = map_batches(members, rate, "doc_id bigint, n_tokens bigint, posteriors array<double>, rate double")
-    rates = rated.select(
+    columns = "doc_id bigint, source bigint, n_tokens bigint, posteriors array<double>, rate double"
+    rates = map_batches(members, rate, columns).select(
         "doc_id",
         "n_tokens",
         F.element_at(F.lit(domains), F.expr("int(array_position(posteriors, array_max(posteriors)))")).alias("domain"),
         F.map_from_arrays(F.lit(domains), "posteriors").alias("posteriors"),
         "rate",
         F.floor(F.col("rate") + uniform("doc_id", seed)).alias("copies"),
+        F.get(source_names, F.expr("int(source - 1)")).alias("source"),
+    )
+    return Mixture(
+        rates,
+        *(dict(zip(domains, tokens[: len(domains)].tolist(), strict=True)) for tokens in (targets, totals)),
+        *(dict(zip(sources, tokens[len(domains) :].tolist(), strict=True)) for tokens in (targets, totals)),
     )
-    return Mixture(rates, *(dict(zip(domains, tokens.tolist(), strict=True)) for tokens in (targets, totals)))
+
+
+def _divided(sizes: np.ndarray, weights: Sequence[float]) -> np.ndarray:
+    """The sum of the sizes in the proportions of the weights, or the sizes themselves if all weights are 0."""
+    return sizes.sum() * np.divide(weights, sum(weights)) if any(weights) else sizes
 
 
 def _descend(
     members: DataFrame, sizes: np.ndarray, targets: np.ndarray, descent: _Descent
 ) -> tuple[_Descent, np.ndarray]:
-    close = TOLERANCE * max(targets.sum(), 1)
+    close = TOLERANCE * max(targets[: descent.domains].sum(), 1)
+    step_size = 0.5 if descent.sources else 1.0
     totals = earlier = sizes * descent.first_rate
     for step in range(MAX_STEPS):
         if abs(totals - targets).max() <= close or (step and abs(totals - earlier).max() <= close / 10):
             break
-        gradient = (_ahead(totals, earlier, step) - targets) / np.maximum(sizes, 1)
+        gradient = step_size * (_ahead(totals, earlier, step) - targets) / np.maximum(sizes, 1)
         descent = replace(descent, gradients=(*descent.gradients, gradient))
-        totals, earlier = _expected_tokens(members, descent, len(sizes)), totals
+        totals, earlier = _expected_tokens(members, descent), totals
     return descent, totals
 
 
@@ -126,18 +182,16 @@ def _ahead(current: np.ndarray, earlier: np.ndarray, step: int) -> np.ndarray:
     return current + step / (step + 3) * (current - earlier)
 
 
-def _posteriors(batch: pa.RecordBatch, domains: int) -> np.ndarray:
-    return batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
-
+def _expected_tokens(members: DataFrame, descent: _Descent) -> np.ndarray:
+    width = descent.domains + descent.sources
 
-def _expected_tokens(members: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
     def add_up(batches: Batches) -> Iterator[Columns]:
-        totals = np.zeros(domains)
+        totals = np.zeros(width)
         for batch in batches:
-            posteriors = _posteriors(batch, domains)
-            totals += (descent.rates(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
-        yield {"domain": np.arange(domains), "tokens": totals}
+            some = _Members(batch, descent.domains, descent.sources)
+            totals += some.totals(descent.rates(some))
+        yield {"place": np.arange(width), "tokens": totals}
 
-    per_task = map_batches(members.drop("doc_id"), add_up, "domain bigint, tokens double")
-    found = dict(per_task.groupBy("domain").sum("tokens").collect())
-    return np.array([found.get(domain, 0.0) for domain in range(domains)])
+    per_task = map_batches(members.drop("doc_id"), add_up, "place bigint, tokens double")
+    found = dict(per_task.groupBy("place").sum("tokens").collect())
+    return np.array([found.get(place, 0.0) for place in range(width)])

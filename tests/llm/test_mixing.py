@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from lakemirror.llm.selection.domains import DomainClassifier
-from lakemirror.llm.selection.mixing import mix_domains
+from lakemirror.llm.selection.mixing import mix_domains, tempered_weights
 from lakemirror.llm.words import Words
 from tests.comparing import rows_of
 from tests.llm.corpora import DOCS, prose, with_clashing_columns
@@ -47,6 +47,25 @@ def test_expected_and_drawn_tokens_match_the_targets(docs, classifier):
         assert drawn == pytest.approx(share * budget, rel=0.15)
 
 
+def test_sources_and_domains_meet_their_targets_together(docs, classifier):
+    source = "CASE WHEN doc_id % 7 < 4 THEN 'crawl' WHEN doc_id % 7 < 6 THEN 'books' END AS source"
+    languages, sources = {"en": 0.5, "de": 0.25, "fr": 0.25}, {"crawl": 1, "books": 2, "absent": 9}
+    mixture = mix_domains(docs.selectExpr("*", source), classifier, languages, epochs=0.5, source_weights=sources)
+    by_source = mixture.rates.selectExpr("source", "0.5D * n_tokens AS before", "rate * n_tokens AS after")
+    unnamed, books, crawl = by_source.groupBy("source").sum().orderBy("source").collect()
+    joint, budget = books[1] + crawl[1], books[1] + crawl[1] + unnamed[1]
+    assert (unnamed[2], books[2], crawl[2]) == pytest.approx((unnamed[1], joint * 2 / 3, joint / 3), rel=0.005)
+    assert mixture.expected_source_tokens == pytest.approx({"absent": 0, "books": books[2], "crawl": crawl[2]})
+    assert mixture.expected_tokens == pytest.approx({name: languages[name] * budget for name in languages}, rel=0.002)
+
+
+def test_tempering_weighs_the_large_sources_by_the_root_of_their_size(frame):
+    rows = [("crawl", "x" * 450)] * 2 + [("books", "é" * 50), ("tiny", "x"), ("blank", None), (None, "x" * 500)]
+    docs = with_clashing_columns(frame(rows, "source string, text string"))
+    assert tempered_weights(docs) == {"crawl": 30, "books": 10}
+    assert tempered_weights(docs.limit(0)) == {}
+
+
 def test_rates_stay_within_bounds_when_a_target_is_out_of_reach(docs, classifier):
     rates = mix_domains(docs.where("doc_id < 900"), classifier, {"fr": 1}, max_rate=2).rates
     assert set(rows_of(rates, "domain", "round(rate, 2)")) == {("de", 0), ("en", 0), ("fr", 2)}
