@@ -47,6 +47,27 @@ def format_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
     A null role or text is empty, and texts of any length are kept whole. Records without a position come last, ties
     are ordered by their JSON, and repeated records are all kept. Those without a `conv_id` form one conversation.
     """
+    return _formatted(_in_parts(records), layouts)
+
+
+def audit_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Format records, parse the text again, and describe what a trainer would find in each conversation.
+
+    `turns_sha256` covers role, line break, text and line break of each of the `n_turns` turns. `loss_chars` and
+    `loss_sha256` cover the unescaped text under the loss mask, and `formatted_chars` is the length of the whole.
+    """
+    parts = _in_parts(records)
+    whole, split = (
+        _formatted(parts.where(condition), layouts).drop("layouts", "rejected")
+        for condition in ("NOT is_split", "is_split")
+    )
+    # A digest cannot be computed in parts, so the rows of a split conversation are streamed through one in order.
+    rejoined = split.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return map_rows(whole, _audit, _AUDIT).unionByName(map_rows(rejoined, _audit, _AUDIT))
+
+
+def _in_parts(records: DataFrame) -> DataFrame:
+    """The records with their `part`, and with `is_split` if their conversation has several."""
     placed = records.selectExpr(
         "bigint(conv_id) AS conv_id",
         f"coalesce(bigint(position) div {RECORDS_PER_PART}, {2**63 - 1}) AS part",
@@ -54,25 +75,16 @@ def format_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
         "record",
     ).withColumn("key", F.struct("conv_id"))
     split = placed.groupBy("key").agg(F.expr("min(part) < max(part) AS is_split")).where("is_split")
-    marked = join_narrow(placed, materialize(split), "key", "left").drop("key").fillna({"is_split": False})
-    ordered = marked.repartition("conv_id", "part").sortWithinPartitions(
+    return join_narrow(placed, materialize(split), "key", "left").drop("key").fillna({"is_split": False})
+
+
+def _formatted(parts: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    ordered = parts.repartition("conv_id", "part").sortWithinPartitions(
         "conv_id", "part", F.asc_nulls_last("position"), "record"
     )
     return map_rows(ordered, partial(_format, layouts), _FORMATTED)
 
 
-def audit_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Format records, parse the text again, and describe what a trainer would find in each conversation.
-
-    `turns_sha256` covers role, line break, text and line break of each of the `n_turns` turns. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss mask, and `formatted_chars` is the length of the whole.
-    """
-    formatted = format_conversations(records, layouts).drop("layouts", "rejected")
-    # A digest cannot be computed in parts, so the rows of a split conversation are streamed through one in order.
-    rejoined = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return map_rows(formatted.where("NOT is_split"), _audit, _AUDIT).unionByName(map_rows(rejoined, _audit, _AUDIT))
-
-
 def _format(layouts: Sequence[Layout], rows: Iterator) -> Iterator[tuple]:
     selector = LayoutSelector(layouts)
     for (conv_id, part, is_split), own in groupby(rows, attrgetter("conv_id", "part", "is_split")):
