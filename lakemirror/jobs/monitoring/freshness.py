@@ -48,7 +48,8 @@ def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lags(source: Source, *columns: str) -> DataFrame:
-    changes = with_batch(source.changes("flow_name", "commit_ts", *columns), source.read("sync_batches"), source.feed())
+    accepted = source.accepted("flow_name", "commit_ts", *columns)
+    changes = with_batch(accepted, source.read("sync_batches"), source.feed())
     return changes.withColumn("lag_ms", millis_between("commit_ts", "batch.end_time"))
 
 
@@ -75,7 +76,7 @@ def convergence_report(spark: SparkSession, data_dir: str, deadline_ms: int = 90
         outline=batches,
         **{name: following(f"IF(view_name = '{name}', finished_at, NULL)") for name in views},
     )
-    changes = with_batch(source.changes("flow_name", "commit_ts"), materialize(reached), source.feed(), details=views)
+    changes = with_batch(source.accepted("flow_name", "commit_ts"), materialize(reached), source.feed(), details=views)
     per_view = ", ".join(f"'{name}', batch.{name}" for name in views)
     delays = changes.selectExpr("flow_name", "commit_ts", f"stack({len(views)}, {per_view}) AS (view_name, reached_at)")
     delays = delays.withColumn("delay_ms", millis_between("commit_ts", "reached_at"))
@@ -95,7 +96,7 @@ def silent_outages(spark: SparkSession, data_dir: str, stall_seconds: int = 60)
     that are still waiting at the end of the feed.
     """
     source = Source(spark, data_dir)
-    changes = with_batch(source.changes("flow_name", "commit_ts"), source.read("sync_batches"), source.feed())
+    changes = with_batch(source.accepted("flow_name", "commit_ts"), source.read("sync_batches"), source.feed())
     feed_end = source.feed().agg(F.max("commit_ts")).scalar()
     waits = changes.groupBy("flow_name", "batch.batch_id").agg(
         F.expr("min(commit_ts) AS waiting_since"),

@@ -36,7 +36,7 @@ def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     do not count.
     """
     source = Source(spark, data_dir)
-    changes = source.changes("flow_name", "table_name", "op")
+    changes = source.accepted("flow_name", "table_name", "op")
     return status.counts_per_table(with_batch(changes, source.read("sync_batches"), source.feed()))
 
 

@@ -131,7 +131,12 @@ class Cuts:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], outline: DataFrame | None = None, **wanted: Running
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    outline: DataFrame | None = None,
+    repeats: bool = False,
+    **wanted: Running,
 ) -> DataFrame:
     """Add the `wanted` columns, computed per group of `by` along the ascending columns `order`.
 
@@ -139,6 +144,9 @@ def running(
 
     The rows are needed more than once, so they are written to scratch first. Pass an `outline` to avoid that when
     they are cheap to read again: any frame whose `by` and `order` columns are distributed much like theirs.
+
+    With `repeats`, exact copies are merged within their slice, which spares them a shuffle of their own. Copies must
+    not add to a total.
     """
     if outline is None:
         rows = outline = materialize(rows)
@@ -157,7 +165,8 @@ def running(
         f"_inside_{name}": spec.over(f"_value_{name}", "_group, _slice", list(rank), spec.own_row)
         for name, spec in wanted.items()
     }
-    inside = sliced.selectExpr("*", *_aliased(windows))
+    once_each = sliced.repartition("_group", "_slice").distinct() if repeats else sliced
+    inside = once_each.selectExpr("*", *_aliased(windows))
     outside = _other_slices(sliced.where(is_cut), cuts, list(group), list(rank), wanted)
     results = {name: spec.combined(f"_inside_{name}", f"_outside_{name}") for name, spec in wanted.items()}
     return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*rows.columns, *_aliased(results))
@@ -197,6 +206,7 @@ def as_of_join(
     *,
     equal_marks_are_later: bool = False,
     outline: DataFrame | None = None,
+    repeats: bool = False,
     **wanted: Running,
 ) -> DataFrame:
     """Give each row values from the `marks` of its group that lie before or after it along the column `at`.
@@ -205,12 +215,14 @@ def as_of_join(
     unless `equal_marks_are_later`. The column `tie` orders marks at one position; where very many rows can share a
     position, they need that column too, so that they can be split. No row is ever paired with more than its answer.
 
-    With an `outline` of the rows (see `running`), they are computed exactly once and nothing is written.
+    With an `outline` of the rows, they are computed exactly once and nothing is written. For that and for `repeats`,
+    see `running`.
     """
     marks = marks.selectExpr("*", f"{1 if equal_marks_are_later else -1} AS _side")
 
     def merged(frame: DataFrame) -> DataFrame:
         return union_all([frame.selectExpr("*", "0 AS _side"), marks])
 
-    answered = running(merged(rows), by, [at, "_side", tie], None if outline is None else merged(outline), **wanted)
+    spread = None if outline is None else merged(outline)
+    answered = running(merged(rows), by, [at, "_side", tie], spread, repeats, **wanted)
     return answered.where("_side = 0").select(*rows.columns, *wanted)

@@ -39,7 +39,8 @@ def with_batch(
 ) -> DataFrame:
     """Add `batch`: the `details` of the first finished batch of its flow to reach the change; null while it waits.
 
-    `feed` is what the changes came from, and only serves to show how they are spread.
+    A change that was delivered several times gets one row. `feed` is what the changes came from, and only serves to
+    show how they are spread.
     """
     marks = finished(batches).selectExpr(
         "flow_name", "end_lsn AS lsn", "batch_id", f"struct({', '.join(details)}) AS details"
@@ -52,5 +53,6 @@ def with_batch(
         tie="batch_id",
         equal_marks_are_later=True,
         outline=feed.select("flow_name", "lsn"),
+        repeats=True,
         batch=following("details"),
     )

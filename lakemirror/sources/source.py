@@ -77,9 +77,13 @@ class Source(ChangeHistory):
         """`routed`, decoded and with the `reason` why a row is unsound, if it is."""
         return validate(self.routed(), self.publication.tables)
 
+    def accepted(self, *columns: str) -> DataFrame:
+        """Every delivery of an accepted change, with its `lsn` and the given SQL expressions."""
+        return self.validated().where("reason IS NULL").selectExpr("lsn", *columns)
+
     def changes(self, *columns: str) -> DataFrame:
-        """One row per accepted change, with its `lsn` and the given SQL expressions."""
-        return self.validated().where("reason IS NULL").selectExpr("lsn", *columns).distinct()
+        """`accepted`, with one row per change."""
+        return self.accepted(*columns).distinct()
 
     def snapshot_versions(self, name: str) -> DataFrame:
         return snapshot_versions(self.snapshot(name), self.publication[name])

@@ -47,6 +47,13 @@ def test_ordered_jobs_pair_no_rows_and_have_no_window_over_a_whole_key(spark, sh
     assert all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("job", ["table_change_counts", "row_sync_lag"])
+def test_changes_lose_their_repeats_and_find_their_batch_in_one_shuffle(spark, shop_dir, job):
+    plan = plan_of(all_jobs()[job](spark, shop_dir))
+    assert "hashpartitioning(_group#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*\blsn#", plan)
+
+
 def test_the_uniqueness_assertion_is_not_optimized_away(spark):
     with pytest.raises(PySparkException, match="several rows have id 1"):
         assert_unique(spark.range(2).union(spark.range(1, 3)), "id").count()
