@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
+import sys
 import threading
 import zipfile
 from collections import namedtuple
@@ -51,10 +54,19 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), fields)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would hold on to what the largest task so far has needed."""
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_texts(rows: DataFrame, work: Callable[[list[bytes]], Columns], added: str) -> DataFrame:
     """Replace the binary column `text` with the columns `added`, which `work` computes for a list of texts."""
     kept = [field for field in rows.schema if field.name != "text"]
