@@ -1,73 +1,128 @@
-"""Repeats between the groups of a host that is too large for one suffix array.
+"""Repeats within hosts that are too large for one suffix array.
 
-Where markup does not name the article, a single other page of the host can turn a block into boilerplate, and that
-page may lie in any group. The runs over such blocks are therefore looked up in all pages of the host.
+The pages are parsed once and stored in groups. Each group counts its pages per run and deals those counts out to
+shards by the hash of host and run. A shard adds them up and answers with the counts of the whole host. A group sends
+each shard one row at most, so a run that is on every page cannot overload its shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.llm.bloom import BloomFilter
-from lakemirror.llm.relational import join_narrow, join_skewed
+from lakemirror.frames import shuffle_partitions, union_all
+from lakemirror.llm.selection.ngrams import pack, unpack
 from lakemirror.llm.tasks import map_rows
-from lakemirror.llm.web.blocks import ARTICLE, Block, narrowest_region, read_page
-from lakemirror.llm.words import Words
+from lakemirror.llm.web.blocks import Block, read_page
+from lakemirror.llm.words import Words, chain
 from lakemirror.storage.files import materialize
 
+PAGE_OVERHEAD_BYTES = 1024
+TOKENS_PER_SHARD = 1_000_000
 
-def host_wide_repeats(pages: DataFrame, min_run: int) -> DataFrame:
-    """The `repeats` of pages (`host`, `share`, `page`, `text`) whose markup names no article.
 
-    A repeat is the token at which a run of `min_run` tokens starts, and the number of the host's pages that have it.
-    Pages without repeats have no row.
-    """
-    asked = materialize(map_rows(pages, partial(_doubtful_runs, min_run), "host string, runs array<bigint>"))
-    wanted = pages.sparkSession.sparkContext.broadcast(BloomFilter.of(asked.selectExpr("explode(runs) AS run"), "run"))
-    searched = join_narrow(pages, asked.select("host").distinct(), "host", "semi")
-    columns = """
-        host string, share bigint, page bigint, asks boolean, hits array<struct<run: bigint, starts: array<int>>>
-    """
-    found = materialize(map_rows(searched, partial(_occurrences, wanted, min_run), columns))
-    hits = found.selectExpr("* EXCEPT (hits)", "inline(hits)")
-    shared = hits.groupBy("host", "run").agg(F.count("*").alias("pages")).where("pages > 1")
-    answers = join_skewed(hits.where("asks"), shared, ["host", "run"]).withColumn("start", F.explode("starts"))
-    return answers.groupBy("host", "share", "page").agg(F.expr("collect_set(struct(start, pages)) AS repeats"))
+class Page(NamedTuple):
+    """A parsed page, with the number of pages that its host has in all."""
 
+    page_id: int | None
+    url: str | None
+    host: str
+    host_pages: int
+    blocks: list[Block]
 
-def _doubtful(blocks: list[Block]) -> list[bool]:
-    """Which blocks stay or go by whether another page has them."""
-    region = narrowest_region(blocks)
-    return [region != ARTICLE and block.region == region and not block.is_furniture for block in blocks]
+    def tokens(self) -> bytes:
+        return b" ".join(block.tokens() for block in self.blocks)
 
 
-def _runs(blocks: list[Block], min_run: int) -> np.ndarray:
-    """The hash of the run that starts at each token of a page."""
-    return Words([b" ".join(block.tokens() for block in blocks)]).shingles(min_run)[1]
+def parsed_groups(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
+    """Store pages (`page_id`, `url`, `host`, `host_pages`, `text`) as one row per group."""
+    parse = partial(_parse, max_pages, max_bytes)
+    groups = map_rows(pages.sortWithinPartitions("host"), parse, "pages binary, tokens bigint")
+    return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
 
 
-def _doubtful_runs(min_run: int, rows: Iterator) -> Iterator[tuple]:
+def map_with_sharing(
+    groups: DataFrame, min_run: int, work: Callable[[list[Page], np.ndarray], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Run `work` on each group's pages and, per token, the most pages of its whole host that share a run over it."""
+    tokens = groups.agg(F.sum("tokens")).first()[0] or 0
+    shards = max(tokens // TOKENS_PER_SHARD, shuffle_partitions(groups.sparkSession))
+    groups, columns = groups.drop("tokens"), "group bigint, shard int, counts binary"
+    counts = map_rows(groups, partial(_count, min_run, shards), f"{columns}, gaps binary")
+    totals = map_rows(counts.repartitionById(shards, "shard").sortWithinPartitions("shard"), _add_up, columns)
+    # A group's own row has no shard, so it sorts before its totals.
+    gathered = union_all([groups, totals]).repartition(shards, "group").sortWithinPartitions("group", "shard")
+    return map_rows(gathered, partial(_apply, min_run, work), schema)
+
+
+def _parse(max_pages: int, max_bytes: int, rows: Iterator) -> Iterator[tuple]:
+    group, size = [], 0
     for row in rows:
-        blocks = read_page(row.text)
-        if any(doubtful := _doubtful(blocks)):
-            before = np.append(0, np.repeat(doubtful, Words([block.tokens() for block in blocks]).counts).cumsum())
-            touches_one = before[min_run:] > before[:-min_run]
-            yield row.host, np.unique(_runs(blocks, min_run)[touches_one]).view(np.int64)
+        if group and (len(group) >= max_pages or size + len(row.text) > max_bytes):
+            yield _stored(group)
+            group, size = [], 0
+        group.append(Page(row.page_id, row.url, row.host, row.host_pages, read_page(row.text)))
+        size += len(row.text) + PAGE_OVERHEAD_BYTES
+    if group:
+        yield _stored(group)
+
+
+def _stored(pages: list[Page]) -> tuple[bytes, int]:
+    tokens = sum(block.tokens().count(b" ") + 1 for page in pages for block in page.blocks)
+    return zlib.compress(json.dumps(pages, ensure_ascii=False).encode(), 1), tokens
+
+
+def _restored(stored: bytes) -> list[Page]:
+    return [Page(*fields, list(map(Block._make, blocks))) for *fields, blocks in json.loads(zlib.decompress(stored))]
+
+
+def _runs(pages: list[Page], min_run: int) -> tuple[np.ndarray, ...]:
+    """The page of each token, the first token of each run, the sorted hashes of the runs, and which one each has."""
+    stream = Words([page.tokens() for page in pages])
+    starts, runs = stream.shingles(min_run)
+    hosts = Words([page.host.encode().hex().encode() for page in pages]).hashes
+    hashes = (chain(hosts[stream.owners[starts]], runs) >> 1).view(np.int64)
+    return stream.owners, starts, *np.unique(hashes, return_inverse=True)
 
 
-def _occurrences(wanted: Broadcast, min_run: int, rows: Iterator) -> Iterator[tuple]:
+def _count(min_run: int, shards: int, rows: Iterator) -> Iterator[tuple]:
     for row in rows:
-        blocks = read_page(row.text)
-        runs = _runs(blocks, min_run)
-        places = wanted.value.matches(runs)
-        starts: dict[int, list[int]] = {}
-        for run, start in zip(runs[places].view(np.int64).tolist(), places.tolist(), strict=True):
-            starts.setdefault(run, []).append(start)
-        if starts:
-            yield row.host, row.share, row.page, any(_doubtful(blocks)), list(starts.items())
+        owners, starts, hashes, which = _runs(_restored(row.pages), min_run)
+        occurrences = np.sort(which << 32 | owners[starts])
+        counts = np.bincount(occurrences[np.diff(occurrences, prepend=-1) != 0] >> 32)
+        # Shards hold ranges of hashes, so their answers in a row are in the order of `hashes`.
+        bounds = np.searchsorted((hashes >> 32) * shards >> 31, np.arange(shards + 1))
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[shard], bounds[shard + 1])
+            yield row.group, shard, pack(counts[own]), pack(np.diff(hashes[own], prepend=0))
+
+
+def _add_up(rows: Iterator) -> Iterator[tuple]:
+    for shard, own in groupby(rows, attrgetter("shard")):
+        received = list(own)
+        counts = [unpack(row.counts) for row in received]
+        _, which = np.unique(np.concatenate([unpack(row.gaps).cumsum() for row in received]), return_inverse=True)
+        totals = np.bincount(which, np.concatenate(counts)).astype(np.int64)[which]
+        for row, answer in zip(received, np.split(totals, np.cumsum(list(map(len, counts)))[:-1]), strict=True):
+            yield row.group, shard, pack(answer)
+
+
+def _apply(min_run: int, work: Callable, rows: Iterator) -> Iterator[tuple]:
+    for _, received in groupby(rows, attrgetter("group")):
+        pages = _restored(next(received).pages)
+        owners, starts, _, which = _runs(pages, min_run)
+        sharing = np.ones(len(owners), np.int64)
+        if starts.size:
+            page_counts = np.concatenate([unpack(row.counts) for row in received])[which]
+            for offset in range(min_run):
+                sharing[starts + offset] = np.maximum(sharing[starts + offset], page_counts)
+        yield from work(pages, sharing)

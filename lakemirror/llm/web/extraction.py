@@ -17,14 +17,14 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import shuffle_partitions, union_all
 from lakemirror.llm.relational import join_narrow
 from lakemirror.llm.tasks import map_rows, text_bytes
 from lakemirror.llm.web.blocks import ARTICLE, Block, narrowest_region, read_page
-from lakemirror.llm.web.divided_hosts import host_wide_repeats
+from lakemirror.llm.web.divided_hosts import PAGE_OVERHEAD_BYTES, Page, map_with_sharing, parsed_groups
 from lakemirror.llm.web.suffix_array import pages_sharing
 from lakemirror.llm.words import Words
 from lakemirror.storage.files import materialize
@@ -32,7 +32,6 @@ from lakemirror.storage.files import materialize
 # Parsing costs far more than the bytes of a page suggest, so tasks are sized by pages.
 GROUPS_PER_TASK = 4
 MAX_TASKS = 200_000
-PAGE_OVERHEAD_BYTES = 1024
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]{0,255})"
 
@@ -44,9 +43,8 @@ class Boilerplate:
     A block is repeated if `min_cover` of its words lie in runs of `min_run` tokens that another page has too. It is
     part of the site's template if those runs are on `template_share` of the pages, and on `template_pages` at least.
 
-    A large host is divided at random into groups of about `group_pages` pages and at most `group_bytes`, each with a
-    suffix array of its own, so that no task holds a whole host. A page whose markup names no article is also compared
-    with all the other groups. Within a named article only the template goes, and that shows in every group.
+    A host with over `group_pages` pages or `group_bytes` is read in groups within those limits, so that no task holds
+    all of it. Runs are still counted over the whole host: these two settings never change a result.
     """
 
     min_run: int = 6
@@ -66,6 +64,20 @@ class _Measured(NamedTuple):
     is_template: bool
 
 
+class _Draft(NamedTuple):
+    """A page's article with the template still in it."""
+
+    page_id: int | None
+    url: str | None
+    host: str
+    texts: list[str]
+    is_template: list[bool]
+    words: int
+    template_words: int
+    n_blocks: int
+    n_repeated_blocks: int
+
+
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
     """The article of each page (`page_id`, `url`, `html`), as blocks joined by blank lines.
 
@@ -78,16 +90,25 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
     located = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_bytes("html"), host)
-    grouped = join_narrow(located, materialize(_large_hosts(located, rules)), "host", "left").selectExpr(
-        *located.columns,
-        "host_pages",
-        "pmod(xxhash64(page_id, url), coalesce(groups, 1)) AS share",
-        "xxhash64(text) AS page",
-    )
-    repeats = host_wide_repeats(grouped.where("host_pages IS NOT NULL"), rules.min_run)
+    large = materialize(_large_hosts(located, rules))
+    extracted = _extract_whole(join_narrow(located, large, "host", "anti"), rules)
+    if large.isEmpty():
+        return extracted
+    return union_all([extracted, _extract_divided(join_narrow(located, large, "host"), rules)])
+
+
+def _large_hosts(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """The hosts that need several groups, with their number of pages."""
+    needed = F.greatest(F.count("*") / rules.group_pages, F.sum("size") / rules.group_bytes)
+    sized = pages.where("host != ''").select("host", (F.length("text") + PAGE_OVERHEAD_BYTES).alias("size"))
+    hosts = sized.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(needed).alias("groups"))
+    return hosts.where("groups > 1").drop("groups")
+
+
+def _extract_whole(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """Extract the pages of hosts that each fit one suffix array."""
     tasks = max(shuffle_partitions(pages.sparkSession), pages.count() // (GROUPS_PER_TASK * rules.group_pages))
-    gathered = union_all([grouped, repeats]).repartition(min(tasks, MAX_TASKS), "host", "share")
-    ordered = gathered.sortWithinPartitions("host", "share", "page", F.isnull("repeats"), "page_id", "url")
+    ordered = pages.repartition(min(tasks, MAX_TASKS), "host").sortWithinPartitions("host")
     columns = """
         page_id bigint, url string, text string, n_chars bigint,
         n_blocks bigint, n_repeated_blocks bigint, n_kept_blocks bigint
@@ -95,69 +116,73 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     return map_rows(ordered, partial(_extract, rules), columns)
 
 
-def _large_hosts(pages: DataFrame, rules: Boilerplate) -> DataFrame:
-    """The hosts that need several `groups`, with their number of pages."""
-    needed = F.greatest(F.count("*") / rules.group_pages, F.sum("size") / rules.group_bytes)
-    sized = pages.where("host != ''").select("host", (F.length("text") + PAGE_OVERHEAD_BYTES).alias("size"))
-    hosts = sized.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(needed).alias("groups"))
-    return hosts.where("groups > 1")
+def _extract_divided(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """Extract the pages of large hosts, by counts that are added up over all their groups."""
+    groups = parsed_groups(pages, rules.group_pages, rules.group_bytes)
+    columns = """
+        page_id bigint, url string, host string, texts array<string>, is_template array<boolean>,
+        words bigint, template_words bigint, n_blocks bigint, n_repeated_blocks bigint
+    """
+    drafts = materialize(map_with_sharing(groups, rules.min_run, partial(_drafts, rules), columns))
+    hosts = drafts.groupBy("host").agg(_has_template(F.sum("template_words"), F.sum("words")).alias("has_template"))
+    kept = F.expr("filter(texts, (text, place) -> NOT (has_template AND is_template[place]))")
+    judged = join_narrow(drafts, materialize(hosts), "host").withColumn("kept", kept)
+    return judged.withColumn("text", F.array_join("kept", "\n\n")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_blocks",
+        "n_repeated_blocks",
+        "bigint(size(kept)) AS n_kept_blocks",
+    )
 
 
 def _extract(rules: Boilerplate, rows: Iterator) -> Iterator[tuple]:
-    for group in _groups(_with_repeats(rows), rules.group_bytes):
-        pages = _measure(group, rules)
-        articles = [_article(page, rules) for page in pages]
-        # Where most of the articles' text is on nearly every page, these are copies of one article.
-        parts = [part for article in articles for part in article]
-        has_template = 2 * sum(part.words for part in parts if part.is_template) < sum(part.words for part in parts)
-        for row, page, article in zip(group, pages, articles, strict=True):
-            kept = [part.block.text for part in article if not (has_template and part.is_template)]
+    for own in _hosts(rows):
+        pages = [Page(row.page_id, row.url, row.host, len(own), read_page(row.text)) for row in own]
+        stream = Words([page.tokens() for page in pages])
+        drafts = list(_drafts(rules, pages, pages_sharing(stream.hashes, stream.owners, rules.min_run)))
+        has_template = _has_template(sum(one.template_words for one in drafts), sum(one.words for one in drafts))
+        for draft in drafts:
+            parts = zip(draft.texts, draft.is_template, strict=True)
+            kept = [text for text, is_template in parts if not (has_template and is_template)]
             text = "\n\n".join(kept)
-            yield row.page_id, row.url, text, len(text), len(page), sum(part.is_repeated for part in page), len(kept)
-
-
-def _with_repeats(rows: Iterator) -> Iterator:
-    """The pages, each with the host-wide repeats that arrive in a row of their own just before it."""
-    for _, own in groupby(rows, attrgetter("host", "share", "page")):
-        repeats = None
-        for row in own:
-            if row.repeats is None:
-                yield row._replace(repeats=repeats)
-            else:
-                repeats = np.array([(repeat["start"], repeat["pages"]) for repeat in row.repeats]).T
-
-
-def _groups(rows: Iterator, max_bytes: int) -> Iterator[list]:
-    for (host, _), own in groupby(rows, attrgetter("host", "share")):
-        group, size = [], 0
-        for row in own:
-            if group and (not host or size + len(row.text) > max_bytes):
-                yield group
-                group, size = [], 0
-            group.append(row)
-            size += len(row.text) + PAGE_OVERHEAD_BYTES
-        yield group
-
-
-def _sharing(group: list, tokens: np.ndarray, page_numbers: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, how many pages share a run over it, and how many were searched."""
-    sharing, searched = pages_sharing(tokens, page_numbers, min_run), np.full(len(group), len(group))
-    for number, row in enumerate(group):
-        if row.repeats is not None:
-            starts, page_counts = row.repeats
-            first = np.searchsorted(page_numbers, number)
-            for offset in range(first, first + min_run):
-                np.maximum.at(sharing, starts + offset, page_counts)
-            searched[number] = row.host_pages
-    return sharing, searched[page_numbers]
-
-
-def _measure(group: list, rules: Boilerplate) -> list[list[_Measured]]:
-    """How much of each block of a group's pages other pages share."""
-    pages = [read_page(row.text) for row in group]
+            yield draft.page_id, draft.url, text, len(text), draft.n_blocks, draft.n_repeated_blocks, len(kept)
+
+
+def _hosts(rows: Iterator) -> Iterator[list]:
+    """The pages of each host. A page without one stands alone."""
+    for host, own in groupby(rows, attrgetter("host")):
+        yield from [list(own)] if host else ([row] for row in own)
+
+
+def _has_template(template_words: int | Column, words: int | Column) -> bool | Column:
+    """Where most of the text of a host's articles is on nearly every page, these are copies of one article."""
+    return 2 * template_words < words
+
+
+def _drafts(rules: Boilerplate, pages: list[Page], sharing: np.ndarray) -> Iterator[_Draft]:
+    for page, parts in zip(pages, _measure(pages, sharing, rules), strict=True):
+        article = _article(parts, rules)
+        yield _Draft(
+            page.page_id,
+            page.url,
+            page.host,
+            [part.block.text for part in article],
+            [part.is_template for part in article],
+            sum(part.words for part in article),
+            sum(part.words for part in article if part.is_template),
+            len(parts),
+            sum(part.is_repeated for part in parts),
+        )
+
+
+def _measure(group: list[Page], sharing: np.ndarray, rules: Boilerplate) -> list[list[_Measured]]:
+    """How much of each block other pages share, given per token how many of its host's pages have a run over it."""
+    pages = [page.blocks for page in group]
     stream = Words([block.tokens() for page in pages for block in page])
-    page_numbers = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    sharing, searched = _sharing(group, stream.hashes, page_numbers[stream.owners], rules.min_run)
+    searched = np.repeat([page.host_pages for page in group], [len(page) for page in pages])[stream.owners]
     # The marks around a block help a short one to form a run, but are not among its words.
     sharing[stream.bounds[:-1]] = sharing[stream.bounds[1:] - 1] = 0
     words = stream.counts - 2

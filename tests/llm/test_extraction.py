@@ -90,6 +90,30 @@ def test_a_teaser_on_only_two_pages_goes_however_the_host_is_divided(frame, rule
     assert rows_of(found, "page_id", "text") == list(enumerate(map("\n\n".join, kept)))
 
 
+@pytest.mark.parametrize(
+    "rules", [Boilerplate(), Boilerplate(group_pages=1), Boilerplate(group_pages=19), Boilerplate(group_bytes=4000)]
+)
+def test_the_template_inside_articles_is_that_of_the_whole_host(frame, rules):
+    random = Random(5)
+    own = [" ".join(prose(random, 40)) + " é😀" for _ in range(20)]
+    long = " ".join(prose(random, 200))
+    # Per page: its paragraphs, those that stay, and how many are repeated. Groups of 19 leave a tail of one page.
+    hosts = {
+        "all": [([text, PLEA], [text], 1) for text in own],
+        "copies": [([long], [long], 1)] * 16 + [([text], [text], 0) for text in own[:1]],
+        "enough": [([text, PLEA], [text], 1) for text in own[:16]] + [([text], [text], 0) for text in own[16:]],
+        "few": [([text, PLEA], [text, PLEA], 1) for text in own[:15]] + [([text], [text], 0) for text in own[15:]],
+        "stubs": [([long * 3, PLEA], [long * 3], 1)] + [([PLEA], [], 1)] * 18,
+    }
+    pages, expected = [], []
+    for host, articles in hosts.items():
+        for paragraphs, kept, repeated in articles:
+            number, url, text = len(pages), f"https://{host}.test/{len(pages)}", "\n\n".join(kept)
+            pages.append((number, url, f"<article><p>{'<p>'.join(paragraphs)}</article>"))
+            expected.append((number, url, text, len(text), len(paragraphs), repeated, len(kept)))
+    assert rows_of(extract_main_text(frame(pages, PAGES).coalesce(1), rules)) == expected
+
+
 def test_odd_pages_and_markup_on_hosts_without_repeats(frame):
     marked = """<body class="has-sidebar"><header>Site</header><nav><a>Home</a></nav><div id="cookie-notice">OK?</div>
         <main><article><header><h1>Title</h1></header><p> Some\n text </p><div class="ad">Buy</div><form>Join</form>
