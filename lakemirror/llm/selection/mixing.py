@@ -7,7 +7,8 @@ always stable. A weighted source is one more total, to which its documents belon
 the step is halved.
 
 A document's gradient is its memberships times one number per total. Its rate therefore follows from the short list of
-past gradients: each step is one aggregation over the stored memberships, and no table of rates is rewritten.
+past gradients: each step is one aggregation over the stored memberships, and no table of rates is rewritten. Sources
+can be as many as documents, so their sizes, targets and gradients stay in a table that is joined to the memberships.
 """
 
 from __future__ import annotations
@@ -17,48 +18,60 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.llm.relational import uniform
+from lakemirror.frames import literal_rows, union_all
+from lakemirror.llm.relational import join_skewed, uniform
 from lakemirror.llm.selection.domains import DomainClassifier
 from lakemirror.llm.tasks import Batches, Columns, as_lists, map_batches, map_texts, text_bytes
 from lakemirror.llm.words import Words
+from lakemirror.operators.joins import MAX_BROADCAST_ROWS
 from lakemirror.storage.files import materialize
 
 MAX_STEPS = 100
 
 # Descent stops once every total is this close to its target, or moves a tenth of that, as a share of all tokens.
+# The sources' gaps are added up first, or a tail of small sources would count as close from the start.
 TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A rate for every document, and per domain and source the tokens asked for and those that the rates give."""
+    """A rate for every document, and per domain and source the tokens asked for and those that the rates give.
+
+    `sources` has a row per weighted source: `source`, `target_tokens` and `expected_tokens`.
+    """
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
-    target_source_tokens: dict[str, float]
-    expected_source_tokens: dict[str, float]
+    sources: DataFrame
+
+    @property
+    def target_source_tokens(self) -> dict[str, float]:
+        """Fetches a row per source."""
+        return dict(self.sources.select("source", "target_tokens").collect())
+
+    @property
+    def expected_source_tokens(self) -> dict[str, float]:
+        """Fetches a row per source."""
+        return dict(self.sources.select("source", "expected_tokens").collect())
 
 
 class _Members:
-    """Some documents' posteriors, and the numbers of their sources: from 1, or 0 for a source without a weight."""
+    """Some documents' posteriors, and their sources' gradients in each step: 0 for a source without a weight."""
 
-    def __init__(self, batch: pa.RecordBatch, domains: int, sources: int):
-        self.domains, self.sources = domains, sources
+    def __init__(self, batch: pa.RecordBatch, domains: int, steps: int):
         self.posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
-        self.source, self.tokens = batch["source"].to_numpy(), batch["n_tokens"].to_numpy()
+        self.tokens = batch["n_tokens"].to_numpy()
+        weighted = batch["gradients"].is_valid().to_numpy(zero_copy_only=False)
+        self.gradients = np.zeros((batch.num_rows, steps))
+        self.gradients[weighted] = batch["gradients"].flatten().to_numpy().reshape(weighted.sum(), steps)
 
-    def totals(self, rates: np.ndarray) -> np.ndarray:
-        """The tokens that these rates give each domain, followed by those of each source."""
-        drawn = rates * self.tokens
-        return np.append(drawn @ self.posteriors, np.bincount(self.source, drawn, self.sources + 1)[1:])
-
-    def slopes(self, gradient: np.ndarray) -> np.ndarray:
-        """A gradient by the totals as a gradient by the rates."""
-        return self.posteriors @ gradient[: self.domains] + np.append(0, gradient[self.domains :])[self.source]
+    def slopes(self, gradient: np.ndarray, step: int) -> np.ndarray:
+        """A step's gradient by the rates, given that by the totals of the domains."""
+        return self.posteriors @ gradient + self.gradients[:, step]
 
 
 @dataclass(frozen=True)
@@ -66,27 +79,42 @@ class _Descent:
     """The steps taken so far, from which any task can work out the rates of its own documents."""
 
     domains: int
-    sources: int
-    first_rate: float = 1.0
-    max_rate: float = 1.0
+    first_rate: float
+    max_rate: float
     gradients: tuple[np.ndarray, ...] = ()
 
+    def members(self, batch: pa.RecordBatch) -> _Members:
+        return _Members(batch, self.domains, len(self.gradients))
+
     def rates(self, members: _Members) -> np.ndarray:
         rates = earlier = np.full(len(members.tokens), self.first_rate)
         for step, gradient in enumerate(self.gradients):
-            rates, earlier = np.clip(_ahead(rates, earlier, step) - members.slopes(gradient), 0, self.max_rate), rates
+            moved = _ahead(rates, earlier, step) - members.slopes(gradient, step)
+            rates, earlier = np.clip(moved, 0, self.max_rate), rates
         return rates * (members.tokens > 0)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.01) -> dict[str, float]:
+@dataclass(frozen=True)
+class _Sources:
+    """A row per weighted `source`: its `size`, `target`, current `total`, the one `earlier`, and its `gradients`."""
+
+    rows: DataFrame
+    count: int
+
+    def joined(self, members: DataFrame, steps: int) -> DataFrame:
+        gradients = self.rows.select("source", "gradients")
+        if self.count * (steps + 1) <= MAX_BROADCAST_ROWS:
+            return members.join(F.broadcast(gradients), "source", "left")
+        return join_skewed(members, gradients, "source", "left")
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that even out the sources of documents (`source`, `text`): their bytes to the power of `exponent`.
 
-    Only sources with `min_share` of all bytes get one, so there are `1 / min_share` at most. A null source gets none.
+    The result has a row (`source`, `weight`) for every source with any text. A null source gets none.
     """
     sizes = docs.groupBy(F.col("source").cast("string")).agg(F.expr("sum(octet_length(string(text))) AS size"))
-    sizes = materialize(sizes.where("size > 0"))
-    least = min_share * (sizes.agg(F.sum("size")).first()[0] or 0)
-    return {source: size**exponent for source, size in sizes.dropna().where(F.col("size") >= least).collect()}
+    return sizes.where("source IS NOT NULL AND size > 0").select("source", F.pow("size", exponent).alias("weight"))
 
 
 def mix_domains(
@@ -96,7 +124,7 @@ def mix_domains(
     epochs: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 2,
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: DataFrame | Mapping[str, float] | None = None,
 ) -> Mixture:
     """Decide how often to train on each document (`doc_id`, `text`) so that domains get the shares in `weights`.
 
@@ -104,56 +132,82 @@ def mix_domains(
     row per input row: `doc_id`, `n_tokens`, the likeliest `domain`, the `posteriors` by domain, the `rate`, the number
     of `copies` drawn, which is the rate rounded up or down at random, and the `source` if that has a weight.
 
-    With `source_weights`, the documents also need a `source`. The named sources then divide their joint share of the
-    tokens in those proportions. All others, null included, keep their joint share.
+    With `source_weights`, a mapping or a table (`source`, `weight`), the documents also need a `source`. The named
+    sources then divide their joint share of the tokens in those proportions. All others, null included, keep their
+    joint share.
 
     A domain without a weight gets none. Weights of domains that the classifier does not know are shared out among the
     others; if it knows none of them, the corpus keeps its proportions. Targets that `max_rate` puts out of reach are
     met as closely as possible. A null or blank text has rate 0, texts of any length are read whole, and tied domains
     go to the first by name. Rows with a null or repeated `doc_id` are rated like any other.
     """
-    source_weights = source_weights or {}
-    if min(epochs, max_rate, *weights.values(), *source_weights.values()) < 0:
+    named = _weight_table(docs.sparkSession, source_weights)
+    count, least = named.agg(F.count("*"), F.min("weight")).first()
+    if min(epochs, max_rate, *weights.values(), least or 0) < 0:
         raise ValueError("weights, epochs and max_rate cannot be negative")
-    domains, sources = classifier.domains, sorted(source_weights)
+    domains = classifier.domains
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def classify(texts: list[bytes]) -> Columns:
         words = Words(texts)
         return {"n_tokens": words.counts, "posteriors": as_lists(shared.value.posteriors(words))}
 
-    source_names = F.lit(sources).cast("array<string>")
-    source = F.array_position(source_names, (F.col("source") if sources else F.lit(None)).cast("string"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(source, F.lit(0)).alias("source"), text_bytes())
+    source = (F.col("source") if count else F.lit(None)).cast("string").alias("source")
+    texts = docs.select(F.col("doc_id").cast("bigint"), source, text_bytes())
     members = materialize(map_texts(texts, classify, "n_tokens bigint, posteriors array<double>"))
-    sizes = _expected_tokens(members, _Descent(len(domains), len(sources)))
-    domain_sizes, source_sizes = np.split(sizes, [len(domains)])
-    targets = epochs * np.append(
-        _divided(domain_sizes, [weights.get(domain, 0.0) for domain in domains]),
-        _divided(source_sizes, np.where(source_sizes > 0, [source_weights[name] for name in sources], 0)),
-    )
-    start = _Descent(len(domains), len(sources), float(min(epochs, max_rate)), max_rate)
-    descent, totals = _descend(members, sizes, targets, start)
+    by_domain = (f"coalesce(sum(n_tokens * posteriors[{place}]), 0)" for place in range(len(domains)))
+    sizes = np.array(members.selectExpr(*by_domain).first())
+    targets = epochs * _divided(sizes, [weights.get(domain, 0.0) for domain in domains])
+    start = _Descent(len(domains), float(min(epochs, max_rate)), max_rate)
+    sources = _Sources(_source_targets(members, named, epochs, start.first_rate), count)
+    descent, totals, sources = _descend(members, sizes, targets, start, sources)
 
     def rate(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            rates = descent.rates(_Members(batch, descent.domains, descent.sources))
+            rates = descent.rates(descent.members(batch))
             yield dict(zip(batch.column_names, batch.columns, strict=True)) | {"rate": rates}
 
-    columns = "doc_id bigint, source bigint, n_tokens bigint, posteriors array<double>, rate double"
-    rates = map_batches(members, rate, columns).select(
+    joined = sources.joined(members, len(descent.gradients))
+    joined = joined.withColumn("source", F.when(F.isnotnull("gradients"), F.col("source")))
+    columns = "doc_id bigint, source string, n_tokens bigint, posteriors array<double>, rate double"
+    rates = map_batches(joined, rate, columns).select(
         "doc_id",
         "n_tokens",
         F.element_at(F.lit(domains), F.expr("int(array_position(posteriors, array_max(posteriors)))")).alias("domain"),
         F.map_from_arrays(F.lit(domains), "posteriors").alias("posteriors"),
         "rate",
         F.floor(F.col("rate") + uniform("doc_id", seed)).alias("copies"),
-        F.get(source_names, F.expr("int(source - 1)")).alias("source"),
+        "source",
     )
     return Mixture(
         rates,
-        *(dict(zip(domains, tokens[: len(domains)].tolist(), strict=True)) for tokens in (targets, totals)),
-        *(dict(zip(sources, tokens[len(domains) :].tolist(), strict=True)) for tokens in (targets, totals)),
+        *(dict(zip(domains, tokens.tolist(), strict=True)) for tokens in (targets, totals)),
+        sources.rows.selectExpr("source", "target AS target_tokens", "total AS expected_tokens"),
+    )
+
+
+def _weight_table(spark: SparkSession, weights: DataFrame | Mapping[str, float] | None) -> DataFrame:
+    """One stored row per source. The weights of a source that is named twice add up."""
+    if not isinstance(weights, DataFrame):
+        rows = [(source, float(weight)) for source, weight in (weights or {}).items()]
+        weights = literal_rows(spark, rows, "source string, weight double")
+    typed = weights.select(F.col("source").cast("string"), F.col("weight").cast("double")).dropna()
+    return materialize(typed.groupBy("source").agg(F.sum("weight").alias("weight")))
+
+
+def _source_targets(members: DataFrame, weights: DataFrame, epochs: float, first_rate: float) -> DataFrame:
+    """The sources before the first step. Those with tokens divide their joint size as the domains do."""
+    both = union_all([members.select("source", "n_tokens"), weights]).groupBy("source")
+    sized = both.agg(F.expr("double(coalesce(sum(n_tokens), 0)) AS size"), F.max("weight").alias("weight")).dropna()
+    sized = materialize(sized.withColumn("weight", F.expr("if(size > 0, weight, 0)")))
+    joint_size, joint_weight = sized.agg(F.sum("size"), F.sum("weight")).first()
+    share = F.col("weight") / joint_weight * joint_size if joint_weight else F.col("size")
+    return sized.select(
+        "source",
+        "size",
+        (share * epochs).alias("target"),
+        *((F.col("size") * first_rate).alias(name) for name in ("total", "earlier")),
+        F.array().cast("array<double>").alias("gradients"),
     )
 
 
@@ -163,35 +217,51 @@ def _divided(sizes: np.ndarray, weights: Sequence[float]) -> np.ndarray:
 
 
 def _descend(
-    members: DataFrame, sizes: np.ndarray, targets: np.ndarray, descent: _Descent
-) -> tuple[_Descent, np.ndarray]:
-    close = TOLERANCE * max(targets[: descent.domains].sum(), 1)
-    step_size = 0.5 if descent.sources else 1.0
+    members: DataFrame, sizes: np.ndarray, targets: np.ndarray, descent: _Descent, sources: _Sources
+) -> tuple[_Descent, np.ndarray, _Sources]:
+    close = TOLERANCE * max(targets.sum(), 1)
+    step_size = 0.5 if sources.count else 1.0
     totals = earlier = sizes * descent.first_rate
+    of_sources = [f"coalesce(sum(abs(total - {other})), 0)" for other in ("target", "earlier")]
+    of_domains = [f"coalesce(sum(total) FILTER (WHERE domain = {place}), 0)" for place in range(descent.domains)]
+    gap, moved = sources.rows.selectExpr(*of_sources).first()
     for step in range(MAX_STEPS):
-        if abs(totals - targets).max() <= close or (step and abs(totals - earlier).max() <= close / 10):
+        if max(gap, *abs(totals - targets)) <= close or (step and max(moved, *abs(totals - earlier)) <= close / 10):
             break
         gradient = step_size * (_ahead(totals, earlier, step) - targets) / np.maximum(sizes, 1)
         descent = replace(descent, gradients=(*descent.gradients, gradient))
-        totals, earlier = _expected_tokens(members, descent), totals
-    return descent, totals
+        excess = _ahead(F.col("total"), F.col("earlier"), step) - F.col("target")
+        gradients = F.array_append("gradients", step_size * excess / F.greatest("size", F.lit(1)))
+        sources = replace(sources, rows=sources.rows.withColumn("gradients", gradients))
+        found = _expected_tokens(members, descent, sources)
+        sources = replace(sources, rows=found.where("domain IS NULL").drop("domain"))
+        gap, moved, *reached = found.selectExpr(*of_sources, *of_domains).first()
+        totals, earlier = np.array(reached), totals
+    return descent, totals, sources
 
 
-def _ahead(current: np.ndarray, earlier: np.ndarray, step: int) -> np.ndarray:
+def _ahead(current: np.ndarray | Column, earlier: np.ndarray | Column, step: int) -> np.ndarray | Column:
     """Nesterov's extrapolation. It is linear, so it applies alike to the rates and to their totals."""
     return current + step / (step + 3) * (current - earlier)
 
 
-def _expected_tokens(members: DataFrame, descent: _Descent) -> np.ndarray:
-    width = descent.domains + descent.sources
+def _expected_tokens(members: DataFrame, descent: _Descent, sources: _Sources) -> DataFrame:
+    """The rows of the sources after the last step, and a row with the `total` of each `domain`."""
 
     def add_up(batches: Batches) -> Iterator[Columns]:
-        totals = np.zeros(width)
         for batch in batches:
-            some = _Members(batch, descent.domains, descent.sources)
-            totals += some.totals(descent.rates(some))
-        yield {"place": np.arange(width), "tokens": totals}
-
-    per_task = map_batches(members.drop("doc_id"), add_up, "place bigint, tokens double")
-    found = dict(per_task.groupBy("place").sum("tokens").collect())
-    return np.array([found.get(place, 0.0) for place in range(width)])
+            some = descent.members(batch)
+            drawn = descent.rates(some) * some.tokens
+            names = batch["source"].dictionary_encode(null_encoding="encode")
+            yield {
+                "domain": [*range(descent.domains), *[None] * len(names.dictionary)],
+                "source": [*[None] * descent.domains, *names.dictionary.to_pylist()],
+                "tokens": np.append(drawn @ some.posteriors, np.bincount(names.indices.to_numpy(), drawn)),
+            }
+
+    joined = sources.joined(members.drop("doc_id"), len(descent.gradients))
+    per_batch = map_batches(joined, add_up, "domain int, source string, tokens double")
+    carried = (F.first(name, ignorenulls=True).alias(name) for name in ("size", "target", "gradients"))
+    both = union_all([per_batch, sources.rows]).groupBy("domain", "source")
+    totals = both.agg(F.expr("coalesce(sum(tokens), 0) AS total"), F.max("total").alias("earlier"), *carried)
+    return materialize(totals.where("domain IS NOT NULL OR target IS NOT NULL"))

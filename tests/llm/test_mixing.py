@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from lakemirror.llm.selection import mixing
 from lakemirror.llm.selection.domains import DomainClassifier
 from lakemirror.llm.selection.mixing import mix_domains, tempered_weights
 from lakemirror.llm.words import Words
@@ -59,11 +60,25 @@ def test_sources_and_domains_meet_their_targets_together(docs, classifier):
     assert mixture.expected_tokens == pytest.approx({name: languages[name] * budget for name in languages}, rel=0.002)
 
 
-def test_tempering_weighs_the_large_sources_by_the_root_of_their_size(frame):
+def test_tempering_weighs_every_source_by_the_root_of_its_size(frame):
     rows = [("crawl", "x" * 450)] * 2 + [("books", "é" * 50), ("tiny", "x"), ("blank", None), (None, "x" * 500)]
     docs = with_clashing_columns(frame(rows, "source string, text string"))
-    assert tempered_weights(docs) == {"crawl": 30, "books": 10}
-    assert tempered_weights(docs.limit(0)) == {}
+    assert dict(tempered_weights(docs).collect()) == {"crawl": 30, "books": 10, "tiny": 1}
+    assert tempered_weights(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_hot_source_is_tempered_beside_hundreds_of_small_ones(frame, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 0)
+    sizes = {"hot": 225} | {f"small-{number}": 1 + number % 2 for number in range(300)}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    docs = frame([(number, "word " * 20, name) for number, name in enumerate(names)], f"{DOCS}, source string")
+    classifier = DomainClassifier.fit(docs, frame([], "doc_id bigint, domain string"))
+    rates = mix_domains(docs.coalesce(2), classifier, {}, source_weights=tempered_weights(docs)).rates
+    joint = sum(size**0.5 for size in sizes.values())
+    expected = {name: len(names) * size**0.5 / joint for name, size in sizes.items()}
+    assert dict(rates.groupBy("source").sum("rate").collect()) == pytest.approx(expected, rel=0.005)
 
 
 def test_rates_stay_within_bounds_when_a_target_is_out_of_reach(docs, classifier):
