@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import shuffle_partitions, union_all
-from lakemirror.llm.relational import join_narrow
+from lakemirror.llm.relational import join_narrow, join_skewed
 from lakemirror.llm.selection.ngrams import (
     BOUNDARY,
+    FIRST_HASHED,
     FIRST_WORD,
     MAX_ORDER,
     REPEATED_UNKNOWN,
@@ -29,6 +30,7 @@ from lakemirror.llm.selection.ngrams import (
     WORD_BITS,
     NgramBlock,
     Smoothing,
+    hashed_numbers,
     pack,
     unpack,
 )
@@ -43,6 +45,8 @@ MAX_SHARDS = 2**14
 # A shard adds up what it has received whenever that exceeds this many entries, or the size of its table.
 MERGE_ENTRIES = 500_000
 
+_BLOCK_COLUMNS = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, size bigint, target_size bigint"
+
 
 def cross_entropy_difference(
     docs: DataFrame,
@@ -54,9 +58,10 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Score documents (`doc_id`, `text`) by how much more they resemble those in `target_ids` than the corpus.
 
-    The vocabulary is the words that the target uses `min_count` times, which is raised if they are more than
-    `max_vocabulary`; both models put other words in a few classes by shape. The background's `prior` grows with its
-    size, so that both are smoothed alike, and no document is judged by its own n-grams.
+    The vocabulary is all words that the target uses `min_count` times; both models put other words in a few classes by
+    shape. Up to `max_vocabulary` words are broadcast and the rest looked up by a join, so that setting changes no
+    score. The background's `prior` grows with its size, so that both are smoothed alike, and no document is judged by
+    its own n-grams.
 
     The result has a row per input row: `doc_id`, `n_tokens`, which includes an end mark, `target_loss` and
     `background_loss` in nats per token, and their difference `score`. Lower is closer to the target.
@@ -66,21 +71,25 @@ def cross_entropy_difference(
     are unknown, so scores reflect only those shapes.
     """
     if not 1 <= order <= MAX_ORDER or max_vocabulary + FIRST_WORD > 2**WORD_BITS:
-        raise ValueError(f"order must be 1 to {MAX_ORDER}, and the vocabulary must fit {WORD_BITS} bits")
+        raise ValueError(f"order must be 1 to {MAX_ORDER}, and max_vocabulary must fit {WORD_BITS} bits")
     spark = docs.sparkSession
     target = materialize(target_ids.selectExpr("doc_id", "true AS in_target").dropna().distinct())
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    vocabulary = _vocabulary(join_narrow(texts, target, "doc_id", "semi"), min_count, max_vocabulary)
+    vocabulary = _vocabulary(join_narrow(texts, target, "doc_id", "semi"), min_count)
+    vocabulary_size = vocabulary.count()
+    common, rare = _split(vocabulary, min_count, max_vocabulary)
+    has_rare = vocabulary_size > len(common)
 
     marked = join_narrow(texts, target, "doc_id", "left").fillna({"in_target": False})
-    block_columns = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, size bigint, target_size bigint"
-    encoded = map_batches(marked, partial(_encode, spark.sparkContext.broadcast(vocabulary)), block_columns)
+    encode = partial(_encode, spark.sparkContext.broadcast(common), has_rare)
+    encoded = map_batches(marked, encode, f"{_BLOCK_COLUMNS}, unresolved binary")
     stored = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
+    stored = materialize(_with_rare_words(stored, rare)) if has_rare else stored.drop("unresolved")
     totals = stored.selectExpr(
         "sum(size)", "sum(size(doc_ids))", "sum(target_size)", "sum(size(array_remove(in_target, false)))"
     )
     tokens, documents, target_tokens, target_documents = (total or 0 for total in totals.first())
-    outcomes = len(vocabulary) + FIRST_WORD - 1
+    outcomes = vocabulary_size + FIRST_WORD - 1
     target_model = Smoothing(target_tokens, target_documents, outcomes, prior)
     background_model = Smoothing(tokens, documents, outcomes, prior * max(tokens, 1) / max(target_tokens, 1))
 
@@ -97,8 +106,8 @@ def cross_entropy_difference(
     return scores.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-def _vocabulary(target: DataFrame, min_count: int, most: int) -> np.ndarray:
-    """The hashes of the words that both models tell apart, the most frequent first."""
+def _vocabulary(target: DataFrame, min_count: int) -> DataFrame:
+    """The hash of each `word` that both models tell apart, and its `uses` in the target."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for piece in pieces(batches, BLOCK_BYTES):
@@ -106,22 +115,32 @@ def _vocabulary(target: DataFrame, min_count: int, most: int) -> np.ndarray:
             yield {"word": found.view(np.int64), "uses": counts}
 
     uses = map_batches(target.select("text"), count, "word bigint, uses bigint").groupBy("word")
-    frequent = materialize(uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
-    while frequent.count() > most:
-        min_count += 1 + min_count // 2
-        frequent = frequent.where(F.col("uses") >= min_count)
-    return frequent.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return materialize(uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
+
+
+def _split(vocabulary: DataFrame, least_uses: int, most: int) -> tuple[np.ndarray, DataFrame]:
+    """The hashes of up to `most` common words, the most frequent first, and the rest of the vocabulary."""
+    while (common := vocabulary.where(F.col("uses") >= least_uses)).count() > most:
+        least_uses += 1 + least_uses // 2
+    ranked = common.toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    return ranked["word"].to_numpy(), vocabulary.where(F.col("uses") < least_uses)
 
 
-def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """One row per block of documents, with their words as numbers."""
-    known = pd.Index(vocabulary.value)
+def _encode(common: Broadcast, has_rare: bool, batches: Batches) -> Iterator[Columns]:
+    """One row per block of documents, with their words as numbers.
+
+    If the vocabulary `has_rare` words, `unresolved` holds the number that each token gets if it is one, or 0.
+    """
+    known = pd.Index(common.value)
     for piece in pieces(batches, BLOCK_BYTES):
         words = Words(piece["text"].to_pylist())
         ranks = known.get_indexer(words.hashes.view(np.int64))
         unknown = UNKNOWN_BY_LAST_BYTE[np.frombuffer(words.raw, np.uint8)[words.ends - 1]]
         unknown[words.hashes == words.previous(words.hashes)] = REPEATED_UNKNOWN
         tokens = np.insert(np.where(ranks < 0, unknown, ranks + FIRST_WORD), words.bounds[1:], BOUNDARY)
+        unresolved = None
+        if has_rare:
+            unresolved = pack(np.insert(hashed_numbers(words.hashes) * (ranks < 0), words.bounds[1:], 0))
         in_target = piece["in_target"].to_pylist()
         yield {
             "doc_ids": [piece["doc_id"].to_pylist()],
@@ -129,9 +148,31 @@ def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:
             "tokens": [pack(tokens)],
             "size": [len(tokens)],
             "target_size": [(words.counts + 1)[in_target].sum()],
+            "unresolved": [unresolved],
         }
 
 
+def _with_rare_words(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    """Give the words of the vocabulary that were not broadcast their numbers. A block asks once for each word."""
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for block, unresolved in zip(batch["block"].to_pylist(), batch["unresolved"].to_pylist(), strict=True):
+                numbers = np.unique(unpack(unresolved))
+                yield {"block": np.full(np.count_nonzero(numbers), block), "number": numbers[numbers > 0]}
+
+    def resolve(rows: Iterator) -> Iterator[tuple]:
+        for row in rows:
+            numbers = unpack(row.unresolved)
+            tokens = np.where(np.isin(numbers, np.array(row.found or [], np.int64)), numbers, unpack(row.tokens))
+            yield row.doc_ids, row.in_target, pack(tokens), row.size, row.target_size, row.block
+
+    asked = map_batches(blocks.select("block", "unresolved"), ask, "block bigint, number bigint")
+    known = rare.selectExpr(f"shiftrightunsigned(word, 2) | {FIRST_HASHED} AS number")
+    found = join_skewed(asked, known, "number", "semi").groupBy("block").agg(F.collect_list("number").alias("found"))
+    return map_rows(blocks.join(found.hint("merge"), "block", "left"), resolve, f"{_BLOCK_COLUMNS}, block bigint")
+
+
 def _count_table(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """One row per shard: the gaps between its sorted n-grams, and their counts in the corpus and in the target."""
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lakemirror.llm.words import mix
+from lakemirror.llm.words import chain, mix
 
 # Word numbers. The boundary ends each document and pads the context of its first words. A word outside the vocabulary
 # is known only by whether it repeats the word before, or else by the punctuation mark that it ends with, if any.
@@ -18,9 +18,16 @@ UNKNOWN_BY_LAST_BYTE = np.array([UNKNOWN + string.punctuation.find(chr(byte)) +
 WORD_BITS = 21
 MAX_ORDER = 63 // WORD_BITS
 
+# The rarer words of a large vocabulary, and the n-grams that hold one, are numbered from here by their hashes.
+FIRST_HASHED = 2**62
+
 _CODEC = pa.Codec("zstd", 1)
 
 
+def hashed_numbers(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 2).view(np.int64) | FIRST_HASHED
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0 up in few bytes: unused high bytes are dropped, and the rest compressed plane by plane."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
@@ -61,7 +68,10 @@ class NgramBlock:
         distinct, keys, padding = [], tokens, BOUNDARY
         for length in range(order):
             if length:
-                keys = np.where(self.is_first, padding, np.roll(keys, 1)) << WORD_BITS | tokens
+                before = np.where(self.is_first, padding, np.roll(keys, 1))
+                keys = before << WORD_BITS | tokens
+                wide = np.flatnonzero((before | tokens) >= FIRST_HASHED)
+                keys[wide] = hashed_numbers(chain(before[wide].view(np.uint64), tokens[wide].view(np.uint64)))
                 padding = padding << WORD_BITS | BOUNDARY
             found, places = np.unique(keys, return_inverse=True)
             self.places.append((places + sum(map(len, distinct))).astype(np.int32))

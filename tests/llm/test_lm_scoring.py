@@ -73,6 +73,17 @@ def test_losses_equal_those_of_plain_counting_and_tell_the_target_apart(frame, o
         assert max(held_out[::2]) < 0 < min(held_out[1::2])
 
 
+@pytest.mark.parametrize(("order", "max_vocabulary"), [(2, 0), (3, 40)])
+def test_words_beyond_the_broadcast_stay_in_the_vocabulary(frame, order, max_vocabulary):
+    random = Random(9)
+    docs = [(number, " ".join([*prose(random, 60), f"pair{number // 2}", "end"])) for number in range(120)]
+    docs.append((120, None))
+    target = frame([(doc_id,) for doc_id in range(100)], IDS)
+    scores = cross_entropy_difference(frame(docs, DOCS), target, order, max_vocabulary=max_vocabulary, prior=PRIOR)
+    for row, expected in zip(rows_of(scores), brute_force(docs, set(range(100)), order), strict=True):
+        assert row == pytest.approx((*expected, expected[2] - expected[3]))
+
+
 @given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300), min_size=1))
 def test_packed_numbers_come_back_unchanged(numbers):
     assert unpack(pack(np.array(numbers))).tolist() == numbers
