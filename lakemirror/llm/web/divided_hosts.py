@@ -1,34 +1,45 @@
 """Repeats within hosts that are too large for one suffix array.
 
-The pages are parsed once and stored in groups. Each group counts its pages per run and deals those counts out to
-shards by the hash of host and run. A shard adds them up and answers with the counts of the whole host. A group sends
-each shard one row at most, so a run that is on every page cannot overload its shard.
+The pages are parsed and shuffled once, in compressed groups, and then stay where they are. Groups deal counts out to
+shards by the hash of host and run, and a shard answers with the totals. Most runs occur in one group only, so a first
+exchange sends just the leading bits of each hash. A run whose leading bits no other group has is settled by that; the
+rest are counted by their whole hashes in a second exchange. A group sends each shard one row at most, so a run that is
+on every page cannot overload its shard.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from hashlib import blake2b
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import shuffle_partitions, union_all
+from lakemirror.frames import shuffle_partitions
 from lakemirror.llm.selection.ngrams import pack, unpack
 from lakemirror.llm.tasks import map_rows
 from lakemirror.llm.web.blocks import Block, read_page
 from lakemirror.llm.words import Words, chain
-from lakemirror.storage.files import materialize
 
 PAGE_OVERHEAD_BYTES = 1024
 TOKENS_PER_SHARD = 1_000_000
 
+# A rough figure for HTML. It sizes the exchanges and has no effect on their totals.
+BYTES_PER_TOKEN = 8
+
+# With this many bits more than it takes to number all runs, at most one in 16 shares its leading bits by chance.
+SPARE_BITS = 4
+
+_HASH_BITS = 63
+
 
 class Page(NamedTuple):
     """A parsed page, with the number of pages that its host has in all."""
@@ -43,67 +54,106 @@ class Page(NamedTuple):
         return b" ".join(block.tokens() for block in self.blocks)
 
 
-def parsed_groups(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
-    """Store pages (`page_id`, `url`, `host`, `host_pages`, `text`) as one row per group."""
-    parse = partial(_parse, max_pages, max_bytes)
-    groups = map_rows(pages.sortWithinPartitions("host"), parse, "pages binary, tokens bigint")
-    return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+def counted_groups(pages: DataFrame, all_bytes: int, min_run: int, max_pages: int, max_bytes: int) -> DataFrame:
+    """Pages (`page_id`, `url`, `host`, `host_pages`, `text`) as one row per group, with the totals of its runs."""
+    tokens = all_bytes // BYTES_PER_TOKEN
+    shards = max(tokens // TOKENS_PER_SHARD, shuffle_partitions(pages.sparkSession))
+    bits = min(tokens.bit_length() + SPARE_BITS, _HASH_BITS)
+    # A full order makes a task that runs again form the same groups.
+    ordered = pages.sortWithinPartitions("host", "page_id", "url", "text")
+    parsed = map_rows(ordered, partial(_parse, max_pages, max_bytes), "group string, pages binary")
+    groups = parsed.repartition(shards, "group").withColumns({"min_run": F.lit(min_run), "bits": F.lit(bits)})
+    screened = _with_totals(groups, "prefix_groups", _prefix_counts, bits, shards)
+    return _with_totals(screened, "run_pages", _unsettled_counts, _HASH_BITS, shards)
 
 
 def map_with_sharing(
-    groups: DataFrame, min_run: int, work: Callable[[list[Page], np.ndarray], Iterable[tuple]], schema: str
+    groups: DataFrame, work: Callable[[list[Page], np.ndarray], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Run `work` on each group's pages and, per token, the most pages of its whole host that share a run over it."""
-    tokens = groups.agg(F.sum("tokens")).first()[0] or 0
-    shards = max(tokens // TOKENS_PER_SHARD, shuffle_partitions(groups.sparkSession))
-    groups, columns = groups.drop("tokens"), "group bigint, shard int, counts binary"
-    counts = map_rows(groups, partial(_count, min_run, shards), f"{columns}, gaps binary")
+    return map_rows(groups, partial(_apply, work), schema)
+
+
+def _with_totals(groups: DataFrame, name: str, count: Callable, bits: int, shards: int) -> DataFrame:
+    """Add the column `name`: the sums over all groups of what `count` gives for a group's sorted keys of `bits`."""
+    columns = "group string, shard int, counts binary"
+    counts = map_rows(groups, partial(_deal, count, bits, shards), f"{columns}, gaps binary")
     totals = map_rows(counts.repartitionById(shards, "shard").sortWithinPartitions("shard"), _add_up, columns)
-    # A group's own row has no shard, so it sorts before its totals.
-    gathered = union_all([groups, totals]).repartition(shards, "group").sortWithinPartitions("group", "shard")
-    return map_rows(gathered, partial(_apply, min_run, work), schema)
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"]
+    answers = totals.repartition(shards, "group").groupBy("group").agg(in_order.alias(name))
+    return groups.join(answers.hint("shuffle_hash"), "group", "left")
 
 
 def _parse(max_pages: int, max_bytes: int, rows: Iterator) -> Iterator[tuple]:
-    group, size = [], 0
+    group, size, number = [], 0, 0
     for row in rows:
         if group and (len(group) >= max_pages or size + len(row.text) > max_bytes):
-            yield _stored(group)
-            group, size = [], 0
+            yield _stored(group, number)
+            group, size, number = [], 0, number + 1
         group.append(Page(row.page_id, row.url, row.host, row.host_pages, read_page(row.text)))
         size += len(row.text) + PAGE_OVERHEAD_BYTES
     if group:
-        yield _stored(group)
+        yield _stored(group, number)
 
 
-def _stored(pages: list[Page]) -> tuple[bytes, int]:
-    tokens = sum(block.tokens().count(b" ") + 1 for page in pages for block in page.blocks)
-    return zlib.compress(json.dumps(pages, ensure_ascii=False).encode(), 1), tokens
+def _stored(pages: list[Page], number: int) -> tuple[str, bytes]:
+    """A group's name and content. The digest in the name keeps it from ever getting the totals of other pages."""
+    content = json.dumps(pages, ensure_ascii=False).encode()
+    stored = len(content).to_bytes(8) + pa.Codec("zstd", 3).compress(content, asbytes=True)
+    return f"{TaskContext.get().partitionId()}-{number}-{blake2b(stored, digest_size=8).hexdigest()}", stored
 
 
 def _restored(stored: bytes) -> list[Page]:
-    return [Page(*fields, list(map(Block._make, blocks))) for *fields, blocks in json.loads(zlib.decompress(stored))]
+    content = pa.decompress(stored[8:], int.from_bytes(stored[:8]), "zstd", asbytes=True)
+    return [Page(*fields, list(map(Block._make, blocks))) for *fields, blocks in json.loads(content)]
+
+
+class _Runs:
+    """The runs of a group: the first token of each in `starts`, the sorted distinct `hashes`, and `which` each has."""
+
+    def __init__(self, group: tuple) -> None:
+        self.group, self.pages = group, _restored(group.pages)
+        stream = Words([page.tokens() for page in self.pages])
+        self.owners = stream.owners
+        self.starts, runs = stream.shingles(group.min_run)
+        hosts = Words([page.host.encode().hex().encode() for page in self.pages]).hashes
+        hashes = (chain(hosts[self.owners[self.starts]], runs) >> 1).view(np.int64)
+        self.hashes, self.which = np.unique(hashes, return_inverse=True)
+        self.prefixes = self.hashes >> (_HASH_BITS - group.bits)
+        self.opens_prefix = np.diff(self.prefixes, prepend=-1) != 0
 
+    def page_counts(self) -> np.ndarray:
+        """Per hash, the pages of this group that have it."""
+        occurrences = np.sort(self.which << 32 | self.owners[self.starts])
+        return np.bincount(occurrences[np.diff(occurrences, prepend=-1) != 0] >> 32)
 
-def _runs(pages: list[Page], min_run: int) -> tuple[np.ndarray, ...]:
-    """The page of each token, the first token of each run, the sorted hashes of the runs, and which one each has."""
-    stream = Words([page.tokens() for page in pages])
-    starts, runs = stream.shingles(min_run)
-    hosts = Words([page.host.encode().hex().encode() for page in pages]).hashes
-    hashes = (chain(hosts[stream.owners[starts]], runs) >> 1).view(np.int64)
-    return stream.owners, starts, *np.unique(hashes, return_inverse=True)
+    def unsettled(self) -> np.ndarray:
+        """Per hash, whether another group has one with the same leading bits."""
+        return _totals(self.group.prefix_groups)[np.cumsum(self.opens_prefix) - 1] > 1
 
 
-def _count(min_run: int, shards: int, rows: Iterator) -> Iterator[tuple]:
+def _totals(answers: list[bytes] | None) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack, answers or ())])
+
+
+def _prefix_counts(runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
+    prefixes = runs.prefixes[runs.opens_prefix]
+    return prefixes, np.ones_like(prefixes)
+
+
+def _unsettled_counts(runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
+    unsettled = runs.unsettled()
+    return runs.hashes[unsettled], runs.page_counts()[unsettled]
+
+
+def _deal(count: Callable, bits: int, shards: int, rows: Iterator) -> Iterator[tuple]:
     for row in rows:
-        owners, starts, hashes, which = _runs(_restored(row.pages), min_run)
-        occurrences = np.sort(which << 32 | owners[starts])
-        counts = np.bincount(occurrences[np.diff(occurrences, prepend=-1) != 0] >> 32)
-        # Shards hold ranges of hashes, so their answers in a row are in the order of `hashes`.
-        bounds = np.searchsorted((hashes >> 32) * shards >> 31, np.arange(shards + 1))
+        keys, counts = count(_Runs(row))
+        # Shards hold ranges of keys, so their answers in a row are in the order of `keys`.
+        bounds = np.searchsorted((keys << (_HASH_BITS - bits) >> 32) * shards >> 31, np.arange(shards + 1))
         for shard in np.flatnonzero(np.diff(bounds)).tolist():
             own = slice(bounds[shard], bounds[shard + 1])
-            yield row.group, shard, pack(counts[own]), pack(np.diff(hashes[own], prepend=0))
+            yield row.group, shard, pack(counts[own]), pack(np.diff(keys[own], prepend=0))
 
 
 def _add_up(rows: Iterator) -> Iterator[tuple]:
@@ -116,13 +166,12 @@ def _add_up(rows: Iterator) -> Iterator[tuple]:
             yield row.group, shard, pack(answer)
 
 
-def _apply(min_run: int, work: Callable, rows: Iterator) -> Iterator[tuple]:
-    for _, received in groupby(rows, attrgetter("group")):
-        pages = _restored(next(received).pages)
-        owners, starts, _, which = _runs(pages, min_run)
-        sharing = np.ones(len(owners), np.int64)
-        if starts.size:
-            page_counts = np.concatenate([unpack(row.counts) for row in received])[which]
-            for offset in range(min_run):
-                sharing[starts + offset] = np.maximum(sharing[starts + offset], page_counts)
-        yield from work(pages, sharing)
+def _apply(work: Callable, rows: Iterator) -> Iterator[tuple]:
+    for row in rows:
+        runs = _Runs(row)
+        counts = runs.page_counts()
+        counts[runs.unsettled()] = _totals(row.run_pages)
+        sharing, page_counts = np.ones(len(runs.owners), np.int64), counts[runs.which]
+        for offset in range(row.min_run):
+            sharing[runs.starts + offset] = np.maximum(sharing[runs.starts + offset], page_counts)
+        yield from work(runs.pages, sharing)

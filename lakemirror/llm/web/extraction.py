@@ -24,9 +24,10 @@ from lakemirror.frames import shuffle_partitions, union_all
 from lakemirror.llm.relational import join_narrow
 from lakemirror.llm.tasks import map_rows, text_bytes
 from lakemirror.llm.web.blocks import ARTICLE, Block, narrowest_region, read_page
-from lakemirror.llm.web.divided_hosts import PAGE_OVERHEAD_BYTES, Page, map_with_sharing, parsed_groups
+from lakemirror.llm.web.divided_hosts import PAGE_OVERHEAD_BYTES, Page, counted_groups, map_with_sharing
 from lakemirror.llm.web.suffix_array import pages_sharing
 from lakemirror.llm.words import Words
+from lakemirror.operators.joins import MAX_BROADCAST_ROWS
 from lakemirror.storage.files import materialize
 
 # Parsing costs far more than the bytes of a page suggest, so tasks are sized by pages.
@@ -94,14 +95,16 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
     extracted = _extract_whole(join_narrow(located, large, "host", "anti"), rules)
     if large.isEmpty():
         return extracted
-    return union_all([extracted, _extract_divided(join_narrow(located, large, "host"), rules)])
+    return union_all([extracted, _extract_divided(located, large, rules)])
 
 
 def _large_hosts(pages: DataFrame, rules: Boilerplate) -> DataFrame:
-    """The hosts that need several groups, with their number of pages."""
+    """The hosts that need several groups, with their number of pages and their size."""
     needed = F.greatest(F.count("*") / rules.group_pages, F.sum("size") / rules.group_bytes)
     sized = pages.where("host != ''").select("host", (F.length("text") + PAGE_OVERHEAD_BYTES).alias("size"))
-    hosts = sized.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(needed).alias("groups"))
+    hosts = sized.groupBy("host").agg(
+        F.count("*").alias("host_pages"), F.sum("size").alias("host_bytes"), F.ceil(needed).alias("groups")
+    )
     return hosts.where("groups > 1").drop("groups")
 
 
@@ -116,18 +119,21 @@ def _extract_whole(pages: DataFrame, rules: Boilerplate) -> DataFrame:
     return map_rows(ordered, partial(_extract, rules), columns)
 
 
-def _extract_divided(pages: DataFrame, rules: Boilerplate) -> DataFrame:
-    """Extract the pages of large hosts, by counts that are added up over all their groups."""
-    groups = parsed_groups(pages, rules.group_pages, rules.group_bytes)
+def _extract_divided(pages: DataFrame, large: DataFrame, rules: Boilerplate) -> DataFrame:
+    """Extract the pages of the `large` hosts, by counts that are added up over all their groups."""
+    host_count, all_bytes = large.agg(F.count("*"), F.sum("host_bytes")).first()
+    own = join_narrow(pages, large.drop("host_bytes"), "host")
+    groups = counted_groups(own, all_bytes, rules.min_run, rules.group_pages, rules.group_bytes)
     columns = """
         page_id bigint, url string, host string, texts array<string>, is_template array<boolean>,
         words bigint, template_words bigint, n_blocks bigint, n_repeated_blocks bigint
     """
-    drafts = materialize(map_with_sharing(groups, rules.min_run, partial(_drafts, rules), columns))
+    # Both uses of the drafts read the same shuffle files, where storing them would be another copy of the text.
+    drafts = map_with_sharing(groups, partial(_drafts, rules), columns)
     hosts = drafts.groupBy("host").agg(_has_template(F.sum("template_words"), F.sum("words")).alias("has_template"))
     kept = F.expr("filter(texts, (text, place) -> NOT (has_template AND is_template[place]))")
-    judged = join_narrow(drafts, materialize(hosts), "host").withColumn("kept", kept)
-    return judged.withColumn("text", F.array_join("kept", "\n\n")).selectExpr(
+    judged = drafts.join(F.broadcast(hosts) if host_count <= MAX_BROADCAST_ROWS else hosts, "host")
+    return judged.withColumn("kept", kept).withColumn("text", F.array_join("kept", "\n\n")).selectExpr(
         "page_id",
         "url",
         "text",

@@ -12,6 +12,7 @@ from lakemirror.llm.web.extraction import Boilerplate, extract_main_text
 from lakemirror.llm.web.suffix_array import pages_sharing, suffix_array
 from tests.comparing import rows_of
 from tests.llm.corpora import prose, with_clashing_columns
+from tests.measuring import file_traffic, shuffled_bytes
 
 PAGES = "page_id bigint, url string, html string"
 SLOGAN = "All the news of the valley since long before anyone can remember"
@@ -125,3 +126,17 @@ def test_odd_pages_and_markup_on_hosts_without_repeats(frame):
     found = rows_of(extract_main_text(with_clashing_columns(frame(pages, PAGES))), "page_id", "text", "n_chars")
     texts = [(None, long), (1, "Title\n\nSome text"), (2, "Title\n\nSome text"), (3, ""), (4, ""), *[(7, SLOGAN)] * 6]
     assert found == [(page_id, text, len(text)) for page_id, text in texts]
+
+
+def test_a_large_host_takes_less_disk_than_its_html(spark, frame):
+    random = Random(6)
+    articles = [" ".join(prose(random, 2000)) for _ in range(300)]
+    pages = [(number, f"https://big.test/{number}", unmarked_page([text])) for number, text in enumerate(articles)]
+    found, shuffled = [], []
+
+    def extract():
+        found.extend(rows_of(extract_main_text(frame(pages, PAGES)), "page_id", "text"))
+
+    _, written = file_traffic(spark, lambda: shuffled.append(shuffled_bytes(spark, extract)))
+    assert found == list(enumerate(articles))
+    assert shuffled[0] + written < sum(len(html) for *_, html in pages)

@@ -22,3 +22,16 @@ def file_traffic(spark: SparkSession, work: Callable[[], object]) -> tuple[int,
         return totals()[0] - read, totals()[1] - written
     finally:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    work()
+    return total() - before
