@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ from lakemirror.storage.files import materialize
 SLICES_PER_PARTITION = 32
 MAX_SLICES = 50_000
 
+# A task holds its rows in memory to merge and sort them, so more rows get more tasks whatever the session's setting.
+ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -89,19 +92,20 @@ def highest_after(value: str) -> Running:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Ascending points that divide a sort order into slices of similar size."""
+    """Ascending points that divide a sort order into slices of similar size, picked among `row_count` rows."""
 
     points: list[tuple]
     schema: StructType
+    row_count: int = 0
 
     @classmethod
     def sample(cls, rows: DataFrame, wanted: int | None = None) -> Cuts:
         """Pick about `wanted` of the rows, and never more than a small multiple; by default enough for all tasks."""
         count = rows.count()
-        wanted = wanted or min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES, isqrt(count))
+        wanted = wanted or min(SLICES_PER_PARTITION * _tasks(rows.sparkSession, count), MAX_SLICES, isqrt(count))
         picked = rows.sample(fraction=min(1.0, wanted / max(count, 1)), seed=1)
         points = picked.orderBy(*rows.columns).limit(2 * wanted + 16).collect()
-        return cls(list(dict.fromkeys(map(tuple, points))), rows.schema)
+        return cls(list(dict.fromkeys(map(tuple, points))), rows.schema, count)
 
     def groups(self) -> Counter:
         """How many points there are for each value of the first column."""
@@ -110,7 +114,7 @@ class Cuts:
     def within_large_groups(self) -> Cuts:
         """Without the points that are alone in their group, which then is hardly larger than a slice."""
         groups = self.groups()
-        return Cuts([point for point in self.points if groups[point[0]] > 1], self.schema)
+        return Cuts([point for point in self.points if groups[point[0]] > 1], self.schema, self.row_count)
 
     def array(self) -> Column:
         return literal_structs(self.points, self.schema)
@@ -165,13 +169,20 @@ def running(
         f"_inside_{name}": spec.over(f"_value_{name}", "_group, _slice", list(rank), spec.own_row)
         for name, spec in wanted.items()
     }
-    once_each = sliced.repartition("_group", "_slice").distinct() if repeats else sliced
+    # Adaptive execution may merge partitions unless their number is given, and judges them by their compressed size.
+    tasks = [_tasks(rows.sparkSession, cuts.row_count)] if cuts.row_count > ROWS_PER_TASK else []
+    dealt = sliced.repartition(*tasks, "_group", "_slice")
+    once_each = dealt.distinct() if repeats else dealt
     inside = once_each.selectExpr("*", *_aliased(windows))
     outside = _other_slices(sliced.where(is_cut), cuts, list(group), list(rank), wanted)
     results = {name: spec.combined(f"_inside_{name}", f"_outside_{name}") for name, spec in wanted.items()}
     return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*rows.columns, *_aliased(results))
 
 
+def _tasks(spark: SparkSession, row_count: int) -> int:
+    return max(shuffle_partitions(spark), min(ceil(row_count / ROWS_PER_TASK), MAX_SLICES))
+
+
 def _sort_keys(rows: DataFrame, names: Sequence[str], prefix: str) -> dict[str, str]:
     """The columns under numbered names. Timestamps become numbers, which pass through Python unharmed by time zones."""
     types = dict(rows.dtypes)

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from lakemirror.operators import packing
+from lakemirror.operators import ordered, packing
 from lakemirror.operators.key_ranges import balanced_ranges
 from lakemirror.operators.ordered import (
     Cuts,
@@ -99,6 +99,16 @@ def test_a_hot_group_is_cut_into_small_slices(spark):
     assert max(sizes.values()) < 5000
 
 
+@pytest.mark.parametrize("repeats", [False, True])
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, repeats):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    rows = spark.range(40_000).selectExpr("id % 2 AS flow", "id")
+    result = running(rows, ["flow"], ["id"], rows, repeats, next_id=following("id"))
+    found = result.selectExpr("spark_partition_id() AS task", "next_id - id AS step").collect()
+    assert Counter(row.step for row in found) == {2: 39_998, None: 2}
+    assert max(Counter(row.task for row in found).values()) < 4000
+
+
 def test_key_ranges_stay_even_across_gaps_and_beyond_53_bits(spark):
     keys = spark.range(50_000).selectExpr(f"IF(id < 20000, -id * id, {2**62} + id) AS id")
     ranges = rows_of(balanced_ranges({"things": keys}, 16), "range_no", "row_count")
