@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from lakemirror.frames import in_parallel
 from lakemirror.functions.times import now_micros
 from lakemirror.operators.versions import VersionedTables
+from lakemirror.plans.shared import SharedInputs
 from lakemirror.plans.views import SHOP_VIEWS, View
 from lakemirror.storage.files import Location
 from lakemirror.storage.store import Edition, MissingTable, Store
@@ -44,13 +45,15 @@ class GoldLayer:
         missing = sorted({name for view in self.views for name in view.inputs if not tables.has(name)})
         if missing:
             raise MissingTable(f"cannot deploy gold before the mirror has these tables: {', '.join(missing)}")
-        plans = dict(in_parallel(self.spark, lambda view: (view, _validated(view, tables)), self.views))
-        if failures := self._refresh(plans.get):
-            raise next(iter(failures.values()))
+        with SharedInputs(tables, self.views) as inputs:
+            plans = dict(in_parallel(self.spark, lambda view: (view, _validated(view, inputs.of(view))), self.views))
+            if failures := self._refresh(plans.get):
+                raise next(iter(failures.values()))
 
     def refresh(self, tables: VersionedTables) -> dict[str, Exception]:
         """Recompute every view, swap in those that succeed, log all attempts, and return the failures by view."""
-        failures = self._refresh(lambda view: view.over(tables).orderBy(*view.key))
+        with SharedInputs(tables, self.views) as inputs:
+            failures = self._refresh(lambda view: view.over(inputs.of(view)).orderBy(*view.key))
         for name, failure in failures.items():
             logger.warning("view %s keeps serving its last result, because its refresh failed: %s", name, failure)
         return failures

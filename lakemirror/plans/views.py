@@ -23,7 +23,8 @@ COUNTS_AS_SALE = "status <> 'cancelled'"
 class View:
     """A gold table. `build` receives the live rows of `inputs`, in that order, and gives one row per `key`.
 
-    If it names the `fields` that it uses, no others need to be decoded for it.
+    If it names the `fields` that it uses, no others need to be decoded for it. A view that uses nothing but those and
+    the keys, and so no version columns, can say that it `shares_inputs` with the other views of a refresh.
     """
 
     name: str
@@ -31,6 +32,7 @@ class View:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     fields: tuple[str, ...] | None = None
+    shares_inputs: bool = False
 
     def over(self, tables: VersionedTables) -> DataFrame:
         return self.build(*in_parallel(tables.spark, tables.live, self.inputs))
@@ -135,14 +137,18 @@ ORDERS_ENRICHED = View(
     ("orders", "customers", "order_items", "payments"),
     enrich_orders,
     (*_ORDER_FIELDS, *_ITEM_FIELDS, "updated_at", "amount_cents"),
+    shares_inputs=True,
+)
+CUSTOMER_LTV = View(
+    "customer_ltv", ("customer_id",), ("customers", "orders"), lifetime_value, _ORDER_FIELDS, shares_inputs=True
 )
-CUSTOMER_LTV = View("customer_ltv", ("customer_id",), ("customers", "orders"), lifetime_value, _ORDER_FIELDS)
 DAILY_REVENUE = View(
     "daily_revenue_by_category",
     ("day", "category"),
     ("order_items", "orders", "products", "categories"),
     daily_revenue,
     (*_ITEM_FIELDS, "product_id", "status", "created_at", "category_id", "name"),
+    shares_inputs=True,
 )
 SHOP_VIEWS = (ORDERS_ENRICHED, CUSTOMER_LTV, DAILY_REVENUE)
 

@@ -111,6 +111,17 @@ def test_revenue_uses_the_utc_day_and_the_current_category_name(shop):
     ]
 
 
+def test_a_refresh_collapses_each_table_once_for_all_views_and_leaves_nothing_cached(spark, shop, home, monkeypatch):
+    gold, collapsed, live = GoldLayer(home), [], Source.live
+    expected = [rows_of(view.over(shop)) for view in gold.views]
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(Source, "live", lambda source, name: collapsed.append(name) or live(source, name))
+    assert gold.refresh(shop) == {}
+    assert sorted(collapsed) == sorted(SHOP.names)
+    assert [rows_of(gold.read(view.name)) for view in gold.views] == expected
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_gold_is_not_deployed_before_its_tables_exist(home):
     mirror = Mirror(home / "mirror", SHOP.only("orders", "customers", "products", "categories")).create()
     with pytest.raises(MissingTable, match="order_items, payments"):
