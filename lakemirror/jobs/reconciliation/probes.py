@@ -29,9 +29,9 @@ PRICE_CENTS = 4499
 _NOW = instant(PROBE_TIME)
 
 
-def sync_and_decode(warehouse: Warehouse) -> Source:
-    """Let the mirror follow the whole feed, and meanwhile decode the source for comparison, without the mirror."""
-    _, source = together(warehouse.spark, warehouse.sync, warehouse.source.decoded)
+def sync_and_decode(warehouse: Warehouse, *names: str) -> Source:
+    """Let the mirror follow the whole feed, and meanwhile decode the named source tables, or all, without it."""
+    _, source = together(warehouse.spark, warehouse.sync, lambda: warehouse.source.decoded(*names))
     return source
 
 

@@ -46,7 +46,7 @@ def verify_running_mirror(
     It runs on a mirror of its own in a scratch folder, and takes at least `deadline_ms`.
     """
     warehouse = Warehouse(spark, data_dir)
-    source = sync_and_decode(warehouse)
+    source = sync_and_decode(warehouse, *PROBED_TABLES.values())
     with warehouse.following(sync_seconds):
         phases = {"running": await_probes(warehouse.mirror, send_probes(source), deadline_ms)}
     unanswered = send_probes(source)
