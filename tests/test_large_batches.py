@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from lakemirror.frames import default_settings
+from lakemirror.frames import with_default_settings
 from lakemirror.model import OUTBOX_FLOW
 from lakemirror.operators import joins
 from lakemirror.shop import SHOP
@@ -47,8 +47,8 @@ def test_a_crowded_filter_loses_no_row_and_misses_no_key(spark, monkeypatch):
 
 def test_default_settings_yield_to_the_session_and_end_with_their_last_block(spark):
     open_, chosen = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.shuffle.partitions"
-    with default_settings(spark, {open_: "3", chosen: "3"}):
-        with default_settings(spark, {open_: "3"}):
-            assert spark.conf.get(chosen) == "8"
-        assert spark.conf.get(open_) == "3"
+    rows = with_default_settings(spark.range(2), {open_: "3", chosen: "3"})
+    assert rows_of(rows) == [(0,), (1,)]
+    assert with_default_settings(rows, {open_: "3"}).sparkSession.conf.get(chosen) == "8"
+    assert rows.sparkSession.conf.get(open_) == "3"
     assert spark.conf.get(open_, None) is None
