@@ -15,6 +15,7 @@ from lakemirror.frames import in_parallel, literal_rows, together, union_all
 from lakemirror.jobs.reconciliation.probes import probe_gold, sync_and_decode
 from lakemirror.operators.compare import diff_rows, pair_by_key
 from lakemirror.plans.recompute import comparable, recompute
+from lakemirror.plans.shared import SharedInputs
 from lakemirror.plans.views import HEADLINE_CENTS, SHOP_VIEWS, View
 from lakemirror.sources.source import Source
 from lakemirror.storage.files import materialize
@@ -67,9 +68,9 @@ def check_gold(warehouse: Warehouse, source: Source) -> list[GoldCheck]:
     """
     spark, gold = warehouse.spark, warehouse.gold
 
-    def truth() -> dict[View, DataFrame]:
+    def truth(tables: SharedInputs) -> dict[View, DataFrame]:
         """These plans are fixed to the source's present files, so later writes do not affect them."""
-        return dict(in_parallel(spark, lambda view: (view, recompute(view.name, source)), SHOP_VIEWS))
+        return dict(in_parallel(spark, lambda view: (view, recompute(view.name, tables)), SHOP_VIEWS))
 
     def compare(phase: str, stored: Edition, expected: dict[View, DataFrame]) -> list[GoldCheck]:
         return in_parallel(
@@ -78,12 +79,14 @@ def check_gold(warehouse: Warehouse, source: Source) -> list[GoldCheck]:
 
     def probe_and_compare() -> list[GoldCheck]:
         probe_gold(source)
-        _, truth_after = together(spark, lambda: gold.refresh(warehouse.sync()), truth)
-        return compare("after", gold.store.open(), truth_after)
-
-    _, truth_before = together(spark, warehouse.deploy_gold, truth)
-    before = gold.store.open()
-    first, second = together(spark, lambda: compare("before", before, truth_before), probe_and_compare)
+        with SharedInputs(source, SHOP_VIEWS) as probed:
+            _, truth_after = together(spark, lambda: gold.refresh(warehouse.sync()), lambda: truth(probed))
+            return compare("after", gold.store.open(), truth_after)
+
+    with SharedInputs(source, SHOP_VIEWS) as unprobed:
+        _, truth_before = together(spark, warehouse.deploy_gold, lambda: truth(unprobed))
+        before = gold.store.open()
+        first, second = together(spark, lambda: compare("before", before, truth_before), probe_and_compare)
     return first + second
 
 
