@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemirror.frames import in_parallel, literal_rows, together, union_all
 from lakemirror.jobs.reconciliation.probes import probe_gold, sync_and_decode
-from lakemirror.operators.compare import diff_rows, pair_by_key
+from lakemirror.operators.compare import diff_rows, pair_by_key, same_rows
 from lakemirror.plans.recompute import comparable, recompute
 from lakemirror.plans.shared import SharedInputs
 from lakemirror.plans.views import HEADLINE_CENTS, SHOP_VIEWS, View
 from lakemirror.sources.source import Source
-from lakemirror.storage.files import materialize
+from lakemirror.storage.files import TABLE_CODEC, materialize
 from lakemirror.storage.store import Edition, Store
 from lakemirror.warehouse import Warehouse
 
@@ -120,12 +120,12 @@ def live_convergence_probe(
     warehouse = Warehouse(spark, data_dir, work_dir)
     source = sync_and_decode(warehouse)
     warehouse.deploy_gold()
-    with warehouse.running(interval_seconds, interval_seconds) as streams:
+    with warehouse.running(interval_seconds, interval_seconds) as streams, SharedInputs(source, SHOP_VIEWS) as probed:
         probe_gold(source)
         written = time.monotonic()
 
         def await_match(view: View) -> Convergence:
-            expected = materialize(recompute(view.name, source))
+            expected = materialize(recompute(view.name, probed), codec=TABLE_CODEC)
             return _poll(warehouse, streams, view, expected, written, deadline_seconds)
 
         return literal_rows(spark, in_parallel(spark, await_match, SHOP_VIEWS), _CONVERGENCE_SCHEMA)
@@ -143,7 +143,7 @@ def _poll(
     for polls in count(1):
         polled, gold = time.monotonic(), warehouse.gold.store.open()
         stored, in_time = gold.read(view.name), polled - written <= deadline_seconds
-        matches = gold.number != compared_commit and diff_rows(expected, comparable(view.name, stored)).isEmpty()
+        matches = gold.number != compared_commit and same_rows(expected, comparable(view.name, stored))
         if matches or not in_time:
             elapsed_ms = round((polled - written) * 1000)
             return Convergence(view.name, stored.count(), matches, elapsed_ms, matches and in_time, polls)

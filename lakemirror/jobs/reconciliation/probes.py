@@ -77,10 +77,9 @@ def probe_gold(source: Source) -> None:
     They cancel an order that has revenue, move a customer under their existing orders, delete one of an order's several
     items, and place a new order whose item and payment share its transaction.
     """
-    baskets = source.live("order_items").groupBy("order_id").agg(
-        F.expr("count(*) AS items"), F.expr("max(order_item_id) AS order_item_id")
-    )
-    sales = source.live("orders").where(COUNTS_AS_SALE).join(baskets, "order_id", "left_semi")
+    order_id, item_id = _gold_targets(source)
+    sale = source.live("orders").where(F.col("order_id") == order_id)
+    item = source.live("order_items").where(F.col("order_item_id") == item_id)
     customer = source.live("customers").where(f"customer_id = {MOVED_CUSTOMER}")
     purchase = source.spark.range(1, numPartitions=1).withColumn("id", F.lit(_unused_id(source)))
     purchase = purchase.selectExpr(
@@ -89,15 +88,24 @@ def probe_gold(source: Source) -> None:
         *(f"{_NOW} AS {name}" for name in ("created_at", "updated_at", "processed_at")),
     )
     script = _Script(source)
-    script.add(update, ORDERS, _newest(sales, ORDERS), status="'cancelled'", updated_at=_NOW)
+    script.add(update, ORDERS, sale, status="'cancelled'", updated_at=_NOW)
     script.add(update, CUSTOMERS, customer, country="IF(country = 'XA', 'XB', 'XA')", updated_at=_NOW)
-    script.add(delete, ORDER_ITEMS, _newest(baskets.where("items > 1"), ORDER_ITEMS))
+    script.add(delete, ORDER_ITEMS, item)
     script.add(insert, ORDERS, purchase, customer_id=BUYING_CUSTOMER, status="'paid'")
     script.add(insert, ORDER_ITEMS, purchase, same_transaction=True, product_id=BOUGHT_PRODUCT, quantity=1)
     script.add(insert, PAYMENTS, purchase, same_transaction=True, method="'card'", status="'succeeded'")
     script.deliver()
 
 
+def _gold_targets(source: Source) -> tuple[int | None, int | None]:
+    """The newest order with revenue and the newest item with a sibling, from one pass over the keys of both tables."""
+    baskets = source.live("order_items").groupBy("order_id").agg(
+        F.expr("IF(count(*) > 1, max(order_item_id), NULL) AS spare_item_id")
+    )
+    sales = source.live("orders").where(COUNTS_AS_SALE).selectExpr("order_id", "order_id AS sale_id")
+    return tuple(baskets.join(sales, "order_id", "left").agg(F.max("sale_id"), F.max("spare_item_id")).first())
+
+
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
     return rows.orderBy(F.desc(table.key)).limit(1)
 

@@ -13,8 +13,18 @@ def diff_rows(source: DataFrame, mirror: DataFrame) -> DataFrame:
 
     Each comes with `source_copies` and `mirror_copies`, the `side` that has more, and its `surplus`.
     """
-    sides = source.selectExpr("*", "true AS _in_source").unionByName(mirror.selectExpr("*", "false AS _in_source"))
-    return surplus_copies(sides, "_in_source")
+    return surplus_copies(_stacked(source, mirror), "_in_source")
+
+
+def same_rows(source: DataFrame, mirror: DataFrame) -> bool:
+    """Whether two stored tables are equal. Their rows are shuffled and compared only if their checksums agree."""
+    row_hash = F.xxhash64(*(F.col(f"`{name}`") for name in source.columns)).cast("decimal(19, 0)")
+    balance = _stacked(source, mirror).agg(F.sum(F.when(F.col("_in_source"), row_hash).otherwise(-row_hash)))
+    return not balance.first()[0] and diff_rows(source, mirror).isEmpty()
+
+
+def _stacked(source: DataFrame, mirror: DataFrame) -> DataFrame:
+    return source.selectExpr("*", "true AS _in_source").unionByName(mirror.selectExpr("*", "false AS _in_source"))
 
 
 def surplus_copies(sides: DataFrame, in_source: str) -> DataFrame:
