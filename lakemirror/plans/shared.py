@@ -44,6 +44,7 @@ class SharedInputs(VersionedTables):
         with self._lock:
             if name not in self._cached:
                 rows = self._tables.live(name)
-                used = {self.publication[name].key}.union(*(view.fields for view in readers))
+                fields = (field for view in readers for field in view.fields if f"{name}.{field}" not in view.ignores)
+                used = {self.publication[name].key, *fields}
                 self._cached[name] = rows.select(*(column for column in rows.columns if column in used)).persist()
             return self._cached[name]

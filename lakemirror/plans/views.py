@@ -24,7 +24,8 @@ class View:
     """A gold table. `build` receives the live rows of `inputs`, in that order, and gives one row per `key`.
 
     If it names the `fields` that it uses, no others need to be decoded for it. A view that uses nothing but those and
-    the keys, and so no version columns, can say that it `shares_inputs` with the other views of a refresh.
+    the keys, and so no version columns, can say that it `shares_inputs` with the other views of a refresh. Where
+    several inputs have a field of one name, `ignores` lists those that it does not use, as `table.field`.
     """
 
     name: str
@@ -33,6 +34,7 @@ class View:
     build: Callable[..., DataFrame]
     fields: tuple[str, ...] | None = None
     shares_inputs: bool = False
+    ignores: tuple[str, ...] = ()
 
     def over(self, tables: VersionedTables) -> DataFrame:
         return self.build(*in_parallel(tables.spark, tables.live, self.inputs))
@@ -117,19 +119,20 @@ def sale_days(orders: DataFrame) -> DataFrame:
 def daily_revenue(order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Orders, units and revenue per UTC day and category name, at the prices for which the items were sold."""
     named = categorize(products, categories).select("product_id", "category")
-    # With one row per order and category, a huge order is no hot key and distinct orders are a plain count.
-    per_order = (
-        lookup(order_items, named, "product_id", "order_item_id", "inner")
-        .groupBy("order_id", "category")
-        .agg(F.expr("sum(quantity) AS units"), F.sum(line_total()).alias("revenue_cents"))
+    categorized = lookup(order_items, named, "product_id", "order_item_id", "inner")
+    sold = lookup(categorized, sale_days(orders), "order_id", "order_item_id", "inner", outline=order_items)
+    # The join has brought each order's items together, so this needs no shuffle and makes distinct orders a count.
+    per_order = sold.groupBy("order_id", "day", "category").agg(
+        F.expr("sum(quantity) AS units"), F.sum(line_total()).alias("revenue_cents")
     )
-    return per_order.join(sale_days(orders), "order_id").groupBy("day", "category").agg(
+    return per_order.groupBy("day", "category").agg(
         F.expr("count(*) AS orders"), F.expr("sum(units) AS units"), F.expr("sum(revenue_cents) AS revenue_cents")
     )
 
 
 _ORDER_FIELDS = ("customer_id", "email", "country", "status", "order_total_cents", "created_at")
 _ITEM_FIELDS = ("order_id", "quantity", "unit_price_cents")
+_OTHER_TIMES = ("customers.created_at", "customers.updated_at", "order_items.created_at")
 
 ORDERS_ENRICHED = View(
     "orders_enriched",
@@ -138,9 +141,16 @@ ORDERS_ENRICHED = View(
     enrich_orders,
     (*_ORDER_FIELDS, *_ITEM_FIELDS, "updated_at", "amount_cents"),
     shares_inputs=True,
+    ignores=_OTHER_TIMES,
 )
 CUSTOMER_LTV = View(
-    "customer_ltv", ("customer_id",), ("customers", "orders"), lifetime_value, _ORDER_FIELDS, shares_inputs=True
+    "customer_ltv",
+    ("customer_id",),
+    ("customers", "orders"),
+    lifetime_value,
+    _ORDER_FIELDS,
+    shares_inputs=True,
+    ignores=_OTHER_TIMES,
 )
 DAILY_REVENUE = View(
     "daily_revenue_by_category",
@@ -149,6 +159,7 @@ DAILY_REVENUE = View(
     daily_revenue,
     (*_ITEM_FIELDS, "product_id", "status", "created_at", "category_id", "name"),
     shares_inputs=True,
+    ignores=_OTHER_TIMES,
 )
 SHOP_VIEWS = (ORDERS_ENRICHED, CUSTOMER_LTV, DAILY_REVENUE)
 
