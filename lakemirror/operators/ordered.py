@@ -176,7 +176,9 @@ def running(
     inside = once_each.selectExpr("*", *_aliased(windows))
     outside = _other_slices(sliced.where(is_cut), cuts, list(group), list(rank), wanted)
     results = {name: spec.combined(f"_inside_{name}", f"_outside_{name}") for name, spec in wanted.items()}
-    return inside.join(outside, ["_group", "_slice"], "left").selectExpr(*rows.columns, *_aliased(results))
+    # Any other join would shuffle and sort all rows again, in as few tasks as the session has. The cuts bound its size.
+    joined = inside.join(F.broadcast(outside), ["_group", "_slice"], "left")
+    return joined.selectExpr(*rows.columns, *_aliased(results))
 
 
 def _tasks(spark: SparkSession, row_count: int) -> int:
