@@ -9,6 +9,7 @@ from tests.datasets import AwkwardShop
 
 JOBS = [
     "silent_outages",
+    "row_sync_lag",
 ]
 
 
