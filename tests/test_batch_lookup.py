@@ -10,6 +10,7 @@ from tests.datasets import AwkwardShop
 JOBS = [
     "silent_outages",
     "row_sync_lag",
+    "table_change_counts",
 ]
 
 
