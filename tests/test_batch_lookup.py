@@ -11,6 +11,7 @@ JOBS = [
     "silent_outages",
     "row_sync_lag",
     "table_change_counts",
+    "mirror_status",
 ]
 
 
