@@ -12,6 +12,7 @@ JOBS = [
     "row_sync_lag",
     "table_change_counts",
     "mirror_status",
+    "sync_lag_percentiles",
 ]
 
 
