@@ -74,7 +74,8 @@ class EnrichedOrders:
                 partial(_orders_and_customers, edition, affected, folder),
                 *(partial(_children, edition, name, affected, folder) for name in ("order_items", "payments")),
             )
-            rows = affected.join(ORDERS_ENRICHED.build(orders, customers, items, payments), "order_id", "left")
+            gone = affected.join(orders, "order_id", "left_anti")
+            rows = union_all([ORDERS_ENRICHED.build(orders, customers, items, payments), gone])
             _result(edition).upsert(rows, delete_if="status IS NULL")
         edition.commit()
 

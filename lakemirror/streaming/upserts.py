@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lakemirror.operators.versions import latest, live
+from lakemirror.operators.versions import latest, top_ranked
 from lakemirror.streaming.ranged import RangedTable
 
 
@@ -13,7 +13,9 @@ class UpsertTable(RangedTable):
 
     def rows(self, keys: DataFrame | None = None) -> DataFrame:
         """The present rows, or only those of some keys."""
-        return live(self.read() if keys is None else self.matching(keys), self.key).drop("_version", "_is_deleted")
+        versions = self.read() if keys is None else self.matching(keys)
+        values = versions.drop(self.key, "_version", "_is_deleted").columns
+        return top_ranked(versions, self.key).where("NOT _is_deleted").select(self.key, *values)
 
     def upsert(self, rows: DataFrame, delete_if: str = "false") -> None:
         """Replace or add the rows of these keys, and remove those for which the SQL condition holds."""
